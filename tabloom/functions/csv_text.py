@@ -21,7 +21,7 @@ def csv_records(text: Column) -> Column:
     If a quoted cell does not close at its end, everything from that record on is the last element,
     which :func:`is_csv_record` then rejects.
     """
-    pattern = rf"(?s)\G(?:\A﻿)?+({_LINE_WITHOUT_QUOTES}|{_RECORD}|.++)(?:\r?\n|\z)"
+    pattern = rf"(?s)\G(?:\A\ufeff)?+({_LINE_WITHOUT_QUOTES}|{_RECORD}|.++)(?:\r?\n|\z)"
     return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
 
 
