@@ -18,8 +18,8 @@ DECIMAL_TYPE = f"decimal(38,{DECIMAL_PLACES})"
 def try_number(text: Column) -> Column:
     """The number as a double; null if the text is missing, no number, or too large."""
     value = text.try_cast("double")
-    # Fewer than 19 characters reach the limit only by an exponent, so most cells are cast once.
-    is_short = (F.octet_length(text) < 19) & ~text.contains("e") & ~text.contains("E")
+    # Fewer than 18 characters reach the limit only by an exponent, so most cells are cast once.
+    is_short = (F.octet_length(text) < 18) & ~text.contains("e") & ~text.contains("E")
     return F.when(text.rlike(NUMBER_PATTERN) & (is_short | (F.abs(value) < NUMBER_LIMIT)), value)
 
 

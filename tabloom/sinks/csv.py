@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import as_text, column
-from tabloom.operators.projection import has_rows
 
 DIALECT = {
     "escape": '"',
@@ -54,12 +53,11 @@ def write_flat_csv(
         cells = {name: column(name) for name in df.columns}
     names = sorted(cells)
     header = csv_record([F.lit(name) for name in names])
-    if has_rows(df):
-        # Each task writes one file, and the low 33 bits of this id count the task's rows.
-        starts_file = F.monotonically_increasing_id() % 2**33 == 0
-        record = csv_record([cells[name] for name in names])
-        lines = df.select(F.concat_ws("\r\n", F.when(starts_file, header), record).alias("line"))
-    else:
-        lines = df.sparkSession.range(1, numPartitions=1).select(header.alias("line"))
+    # Each task writes one file, and the low 33 bits of this id count the task's rows.
+    starts_file = F.monotonically_increasing_id() % 2**33 == 0
+    record = csv_record([cells[name] for name in names])
+    records = df.select(F.concat_ws("\r\n", F.when(starts_file, header), record))
+    # The first task writes a file even if it has no rows, so that one gets the header alone.
+    lines = df.sparkSession.range(1, numPartitions=1).select(header.alias("line")).union(records)
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep="\r\n")
     return names

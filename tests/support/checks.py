@@ -3,10 +3,13 @@
 import csv
 import math
 from collections.abc import Iterable
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -64,3 +67,17 @@ def read_csv_output(folder: Path) -> tuple[list[str], list[tuple]]:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopping(owner: type, method: str, after: bool = False):
+    """Expect the block to be cut short at its first call of a method, or just ``after`` it."""
+    original = getattr(owner, method)
+
+    def stop(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise RuntimeError("simulated stop")
+
+    with mock.patch.object(owner, method, stop), pytest.raises(Exception, match="simulated stop"):
+        yield

@@ -5,9 +5,12 @@ import json
 import re
 from dataclasses import dataclass
 from fractions import Fraction
+from statistics import fmean, pstdev
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+import numpy as np
+
 from tabloom.functions.text import MISSING_MARKERS
 
 CSV_HEADER = ("id", "room_id/id", "noted_date", "temp", "out/in")
@@ -55,6 +58,34 @@ def both_ends(means, kinds, k=5):
     return places
 
 
+def sigma_clip(values):
+    """``(total, kept, rounds, mean, least, greatest)`` of clipping at three deviations."""
+    left, rounds = values, 0
+    while True:
+        mean, reach = fmean(left), 3 * pstdev(left) + 1e-9
+        near = [value for value in left if abs(value - mean) <= reach]
+        if len(near) == len(left):
+            return len(values), len(left), rounds, mean, min(left), max(left)
+        left, rounds = near, rounds + 1
+
+
+def day_levels(rows):
+    """``(day, rows, mean, level)`` from ``(room, day, value)`` rows, by dense least squares.
+
+    The offsets of least row-weighted norm are those that sum to zero in each linked group.
+    """
+    if not rows:
+        return []
+    rooms, days, values = (np.array(column) for column in zip(*rows))
+    in_room, on_day = (column[:, None] == np.unique(column) for column in (rooms, days))
+    averages = (on_day / on_day.sum(0)).T
+    scaled = in_room / np.sqrt(in_room.sum(0))
+    centred = [matrix - on_day @ (averages @ matrix) for matrix in (scaled, values)]
+    offsets = scaled @ np.linalg.lstsq(*centred, rcond=1e-9)[0]
+    columns = (np.unique(days), on_day.sum(0), averages @ values, averages @ (values - offsets))
+    return list(zip(*(column.tolist() for column in columns)))
+
+
 def csv_table(body):
     """The records of a CSV text, one character at a time; None if its quoting is broken."""
     records, cells, cell, state = [], [], [], "start"
