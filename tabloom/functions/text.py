@@ -14,6 +14,7 @@ MISSING_MARKERS = (
 
 # Unicode white space and the four ASCII separators; the ideographic space is the last of them.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_PADDING = r"(?U:[\s\x1c-\x1f]*+)"
 
 
 def quoted(name: str) -> str:
@@ -59,7 +60,7 @@ def normalize_label(value: Column) -> Column:
 
 def has_label(text: Column, label: str) -> Column:
     """Whether the text is the ASCII word ``label`` in any case and padding. Never null."""
-    return strip_text(text).rlike(rf"(?i)\A{re.escape(label)}\z")
+    return F.isnotnull(text) & text.rlike(rf"\A{_PADDING}(?i:{re.escape(label)}){_PADDING}\z")
 
 
 def or_fail(text: Column, parsed: Column, expected: str) -> Column:

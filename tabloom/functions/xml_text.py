@@ -6,9 +6,9 @@ job on one malformed file. The Arrow functions here only turn text into elements
 mean is decided by Spark expressions.
 """
 
+import itertools
 import sys
-from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers.expat import ExpatError, ParserCreate
 
@@ -26,19 +26,37 @@ CHILD_TYPE = (
     "struct<tag:string, text:string, attributes:map<string,string>,"
     " children:array<struct<tag:string, text:string>>>"
 )
-NODE_TYPE = "struct<path:string, depth:int, text:string, is_attribute:boolean>"
+NODE_TYPE = "struct<path:string, depth:int, node_value:string>"
 
+# Few documents exist as Python objects at a time, which keeps memory and garbage collection small.
+_DOCUMENTS_AT_ONCE = 16
 
-def xml_select(text: Column, paths: Mapping[str, str]) -> Column:
+
+def xml_select(
+    text: Column, paths: Mapping[str, str], tags: Collection[str] | None = None
+) -> Column:
     """A struct with ``fault`` and, per name in ``paths``, the elements that its path matches.
 
     Paths are relative to the root, such as ``.//food``. Each match is the array of its children
-    (``CHILD_TYPE``) in document order. If the text is not well-formed, only ``fault`` is set.
+    (``CHILD_TYPE``) in document order: all of them, or those with one of ``tags``. ``attributes``
+    and ``children`` are null where there are none. If the text is not well-formed, only ``fault``
+    is set.
     """
-    selectors = list(paths.values())
 
-    def select(root: Element) -> tuple:
-        return tuple([_children(match) for match in root.iterfind(path)] for path in selectors)
+    def describe(match: Element) -> list[tuple]:
+        return [
+            (
+                child.tag,
+                _text(child),
+                child.items() or None,
+                [(inner.tag, _text(inner)) for inner in child] if len(child) else None,
+            )
+            for child in match
+            if tags is None or child.tag in tags
+        ]
+
+    def select(root: Element) -> list:
+        return [[describe(match) for match in root.iterfind(path)] for path in paths.values()]
 
     fields = ", ".join(f"{name} array<array<{CHILD_TYPE}>>" for name in paths)
     return _read_xml(text, select, fields)
@@ -46,10 +64,10 @@ def xml_select(text: Column, paths: Mapping[str, str]) -> Column:
 
 def xml_nodes(text: Column) -> Column:
     """``struct(fault, nodes)`` with a node (``NODE_TYPE``) per element and attribute."""
-    return _read_xml(text, lambda root: (_walk(root),), f"nodes array<{NODE_TYPE}>")
+    return _read_xml(text, lambda root: [_walk(root)], f"nodes array<{NODE_TYPE}>")
 
 
-def _read_xml(text: Column, extract: Callable[[Element], tuple], fields: str) -> Column:
+def _read_xml(text: Column, extract: Callable[[Element], list], fields: str) -> Column:
     schema = StructType.fromDDL(f"fault string, {fields}")
     arrow_type = to_arrow_type(schema)
     nothing = (None,) * (len(schema) - 1)
@@ -61,7 +79,11 @@ def _read_xml(text: Column, extract: Callable[[Element], tuple], fields: str) ->
             return str(error), *nothing
 
     def read_xml(bodies: pa.Array) -> pa.Array:
-        return pa.array([read_one(body.as_py()) for body in bodies], arrow_type)
+        chunks = [
+            pa.array([read_one(body.as_py()) for body in chunk], arrow_type)
+            for chunk in itertools.batched(bodies, _DOCUMENTS_AT_ONCE)
+        ]
+        return pa.chunked_array(chunks, arrow_type).combine_chunks()
 
     return F.arrow_udf(read_xml, schema)(text)
 
@@ -77,24 +99,21 @@ def _parse(body: str) -> Element:
     return builder.close()
 
 
-def _children(element: Element) -> list[tuple]:
-    return [
-        (child.tag, child.text, child.items(), [(inner.tag, inner.text) for inner in child])
-        for child in element
-    ]
+def _text(element: Element) -> str:
+    """The character data before the element's first child, stripped."""
+    return element.text.strip() if element.text else ""
 
 
 def _walk(root: Element) -> list[tuple]:
     nodes, pending = [], [(root, f"/{root.tag}[1]", 1)]
     while pending:
         element, path, depth = pending.pop()
-        nodes.append((path, depth, element.text, False))
+        nodes.append((path, depth, _text(element)))
         for name, value in element.items():
             if name.partition(":")[0] != "xmlns":
-                nodes.append((f"{path}/@{name}", depth, value, True))
-        if len(element):
-            seen = Counter()
-            for child in element:
-                seen[child.tag] += 1
-                pending.append((child, f"{path}/{child.tag}[{seen[child.tag]}]", depth + 1))
+                nodes.append((f"{path}/@{name}", depth, value))
+        seen = {}
+        for child in element:
+            place = seen[child.tag] = seen.get(child.tag, 0) + 1
+            pending.append((child, f"{path}/{child.tag}[{place}]", depth + 1))
     return nodes

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.times import midnight
 from tabloom.models.features import examples, linear_score
 from tabloom.operators.projection import filter_present, has_rows
-from tabloom.plans.nutrition import COLUMN_NAMES, read_amounts
+from tabloom.plans.nutrition import COLUMN_NAMES, read_foods, with_amounts
 from tabloom.workspace import checkpointed
 
 MACRONUTRIENTS = {"total-fat": "fat_share", "carb": "carb_share", "protein": "protein_share"}
@@ -20,7 +20,8 @@ _GRAMS = [COLUMN_NAMES[cell] for cell in MACRONUTRIENTS]
 
 def _complete_foods(files: DataFrame, *other_cells: str) -> DataFrame:
     """The foods that state all three macronutrients as numbers."""
-    return filter_present(read_amounts(files, *MACRONUTRIENTS, *other_cells), *_GRAMS).drop("cells")
+    cells = [*MACRONUTRIENTS, *other_cells]
+    return filter_present(with_amounts(read_foods(files, *cells), *cells), *_GRAMS).drop("cells")
 
 
 def impute_calories(files: DataFrame, train_before: dt.date) -> DataFrame:

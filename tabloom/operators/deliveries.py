@@ -7,7 +7,7 @@ verdict needs no shuffle and one broken file never stops the others. Each adds `
 
 import functools
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -83,9 +83,11 @@ def _csv_expressions(required: tuple[str, ...]) -> tuple[Column, Columns, Column
     return csv_records(F.col("body")), opened, judged, status
 
 
-def parse_xml_deliveries(files: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+def parse_xml_deliveries(
+    files: DataFrame, paths: Mapping[str, str], tags: Collection[str] | None = None
+) -> DataFrame:
     """Add a column of records for each of ``paths``; null if the file is not well-formed."""
-    parsed = compute_once(files, _xml=xml_select(F.col("body"), paths))
+    parsed = compute_once(files, _xml=xml_select(F.col("body"), paths, tags))
     opened = parsed.select("*", "_xml.*").drop("_xml").withColumnRenamed("fault", "detail")
     status = F.when(F.col("detail").isNull(), ACCEPTED).otherwise(MALFORMED)
     return opened.withColumn("status", status)

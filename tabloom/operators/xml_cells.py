@@ -4,7 +4,7 @@ A record is the array of its children, as :func:`tabloom.functions.xml_text.xml_
 Each child sets some cells, in document order.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.arrays import entry, last_value_wins
-from tabloom.functions.text import strip_text
 from tabloom.operators.projection import compute_once
 
 
@@ -36,22 +35,23 @@ def attributes_to_columns(child: Column, tag: str, names: Sequence[str]) -> Colu
 
 def flatten_one_level(child: Column) -> Column:
     """``<tag>_<subtag>`` for each element inside the child. Deeper levels are dropped."""
-    return F.transform(
-        child["children"],
-        lambda sub: entry(F.concat_ws("_", child["tag"], sub["tag"]), strip_text(sub["text"])),
-    )
+
+    def sub_entry(sub: Column) -> Column:
+        return entry(F.concat(child["tag"], F.lit("_"), sub["tag"]), sub["text"])
+
+    return F.coalesce(F.transform(child["children"], sub_entry), F.array())
 
 
 def leaf_text(child: Column) -> Column:
     """The entry that sets ``<tag>`` to the child's stripped text."""
-    return entry(child["tag"], strip_text(child["text"]))
+    return entry(child["tag"], child["text"])
 
 
 def cell_entries(record: Column, rules: CellRules) -> Column:
     """Every ``(key, value)`` that the record sets, in document order and with repeats."""
 
     def entries_of(child: Column) -> Column:
-        is_group = (F.size(child["children"]) > 0) | child["tag"].isin(list(rules.groups))
+        is_group = child["children"].isNotNull() | child["tag"].isin(list(rules.groups))
         entries = F.when(is_group, flatten_one_level(child)).otherwise(F.array(leaf_text(child)))
         for tag, names in rules.attributes.items():
             declared = attributes_to_columns(child, tag, names)
@@ -61,6 +61,12 @@ def cell_entries(record: Column, rules: CellRules) -> Column:
     return F.flatten(F.transform(record, entries_of))
 
 
+def source_tags(cells: Iterable[str]) -> set[str]:
+    """The only tags that can set one of these cells, so that a reader may skip all others."""
+    pieces = [cell.split("_") for cell in cells]
+    return {"_".join(words[: count + 1]) for words in pieces for count in range(len(words))}
+
+
 def flatten_xml(records: DataFrame, rules: CellRules, record_col: str = "record") -> DataFrame:
     """Replace ``record_col`` by ``cells``, a map from each cell name to its last value."""
     return compute_once(records, cells=_cells(record_col, rules)).drop(record_col)

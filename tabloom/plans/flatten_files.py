@@ -74,7 +74,7 @@ def flatten_files(pet_files: DataFrame, nutrition_files: DataFrame, out: str) ->
 def validate_documents(pet_files: DataFrame, nutrition_files: DataFrame) -> DataFrame:
     """The verdict on every delivered JSON and XML file, without writing anything."""
     json = _verdicts(pets.parse_pet_files(pet_files), "records")
-    xml = _verdicts(parse_xml_deliveries(nutrition_files, nutrition.FOODS), "foods")
+    xml = _verdicts(parse_xml_deliveries(nutrition_files, nutrition.FOODS, tags=()), "foods")
     return json.select(F.lit("pets").alias("source"), "*").union(xml.select(F.lit("nutrition"), "*"))
 
 

@@ -1,5 +1,6 @@
 """Jobs over delivered XML files of foods."""
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.arrays import last_value_wins
 from tabloom.functions.numbers import try_number
-from tabloom.functions.text import strip_text
 from tabloom.functions.xml_text import xml_nodes
 from tabloom.operators.deliveries import parse_xml_deliveries, refused, without_accepted_bodies
 from tabloom.operators.nested import explode_numbered
@@ -16,7 +16,7 @@ from tabloom.operators.percentiles import HIGH, LOW, group_bands, histogram, tri
 from tabloom.operators.projection import compute_once, filter_present
 from tabloom.operators.ranking import LIST_LENGTH, extremes
 from tabloom.operators.wide import cell_columns, cell_text, discover_names
-from tabloom.operators.xml_cells import CellRules, cell_entries, flatten_xml, leaf_text
+from tabloom.operators.xml_cells import CellRules, cell_entries, flatten_xml, leaf_text, source_tags
 from tabloom.session import literal_rows
 from tabloom.sinks.csv import write_flat_csv
 from tabloom.workspace import checkpointed, staged, write_parquet
@@ -68,20 +68,22 @@ def flat_foods(parsed: DataFrame) -> DataFrame:
     return explode_numbered(parsed.select("file_id", "foods"), "foods", "cells", "food_no")
 
 
-def _food_records(files: DataFrame) -> DataFrame:
-    parsed = parse_xml_deliveries(files, FOODS).select("file_id", "received_at", "foods")
+def _food_records(files: DataFrame, tags: Collection[str] | None = None) -> DataFrame:
+    parsed = parse_xml_deliveries(files, FOODS, tags).select("file_id", "received_at", "foods")
     return explode_numbered(parsed, "foods", "record", "food_no")
 
 
-def read_foods(files: DataFrame) -> DataFrame:
-    """``file_id``, ``received_at``, ``food_no`` and ``cells`` per food, in a single pass."""
-    return flatten_xml(_food_records(files), FOOD_RULES)
+def read_foods(files: DataFrame, *wanted: str) -> DataFrame:
+    """``file_id``, ``received_at``, ``food_no`` and ``cells`` per food, in a single pass.
+
+    If some cells are named as ``wanted``, the tags that cannot set them are skipped.
+    """
+    return flatten_xml(_food_records(files, source_tags(wanted) or None), FOOD_RULES)
 
 
-def read_amounts(files: DataFrame, *cells: str) -> DataFrame:
-    """:func:`read_foods` with a double column for each named cell; null where it is no number."""
-    amounts = {COLUMN_NAMES[cell]: _amount(cell) for cell in cells}
-    return compute_once(read_foods(files), **amounts)
+def with_amounts(foods: DataFrame, *cells: str) -> DataFrame:
+    """Add a double column for each named cell; null where the cell is absent or no number."""
+    return compute_once(foods, **{COLUMN_NAMES[cell]: _amount(cell) for cell in cells})
 
 
 def write_foods_csv(foods: DataFrame, path: str) -> list[str]:
@@ -131,9 +133,7 @@ def column_catalog(files: DataFrame) -> DataFrame:
 def deep_nodes(files: DataFrame) -> DataFrame:
     """One row per element and attribute of each well-formed file, with its path and value."""
     parsed = compute_once(files, xml=xml_nodes(F.col("body")))
-    nodes = parsed.select("file_id", F.inline("xml.nodes"))
-    value = F.when(F.col("is_attribute"), F.col("text")).otherwise(strip_text(F.col("text")))
-    return nodes.select("file_id", "path", "depth", value.alias("node_value"))
+    return parsed.select("file_id", F.inline("xml.nodes"))
 
 
 def load_typed_foods(files: DataFrame, out: str) -> DataFrame:
@@ -144,11 +144,11 @@ def load_typed_foods(files: DataFrame, out: str) -> DataFrame:
     """
     foods = flat_foods(screen_nutrition_files(files, f"{out}/refused"))
     cells = F.col("cells")
-    amounts = {COLUMN_NAMES[cell]: _amount(cell) for cell in AMOUNTS}
+    amounts = [COLUMN_NAMES[cell] for cell in AMOUNTS]
     faults = [
         F.when(F.col(COLUMN_NAMES[cell]).isNull() & (cells[cell] != ""), cell) for cell in AMOUNTS
     ]
-    typed = compute_once(foods, **amounts).withColumn("bad_cells", F.array_compact(F.array(faults)))
+    typed = with_amounts(foods, *AMOUNTS).withColumn("bad_cells", F.array_compact(F.array(faults)))
 
     is_bad = F.size("bad_cells") > 0
     bad = typed.where(is_bad).select("file_id", "food_no", "bad_cells", "cells")
@@ -172,7 +172,7 @@ def _all_nutrients(spark: SparkSession) -> DataFrame:
 def trim_nutrients(files: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataFrame:
     """Each nutrient's percentile band, and the count and mean of the amounts inside it."""
     by = ["nutrient"]
-    counts = histogram(_nutrient_amounts(read_foods(files)), "amount", by)
+    counts = histogram(_nutrient_amounts(read_foods(files, *NUTRIENTS)), "amount", by)
     summary = trim_summary(counts, group_bands(counts, by, lo, hi), by)
     return (
         _all_nutrients(files.sparkSession)
@@ -190,9 +190,10 @@ def trim_nutrients(files: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataF
 
 def maker_extremes(files: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The ``k`` makers with the highest and with the lowest mean calories per food."""
-    foods = read_amounts(files, "calories_total").withColumn("mfr", F.col("cells")["mfr"])
+    foods = with_amounts(read_foods(files, "mfr", "calories_total"), "calories_total")
     makers = (
         filter_present(foods, "calories_total")
+        .withColumn("mfr", F.col("cells")["mfr"])
         .where(F.col("mfr") != "")
         .groupBy("mfr")
         .agg(F.count("*").alias("foods"), F.avg("calories_total").alias("mean_calories"))
@@ -202,7 +203,7 @@ def maker_extremes(files: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 def daily_value_shares(files: DataFrame) -> DataFrame:
     """Each food's nutrients as a percentage of the daily values in the food's own file."""
-    parsed = parse_xml_deliveries(files, {**FOODS, "advice": "daily-values"})
+    parsed = parse_xml_deliveries(files, {**FOODS, "advice": "daily-values"}, source_tags(NUTRIENTS))
     texts = last_value_wins(F.transform(F.flatten("advice"), leaf_text))
     wanted = F.map_filter(texts, lambda name, _: name.isin(*NUTRIENTS))
     values = F.transform_values(wanted, lambda _, text: try_number(text))
