@@ -15,8 +15,7 @@ from tabloom.operators.ranking import LIST_LENGTH
 from tabloom.plans import flatten_files
 from tabloom.plans.feed import read_readings_csv
 from tabloom.plans.loads import full_load, incremental_load, readings_database_table, readings_table
-from tabloom.plans.readings import screen_readings
-from tabloom.plans.sensor_files import analyse_readings, screen_sensor_files
+from tabloom.plans.sensor_files import analyse_readings, analyse_sensor_files
 from tabloom.queries import documents, loads, models, readings, sensor_files, streams
 from tabloom.sinks.jdbc_table import Database
 from tabloom.sources.files import read_deliveries
@@ -51,11 +50,10 @@ def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.on_bad == "refuse-file":
-        good = screen_sensor_files(read_deliveries(spark, args.csv), f"{args.out}/refused")
+        analyse_sensor_files(read_deliveries(spark, args.csv), args.out, args.days, *args.band)
     else:
         raw = staged(read_readings_csv(spark, args.csv, multiline=not args.split))
-        good = screen_readings(raw, f"{args.out}/quarantine", strict=args.on_bad == "fail")
-    analyse_readings(good, args.out, args.days, *args.band)
+        analyse_readings(raw, args.out, args.days, *args.band, strict=args.on_bad == "fail")
     print(f"{args.out}: hottest_{args.days}, coldest_{args.days} and clean are written")
 
 

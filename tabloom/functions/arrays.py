@@ -1,11 +1,17 @@
-"""Arrays of ``(key, value)`` entries in which a key may repeat."""
+"""Array helpers, above all for ``(key, value)`` entries in which a key may repeat."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def literal_array(values: Iterable, element_type: str = "string") -> Column:
+    """A constant array, sent to the JVM in one piece however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once; Spark shares no work inside array lambdas."""
     return F.transform(F.array(value), body)[0]

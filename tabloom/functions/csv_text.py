@@ -1,4 +1,4 @@
-"""Split CSV text that sits in a column.
+"""Split and build CSV text that sits in a column.
 
 ``from_csv`` takes a single record of known width and forgives broken quoting, so it can neither
 bind each delivered file by its own header nor tell that a file was cut off. These expressions do,
@@ -37,6 +37,20 @@ def csv_cells(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
+def csv_record(cells: Column) -> Column:
+    """An array of text cells as one record: minimal quoting, and null or empty cells bare."""
+    record = F.array_join(F.transform(cells, _quote_if_needed), ",", "")
+    # A lone empty cell does need quotes, or readers would skip the record as an empty line.
+    is_lone_and_empty = (F.size(cells) == 1) & (F.array_join(cells, "") == "")
+    return F.when(is_lone_and_empty, '""').otherwise(record)
+
+
+def _quote_if_needed(cell: Column) -> Column:
+    quote = F.lit('"')
+    quoted = F.concat(quote, F.replace(cell, quote, F.lit('""')), quote)
+    return F.when(cell.rlike(r'[,"\r\n]'), quoted).otherwise(cell)
+
+
 def _unquote(cell: Column) -> Column:
     content = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), content).otherwise(cell)

@@ -59,7 +59,7 @@ def fit_sensors(rows: DataFrame) -> DataFrame:
     plausible = placed.where(F.abs(departure) <= FAULT_SCORE * F.col("spread"))
 
     values = {f"x{number}": term for number, term in enumerate([*_terms(), departure])}
-    sums = F.array(*(F.sum(F.col(f"x{row}") * F.col(f"x{col}")) for row, col in _PAIRS))
+    sums = F.array(*(F.expr(f"sum(x{row} * x{col})") for row, col in _PAIRS))
     sensors = checkpointed(
         plausible.withColumns(values).groupBy(*SENSOR, "readings", "median").agg(sums.alias("sums"))
     )
@@ -93,9 +93,8 @@ def _terms() -> list[Column]:
 
 def _side_sums(sensors: DataFrame) -> DataFrame:
     """The sums of each side, with every sensor centred first so that warm rooms fake no season."""
-    sums = F.col("sums")
     centred = [
-        F.sum(sums[number] - sums[row] * sums[col] / sums[0])
+        F.expr(f"sum(sums[{number}] - sums[{row}] * sums[{col}] / sums[0])")
         for number, (row, col) in enumerate(_PAIRS)
     ]
     return sensors.groupBy("label").agg(

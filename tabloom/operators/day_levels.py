@@ -5,13 +5,13 @@ linear system with one unknown per day. Conjugate gradients solve it with one Sp
 units per step. Only vectors with one number per calendar day are ever collected.
 """
 
-import json
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.functions.arrays import literal_array
 from tabloom.workspace import checkpointed
 
 TOLERANCE = 1e-12
@@ -32,27 +32,23 @@ def fit_day_levels(df: DataFrame, day: str, unit: str, value: str) -> DataFrame:
     if not listed:
         return days.withColumn("level", F.col("mean"))
     numbers, weights, means = map(np.array, zip(*listed))
-    slot = (F.array_position(_literal(numbers, "int"), F.unix_date(day)) - 1).cast("int")
+    slot = (F.array_position(literal_array(numbers.tolist(), "int"), F.unix_date(day)) - 1).cast("int")
 
     # A unit has at most one cell per calendar day, however many rows it has.
     unit_cells = F.collect_list(F.struct(slot.alias("slot"), "n", "total")).alias("cells")
     units = checkpointed(cells.groupBy(unit).agg(unit_cells).select("cells"))
 
     def normal_matrix_times(levels: np.ndarray) -> np.ndarray:
-        vector = _literal(levels, "double")
+        vector = literal_array(levels, "double")
         return _centred_sums(units, lambda cell: cell["n"] * vector[cell["slot"]], len(means))
 
-    start = _literal(means, "double")
+    start = literal_array(means, "double")
     residual = _centred_sums(
         units, lambda cell: cell["total"] - cell["n"] * start[cell["slot"]], len(means)
     )
     scale = cells.agg(F.sum(F.abs("total")) / F.sum("n")).first()[0]
     levels = means + _solve(normal_matrix_times, residual, weights, TOLERANCE * scale)
-    return days.withColumn("level", _literal(levels, "double")[slot])
-
-
-def _literal(vector: np.ndarray, element_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(vector.tolist())), f"array<{element_type}>")
+    return days.withColumn("level", literal_array(levels, "double")[slot])
 
 
 def _centred_sums(units: DataFrame, amount: Callable[[Column], Column], size: int) -> np.ndarray:

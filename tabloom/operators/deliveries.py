@@ -165,4 +165,9 @@ def _json_expressions(key: str, shape: RecordShape | None) -> tuple[Columns, Col
 
 def parse_json_lines(lines: DataFrame, shape: RecordShape) -> DataFrame:
     """Add ``record`` to each line; null unless its body is exactly one record of the shape."""
-    return compute_once(lines, record=bind(json_text.json_root(F.col("body"))["node"], shape.read))
+    return compute_once(lines, record=_line_record(shape))
+
+
+@functools.cache
+def _line_record(shape: RecordShape) -> Column:
+    return bind(json_text.json_root(F.col("body"))["node"], shape.read)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.errors import MissingColumnsError
-from tabloom.functions.text import as_text, column, normalize_label, quoted
+from tabloom.functions.text import column, normalize_label, quoted
 
 
 def require_columns(df: DataFrame, names: Sequence[str]) -> None:
@@ -33,12 +33,12 @@ def project_with_defaults(
     df: DataFrame, fields: Sequence[str], default: str = "", keep: Sequence[str] = ()
 ) -> DataFrame:
     """``keep`` unchanged, then ``fields`` as text, with ``default`` where null or absent."""
-    fallback = F.lit(default)
-
-    def text(name: str) -> Column:
-        return F.coalesce(as_text(column(name)), fallback) if name in df.columns else fallback
-
-    return df.select(*map(column, keep), *(text(name).alias(name) for name in fields))
+    values = [quoted(name) if name in df.columns else "NULL" for name in fields]
+    texts = [
+        f"coalesce(CAST({value} AS STRING), _default) AS {quoted(name)}"
+        for value, name in zip(values, fields)
+    ]
+    return df.withColumn("_default", F.lit(default)).selectExpr(*map(quoted, keep), *texts)
 
 
 def align_schemas(*frames: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -3,12 +3,14 @@
 import re
 import zlib
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabloom.errors import TooManyColumnsError
+from tabloom.functions.arrays import literal_array
+from tabloom.functions.text import quoted
 
 MAX_COLUMNS = 10_000
 
@@ -27,14 +29,16 @@ def discover_names(df: DataFrame, names: Column, limit: int = MAX_COLUMNS) -> li
     return [row["name"] for row in collect_columns(distinct, limit)]
 
 
-def cell_text(cells: Column, name: str) -> Column:
-    """The value that a map of cells has for ``name``; empty if it has none."""
-    return F.coalesce(cells[name], F.lit(""))
+def cell_texts(names: Iterable[str]) -> Column:
+    """The array of the values that the map ``cells`` has for the names; empty where it has none."""
+    return F.transform(literal_array(names), lambda name: F.ifnull(F.col("cells")[name], F.lit("")))
 
 
-def cell_columns(cells: Column, column_names: Mapping[str, str]) -> list[Column]:
-    """One text column per cell name, called what ``column_names`` maps that name to."""
-    return [cell_text(cells, name).alias(alias) for name, alias in column_names.items()]
+def widen(df: DataFrame, column_names: Mapping[str, str]) -> DataFrame:
+    """Replace the map ``cells`` by a text column per cell name, called as ``column_names`` says."""
+    others = [quoted(name) for name in df.columns if name != "cells"]
+    spread = [f"cells[{at}] AS {quoted(name)}" for at, name in enumerate(column_names.values())]
+    return df.withColumn("cells", cell_texts(column_names)).selectExpr(*others, *spread)
 
 
 def name_checksum(name: str) -> str:

@@ -1,4 +1,4 @@
-"""Clean indoor readings by trimming outliers. The input is good, typed readings."""
+"""Clean indoor readings by trimming outliers. ``readings`` are good, typed readings."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,18 @@ from tabloom.operators.percentiles import (
     trim_percentiles,
     trim_summary,
 )
-from tabloom.operators.projection import rename_columns, select_columns
+from tabloom.operators.projection import filter_present, rename_columns, select_columns
 from tabloom.operators.sigma_clip import sigma_clip
-from tabloom.plans.readings import CELLS, CSV_COLUMNS, GOOD, INDOOR, good_rows, indoor_temps
+from tabloom.plans.readings import (
+    CELLS,
+    CSV_COLUMNS,
+    GOOD,
+    INDOOR,
+    good_rows,
+    indoor_temps,
+    parse_readings,
+    screen_and_total,
+)
 from tabloom.sinks.csv import write_csv
 
 ROLLING_DAYS = 30
@@ -29,6 +38,20 @@ def clean_readings(readings: DataFrame, lo: float = LOW, hi: float = HIGH) -> Da
     return trim_percentiles(indoor_temps(readings), "temp", lo, hi)
 
 
+def screen_and_clean(
+    raw: DataFrame, quarantine: str, lo: float = LOW, hi: float = HIGH, strict: bool = False
+) -> DataFrame:
+    """:func:`clean_readings` for raw readings; the pass that finds the band also checks every row.
+
+    Bad rows are quarantined or, with ``strict``, fail the run before anything is written.
+    """
+    parsed = parse_readings(raw)
+    value = F.when(F.col("indoor"), F.col("temp")).alias("value")
+    counts = filter_present(screen_and_total(parsed, value, [], quarantine, strict), "value")
+    band = histogram_band(counts.withColumnRenamed("readings", "copies"), lo, hi)
+    return indoor_temps(good_rows(parsed)).where(band.contains(F.col("temp")))
+
+
 def clean_columns(readings: DataFrame, temp: Column | None = None) -> DataFrame:
     """Indoor readings in the five columns that clean outputs and the readings table have."""
     return readings.select(
@@ -46,11 +69,9 @@ def write_readings_csv(rows: DataFrame, path: str) -> DataFrame:
     return rename_columns(write_csv(cells.toDF(*CSV_COLUMNS), path), CSV_COLUMNS)
 
 
-def write_clean_readings(
-    readings: DataFrame, path: str, lo: float = LOW, hi: float = HIGH
-) -> DataFrame:
-    """Clean the readings, overwrite the clean CSV with them, and return its rows."""
-    return write_readings_csv(clean_columns(clean_readings(readings, lo, hi)), path)
+def write_clean_csv(cleaned: DataFrame, path: str) -> DataFrame:
+    """Overwrite the clean CSV with readings that have been cleaned, and return its rows."""
+    return write_readings_csv(clean_columns(cleaned), path)
 
 
 def band_report(readings: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataFrame:

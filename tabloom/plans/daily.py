@@ -1,15 +1,18 @@
-"""Daily mean temperatures and the hottest and coldest days. The input is good, typed readings."""
+"""Daily mean temperatures and the hottest and coldest days.
+
+``readings`` are good, typed readings.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.operators.day_levels import fit_day_levels
 from tabloom.operators.projection import filter_present
 from tabloom.operators.ranking import LIST_LENGTH, extremes
 from tabloom.plans.cleaning import clean_readings
-from tabloom.plans.readings import indoor_temps
+from tabloom.plans.readings import indoor_temps, parse_readings, screen_and_total
 from tabloom.sinks.csv import write_csv
 from tabloom.workspace import checkpointed
 
@@ -20,15 +23,12 @@ def daily_mean(
     df: DataFrame, date_col: str = "day", value_col: str = "temp", by: Sequence[str] = ()
 ) -> DataFrame:
     """Per day: its ``readings``, the ``temps`` among them and their ``mean_temp``."""
-    return (
-        filter_present(df, date_col)
-        .groupBy(*by, date_col)
-        .agg(
-            F.count("*").alias("readings"),
-            F.count(value_col).alias("temps"),
-            F.avg(value_col).alias("mean_temp"),
-        )
-    )
+    days = filter_present(df, date_col).groupBy(*by, date_col)
+    return days.agg(F.count("*").alias("readings"), *_mean_of(value_col))
+
+
+def _mean_of(value_col: str) -> list[Column]:
+    return [F.count(value_col).alias("temps"), F.avg(value_col).alias("mean_temp")]
 
 
 def rank_days(means: DataFrame, k: int = LIST_LENGTH, by: Sequence[str] = ()) -> DataFrame:
@@ -36,12 +36,21 @@ def rank_days(means: DataFrame, k: int = LIST_LENGTH, by: Sequence[str] = ()) ->
     return extremes(means, "mean_temp", "day", KINDS, k, by)
 
 
-def write_daily_extremes(readings: DataFrame, out: str, k: int = LIST_LENGTH) -> DataFrame:
-    """Write ``<out>/hottest_<k>`` and ``<out>/coldest_<k>`` in rank order, and return both lists.
+def daily_extremes(
+    raw: DataFrame, out: str, k: int = LIST_LENGTH, strict: bool = False
+) -> DataFrame:
+    """From raw readings to :func:`write_extremes` in one pass; bad rows go to ``<out>/quarantine``.
 
-    Every dated reading counts, whatever its label, and none is trimmed.
+    Every good, dated reading counts, whatever its label, and none is trimmed. With ``strict``, one
+    bad row fails the run before anything is written.
     """
-    ranked = rank_days(daily_mean(readings), k).withColumnRenamed("mean_temp", "temp")
+    days = screen_and_total(parse_readings(raw), "day", _mean_of("temp"), f"{out}/quarantine", strict)
+    return write_extremes(filter_present(days, "day"), out, k)
+
+
+def write_extremes(means: DataFrame, out: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Write ``<out>/hottest_<k>`` and ``<out>/coldest_<k>`` in rank order; return both lists."""
+    ranked = rank_days(means, k).withColumnRenamed("mean_temp", "temp")
     lists = checkpointed(ranked.select("kind", "place", "day", "temp"))
     for kind in KINDS:
         in_order = lists.where(F.col("kind") == kind).orderBy("place").limit(k)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabloom.operators.deliveries import parse_json_deliveries, refused, without_accepted_bodies
 from tabloom.operators.json_tables import split_records
-from tabloom.operators.wide import cell_columns, collect_columns, identifiers
+from tabloom.operators.wide import collect_columns, identifiers, widen
 from tabloom.session import literal_rows
 from tabloom.workspace import staged, write_parquet
 
@@ -42,7 +42,7 @@ def flatten_discovered_json(files: DataFrame, key: str, out: str) -> dict[str, D
     for path, name in identifiers(sorted(fields)).items():
         columns = identifiers(sorted(fields[path]), reserved=[*KEY_COLUMNS, "table_name"])
         in_table = (F.col("table_hash") == F.xxhash64(F.lit(path))) & (F.col("table_path") == path)
-        wide = rows.where(in_table).select(*keys, *cell_columns(F.col("cells"), columns))
+        wide = widen(rows.where(in_table).select(*keys, "cells"), columns)
         tables[name] = write_parquet(wide, f"{out}/tables/{name}")
         catalog += [(name, path, column, field) for field, column in columns.items()]
     write_parquet(literal_rows(files.sparkSession, catalog, _CATALOG_SCHEMA), f"{out}/catalog")

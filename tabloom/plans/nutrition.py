@@ -6,8 +6,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.functions.arrays import last_value_wins
+from tabloom.functions.arrays import last_value_wins, literal_array
 from tabloom.functions.numbers import try_number
+from tabloom.functions.text import strip_text
 from tabloom.functions.xml_text import xml_nodes
 from tabloom.operators.deliveries import parse_xml_deliveries, refused, without_accepted_bodies
 from tabloom.operators.nested import explode_numbered
@@ -15,10 +16,10 @@ from tabloom.operators.ordering import with_running_total
 from tabloom.operators.percentiles import HIGH, LOW, group_bands, histogram, trim_summary
 from tabloom.operators.projection import compute_once, filter_present
 from tabloom.operators.ranking import LIST_LENGTH, extremes
-from tabloom.operators.wide import cell_columns, cell_text, discover_names
+from tabloom.operators.wide import cell_texts, discover_names, widen
 from tabloom.operators.xml_cells import CellRules, cell_entries, flatten_xml, leaf_text, source_tags
 from tabloom.session import literal_rows
-from tabloom.sinks.csv import write_flat_csv
+from tabloom.sinks.csv import write_crlf_csv
 from tabloom.workspace import checkpointed, staged, write_parquet
 
 FOODS = {"foods": ".//food"}
@@ -51,11 +52,6 @@ def _cells_of_each_food() -> Column:
     return F.transform("foods", lambda food: last_value_wins(cell_entries(food, FOOD_RULES)))
 
 
-@cache
-def _amount(cell: str) -> Column:
-    return try_number(F.col("cells")[cell])
-
-
 def screen_nutrition_files(files: DataFrame, refused_path: str) -> DataFrame:
     """Parse the deliveries once, report the refused ones, and return them all."""
     parsed = staged(parse_nutrition_files(files))
@@ -83,25 +79,28 @@ def read_foods(files: DataFrame, *wanted: str) -> DataFrame:
 
 def with_amounts(foods: DataFrame, *cells: str) -> DataFrame:
     """Add a double column for each named cell; null where the cell is absent or no number."""
-    return compute_once(foods, **{COLUMN_NAMES[cell]: _amount(cell) for cell in cells})
+    numbers = compute_once(foods, _numbers=F.transform(cell_texts(cells), try_number))
+    columns = [f"_numbers[{at}] AS {COLUMN_NAMES[cell]}" for at, cell in enumerate(cells)]
+    return numbers.selectExpr("*", *columns).drop("_numbers")
 
 
 def write_foods_csv(foods: DataFrame, path: str) -> list[str]:
     """Overwrite the flat CSV of foods, a column per cell name that occurs; return its header."""
     names = discover_names(foods, F.map_keys("cells"))
-    return write_flat_csv(foods, path, {name: cell_text(F.col("cells"), name) for name in names})
+    write_crlf_csv(foods, path, names, cell_texts(names))
+    return names
 
 
 def usual_columns(foods: DataFrame) -> DataFrame:
     """Foods under a fixed schema: the usual cells, and the rest as sorted ``name=value`` texts."""
 
     def is_other(name: Column, value: Column) -> Column:
-        return ~name.isin(*COLUMN_NAMES) & (value != "")
+        return ~F.array_contains(literal_array(COLUMN_NAMES), name) & (value != "")
 
     others = F.sort_array(F.map_entries(F.map_filter("cells", is_other)))
     pairs = F.transform(others, lambda cell: F.concat_ws("=", cell["key"], cell["value"]))
-    usual = cell_columns(F.col("cells"), dict(sorted(COLUMN_NAMES.items())))
-    return foods.select(*usual, pairs.alias("other_cells"))
+    wide = widen(foods.select("cells", pairs.alias("other_cells")), COLUMN_NAMES)
+    return wide.select(*sorted(COLUMN_NAMES.values()), "other_cells")
 
 
 def long_cells(files: DataFrame) -> DataFrame:
@@ -130,6 +129,21 @@ def column_catalog(files: DataFrame) -> DataFrame:
     return numbered.select("cell_name", position, "foods", "filled", "numbers", "first_seen")
 
 
+def unit_audit(files: DataFrame) -> DataFrame:
+    """Per ``tag`` of a food's own amounts and the ``units`` stated on it: their count and range.
+
+    The flat outputs drop units, so a tag that has several rows here mixes scales in one column.
+    """
+    children = _food_records(files).select(F.inline("record"))
+    amounts = filter_present(compute_once(children, amount=try_number(F.col("text"))), "amount")
+    return amounts.groupBy("tag", strip_text(F.col("attributes")["units"]).alias("units")).agg(
+        F.count("*").alias("amounts"),
+        F.min("amount").alias("least"),
+        F.avg("amount").alias("mean"),
+        F.max("amount").alias("greatest"),
+    )
+
+
 def deep_nodes(files: DataFrame) -> DataFrame:
     """One row per element and attribute of each well-formed file, with its path and value."""
     parsed = compute_once(files, xml=xml_nodes(F.col("body")))
@@ -142,25 +156,22 @@ def load_typed_foods(files: DataFrame, out: str) -> DataFrame:
     A food with an amount that is neither empty nor a number goes to ``<out>/quarantine``, with the
     cells at fault. Files that are not well-formed are listed in ``<out>/refused``.
     """
-    foods = flat_foods(screen_nutrition_files(files, f"{out}/refused"))
-    cells = F.col("cells")
-    amounts = [COLUMN_NAMES[cell] for cell in AMOUNTS]
-    faults = [
-        F.when(F.col(COLUMN_NAMES[cell]).isNull() & (cells[cell] != ""), cell) for cell in AMOUNTS
-    ]
-    typed = with_amounts(foods, *AMOUNTS).withColumn("bad_cells", F.array_compact(F.array(faults)))
 
+    def is_unparsable(name: Column, text: Column) -> Column:
+        is_amount = F.array_contains(literal_array(AMOUNTS), name)
+        return is_amount & (text != "") & F.isnull(try_number(text))
+
+    foods = flat_foods(screen_nutrition_files(files, f"{out}/refused"))
+    checked = foods.withColumn("bad_cells", F.map_keys(F.map_filter("cells", is_unparsable)))
     is_bad = F.size("bad_cells") > 0
-    bad = typed.where(is_bad).select("file_id", "food_no", "bad_cells", "cells")
-    write_parquet(bad, f"{out}/quarantine")
-    texts = [cell_text(cells, name).alias(name) for name in TEXTS]
-    good = typed.where(~is_bad).select("file_id", "food_no", *texts, *amounts)
-    return write_parquet(good, f"{out}/foods")
+    write_parquet(checked.where(is_bad), f"{out}/quarantine")
+    typed = widen(with_amounts(checked.where(~is_bad), *AMOUNTS), {name: name for name in TEXTS})
+    return write_parquet(typed.select("file_id", "food_no", *COLUMN_NAMES.values()), f"{out}/foods")
 
 
 def _nutrient_amounts(foods: DataFrame) -> DataFrame:
     """One row per food and ``nutrient`` whose ``amount`` is a number."""
-    listed = foods.withColumn("nutrient", F.explode(F.lit(list(NUTRIENTS))))
+    listed = foods.withColumn("nutrient", F.explode(literal_array(NUTRIENTS)))
     parsed = compute_once(listed, amount=try_number(F.col("cells")[F.col("nutrient")]))
     return filter_present(parsed, "amount").drop("cells")
 

@@ -63,7 +63,7 @@ def flat_pets(parsed: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFram
 
 def write_pets_csv(flat: DataFrame, path: str) -> list[str]:
     """Overwrite the flat CSV of pets and return its header."""
-    return write_flat_csv(flat, path, {title: F.col(name) for title, name in FLAT_COLUMNS.items()})
+    return write_flat_csv(flat.select(*FLAT_COLUMNS.values()).toDF(*FLAT_COLUMNS), path)
 
 
 def typed_pets(files: DataFrame) -> DataFrame:

@@ -1,22 +1,29 @@
-"""How well readings arrive: resends, silences and lateness. The input is good, typed readings."""
+"""How well readings arrive: resends, silences, lateness and faults.
+
+``readings`` are good, typed readings.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.operators.projection import filter_present
 from tabloom.operators.versions import greatest_per_key
+from tabloom.plans.readings import GOOD, as_received, parse_readings
+from tabloom.session import literal_rows
 from tabloom.workspace import write_parquet
 
 MINUTES_PER_DAY = 24 * 60
 LONGEST_LOOKBACK = 14
 
 
-def latest_versions(readings: DataFrame, without_id_path: str) -> DataFrame:
-    """The last version to arrive of each reading id; rows without an id are written aside."""
-    without_id = readings.where(F.col("id").isNull())
-    write_parquet(without_id.select("raw.*", "received_at"), without_id_path)
+def latest_versions(raw: DataFrame, set_aside_path: str) -> DataFrame:
+    """The last good version to arrive of each id. Bad rows and rows without an id are set aside."""
+    parsed = parse_readings(raw)
+    is_usable = (F.col("status") == GOOD) & F.isnotnull("id")
+    others = parsed.where(~is_usable).select(as_received(parsed))
+    write_parquet(others.replace(GOOD, "no_id", "status"), set_aside_path)
     order = ["received_at", "temp", "noted_at", "room_id", "label"]
-    latest = greatest_per_key(filter_present(readings, "id"), "id", order)
+    latest = greatest_per_key(parsed.where(is_usable), "id", order)
     return latest.select("id", "room_id", "noted_at", "temp", "label", "received_at", "versions")
 
 
@@ -42,24 +49,37 @@ def outages(readings: DataFrame) -> DataFrame:
 def coverage_by_lookback(readings: DataFrame, longest: int = LONGEST_LOOKBACK) -> DataFrame:
     """For each look-back from 0 to ``longest`` days, the readings that a daily load would miss."""
     lag = F.datediff(F.col("received_at").cast("date"), "day")
-    lookbacks = range(longest + 1)
-    days = (
-        filter_present(readings, "day")
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("rows"),
-            F.array(*(F.count_if(lag > back) for back in lookbacks)).alias("late"),
-        )
+    lags = filter_present(readings, "day").groupBy("day", F.least(lag, F.lit(longest + 1))).count()
+    # A row that counts nothing keeps every look-back in the result when there are no readings.
+    nothing = literal_rows(readings.sparkSession, [(None, 0, 0)], "day date, lag int, rows bigint")
+    tried = nothing.union(lags).withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(longest))))
+    is_missed, rows = F.col("lag") > F.col("days_back"), F.col("rows")
+    missed = F.sum(F.when(is_missed, rows).otherwise(0))
+    return tried.groupBy("days_back").agg(
+        (F.sum(rows) - missed).alias("caught"),
+        missed.alias("missed"),
+        F.count_distinct(F.when(is_missed, F.col("day"))).alias("days_affected"),
+        F.try_divide(missed, F.sum(rows)).alias("missed_share"),
     )
 
-    def outcome(back: int):
-        late = F.col("late")[back]
-        return F.struct(
-            F.lit(back).alias("days_back"),
-            F.zeroifnull(F.sum(F.col("rows") - late)).alias("caught"),
-            F.zeroifnull(F.sum(late)).alias("missed"),
-            F.count_if(late > 0).alias("days_affected"),
-        )
 
-    table = days.agg(F.array(*map(outcome, lookbacks)).alias("rows")).select(F.inline("rows"))
-    return table.withColumn("missed_share", F.try_divide("missed", F.col("caught") + F.col("missed")))
+def bad_cell_shapes(raw: DataFrame) -> DataFrame:
+    """The invalid cells grouped by ``shape``, their text with each run of digits turned into 9.
+
+    A faulty logger repeats itself, so a few shapes such as ``9F`` explain a whole quarantine.
+    """
+    bad = parse_readings(raw).where(F.col("status") != GOOD)
+    cells = bad.selectExpr(
+        "room_id",
+        "received_at",
+        "stack(2, 'noted_date', raw.noted_date, status <> 'bad_temp',"
+        " 'temp', raw.temp, status <> 'bad_time') AS (cell, text, is_invalid)",
+    )
+    shape = F.regexp_replace("text", r"\d+", "9").alias("shape")
+    return cells.where("is_invalid").groupBy("cell", shape).agg(
+        F.count("*").alias("readings"),
+        F.count_distinct("room_id").alias("rooms"),
+        F.min("text").alias("example"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+    )

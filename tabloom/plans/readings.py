@@ -4,6 +4,7 @@ A raw reading has the text cells ``id``, ``room_id``, ``noted_date``, ``temp`` a
 *bad* if its time or temperature is present but invalid; a missing cell never makes it bad.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,18 @@ from pyspark.sql import functions as F
 
 from tabloom.errors import BadRowsError
 from tabloom.functions.numbers import try_number
-from tabloom.functions.text import column, has_label, is_present, normalize_label, null_if_missing
+from tabloom.functions.text import (
+    column,
+    has_label,
+    is_present,
+    normalize_label,
+    null_if_missing,
+    quoted,
+)
 from tabloom.functions.times import try_timestamp
 from tabloom.operators.projection import compute_once, filter_present, require_columns
-from tabloom.workspace import write_parquet
+from tabloom.session import settings
+from tabloom.workspace import checkpointed, write_parquet
 
 # The header of a readings CSV, and what the same columns are called in tables.
 CSV_COLUMNS = {
@@ -78,11 +87,15 @@ def good_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == GOOD)
 
 
-def bad_rows(parsed: DataFrame) -> DataFrame:
-    """The bad rows with their cells as they came, their other input columns and their status."""
+def as_received(parsed: DataFrame) -> list[str]:
+    """What a quarantine keeps of a parsed row: its raw cells, other input columns and status."""
     derived = {*CELLS, *TYPED, "indoor", "outdoor", "raw"}
-    others = [column(name) for name in parsed.columns if name not in derived]
-    return parsed.where(F.col("status") != GOOD).select("raw.*", *others)
+    return ["raw.*", *(quoted(name) for name in parsed.columns if name not in derived)]
+
+
+def bad_rows(parsed: DataFrame) -> DataFrame:
+    """The bad rows, as received."""
+    return parsed.where(F.col("status") != GOOD).select(as_received(parsed))
 
 
 def require_good(parsed: DataFrame) -> None:
@@ -97,16 +110,26 @@ def good_readings(raw: DataFrame) -> DataFrame:
     return good_rows(parse_readings(raw))
 
 
-def screen_readings(raw: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
-    """Check every row now, write the bad ones to ``quarantine`` and return the good ones.
+def screen_and_total(
+    parsed: DataFrame,
+    key: Column | str,
+    totals: Sequence[Column],
+    quarantine: str,
+    strict: bool = False,
+) -> DataFrame:
+    """Quarantine the bad rows; return the good rows' number of ``readings`` and totals per key.
 
-    With ``strict``, one bad row raises :class:`BadRowsError` and nothing at all is written.
+    Checking every row and aggregating share one pass, in which each distinct bad row is a group of
+    its own. With ``strict``, a bad row raises :class:`BadRowsError` and nothing is written.
     """
-    parsed = parse_readings(raw)
-    if strict:
-        require_good(parsed)
-    write_parquet(bad_rows(parsed.limit(0) if strict else parsed), quarantine)
-    return good_rows(parsed)
+    fault = F.when(F.col("status") != GOOD, F.struct(as_received(parsed)))
+    grouped = parsed.withColumn("fault", fault).groupBy(key, "fault")
+    groups = checkpointed(grouped.agg(F.count("*").alias("readings"), *totals))
+    bad = filter_present(groups, "fault").selectExpr("fault.*", "readings AS copies")
+    if strict and (count := bad.agg(F.sum("copies")).first()[0]):
+        raise BadRowsError(bad, count)
+    write_parquet(bad, quarantine)
+    return groups.where("fault IS NULL").drop("fault")
 
 
 def indoor_temps(readings: DataFrame, *present: str) -> DataFrame:
@@ -115,9 +138,19 @@ def indoor_temps(readings: DataFrame, *present: str) -> DataFrame:
 
 
 def store_typed_readings(raw: DataFrame, out: str) -> DataFrame:
-    """Write good rows to ``<out>/typed`` and bad ones to ``<out>/quarantine``; return them all."""
-    parsed = parse_readings(raw)
-    bad = write_parquet(bad_rows(parsed), f"{out}/quarantine")
-    columns = [*TYPED, "received_at", "status"]
-    good = write_parquet(good_rows(parsed).select(columns), f"{out}/typed")
-    return good.union(parse_readings(bad.drop("status")).select(columns))
+    """Write the typed table and its quarantine in one pass, and return the rows of both.
+
+    Good rows go to ``<out>/output=typed``, bad ones with their ``raw`` cells to
+    ``<out>/output=quarantine``.
+    """
+    is_good = F.col("status") == GOOD
+    routed = parse_readings(raw).select(
+        *TYPED,
+        "received_at",
+        "status",
+        F.when(~is_good, F.col("raw")).alias("raw"),
+        F.when(is_good, "typed").otherwise("quarantine").alias("output"),
+    )
+    # With both files open at once, a task need not sort its rows by output first.
+    with settings(raw.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        return write_parquet(routed, out, "output").drop("raw", "output")

@@ -8,23 +8,22 @@ from pyspark.sql import functions as F
 from tabloom.functions.numbers import exact_decimal
 from tabloom.functions.times import LOOKBACK_DAYS, lookback_cutoff
 from tabloom.operators.projection import filter_present, filter_since
-from tabloom.plans.cleaning import clean_columns, clean_readings
+from tabloom.plans.cleaning import clean_columns, clean_readings, screen_and_clean
 from tabloom.plans.feed import checked_feed, export_feed
 from tabloom.plans.loads import load_rows
-from tabloom.plans.readings import screen_readings
 from tabloom.plans.sensor_files import screen_sensor_files
 from tabloom.sinks.day_table import DayTable
 from tabloom.sinks.target import DayRange, Target
 
 
-def _clean_table_rows(readings: DataFrame) -> DataFrame:
+def _table_rows(cleaned: DataFrame) -> DataFrame:
     """Cleaned readings, with each temperature taken from its written digits."""
-    return clean_columns(clean_readings(readings), exact_decimal(F.col("raw.temp"), F.col("temp")))
+    return clean_columns(cleaned, exact_decimal(F.col("raw.temp"), F.col("temp")))
 
 
 def rebuild_from_readings(raw: DataFrame, target: Target, quarantine: str) -> None:
     """Validate and clean all landed readings, then replace the whole table with them."""
-    load_rows(_clean_table_rows(screen_readings(raw, quarantine)), target)
+    load_rows(_table_rows(screen_and_clean(raw, quarantine)), target)
 
 
 def refresh_from_files(
@@ -37,7 +36,7 @@ def refresh_from_files(
     """Clean delivered CSV files into ``<out>/clean``, then load its recent days into the table."""
     window = DayRange(lookback_cutoff(as_of, days))
     readings = screen_sensor_files(files, f"{out}/refused")
-    feed = export_feed(_clean_table_rows(readings), f"{out}/clean")
+    feed = export_feed(_table_rows(clean_readings(readings)), f"{out}/clean")
     load_rows(checked_feed(feed), target, window)
 
 

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.arrays import first_true
+from tabloom.functions.arrays import first_true, literal_array
 from tabloom.functions.numbers import try_number
 from tabloom.functions.text import is_present, null_if_missing
 from tabloom.functions.times import try_timestamp
@@ -24,10 +24,10 @@ from tabloom.operators.percentiles import HIGH, LOW
 from tabloom.operators.projection import compute_once
 from tabloom.operators.ranking import LIST_LENGTH
 from tabloom.operators.wide import discover_names
-from tabloom.plans.cleaning import write_clean_readings
-from tabloom.plans.daily import write_daily_extremes
+from tabloom.plans.cleaning import clean_readings, screen_and_clean, write_clean_csv
+from tabloom.plans.daily import daily_mean, write_extremes
 from tabloom.plans.readings import CELLS, CSV_COLUMNS, good_readings
-from tabloom.sinks.csv import write_flat_csv
+from tabloom.sinks.csv import write_crlf_csv
 from tabloom.workspace import staged, write_parquet
 
 BAD_VALUES = "bad_values"
@@ -50,7 +50,7 @@ class Analysis:
     clean: DataFrame
 
 
-def _cell(cells: Column, name: str) -> Column:
+def _cell(cells: Column, name: Column | str) -> Column:
     """A record's cell under a header name; null if the file or the record lacks it."""
     return F.get(cells, (F.array_position("header", name) - 1).cast("int"))
 
@@ -126,18 +126,32 @@ def screen_sensor_files(files: DataFrame, refused_path: str) -> DataFrame:
 
 
 def analyse_readings(
-    readings: DataFrame, out: str, k: int = LIST_LENGTH, lo: float = LOW, hi: float = HIGH
+    raw: DataFrame,
+    out: str,
+    k: int = LIST_LENGTH,
+    lo: float = LOW,
+    hi: float = HIGH,
+    strict: bool = False,
 ) -> Analysis:
-    """Write the CSV outputs ``hottest_<k>``, ``coldest_<k>`` and ``clean`` below ``out``."""
-    return Analysis(
-        extremes=write_daily_extremes(readings, out, k),
-        clean=write_clean_readings(readings, f"{out}/clean", lo, hi),
-    )
+    """Write the CSV outputs ``hottest_<k>``, ``coldest_<k>`` and ``clean`` below ``out``.
+
+    Bad rows go to ``<out>/quarantine`` or, with ``strict``, fail the run before any is written.
+    """
+    cleaned = screen_and_clean(raw, f"{out}/quarantine", lo, hi, strict)
+    return _write_analysis(good_readings(raw), cleaned, out, k)
+
+
+def analyse_sensor_files(
+    files: DataFrame, out: str, k: int = LIST_LENGTH, lo: float = LOW, hi: float = HIGH
+) -> Analysis:
+    """:func:`analyse_readings` for deliveries: a bad row sends its file to ``<out>/refused``."""
+    readings = screen_sensor_files(files, f"{out}/refused")
+    return _write_analysis(readings, clean_readings(readings, lo, hi), out, k)
 
 
-def analyse_sensor_files(files: DataFrame, out: str) -> Analysis:
-    """The whole sensor job, from delivered files. Refused ones are listed in ``<out>/refused``."""
-    return analyse_readings(screen_sensor_files(files, f"{out}/refused"), out)
+def _write_analysis(readings: DataFrame, cleaned: DataFrame, out: str, k: int) -> Analysis:
+    extremes = write_extremes(daily_mean(readings), out, k)
+    return Analysis(extremes, write_clean_csv(cleaned, f"{out}/clean"))
 
 
 def stack_sensor_files(files: DataFrame, out: str) -> DataFrame:
@@ -145,11 +159,12 @@ def stack_sensor_files(files: DataFrame, out: str) -> DataFrame:
     readable = _screen(parse_csv_deliveries(files, list(CSV_COLUMNS)), f"{out}/refused")
     names = discover_names(readable, F.col("header"))
     records = readable.select("header", F.explode("rows").alias("cells"))
-    write_flat_csv(records, f"{out}/stacked", {name: _cell(F.col("cells"), name) for name in names})
+    aligned = F.transform(literal_array(names), lambda name: _cell(F.col("cells"), name))
+    write_crlf_csv(records, f"{out}/stacked", names, aligned)
 
     columns = readable.select("rows", F.posexplode("header").alias("index", "column_name"))
     filled = F.size(F.filter("rows", lambda cells: F.get(cells, F.col("index")) != ""))
-    position = F.array_position(F.lit(names).cast("array<string>"), F.col("column_name"))
+    position = F.array_position(literal_array(names), F.col("column_name"))
     return columns.groupBy("column_name").agg(
         position.cast("int").alias("position"),
         F.count("*").alias("files"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabloom.operators.percentiles import HIGH, LOW, Band
 from tabloom.operators.projection import filter_present
-from tabloom.plans.cleaning import clean_columns, write_readings_csv
+from tabloom.plans.cleaning import write_clean_csv
 from tabloom.plans.readings import indoor_temps
 from tabloom.sinks.day_table import DayTable
 
@@ -24,7 +24,7 @@ def write_approximate_trim(
     rows = indoor_temps(readings)
     temps, ends = rows.agg(F.count("*"), F.percentile_approx("temp", [lo, hi], TRIM_ACCURACY)).first()
     band = Band(*ends or ())
-    written = write_readings_csv(clean_columns(rows.where(band.contains(F.col("temp")))), path)
+    written = write_clean_csv(rows.where(band.contains(F.col("temp"))), path)
     low, high = band.bounds()
     return written.agg(
         F.lit(temps).cast("bigint").alias("temps"),

@@ -100,6 +100,11 @@ def nutrition_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return nutrition.column_catalog(read_landed(spark, data_dir, "nutrition_files"))
 
 
+def nutrition_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which units each amount is stated in, to find flat columns that mix scales."""
+    return nutrition.unit_audit(read_landed(spark, data_dir, "nutrition_files"))
+
+
 def xml_deep_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the XML files to any depth as paths and values, attributes included."""
     return nutrition.deep_nodes(read_landed(spark, data_dir, "nutrition_files"))

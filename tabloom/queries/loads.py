@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.errors import BadRowsError
+from tabloom.functions.csv_text import csv_record
 from tabloom.plans import history, loads, reconcile, refresh
-from tabloom.plans.feed import export_feed
+from tabloom.plans.feed import export_feed, read_readings_csv
 from tabloom.plans.readings import CELLS
 from tabloom.queries.defaults import AS_OF, BACKFILL_FIRST, BACKFILL_LAST, run_table
 from tabloom.session import is_local
-from tabloom.sinks.csv import csv_record
 from tabloom.sinks.day_table import DayTable
 from tabloom.sinks.jdbc_table import Database
 from tabloom.sinks.journal import Journal
@@ -177,4 +177,18 @@ def incremental_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the readings table as a CSV that the loads can read, and return its records."""
     written = export_feed(_stored(spark, data_dir), run_folder(spark, "table_csv_export"))
-    return written.select(csv_record([F.col(name) for name in CELLS]).alias("csv_record"))
+    return written.select(csv_record(F.array(*CELLS)).alias("csv_record"))
+
+
+def table_restore_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the readings table, load the CSV files into a new table and compare the two by day.
+
+    A day is out of step if a restore would change it, as happens to a room that is called ``NA``.
+    """
+    stored, out = _stored(spark, data_dir), run_folder(spark, "table_restore_check")
+    export_feed(stored, f"{out}/export")
+    restored = run_table(loads.readings_table, spark, out)
+    restored.ensure_table()
+    with _reporting_refusal(out):
+        loads.full_load(read_readings_csv(spark, f"{out}/export"), restored)
+    return reconcile.compare_days(restored.read(), stored)

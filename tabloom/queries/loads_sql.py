@@ -129,13 +129,11 @@ FROM runs
 """
 
 _DIFFERENCES = f"""
-{_FEED},
-sound AS (SELECT {COLUMNS} FROM feed WHERE NOT bad),
 inserts AS (SELECT * FROM sound EXCEPT ALL SELECT {COLUMNS} FROM stored_readings),
 deletes AS (SELECT {COLUMNS} FROM stored_readings EXCEPT ALL SELECT * FROM sound)"""
 
-LOAD_RECONCILIATION = f"""
-WITH {_DIFFERENCES},
+_DAY_BY_DAY = f"""
+{_DIFFERENCES},
 sides AS (
     SELECT noted_date, 1 AS side FROM sound
     UNION ALL SELECT noted_date, 2 FROM stored_readings
@@ -146,11 +144,19 @@ SELECT noted_date,
        count(*) FILTER (side = 1) AS feed_rows, count(*) FILTER (side = 2) AS stored_rows,
        count(*) FILTER (side = 3) AS only_in_feed, count(*) FILTER (side = 4) AS only_in_stored,
        max(side) <= 2 AS in_sync
-FROM sides GROUP BY noted_date
+FROM sides GROUP BY noted_date"""
+
+LOAD_RECONCILIATION = f"""
+WITH {_FEED}, sound AS (SELECT {COLUMNS} FROM feed WHERE NOT bad), {_DAY_BY_DAY}
+"""
+
+TABLE_RESTORE_CHECK = f"""
+WITH feed AS {typed_feed("(SELECT COLUMNS(*)::VARCHAR FROM stored_readings)")},
+sound AS (SELECT {COLUMNS} FROM feed WHERE {_SOUND}), {_DAY_BY_DAY}
 """
 
 INCREMENTAL_LOAD_PREVIEW = f"""
-WITH {_DIFFERENCES}
+WITH {_FEED}, sound AS (SELECT {COLUMNS} FROM feed), {_DIFFERENCES}
 SELECT *, count(*) AS copies
 FROM (SELECT *, 'insert' AS change FROM inserts UNION ALL SELECT *, 'delete' FROM deletes)
 WHERE noted_date >= {_CUTOFF} AND {_SOUND}

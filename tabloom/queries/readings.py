@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.plans import cleaning, daily, quality, sketches
-from tabloom.plans.readings import parse_readings, screen_readings, store_typed_readings
+from tabloom.plans.readings import parse_readings, store_typed_readings
 from tabloom.queries.defaults import landed_readings, run_table
 from tabloom.sources.landing import read_landed
 from tabloom.workspace import run_folder
 
 
-def _screened(spark: SparkSession, data_dir: str, out: str, strict: bool = False) -> DataFrame:
-    raw = read_landed(spark, data_dir, "sensor_readings")
-    return screen_readings(raw, f"{out}/quarantine", strict)
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landed(spark, data_dir, "sensor_readings")
 
 
 def readings_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the readings into a typed table and a quarantine; return all rows with their status."""
-    raw = read_landed(spark, data_dir, "sensor_readings")
-    return store_typed_readings(raw, run_folder(spark, "readings_typed"))
+    return store_typed_readings(_raw(spark, data_dir), run_folder(spark, "readings_typed"))
 
 
 def daily_extremes(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -26,7 +24,7 @@ def daily_extremes(spark: SparkSession, data_dir: str, *, strict: bool = False)
     Bad rows are quarantined or, with ``strict``, fail the run before anything is written.
     """
     out = run_folder(spark, "daily_extremes")
-    return daily.write_daily_extremes(_screened(spark, data_dir, out, strict), out)
+    return daily.daily_extremes(_raw(spark, data_dir), out, strict=strict)
 
 
 def clean_indoor_readings(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -35,7 +33,8 @@ def clean_indoor_readings(spark: SparkSession, data_dir: str, *, strict: bool =
     Bad rows are quarantined or, with ``strict``, fail the run before anything is written.
     """
     out = run_folder(spark, "clean_indoor_readings")
-    return cleaning.write_clean_readings(_screened(spark, data_dir, out, strict), f"{out}/clean")
+    cleaned = cleaning.screen_and_clean(_raw(spark, data_dir), f"{out}/quarantine", strict=strict)
+    return cleaning.write_clean_csv(cleaned, f"{out}/clean")
 
 
 def daily_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def indoor_percentile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every reading by room: kept by the cleaning, or dropped at which stage."""
-    return cleaning.funnel(parse_readings(read_landed(spark, data_dir, "sensor_readings")))
+    return cleaning.funnel(parse_readings(_raw(spark, data_dir)))
 
 
 def room_percentile_trim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +90,7 @@ def sigma_clip_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_reading_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse resent and corrected readings to the latest version of each id."""
     out = run_folder(spark, "latest_reading_versions")
-    return quality.latest_versions(_screened(spark, data_dir, out), f"{out}/without_id")
+    return quality.latest_versions(_raw(spark, data_dir), f"{out}/set_aside")
 
 
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +103,11 @@ def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.coverage_by_lookback(landed_readings(spark, data_dir))
 
 
+def bad_cell_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the invalid times and temperatures by their shape, to trace them to a few faults."""
+    return quality.bad_cell_shapes(_raw(spark, data_dir))
+
+
 def approx_percentile_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the indoor readings with approximate bounds, and report bounds and counts."""
     out = run_folder(spark, "approx_percentile_trim")

@@ -190,6 +190,20 @@ SELECT *, date_diff('minute', last_before, first_after) AS gap_minutes
 FROM pairs WHERE gap_minutes > 1440
 """
 
+BAD_CELL_SHAPES = f"""
+WITH {READINGS},
+invalid AS (
+    SELECT 'noted_date' AS cell, noted_date AS text, room_id, received_at
+    FROM parsed WHERE noted_at IS NULL
+    UNION ALL
+    SELECT 'temp', temp, room_id, received_at FROM parsed WHERE number IS NULL
+)
+SELECT cell, regexp_replace(text, '[0-9]+', '9', 'g') AS shape, count(*) AS readings,
+       count(DISTINCT room_id) AS rooms, min(text) AS example,
+       min(received_at) AS first_seen, max(received_at) AS last_seen
+FROM invalid WHERE text IS NOT NULL GROUP BY cell, shape
+"""
+
 LOOKBACK_COVERAGE = f"""
 WITH {READINGS},
 lags AS (SELECT day, received_at::DATE - day AS days_late FROM good WHERE day IS NOT NULL)

@@ -15,7 +15,7 @@ from tabloom.workspace import run_folder
 
 
 def _replay(job: StreamJob, data_dir: str, table: str, order: str = "received_at") -> DataFrame:
-    rows = read_landed(job.spark, data_dir, table)
+    rows = read_landed(job.spark, data_dir, table, spread=True)
     return job.drain(replay_as_stream(rows, order, f"{job.folder}/inbox"))
 
 

@@ -3,14 +3,15 @@
 Quoting is minimal, quotes are doubled, empty cells are bare and white space is kept.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.functions.csv_text import csv_record
 from tabloom.functions.text import as_text, column
 
-DIALECT = {
+_DIALECT = {
     "escape": '"',
     "emptyValue": "",
     "nullValue": "",
@@ -21,43 +22,36 @@ DIALECT = {
 }
 
 
-def csv_record(cells: Sequence[Column]) -> Column:
-    """The cells as one record of the dialect, without a line ending."""
-    if not cells:
-        return F.lit("")
-    texts = [as_text(cell).alias(f"cell_{number}") for number, cell in enumerate(cells)]
-    record = F.to_csv(F.struct(*texts), DIALECT)
-    if len(cells) > 1:
-        return record
-    # A lone empty cell needs its quotes, or readers would skip the record as an empty line.
-    return F.when(as_text(cells[0]) != "", record).otherwise('""')
-
-
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Overwrite a CSV output with LF line ends and return its rows as read back."""
-    df.write.mode("overwrite").options(header=True, lineSep="\n", **DIALECT).csv(path)
+    df.write.mode("overwrite").options(header=True, lineSep="\n", **_DIALECT).csv(path)
     reader = df.sparkSession.read.schema(df.schema)
     return reader.csv(path, header=True, escape='"', multiLine=True, lineSep="\n")
 
 
-def write_flat_csv(
-    df: DataFrame, path: str, cells: Mapping[str, Column] | None = None
-) -> list[str]:
-    """Overwrite a CSV output with CRLF line ends and columns sorted by name; return the header.
+def write_flat_csv(df: DataFrame, path: str) -> list[str]:
+    """Overwrite a CSV output with CRLF line ends and columns sorted by name; return the header."""
+    header = sorted(df.columns)
+    write_crlf_csv(df, path, header, F.array(*(as_text(column(name)) for name in header)))
+    return header
+
 
-    ``cells`` maps each header name to its value and defaults to the frame's columns. The records
-    go out as text because Spark's CSV writer, given CRLF, also rewrites line breaks inside cells,
-    and because it refuses names that differ only in case.
+def write_crlf_csv(df: DataFrame, path: str, header: Sequence[str], cells: Column) -> None:
+    """Overwrite a CSV output with CRLF line ends; the array ``cells`` lines up with ``header``.
+
+    The records go out as text because Spark's CSV writer, given CRLF, also rewrites line breaks
+    inside cells, and because it refuses names that differ only in case.
     """
-    if cells is None:
-        cells = {name: column(name) for name in df.columns}
-    names = sorted(cells)
-    header = csv_record([F.lit(name) for name in names])
+    title = ",".join(map(_header_cell, header))
     # Each task writes one file, and the low 33 bits of this id count the task's rows.
     starts_file = F.monotonically_increasing_id() % 2**33 == 0
-    record = csv_record([cells[name] for name in names])
-    records = df.select(F.concat_ws("\r\n", F.when(starts_file, header), record))
+    records = df.select(cells.alias("cells")).select(
+        F.concat_ws("\r\n", F.when(starts_file, title), csv_record(F.col("cells")))
+    )
     # The first task writes a file even if it has no rows, so that one gets the header alone.
-    lines = df.sparkSession.range(1, numPartitions=1).select(header.alias("line")).union(records)
+    lines = df.sparkSession.range(1, numPartitions=1).select(F.lit(title).alias("line")).union(records)
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep="\r\n")
-    return names
+
+
+def _header_cell(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"' if set(name) & set(',"\r\n') else name

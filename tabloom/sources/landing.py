@@ -26,19 +26,20 @@ _SPLIT_BYTES = 128 * 2**20
 _WORTH_A_TASK_BYTES = 128 * 2**10
 
 
-def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_landed(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """A landing table with its declared schema.
 
     Documents compress well and cost far more to parse than to move. Where they sit in too few
-    files to keep every core busy, they are dealt out first. A large table is never shuffled.
+    files to keep every core busy, they are dealt out first; ``spread`` asks the same for any table.
+    A table with a full split for every core is never shuffled.
     """
     path = f"{folder}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if "body" not in table.columns or len(table.inputFiles()) >= cores:
+    if not (spread or "body" in table.columns) or len(table.inputFiles()) >= cores:
         return table
     size = size_in_bytes(spark, path)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     if tasks < 2 or size >= cores * _SPLIT_BYTES:
         return table
-    return table.repartition(tasks, table.columns[0])
+    return table.repartition(tasks)

@@ -5,10 +5,11 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.functions.arrays import literal_array
 from tabloom.functions.text import column
 from tabloom.operators.deliveries import REFUSAL_SCHEMA, refused, without_accepted_bodies
 from tabloom.operators.projection import project_with_defaults
-from tabloom.operators.wide import cell_columns, discover_names, name_checksum
+from tabloom.operators.wide import discover_names, name_checksum, widen
 from tabloom.plans import nutrition, pets, sensor_files
 from tabloom.plans.readings import parse_readings
 from tabloom.session import cached
@@ -82,8 +83,8 @@ class FlattenNutrition(DeliveryJob):
 
     def rows_of(self, parsed: DataFrame) -> DataFrame:
         foods = nutrition.flat_foods(parsed)
-        columns = {name: self._column_of(name) for name in discover_names(foods, F.map_keys("cells"))}
-        return foods.select(*self.keys, *cell_columns(F.col("cells"), columns))
+        names = discover_names(foods, F.map_keys("cells"))
+        return widen(foods, {name: self._column_of(name) for name in names})
 
     def result(self) -> DataFrame:
         """The wide table. Rows written before a column appeared are empty there."""
@@ -94,7 +95,7 @@ class FlattenNutrition(DeliveryJob):
         """The wide table in long form: ``cell_name`` and ``cell_value`` of each non-empty cell."""
         wide = self.result()
         columns = wide.columns[len(self.keys) :]
-        names = F.lit([name.partition("~")[0] for name in columns]).cast("array<string>")
+        names = literal_array(name.partition("~")[0] for name in columns)
         values = F.array(*map(column, columns)).cast("array<string>")
         cells = F.explode(F.map_from_arrays(names, values)).alias("cell_name", "cell_value")
         return wide.select(*self.keys, cells).where(F.col("cell_value") != "")

@@ -1,10 +1,12 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tabloom.session import settings
 from tabloom.sinks.parts import PartedTable
 
 
@@ -16,6 +18,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    query_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -36,14 +39,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval such as ``"5 minutes"``, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .trigger(**trigger)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .start()
         )
+        with settings(stream.sparkSession, self.query_settings):
+            return writer.start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Work through everything that has arrived, and return the main output."""

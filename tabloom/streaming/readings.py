@@ -14,6 +14,7 @@ from tabloom.operators.ranking import LIST_LENGTH
 from tabloom.plans.cleaning import clean_columns
 from tabloom.plans.daily import daily_mean, rank_days
 from tabloom.plans.readings import (
+    GOOD,
     bad_rows,
     good_readings,
     good_rows,
@@ -34,6 +35,8 @@ class DailyExtremes(StreamJob):
     """
 
     output_mode = "complete"
+    # The state is tiny at any scale, and every partition of it costs files in each micro-batch.
+    query_settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, spark: SparkSession, folder: str, k: int = LIST_LENGTH):
         super().__init__(spark, folder)
@@ -76,12 +79,14 @@ class CleanReadings(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         if self.band is None:
             raise RuntimeError("calibrate the band before starting the stream")
-        return parse_readings(stream)
+        is_bad, is_kept = F.col("status") != GOOD, F.col("indoor") & self.band.contains(F.col("temp"))
+        wanted = parse_readings(stream).where(is_bad | is_kept).drop("label", "indoor", "outdoor")
+        return wanted.withColumn("raw", F.when(is_bad, F.col("raw")))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.quarantine.write(bad_rows(batch), number)
-        kept = indoor_temps(good_rows(batch)).where(self.band.contains(F.col("temp")))
-        self.clean.write(clean_columns(kept), number)
+        with cached(batch) as parsed:
+            self.quarantine.write(bad_rows(parsed), number)
+            self.clean.write(clean_columns(good_rows(parsed)), number)
 
     def result(self) -> DataFrame:
         return self.clean.read()
@@ -157,21 +162,25 @@ class RoomHours(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         is_late = F.datediff(F.col("received_at").cast("date"), "day") > self.days
-        self.late.write(batch.where(is_late), number)
-        hours = batch.where(~is_late).groupBy("day", F.hour("noted_at").alias("hour"), "room_id")
-        own = hours.agg(
-            F.count("*").alias("readings"),
-            F.sum("temp").alias("total"),
-            F.min("temp").alias("min_temp"),
-            F.max("temp").alias("max_temp"),
-        )
-        touched = distinct_days(self.subtotals.write(own, number), "day")
+        with cached(batch) as arrived:
+            self.late.write(arrived.where(is_late), number)
+            own = self.subtotals.write(_subtotals(arrived.where(~is_late)), number)
+        touched = distinct_days(own, "day")
         self.table.rewrite(_add_up(self.subtotals.read().where(is_one_of("day", touched))))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("day")
 
 
+def _subtotals(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("day", F.hour("noted_at").alias("hour"), "room_id").agg(
+        F.count("*").alias("readings"),
+        F.sum("temp").alias("total"),
+        F.min("temp").alias("min_temp"),
+        F.max("temp").alias("max_temp"),
+    )
+
+
 def _add_up(subtotals: DataFrame) -> DataFrame:
     hour_start = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("hour"))
     return subtotals.groupBy("day", "room_id", hour_start.alias("hour_start")).agg(

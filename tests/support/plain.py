@@ -224,14 +224,16 @@ def cell_settings(child):
             return [(f"{tag}_{member.tagName}", leading_text(member)) for member in members]
 
 
-def food_file(body):
-    """The cell settings of each food of an XML file; None if it is not well-formed."""
+def food_elements(body):
+    """The food elements below the root of an XML file; None if it is not well-formed."""
     root = xml_root(body)
     if root is None:
         return None
     below = [element for element, _ in elements_with_paths(root)][1:]
-    return [
-        [pair for child in children(element) for pair in cell_settings(child)]
-        for element in below
-        if element.tagName == "food"
-    ]
+    return [element for element in below if element.tagName == "food"]
+
+
+def food_file(body):
+    """The cell settings of each food of an XML file; None if it is not well-formed."""
+    foods = food_elements(body)
+    return foods and [sum(map(cell_settings, children(food)), []) for food in foods]

@@ -9,12 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.models import anomaly, forecast, indoor_label
+from tabloom.models import anomaly, foods, forecast, indoor_label
 from tabloom.plans.readings import good_readings
 from tabloom.queries import models, readings
 from tabloom.queries.defaults import TRAINING_END, landed_readings
 from tabloom.session import literal_rows
-from tabloom.sources.landing import READING_CELLS_SCHEMA, read_landed
+from tabloom.sources.landing import DELIVERY_SCHEMA, READING_CELLS_SCHEMA, read_landed
 from tests.support import plain
 from tests.support.checks import assert_same_rows, rows_of
 
@@ -44,14 +44,14 @@ def result_of(query, spark, path):
 
 def food_amounts(data):
     """Per food that states fat, carbohydrate and protein: those, its calories and its arrival."""
-    foods = {}
+    amounts = {}
     for file in data.rows("nutrition_files"):
         for food_no, settings in enumerate(plain.food_file(file["body"]) or [], 1):
             names = ("total-fat", "carb", "protein", "calories_total")
             *grams, calories = (plain.number(dict(settings).get(name)) for name in names)
             if None not in grams:
-                foods[file["file_id"], food_no] = (grams, calories, file["received_at"].date())
-    return foods
+                amounts[file["file_id"], food_no] = (grams, calories, file["received_at"].date())
+    return amounts
 
 
 def test_sigma_clip_readings(spark, data):
@@ -213,3 +213,18 @@ def test_food_clusters_are_tight_and_settled(spark, data):
         own = distances[np.arange(len(points)), clusters]
         assert (own - distances.min(1)).max() <= 0.01
         assert (own**2).sum() <= 0.15 * ((points - points.mean(0)) ** 2).sum()
+
+
+def test_models_cope_with_a_single_example(spark):
+    food = "<total-fat>1</total-fat><carb>2</carb><protein>1</protein><calories total='21'/>"
+    files = [(month, "p", dt.datetime(2024, month, 1), f"<n><food>{food}</food></n>") for month in (2, 3)]
+    deliveries = literal_rows(spark, files, DELIVERY_SCHEMA)
+    assert rows_of(foods.impute_calories(deliveries, TRAINING_END)) == [(3, 1, 21.0, 21.0)]
+    assert {row[-1] for row in rows_of(foods.cluster_foods(deliveries))} == {0}
+
+    cells = [(None, "A", f"01-{month}-2024 10:00", "20", "in") for month in (1, 2, 3)]
+    cells += [(None, "A", f"01-{month}-2024 10:00", "5", "out") for month in (1, 3)]
+    few = good_readings(literal_rows(spark, cells, READING_CELLS_SCHEMA))
+    assert rows_of(forecast.forecast_room_means(few, TRAINING_END))[0][-1] == 20.0
+    guesses = indoor_label.predict_indoor(few, TRAINING_END).select("label", "predicted")
+    assert_same_rows(guesses, [("in", "in"), ("out", "out")])

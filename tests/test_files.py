@@ -151,7 +151,7 @@ def test_one_bad_outdoor_reading_fails_a_strict_run_before_anything_is_written(s
 
     assert main(["analyse", raw, "--out", str(out), "--on-bad", "quarantine"]) == 0
     quarantine = spark.read.parquet(str(out / "quarantine"))
-    assert rows_of(quarantine) == [("2", "Yard", "1-1-2024 9:00", "84F", "Out", "bad_temp")]
+    assert rows_of(quarantine) == [("2", "Yard", "1-1-2024 9:00", "84F", "Out", "bad_temp", 1)]
     assert len(read_csv_output(out / "clean")[1]) == 1
 
     assert main(["analyse", raw, "--out", str(out), "--on-bad", "refuse-file"]) == 0

@@ -63,6 +63,17 @@ def test_nutrition_column_catalog(spark, data):
     assert_same_rows(documents.nutrition_column_catalog(spark, data.path), expected)
 
 
+def test_nutrition_unit_audit(spark, data):
+    amounts = defaultdict(list)
+    for file in data.rows("nutrition_files"):
+        for food in plain.food_elements(file["body"]) or []:
+            for child in plain.children(food):
+                if (amount := plain.number(plain.leading_text(child))) is not None:
+                    amounts[child.tagName, child.getAttribute("units").strip()].append(amount)
+    expected = [(*key, len(got), min(got), fmean(got), max(got)) for key, got in amounts.items()]
+    assert_same_rows(documents.nutrition_unit_audit(spark, data.path), expected)
+
+
 def test_xml_deep_flatten(spark, data):
     expected = []
     for file in data.rows("nutrition_files"):
