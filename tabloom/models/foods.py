@@ -54,10 +54,12 @@ def cluster_foods(files: DataFrame, kinds: int = 6, attempts: int = 2) -> DataFr
     shares = [(gram / total).alias(name) for gram, name in zip(grams, MACRONUTRIENTS.values())]
     sound = _complete_foods(files).where((F.least(*grams) >= 0) & (total > 0))
     foods = checkpointed(sound.select("file_id", "food_no", *shares))
-    if not has_rows(foods):
+    point = F.array(*MACRONUTRIENTS.values())
+    has_two_points = foods.agg(F.min(point) != F.max(point)).first()[0]
+    if not has_two_points:
         return foods.withColumn("cluster", F.lit(0))
 
-    points = foods.withColumn("features", array_to_vector(F.array(*MACRONUTRIENTS.values())))
+    points = foods.withColumn("features", array_to_vector(point))
     models = [
         KMeans(k=kinds, seed=seed, maxIter=1000, predictionCol="cluster").fit(points)
         for seed in range(attempts)
