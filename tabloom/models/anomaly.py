@@ -50,7 +50,8 @@ def fit_sensors(rows: DataFrame) -> DataFrame:
     Faults must not shape the curve, so readings far from their sensor's median are left out.
     """
     quartiles = F.percentile_approx("temp", [0.25, 0.5, 0.75], 200)
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_SIGMAS, F.lit(PRIOR_ERROR))
+    sigma = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_SIGMAS
+    spread = F.greatest(sigma, F.lit(PRIOR_ERROR))
     rough = rows.groupBy(*SENSOR).agg(
         F.count("*").alias("readings"), quartiles[1].alias("median"), spread.alias("spread")
     )
@@ -70,7 +71,9 @@ def fit_sensors(rows: DataFrame) -> DataFrame:
     return fitted.select(*SENSOR, "readings", "fit.*")
 
 
-def score_readings(rows: DataFrame, model: DataFrame, fault_score: float = FAULT_SCORE) -> DataFrame:
+def score_readings(
+    rows: DataFrame, model: DataFrame, fault_score: float = FAULT_SCORE
+) -> DataFrame:
     """Add ``expected_temp``, the signed ``score`` and ``faulty``; null for an unknown sensor."""
     expected = sum(F.col("weights")[number] * term for number, term in enumerate(_terms()))
     return (

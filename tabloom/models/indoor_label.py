@@ -58,4 +58,5 @@ def predict_indoor(readings: DataFrame, train_before: dt.date) -> DataFrame:
 
 def _with_verdict(rows: DataFrame, p_indoor: Column) -> DataFrame:
     scored = rows.select(*COLUMNS, p_indoor.alias("p_indoor"))
-    return scored.withColumn("predicted", F.when(F.col("p_indoor") >= 0.5, INDOOR).otherwise(OUTDOOR))
+    verdict = F.when(F.col("p_indoor") >= 0.5, INDOOR).otherwise(OUTDOOR)
+    return scored.withColumn("predicted", verdict)

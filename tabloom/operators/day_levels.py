@@ -25,14 +25,14 @@ def fit_day_levels(df: DataFrame, day: str, unit: str, value: str) -> DataFrame:
     cells = checkpointed(
         df.groupBy(unit, day).agg(F.count("*").alias("n"), F.sum(value).alias("total"))
     )
-    days = checkpointed(
-        cells.groupBy(day).agg(F.sum("n").alias("rows"), (F.sum("total") / F.sum("n")).alias("mean"))
-    )
+    mean = F.sum("total") / F.sum("n")
+    days = checkpointed(cells.groupBy(day).agg(F.sum("n").alias("rows"), mean.alias("mean")))
     listed = days.select(F.unix_date(day), "rows", "mean").collect()
     if not listed:
         return days.withColumn("level", F.col("mean"))
     numbers, weights, means = map(np.array, zip(*listed))
-    slot = (F.array_position(literal_array(numbers.tolist(), "int"), F.unix_date(day)) - 1).cast("int")
+    calendar = literal_array(numbers.tolist(), "int")
+    slot = (F.array_position(calendar, F.unix_date(day)) - 1).cast("int")
 
     # A unit has at most one cell per calendar day, however many rows it has.
     unit_cells = F.collect_list(F.struct(slot.alias("slot"), "n", "total")).alias("cells")

@@ -25,8 +25,8 @@ def sigma_clip(df: DataFrame, col: str, key: str, sigmas: float = 3.0) -> DataFr
     """Per key, remove values farther than ``sigmas`` deviations from the mean until none is.
 
     Returns ``key``, the ``total`` of values, how many were ``kept``, the ``rounds`` that removed
-    some, and the ``mean``, ``low`` and ``high`` of the rest. A group with few enough distinct values
-    is clipped in one go inside a task; the others are clipped by one distributed pass per round.
+    some, and the ``mean``, ``low`` and ``high`` of the rest. A group with few enough distinct
+    values is clipped in one go inside a task; the others take distributed passes.
     """
     if sigmas < 1:
         raise ValueError(f"fewer than one deviation could remove every value: {sigmas}")
@@ -58,7 +58,8 @@ def _clip_in_tasks(counts: DataFrame, key: str, sigmas: float) -> DataFrame:
             for group, weights in zip(values, copies)
         ]
         numbers = [(name, pa.float64()) for name in ("mean", "low", "high")]
-        return pa.array(outcomes, pa.struct([("kept", pa.int64()), ("rounds", pa.int32()), *numbers]))
+        tallies = [("kept", pa.int64()), ("rounds", pa.int32())]
+        return pa.array(outcomes, pa.struct([*tallies, *numbers]))
 
     groups = counts.groupBy(key).agg(
         F.sum("copies").alias("total"),

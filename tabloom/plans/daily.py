@@ -44,7 +44,8 @@ def daily_extremes(
     Every good, dated reading counts, whatever its label, and none is trimmed. With ``strict``, one
     bad row fails the run before anything is written.
     """
-    days = screen_and_total(parse_readings(raw), "day", _mean_of("temp"), f"{out}/quarantine", strict)
+    parsed = parse_readings(raw)
+    days = screen_and_total(parsed, "day", _mean_of("temp"), f"{out}/quarantine", strict)
     return write_extremes(filter_present(days, "day"), out, k)
 
 

@@ -75,7 +75,7 @@ def validate_documents(pet_files: DataFrame, nutrition_files: DataFrame) -> Data
     """The verdict on every delivered JSON and XML file, without writing anything."""
     json = _verdicts(pets.parse_pet_files(pet_files), "records")
     xml = _verdicts(parse_xml_deliveries(nutrition_files, nutrition.FOODS, tags=()), "foods")
-    return json.select(F.lit("pets").alias("source"), "*").union(xml.select(F.lit("nutrition"), "*"))
+    return json.selectExpr("'pets' AS source", "*").union(xml.selectExpr("'nutrition'", "*"))
 
 
 def _verdicts(parsed: DataFrame, records: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 import datetime as dt
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal, localcontext
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,13 @@ LEDGER_SCHEMA = (
     " day_totals array<struct<day:date, rows:bigint, temp_sum:decimal(38,10)>>"
 )
 
-DayTotal = tuple[dt.date | None, int, Decimal | None]
+
+class DayTotal(NamedTuple):
+    """What the target holds for one day."""
+
+    day: dt.date | None
+    rows: int
+    temp_sum: Decimal | None
 
 
 @dataclass(frozen=True)
@@ -43,14 +49,15 @@ class Run:
         return REFUSED if self.bad_rows else LOADED
 
 
-def checked_runs(runs: DataFrame, parsed: DataFrame, days: int = LOOKBACK_DAYS) -> Iterator[Run]:
-    """The runs in order, with the batches of all of them checked in a single pass."""
-    judged = runs.join(batch_verdicts(parsed), "run_id", "left").orderBy("run_id")
-    for row in judged.toLocalIterator():
+def checked_runs(runs: DataFrame, parsed: DataFrame, days: int = LOOKBACK_DAYS) -> list[Run]:
+    """The runs in order, with all their batches checked in one pass. Collects one row per run."""
+    checked = []
+    for row in sorted(runs.join(batch_verdicts(parsed), "run_id", "left").collect()):
         cutoff = None if row.load_mode == FULL else lookback_cutoff(row.run_date, days)
         if row.bad_rows:
             log.warning("run %d is refused: %d bad row(s)", row.run_id, row.bad_rows)
-        yield Run(row.run_id, cutoff, row.bad_rows or 0)
+        checked.append(Run(row.run_id, cutoff, row.bad_rows or 0))
+    return checked
 
 
 def run_ledger(spark: SparkSession, path: str) -> PartedTable:
@@ -73,7 +80,7 @@ def replay_runs(
     """
     target.ensure_table()
     latest = ledger.read_latest().first()
-    totals = [tuple(total) for total in latest.day_totals] if latest else []
+    totals = [DayTotal(*total) for total in latest.day_totals] if latest else []
     is_pending = F.col("run_id") > latest.run_id if latest else F.lit(True)
     parsed = staged(parse_feed(batches.where(is_pending)).drop("raw"), "run_id")
 
@@ -82,9 +89,9 @@ def replay_runs(
         if run.status == LOADED:
             window = DayRange(run.cutoff)
             target.replace_days(parsed.where(F.col("run_id") == run.run_id), window)
-            deleted = [total for total in totals if total[0] in window]
+            deleted = [total for total in totals if total.day in window]
             inserted = _day_totals(target, window)
-            totals = [total for total in totals if total[0] not in window] + inserted
+            totals = [total for total in totals if total.day not in window] + inserted
         counts = (_row_count(deleted), _row_count(inserted), _row_count(totals))
         row = (run.run_id, run.status, run.cutoff, *counts, _temp_sum(totals), totals)
         ledger.write(literal_rows(runs.sparkSession, [row], LEDGER_SCHEMA), run.run_id)
@@ -94,14 +101,14 @@ def replay_runs(
 def _day_totals(target: Target, window: DayRange) -> list[DayTotal]:
     rows = target.read().where(window.covers(F.col("noted_date")))
     totals = rows.groupBy("noted_date").agg(F.count("*"), F.sum("temp"))
-    return [tuple(total) for total in totals.collect()]
+    return [DayTotal(*total) for total in totals.collect()]
 
 
 def _row_count(totals: list[DayTotal]) -> int:
-    return sum(rows for _, rows, _ in totals)
+    return sum(total.rows for total in totals)
 
 
 def _temp_sum(totals: list[DayTotal]) -> Decimal | None:
-    sums = [temp_sum for _, _, temp_sum in totals if temp_sum is not None]
+    sums = [total.temp_sum for total in totals if total.temp_sum is not None]
     with localcontext(prec=60):
         return sum(sums) if sums else None

@@ -214,7 +214,8 @@ def maker_extremes(files: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 def daily_value_shares(files: DataFrame) -> DataFrame:
     """Each food's nutrients as a percentage of the daily values in the food's own file."""
-    parsed = parse_xml_deliveries(files, {**FOODS, "advice": "daily-values"}, source_tags(NUTRIENTS))
+    paths = {**FOODS, "advice": "daily-values"}
+    parsed = parse_xml_deliveries(files, paths, source_tags(NUTRIENTS))
     texts = last_value_wins(F.transform(F.flatten("advice"), leaf_text))
     wanted = F.map_filter(texts, lambda name, _: name.isin(*NUTRIENTS))
     values = F.transform_values(wanted, lambda _, text: try_number(text))

@@ -52,7 +52,8 @@ def coverage_by_lookback(readings: DataFrame, longest: int = LONGEST_LOOKBACK) -
     lags = filter_present(readings, "day").groupBy("day", F.least(lag, F.lit(longest + 1))).count()
     # A row that counts nothing keeps every look-back in the result when there are no readings.
     nothing = literal_rows(readings.sparkSession, [(None, 0, 0)], "day date, lag int, rows bigint")
-    tried = nothing.union(lags).withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(longest))))
+    lookbacks = F.sequence(F.lit(0), F.lit(longest))
+    tried = nothing.union(lags).withColumn("days_back", F.explode(lookbacks))
     is_missed, rows = F.col("lag") > F.col("days_back"), F.col("rows")
     missed = F.sum(F.when(is_missed, rows).otherwise(0))
     return tried.groupBy("days_back").agg(

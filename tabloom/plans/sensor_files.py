@@ -155,7 +155,7 @@ def _write_analysis(readings: DataFrame, cleaned: DataFrame, out: str, k: int) -
 
 
 def stack_sensor_files(files: DataFrame, out: str) -> DataFrame:
-    """Stack the readable files in ``<out>/stacked`` under all their columns; describe each column."""
+    """Stack the readable files in ``<out>/stacked`` under all their columns; describe those."""
     readable = _screen(parse_csv_deliveries(files, list(CSV_COLUMNS)), f"{out}/refused")
     names = discover_names(readable, F.col("header"))
     records = readable.select("header", F.explode("rows").alias("cells"))

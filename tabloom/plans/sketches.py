@@ -22,7 +22,8 @@ def write_approximate_trim(
 ) -> DataFrame:
     """Write the clean CSV using approximate bounds; return one row with bounds and counts."""
     rows = indoor_temps(readings)
-    temps, ends = rows.agg(F.count("*"), F.percentile_approx("temp", [lo, hi], TRIM_ACCURACY)).first()
+    estimate = F.percentile_approx("temp", [lo, hi], TRIM_ACCURACY)
+    temps, ends = rows.agg(F.count("*"), estimate).first()
     band = Band(*ends or ())
     written = write_clean_csv(rows.where(band.contains(F.col("temp"))), path)
     low, high = band.bounds()
@@ -63,12 +64,9 @@ def monthly_percentiles(sketches: DataFrame) -> DataFrame:
 
 def daily_distinct(readings: DataFrame) -> DataFrame:
     """Each day's exact number of readings and estimated numbers of distinct ids and rooms."""
-    ids, rooms = (
-        F.hll_sketch_estimate(F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS))
-        for name in ("id", "room_id")
-    )
-    return (
-        filter_present(readings, "day")
-        .groupBy("day")
-        .agg(F.count("*").alias("readings"), ids.alias("distinct_ids"), rooms.alias("distinct_rooms"))
-    )
+    estimates = [
+        F.hll_sketch_estimate(F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS)).alias(alias)
+        for name, alias in [("id", "distinct_ids"), ("room_id", "distinct_rooms")]
+    ]
+    days = filter_present(readings, "day").groupBy("day")
+    return days.agg(F.count("*").alias("readings"), *estimates)

@@ -159,9 +159,10 @@ def database_load(
 def _session_database(spark: SparkSession, out: str) -> Database:
     if url := spark.conf.get(DATABASE_URL_SETTING, None):
         return Database(url)
-    if not is_local(spark):
+    folder = urlparse(out)
+    if not is_local(spark) or folder.scheme not in ("", "file"):
         raise RuntimeError(f"set {DATABASE_URL_SETTING} to a database that all executors can reach")
-    return Database.embedded(spark, f"{urlparse(out).path}/database")
+    return Database.embedded(spark, f"{folder.path}/database")
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +172,8 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the net changes that an incremental load would make, without making them."""
-    return reconcile.preview_incremental_load(_feed(spark, data_dir), _stored(spark, data_dir), AS_OF)
+    feed, stored = _feed(spark, data_dir), _stored(spark, data_dir)
+    return reconcile.preview_incremental_load(feed, stored, AS_OF)
 
 
 def table_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ def decimal(text: str, number: str) -> str:
 
 def typed_feed(table: str) -> str:
     """The rows of a text feed as a load stores them, and whether each is ``bad``."""
+    cells = ", ".join(f"{cell(name)} AS {name}" for name in COLUMNS.split(", "))
     return f"""(
     SELECT * EXCLUDE (day, number) REPLACE (day AS noted_date, {decimal("temp", "number")} AS temp),
            (day IS NULL AND texts.noted_date IS NOT NULL)
@@ -28,8 +29,7 @@ def typed_feed(table: str) -> str:
                CASE WHEN regexp_full_match(noted_date, '{_DATE}') AND noted_date NOT LIKE '0000%'
                     THEN try_cast(noted_date AS DATE) END AS day
         FROM (
-            SELECT * REPLACE ({", ".join(f"{cell(name)} AS {name}" for name in COLUMNS.split(", "))})
-            FROM {table}
+            SELECT * REPLACE ({cells}) FROM {table}
         )
     ) AS texts
 )"""

@@ -26,7 +26,7 @@ def sensor_csv_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the CSV files, whatever their column order, into one raw table with each row's origin."""
+    """Read the CSV files, in any column order, into one raw table with each row's origin."""
     files = read_landed(spark, data_dir, "sensor_csv_files")
     return sensor_files.ingest_sensor_files(files, run_folder(spark, "sensor_csv_ingest"))
 

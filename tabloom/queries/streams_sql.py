@@ -11,7 +11,9 @@ SELECT kind, place, day, temps, mean_temp FROM {ranked("daily", "mean_temp")}
 
 STREAM_CLEAN_READINGS = f"""
 WITH {READINGS},
-history AS (SELECT list(temp ORDER BY temp) AS temps FROM indoor WHERE received_at < '{HISTORY_END}'),
+history AS (
+    SELECT list(temp ORDER BY temp) AS temps FROM indoor WHERE received_at < '{HISTORY_END}'
+),
 calibrated AS (SELECT {BAND_ENDS} FROM history)
 SELECT id, room_id, day AS noted_date, temp, label AS out_in
 FROM indoor WHERE temp BETWEEN (SELECT p05 FROM calibrated) AND (SELECT p95 FROM calibrated)

@@ -1,5 +1,7 @@
 """Session helpers."""
 
+import threading
+import weakref
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -8,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_settings_locks = weakref.WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs inside the session's own process."""
@@ -17,18 +21,22 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the earlier values back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in overrides}
-    try:
-        for key, value in overrides.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply SQL settings inside the block and put the earlier values back afterwards.
+
+    Threads that share a session take turns, so that none loses its settings in mid-block.
+    """
+    with _settings_locks.setdefault(spark, threading.RLock()):
+        earlier = {key: spark.conf.get(key, None) for key in overrides}
+        try:
+            for key, value in overrides.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 @contextmanager

@@ -49,8 +49,9 @@ def write_crlf_csv(df: DataFrame, path: str, header: Sequence[str], cells: Colum
         F.concat_ws("\r\n", F.when(starts_file, title), csv_record(F.col("cells")))
     )
     # The first task writes a file even if it has no rows, so that one gets the header alone.
-    lines = df.sparkSession.range(1, numPartitions=1).select(F.lit(title).alias("line")).union(records)
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep="\r\n")
+    first = df.sparkSession.range(1, numPartitions=1).select(F.lit(title).alias("line"))
+    writer = first.union(records).write.mode("overwrite").option("maxRecordsPerFile", 0)
+    writer.text(path, lineSep="\r\n")
 
 
 def _header_cell(name: str) -> str:

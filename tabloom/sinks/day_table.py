@@ -18,8 +18,8 @@ Day = dt.date | None
 _UNDATED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Each day gets its own files anyway, so merging small tasks would only cost parallelism.
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    # Each day gets its own files anyway, so even a small write gains from using every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 

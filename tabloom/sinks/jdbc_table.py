@@ -15,7 +15,7 @@ from tabloom.sinks.target import DayRange, Target
 
 log = logging.getLogger(__name__)
 
-_ROWS_PER_ROUND_TRIP = "10000"
+_ROWS_PER_REQUEST = "10000"
 _STAGING_ATTEMPTS = 3
 
 
@@ -119,7 +119,7 @@ class JdbcTable(Target):
 
     def _fill(self, table: str, rows: DataFrame) -> int:
         """Write the rows from the executors and return how many the table then holds."""
-        options = self._options(dbtable=table, batchsize=_ROWS_PER_ROUND_TRIP)
+        options = self._options(dbtable=table, batchsize=_ROWS_PER_REQUEST)
         rows.write.format("jdbc").options(**options).mode("append").save()
         return self._load(query=f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]
 
@@ -138,7 +138,7 @@ class JdbcTable(Target):
         return {**database.properties, **common, **options}
 
     def _load(self, **options: str) -> DataFrame:
-        options = self._options(fetchsize=_ROWS_PER_ROUND_TRIP, **options)
+        options = self._options(fetchsize=_ROWS_PER_REQUEST, **options)
         return self.spark.read.format("jdbc").options(**options).load()
 
     def _connect(self):
@@ -152,8 +152,8 @@ class JdbcTable(Target):
     def _exists(self) -> bool:
         with self._connect() as connection:
             catalog = connection.getMetaData()
-            stored = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name.lower()
-            namespace, _, table = stored.rpartition(".")
+            fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
+            namespace, _, table = fold(self.name).rpartition(".")
             found = catalog.getTables(None, namespace or connection.getSchema(), table, None)
             while found.next():
                 if found.getString("TABLE_NAME") == table:

@@ -67,17 +67,18 @@ class Journal:
         """Put ``rows`` in place of all stored rows that have one of their keys, on any day.
 
         Only the key column of the table is read to find the days concerned; the rest stay as they
-        are. Stored rows without a key are kept.
+        are. Stored rows without a key are kept. ``rows`` is read twice.
         """
         self.recover()
         day = column(self.table.day_col)
-        incoming = staged(select_columns(rows, self.table.columns))
-        # Stored keys make both join sides plain shuffles, whose hot partitions Spark splits.
-        keys = checkpointed(incoming.select(column(key)).distinct())
+        incoming = select_columns(rows, self.table.columns)
+        # With the keys stored, both join sides are plain shuffles, whose hot parts Spark splits.
+        placed = checkpointed(incoming.select(column(key), day).distinct())
+        keys = placed.select(column(key))
         replaced = filter_present(self.table.read(), key).join(keys, key, "left_semi")
 
         step = self._next_step()
-        touched = replaced.select(day).union(incoming.select(day)).distinct()
+        touched = replaced.select(day).union(placed.select(day)).distinct()
         days = distinct_days(write_parquet(touched, f"{step}/days"), self.table.day_col)
         stored = self.table.read_days(days)
         kept = filter_present(stored, key).join(keys, key, "left_anti")

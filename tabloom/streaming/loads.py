@@ -2,10 +2,11 @@
 
 import datetime as dt
 import functools
+import itertools
 import operator
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.times import LOOKBACK_DAYS
@@ -58,16 +59,10 @@ class LoadAnnouncedRuns(StreamJob):
         verdicts = [(run.run_id, run.status, run.cutoff, run.bad_rows) for run in runs]
         self.verdicts.write(literal_rows(self.spark, verdicts, _VERDICT_SCHEMA), number)
 
-        lasting = _lasting_runs(runs)
-        if not lasting:
-            return
-        day, keeps = F.col("noted_date"), []
-        for run, replaced_from in lasting:
-            outlasts = day.isNull() | (day < F.lit(replaced_from)) if replaced_from else F.lit(True)
-            keeps.append((F.col("run_id") == run.run_id) & DayRange(run.cutoff).covers(day) & outlasts)
-        earliest, _ = lasting[-1]
-        rows = parsed.where(functools.reduce(operator.or_, keeps))
-        self.target.replace_days(rows, DayRange(earliest.cutoff))
+        if lasting := _lasting_runs(runs):
+            is_kept = functools.reduce(operator.or_, itertools.starmap(_outlasts, lasting))
+            widest, _ = lasting[-1]
+            self.target.replace_days(parsed.where(is_kept), DayRange(widest.cutoff))
 
     def result(self) -> DataFrame:
         return self.target.read()
@@ -83,3 +78,12 @@ def _lasting_runs(runs: Sequence[Run]) -> list[tuple[Run, dt.date | None]]:
             lasting.append((run, replaced_from))
             replaced_from = run.cutoff
     return lasting
+
+
+def _outlasts(run: Run, replaced_from: dt.date | None) -> Column:
+    """The filter for the rows that a run inserts and the later runs leave in place."""
+    day = F.col("noted_date")
+    inserted = (F.col("run_id") == run.run_id) & DayRange(run.cutoff).covers(day)
+    if replaced_from is None:
+        return inserted
+    return inserted & (day.isNull() | (day < F.lit(replaced_from)))

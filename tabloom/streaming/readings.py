@@ -11,6 +11,7 @@ from tabloom.functions.times import LOOKBACK_DAYS
 from tabloom.operators.percentiles import HIGH, LOW, Band, percentile_band
 from tabloom.operators.projection import filter_present
 from tabloom.operators.ranking import LIST_LENGTH
+from tabloom.operators.versions import count_copies
 from tabloom.plans.cleaning import clean_columns
 from tabloom.plans.daily import daily_mean, rank_days
 from tabloom.plans.readings import (
@@ -79,7 +80,8 @@ class CleanReadings(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         if self.band is None:
             raise RuntimeError("calibrate the band before starting the stream")
-        is_bad, is_kept = F.col("status") != GOOD, F.col("indoor") & self.band.contains(F.col("temp"))
+        is_bad = F.col("status") != GOOD
+        is_kept = F.col("indoor") & self.band.contains(F.col("temp"))
         wanted = parse_readings(stream).where(is_bad | is_kept).drop("label", "indoor", "outdoor")
         return wanted.withColumn("raw", F.when(is_bad, F.col("raw")))
 
@@ -112,11 +114,10 @@ class DropResentReadings(StreamJob):
         return usable.select("id", "room_id", "noted_at", "temp", "label", "day")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        with cached(batch.distinct()) as arrived:
+        with cached(batch) as arrived:
             same_days = is_one_of("day", distinct_days(arrived, "day"))
             known = self.readings.read(before=number).where(same_days)
-            is_copy = [arrived[name].eqNullSafe(known[name]) for name in arrived.columns]
-            new = arrived.join(known, is_copy, "left_anti")
+            new = count_copies(arrived, known).where("right_copies = 0").select(arrived.columns)
             self.readings.write(new.hint("rebalance", "day").sortWithinPartitions("day"), number)
 
     def result(self) -> DataFrame:
@@ -140,7 +141,9 @@ class RoomHours(StreamJob):
     all subtotals, which gives the same rows however often it is repeated.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: DayTable, days: int = LOOKBACK_DAYS):
+    def __init__(
+        self, spark: SparkSession, folder: str, table: DayTable, days: int = LOOKBACK_DAYS
+    ):
         super().__init__(spark, folder)
         self.table = table
         self.days = days

@@ -1,7 +1,7 @@
 """The shared folder for intermediate results, and the few file operations that jobs need.
 
-Everything here goes through the cluster's file system, so it outlives any executor. Nothing is
-ever deleted: expire the folder named by ``spark.checkpoint.dir`` with a retention rule.
+Everything here goes through the cluster's file system, so it outlives any executor. Only the
+folders that :func:`staged` creates are removed again; expire the rest with a retention rule.
 """
 
 import tempfile
@@ -46,8 +46,15 @@ def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def staged(df: DataFrame, *partition_by: str) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet, so later steps read only what they need."""
-    return write_parquet(df, run_folder(df.sparkSession, "staged"), *partition_by)
+    """Like :func:`checkpointed`, but as Parquet, so later steps read only what they need.
+
+    The rows go to a new, uniquely named folder, which is removed when the application ends.
+    """
+    folder = run_folder(df.sparkSession, "staged")
+    rows = write_parquet(df, folder, *partition_by)
+    file_system, own_folder = _locate(df.sparkSession, folder)
+    file_system.deleteOnExit(own_folder)
+    return rows
 
 
 def _locate(spark: SparkSession, path: str):

@@ -1,4 +1,4 @@
-"""Rows at the edges of every format. All are made up for the tests, and many are broken on purpose."""
+"""Rows at the edges of every format. All are made up for the tests, many broken on purpose."""
 
 import datetime as dt
 from decimal import Decimal
@@ -31,14 +31,19 @@ CSV_BODIES = [
 
 PETS = [
     "{}",
-    '{"name": 1.50, "species": true, "birthYear": -0, "photo": 1E+2, "favFoods": [1e2, false, null]}',
+    '{"name": 1.50, "species": true, "birthYear": -0, "photo": 1E+2,'
+    ' "favFoods": [1e2, false, null]}',
     '{"name": "=x=", "species": "{\\"a\\": 1}", "photo": "[1]", "favFoods": ["", "=", "true="]}',
     '{"name": "a", "name": "b", "Name": "c", "favFoods": "x", "favFoods": ["y", "y"], "photo": []'
     ', "photo": null}',
-    '{"n\\u0061me": "\\ud83d\\ude00 \\"q\\" \\\\", "birthYear": "0042", "favFoods": ["a\\nb", "c\\r\\nd"]}',
-    '{"name" :"#1" , "birthYear": 12345, "species": " Feline\\u00a0", "favFoods": [" TUNA ", "tuna"]}',
-    '{"birthYear": 2020.0, "favFoods": [], "a.b": 1, "a": {"b": 2, "c": {"d": [[1], [2, {"e": 3}]]}}}',
-    '{"birthYear": "2020\\n", "favFoods": null, "a_b": 12345678901234567890123.10, "": {}, "row_key": 1}',
+    '{"n\\u0061me": "\\ud83d\\ude00 \\"q\\" \\\\", "birthYear": "0042",'
+    ' "favFoods": ["a\\nb", "c\\r\\nd"]}',
+    '{"name" :"#1" , "birthYear": 12345, "species": " Feline\\u00a0",'
+    ' "favFoods": [" TUNA ", "tuna"]}',
+    '{"birthYear": 2020.0, "favFoods": [], "a.b": 1,'
+    ' "a": {"b": 2, "c": {"d": [[1], [2, {"e": 3}]]}}}',
+    '{"birthYear": "2020\\n", "favFoods": null, "a_b": 12345678901234567890123.10,'
+    ' "": {}, "row_key": 1}',
     '{"favFoods": ["\\u0130", "\\u039f\\u03a3"], "species": "\\u001c"}',
     '{"name": {"first": "a"}}',
     '{"favFoods": [["a"]]}',
@@ -91,11 +96,14 @@ XML_BODIES = [
     "<n><food><name>outer</name><food><name>inner</name><mfr> M </mfr></food></food></n>",
     '<n><food><calories total=" 1 " fat="2">x<y/></calories><calories total="3"/></food></n>',
     '<n><food><calories total=" 70\t"/><mfr>M</mfr><name>a</name><name/></food></n>',
-    "<n><food><vitamins_a>1</vitamins_a><vitamins><a>2</a></vitamins><minerals>x</minerals></food></n>",
+    "<n><food><vitamins_a>1</vitamins_a><vitamins><a>2</a></vitamins>"
+    "<minerals>x</minerals></food></n>",
     "<n><food><vitamins><a>1</a><c>5</c></vitamins><vitamins><c/></vitamins>"
     "<vitamins_a>trace</vitamins_a></food></n>",
-    '<n><food id="7"><_n>a</_n><g k="1">t<x>u<y>1</y>tail</x></g><Name>b</Name><name>c</name></food></n>',
-    "<n><food><file_id>1</file_id><part>2</part><a.b>3</a.b><a>4</a><a-b>5</a-b><é>6</é></food></n>",
+    '<n><food id="7"><_n>a</_n><g k="1">t<x>u<y>1</y>tail</x></g>'
+    '<Name>b</Name><name>c</name></food></n>',
+    "<n><food><file_id>1</file_id><part>2</part><a.b>3</a.b><a>4</a>"
+    "<a-b>5</a-b><é>6</é></food></n>",
     '<n xmlns:v="urn:made-up"><food v:k="1"><v:tag>one\ntwo, "three"</v:tag></food></n>',
     f"<n><food>{_MACROS}<sodium>1e3</sodium><fiber>n/a</fiber></food>"
     "<daily-values><carb>300</carb><protein>50</protein><sodium>0</sodium></daily-values>"

@@ -53,8 +53,8 @@ def both_ends(means, kinds, k=5):
     """``(kind, place, key)`` for the highest and the lowest of a dict of means."""
     places = []
     for kind, sign in zip(kinds, (-1, 1)):
-        order = sorted((mean is None, sign * round(mean or 0, 9), key) for key, mean in means.items())
-        places += [(kind, place, key) for place, (*_, key) in enumerate(order[:k], 1)]
+        order = [(mean is None, sign * round(mean or 0, 9), key) for key, mean in means.items()]
+        places += [(kind, place, key) for place, (*_, key) in enumerate(sorted(order)[:k], 1)]
     return places
 
 
@@ -77,12 +77,14 @@ def day_levels(rows):
     if not rows:
         return []
     rooms, days, values = (np.array(column) for column in zip(*rows))
-    in_room, on_day = (column[:, None] == np.unique(column) for column in (rooms, days))
+    numbered = (np.unique(column, return_inverse=True)[1] for column in (rooms, days))
+    in_room, on_day = (np.eye(numbers.max() + 1)[numbers] for numbers in numbered)
     averages = (on_day / on_day.sum(0)).T
     scaled = in_room / np.sqrt(in_room.sum(0))
     centred = [matrix - on_day @ (averages @ matrix) for matrix in (scaled, values)]
     offsets = scaled @ np.linalg.lstsq(*centred, rcond=1e-9)[0]
-    columns = (np.unique(days), on_day.sum(0), averages @ values, averages @ (values - offsets))
+    counts = on_day.sum(0).astype(int)
+    columns = (np.unique(days), counts, averages @ values, averages @ (values - offsets))
     return list(zip(*(column.tolist() for column in columns)))
 
 

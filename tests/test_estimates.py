@@ -81,7 +81,8 @@ def test_approx_monthly_percentiles(spark, data):
     rows = data.readings("SELECT room_id, date_trunc('month', day)::DATE, temp FROM indoor")
     months = grouped(row for row in rows if None not in row)
     found = rows_of(readings.approx_monthly_percentiles(spark, data.path))
-    assert_same_rows([row[:3] for row in found], [(*key, len(temps)) for key, temps in months.items()])
+    counts = [(*key, len(temps)) for key, temps in months.items()]
+    assert_same_rows([row[:3] for row in found], counts)
     for room, month, _, *estimates in found:
         assert estimates == sorted(estimates)
         for estimate, p in zip(estimates, (0.05, 0.5, 0.95)):
@@ -101,7 +102,8 @@ def test_approx_daily_distinct(spark, data):
 
 def test_classifier_scores_every_row_it_did_not_train_on(spark, data):
     expected = data.readings(
-        "SELECT id, room_id, noted_at, temp, label FROM good WHERE day IS NOT NULL AND temp IS NOT NULL"
+        "SELECT id, room_id, noted_at, temp, label FROM good"
+        " WHERE day IS NOT NULL AND temp IS NOT NULL"
         f" AND (label IN ('in', 'out') AND day < '{TRAINING_END}') IS NOT TRUE"
     )
     found = rows_of(result_of(models.indoor_label_classifier, spark, data.path))
@@ -127,7 +129,8 @@ def test_classifier_ignores_the_labels_of_the_rows_it_scores(spark, typical):
 
 def test_forecast_covers_every_later_day_that_has_an_earlier_one(spark, data):
     expected = data.readings(
-        "SELECT room_id, day, avg(temp), lag(avg(temp)) OVER (PARTITION BY room_id ORDER BY day) AS previous"
+        "SELECT room_id, day, avg(temp),"
+        " lag(avg(temp)) OVER (PARTITION BY room_id ORDER BY day) AS previous"
         " FROM indoor WHERE room_id IS NOT NULL AND day IS NOT NULL GROUP BY room_id, day"
         f" QUALIFY previous IS NOT NULL AND day >= '{TRAINING_END}'"
     )
@@ -138,8 +141,8 @@ def test_forecast_covers_every_later_day_that_has_an_earlier_one(spark, data):
 
 def test_forecast_beats_repeating_the_previous_day(spark, typical):
     found = result_of(models.room_temperature_forecast, spark, typical.path).to_pandas()
-    learned, naive = (found[name] - found.actual_temp for name in ("forecast_temp", "previous_temp"))
-    assert root_mean_square(learned) < root_mean_square(naive)
+    error = root_mean_square(found.forecast_temp - found.actual_temp)
+    assert error < root_mean_square(found.previous_temp - found.actual_temp)
 
 
 def test_forecast_does_not_see_its_own_day_or_later_ones(spark, typical):
@@ -148,18 +151,25 @@ def test_forecast_does_not_see_its_own_day_or_later_ones(spark, typical):
     changed = landed_readings(spark, typical.path).withColumn("temp", heated)
     again = rows_of(forecast.forecast_room_means(changed, TRAINING_END))
     before = rows_of(result_of(models.room_temperature_forecast, spark, typical.path))
-    assert_same_rows(*([(*row[:2], row[4]) for row in rows if row[1] <= day] for rows in (again, before)))
+
+    def up_to_the_day(rows):
+        return [(room, date, guess) for room, date, *_, guess in rows if date <= day]
+
+    assert_same_rows(up_to_the_day(again), up_to_the_day(before))
 
 
 def test_models_fall_back_when_there_is_nothing_to_train_on(spark):
     cells = [("1", "A", "01-03-2024 10:00", "20", "in"), ("2", "A", "05-03-2024 10:00", "22", "in")]
     late = good_readings(literal_rows(spark, cells, READING_CELLS_SCHEMA))
-    assert [row[-2:] for row in rows_of(indoor_label.predict_indoor(late, TRAINING_END))] == [(0.5, "in")] * 2
+    guesses = indoor_label.predict_indoor(late, TRAINING_END).select("p_indoor", "predicted")
+    assert rows_of(guesses) == [(0.5, "in")] * 2
     assert rows_of(forecast.forecast_room_means(late, TRAINING_END))[0][2:] == (22.0, 20.0, 20.0)
 
 
 def test_anomaly_model_scores_every_placed_reading(spark, data):
-    placed = data.readings("SELECT id, room_id, label, noted_at, temp FROM good WHERE label IN ('in', 'out')")
+    placed = data.readings(
+        "SELECT id, room_id, label, noted_at, temp FROM good WHERE label IN ('in', 'out')"
+    )
     found = rows_of(models.reading_anomaly_model(spark, data.path))
     assert_same_rows([row[:5] for row in found], [row for row in placed if None not in row[1:]])
     assert all(math.isfinite(score) for *_, score, _ in found)
@@ -171,7 +181,8 @@ def test_anomaly_model_finds_planted_faults_that_lie_inside_the_overall_band(spa
     for number in range(3000):
         room, level = [("cold store", 4), ("office", 21), ("boiler", 35)][number % 3]
         moment = dt.datetime(2023, 10, 1) + dt.timedelta(minutes=83 * number)
-        temp = level + 4 * math.sin(math.tau * moment.hour / 24) - number / 500 + chance.normal(0, 0.3)
+        wave = 4 * math.sin(math.tau * moment.hour / 24)
+        temp = level + wave - number / 500 + chance.normal(0, 0.3)
         if number % 100 == 1:
             temp += 6
             faults.add(str(number))
@@ -194,7 +205,8 @@ def test_calories_are_predicted_for_every_food_that_did_not_train(spark, data):
 
 def test_predicted_calories_are_far_better_than_the_mean(spark, typical):
     found = result_of(models.calorie_imputation, spark, typical.path).to_pandas().dropna()
-    assert root_mean_square(found.predicted_calories - found.calories_total) < found.calories_total.std() / 4
+    error = root_mean_square(found.predicted_calories - found.calories_total)
+    assert error < found.calories_total.std() / 4
 
 
 def test_food_clusters_are_tight_and_settled(spark, data):
@@ -206,7 +218,8 @@ def test_food_clusters_are_tight_and_settled(spark, data):
     found = rows_of(models.food_clusters(spark, data.path))
     assert_same_rows([row[:5] for row in found], expected)
     if found:
-        points, clusters = np.array([row[2:5] for row in found]), np.array([row[5] for row in found])
+        points = np.array([row[2:5] for row in found])
+        clusters = np.array([row[5] for row in found])
         assert set(clusters) == set(range(6))
         centres = np.array([points[clusters == cluster].mean(0) for cluster in range(6)])
         distances = np.linalg.norm(points[:, None] - centres, axis=2)
@@ -217,7 +230,8 @@ def test_food_clusters_are_tight_and_settled(spark, data):
 
 def test_models_cope_with_a_single_example(spark):
     food = "<total-fat>1</total-fat><carb>2</carb><protein>1</protein><calories total='21'/>"
-    files = [(month, "p", dt.datetime(2024, month, 1), f"<n><food>{food}</food></n>") for month in (2, 3)]
+    body = f"<n><food>{food}</food></n>"
+    files = [(month, "p", dt.datetime(2024, month, 1), body) for month in (2, 3)]
     deliveries = literal_rows(spark, files, DELIVERY_SCHEMA)
     assert rows_of(foods.impute_calories(deliveries, TRAINING_END)) == [(3, 1, 21.0, 21.0)]
     assert {row[-1] for row in rows_of(foods.cluster_foods(deliveries))} == {0}

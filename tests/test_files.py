@@ -20,7 +20,9 @@ from tests.support.checks import assert_same_rows, part_files, read_csv_output,
 
 HEADER = "id,room_id/id,noted_date,temp,out/in"
 PETS = '{"pets": [{"name": "Rex", "birthYear": 2019, "favFoods": ["<b>ham</b>", "a,\\nb"]}, {}]}'
-FOODS = '<n><food><name>Rye, dark </name><calories total="90"/></food><food><salt>1</salt></food></n>'
+FOODS = (
+    '<n><food><name>Rye, dark </name><calories total="90"/></food><food><salt>1</salt></food></n>'
+)
 
 
 @pytest.fixture
@@ -40,7 +42,8 @@ def text_of(folder):
 
 def test_csv_is_quoted_minimally_and_reads_back_unchanged(spark, tmp_path):
     rows = [("#1", 'q"x', None, "a,b"), (" a\\ ", "c\r\nd", "e\nf", "g\rh")]
-    back = write_csv(literal_rows(spark, rows, "w string, x string, y string, z string"), str(tmp_path))
+    cells = literal_rows(spark, rows, "w string, x string, y string, z string")
+    back = write_csv(cells, str(tmp_path))
     assert text_of(tmp_path) == 'w,x,y,z\n#1,"q""x",,"a,b"\n a\\ ,"c\r\nd","e\nf","g\rh"\n'
     assert_same_rows(back, rows)
 
@@ -49,7 +52,8 @@ def test_every_flat_file_starts_with_the_sorted_header(spark, tmp_path):
     numbers = spark.range(0, 40, numPartitions=4).where("id >= 10").selectExpr("id AS z", "'' AS a")
     write_flat_csv(numbers, str(tmp_path))
     header, records = read_csv_output(tmp_path)
-    assert (header, sorted(records)) == (["a", "z"], [("", str(number)) for number in range(10, 40)])
+    assert header == ["a", "z"]
+    assert sorted(records) == [("", str(number)) for number in range(10, 40)]
 
     write_flat_csv(numbers.where("z < 0"), str(tmp_path))
     assert text_of(tmp_path) == "a,z\r\n"
@@ -69,7 +73,8 @@ def test_an_exported_table_loads_back_exactly(spark, tmp_path):
 @pytest.mark.parametrize("multiline", [True, False])
 def test_csv_columns_are_bound_by_name(spark, put, multiline):
     path = put("in.csv", "\N{BOM}temp,fw.version,id\r\nNA,1,007\r\n")
-    assert rows_of(files.read_csv(spark, path, ["id"], multiline).select("id", "temp")) == [("007", None)]
+    cells = files.read_csv(spark, path, ["id"], multiline)
+    assert rows_of(cells.select("id", "temp")) == [("007", None)]
     with pytest.raises(MissingColumnsError):
         files.read_csv(spark, path, ["noted_date"], multiline)
 
@@ -143,7 +148,7 @@ def test_analyse_then_load_commands(spark, put, tmp_path):
     assert spark.table(name).count() == 19
 
 
-def test_one_bad_outdoor_reading_fails_a_strict_run_before_anything_is_written(spark, put, tmp_path):
+def test_one_bad_outdoor_reading_fails_a_strict_run_before_any_write(spark, put, tmp_path):
     raw = put("raw.csv", f"{HEADER}\n1,Hall,1-1-2024 9:00,20,In\n2,Yard,1-1-2024 9:00,84F,Out\n")
     out = tmp_path / "out"
     assert main(["analyse", raw, "--out", str(out)]) == 1

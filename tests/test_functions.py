@@ -101,11 +101,11 @@ def test_dates_must_be_real_and_padded(spark):
     ("function", "sound", "value", "bad"),
     [
         (numbers.strict_number, "1e2", 100.0, "29d"),
-        (times.strict_timestamp, "8-2-2018 9:05", dt.datetime(2018, 2, 8, 9, 5), "31-02-2018 09:30"),
+        (times.strict_timestamp, "8-2-2018 9:05", dt.datetime(2018, 2, 8, 9, 5), "31-2-2018 9:30"),
         (times.parse_date, "2018-02-08", dt.date(2018, 2, 8), "08-02-2018"),
     ],
 )
-def test_strict_parsers_fail_on_bad_cells_but_not_on_missing_ones(spark, function, sound, value, bad):
+def test_strict_parsers_fail_on_bad_but_not_on_missing_cells(spark, function, sound, value, bad):
     check(spark, function, {sound: value, "NA": None, None: None})
     with pytest.raises(PySparkException, match=bad):
         evaluate(spark, function, [bad])
@@ -121,7 +121,8 @@ def test_cutoff_counts_back_from_the_given_day_or_today():
 def test_csv_splitting_agrees_with_a_character_by_character_reader(spark):
     def table(body):
         records = csv_text.csv_records(body)
-        closes = F.coalesce(csv_text.is_csv_record(F.try_element_at(records, F.lit(-1))), F.lit(True))
+        last = F.try_element_at(records, F.lit(-1))
+        closes = last.isNull() | csv_text.is_csv_record(last)
         return F.when(closes, F.transform(records, csv_text.csv_cells))
 
     bodies = jumbles([*'a ,,""\n\r\\', "\r\n", '"b"', '""', "\N{BOM}", "\N{GRINNING FACE}"], 10)
@@ -136,7 +137,8 @@ def test_json_validity_agrees_with_plain_python(spark):
 
 
 def test_json_scalars_keep_their_spelling(spark):
-    cases = {"1.50": "1.50", "-0": "-0", "1E+2": "1E+2", "true": "true", '"=a="': "=a=", "null": None}
+    cases = {spelling: spelling for spelling in ("1.50", "-0", "1E+2", "true")}
+    cases |= {'"=a="': "=a=", "null": None}
     check(spark, lambda cell: json_text.scalar_text(json_text.json_root(cell)["node"]), cases)
 
 

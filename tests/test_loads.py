@@ -56,7 +56,8 @@ def target(request, spark):
         return request.getfixturevalue("table")
     stored = loads.readings_table(spark, new_name())
     if request.param == "database":
-        stored = loads.readings_database_table(spark, request.getfixturevalue("database"), new_name())
+        database = request.getfixturevalue("database")
+        stored = loads.readings_database_table(spark, database, new_name())
     loads.full_load(feed(spark, EARLIER), stored)
     return stored
 
@@ -123,7 +124,7 @@ def test_a_database_load_that_fails_is_rolled_back(spark, database):
     assert ids(target) == "abcn"
 
 
-def test_rows_doubled_by_a_repeated_task_never_reach_the_database_table(spark, database, monkeypatch):
+def test_rows_doubled_by_a_repeated_task_never_reach_the_table(spark, database, monkeypatch):
     fill, attempts = JdbcTable._fill, []
 
     def fill_twice_at_first(self, staging, rows):
@@ -137,7 +138,8 @@ def test_rows_doubled_by_a_repeated_task_never_reach_the_database_table(spark, d
 
 
 def batches(spark, rows):
-    return literal_rows(spark, [(run, *cells(*rest)) for run, *rest in rows], SCHEMAS["run_batches"])
+    readings = [(run, *cells(*rest)) for run, *rest in rows]
+    return literal_rows(spark, readings, SCHEMAS["run_batches"])
 
 
 @pytest.mark.parametrize("written", ["nothing", "part", "everything"])

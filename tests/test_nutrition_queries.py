@@ -33,7 +33,7 @@ def test_nutrition_flatten(spark, data):
     expected = [
         (
             *(cells.get(name, "") for name in usual),
-            [f"{name}={cells[name]}" for name in sorted(cells) if name not in usual and cells[name]],
+            [f"{name}={cells[name]}" for name in sorted(cells.keys() - usual) if cells[name]],
         )
         for _, _, cells, _ in all_foods(data)
     ]
@@ -106,7 +106,8 @@ def test_nutrient_percentile_trim(spark, data):
         amounts = [amount for amount in parsed if amount is not None]
         low, high = plain.percentile(amounts, 0.05), plain.percentile(amounts, 0.95)
         kept = [amount for amount in amounts if low <= amount <= high]
-        expected.append((nutrient, len(amounts), low, high, len(kept), fmean(kept) if kept else None))
+        mean = fmean(kept) if kept else None
+        expected.append((nutrient, len(amounts), low, high, len(kept), mean))
     assert_same_rows(documents.nutrient_percentile_trim(spark, data.path), expected)
 
 
@@ -127,17 +128,18 @@ def test_maker_calorie_extremes(spark, data):
 def test_nutrition_daily_value_share(spark, data):
     @cache
     def daily_values(body):
-        blocks = [one for one in plain.children(plain.xml_root(body)) if one.tagName == "daily-values"]
         return {
             child.tagName: plain.number(plain.leading_text(child))
-            for block in blocks
+            for block in plain.children(plain.xml_root(body))
+            if block.tagName == "daily-values"
             for child in plain.children(block)
         }
 
     expected = []
     for file, food_no, cells, _ in all_foods(data):
         for nutrient in NUTRIENTS:
-            amount, daily = plain.number(cells.get(nutrient)), daily_values(file["body"]).get(nutrient)
+            amount = plain.number(cells.get(nutrient))
+            daily = daily_values(file["body"]).get(nutrient)
             if amount is not None:
                 percent = 100 * amount / daily if (daily or 0) > 0 else None
                 expected.append((file["file_id"], food_no, nutrient, amount, daily, percent))

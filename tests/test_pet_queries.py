@@ -7,6 +7,15 @@ from tabloom.queries import documents, streams
 from tests.support import plain
 from tests.support.checks import assert_same_rows
 
+JSON_TYPES = {
+    str: "string",
+    plain.JsonNumber: "number",
+    bool: "boolean",
+    list: "array",
+    dict: "object",
+    type(None): "null",
+}
+
 
 def accepted_files(data):
     judged = [(file, plain.pet_file(file["body"])[1]) for file in data.rows("pet_files")]
@@ -46,7 +55,8 @@ def test_pet_records(spark, data):
     for file, pet_no, pet in all_pets(data):
         year, name, photo, species = (plain.json_text(pet.get(key)) for key in plain.PET_SCALARS)
         year = int(year) if year.isascii() and year.isdigit() and len(year) <= 4 else None
-        expected.append((file["file_id"], pet_no, name, species, year, photo, plain.liked_foods(pet)))
+        foods = plain.liked_foods(pet)
+        expected.append((file["file_id"], pet_no, name, species, year, photo, foods))
     assert_same_rows(documents.pet_records(spark, data.path), expected)
 
 
@@ -62,11 +72,10 @@ def test_pet_lines_flatten(spark, data):
 
 
 def test_pet_field_drift(spark, data):
-    names = {str: "string", plain.JsonNumber: "number", bool: "boolean", list: "array", dict: "object"}
     seen = defaultdict(list)
     for file, _, pet in all_pets(data):
         for field, value in pet.items():
-            seen[field, names.get(type(value), "null")].append((file["received_at"], file["file_id"]))
+            seen[field, JSON_TYPES[type(value)]].append((file["received_at"], file["file_id"]))
     kept = (*plain.PET_SCALARS, "favFoods")
     expected = [
         (field, kind, len(files), len(set(files)), min(files)[0], max(files)[0], field in kept)
@@ -76,8 +85,11 @@ def test_pet_field_drift(spark, data):
 
 
 def test_pets_redelivery_merge(spark, data):
-    in_order = sorted(accepted_files(data), key=lambda one: (one[0]["received_at"], one[0]["file_id"]))
-    latest = {file["file_path"]: (file["file_id"], pets) for file, pets in in_order}
+    in_order = sorted(
+        (file["received_at"], file["file_id"], file["file_path"], pets)
+        for file, pets in accepted_files(data)
+    )
+    latest = {path: (file_id, pets) for _, file_id, path, pets in in_order}
     expected = [
         (path, file_id, *row[1:])
         for path, (file_id, pets) in latest.items()

@@ -45,7 +45,8 @@ def test_daily_means_read_two_columns_and_parse_them_once(spark, typical):
 
 
 @pytest.mark.parametrize(
-    "query", [readings.sensor_outages, readings.room_daily_extremes, readings.latest_reading_versions]
+    "query",
+    [readings.sensor_outages, readings.room_daily_extremes, readings.latest_reading_versions],
 )
 def test_readings_are_aggregated_before_their_first_shuffle(spark, typical, query):
     below_first_shuffle = physical_plan(query(spark, typical.path)).rpartition("Exchange")[2]

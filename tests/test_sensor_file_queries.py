@@ -15,7 +15,8 @@ Raw = namedtuple("Raw", "file_id record_no id room_id noted_date temp out_in")
 
 @cache
 def opened_files(data):
-    return {file["file_id"]: plain.sensor_file(file["body"]) for file in data.rows("sensor_csv_files")}
+    files = data.rows("sensor_csv_files")
+    return {file["file_id"]: plain.sensor_file(file["body"]) for file in files}
 
 
 def readable_files(data):
@@ -108,7 +109,8 @@ def test_sensor_csv_analysis(spark, data):
 
 def test_csv_to_table_refresh(spark, data):
     cutoff = dt.date(2024, 3, 28)
-    expected = [row for row in rows_of(data.table("stored_readings")) if (row[2] or dt.date.min) < cutoff]
+    stored = rows_of(data.table("stored_readings"))
+    expected = [row for row in stored if (row[2] or dt.date.min) < cutoff]
     for row in clean_rows(data):
         if day(row) and day(row) >= cutoff:
             temp = Decimal(row.temp).quantize(Decimal("1e-10"), ROUND_HALF_UP)

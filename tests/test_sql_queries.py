@@ -21,7 +21,13 @@ def test_query_agrees_with_its_sql(spark, data, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["incremental_load", "daily_summary_refresh", "incremental_load_preview", "load_reconciliation"]
+    "name",
+    [
+        "incremental_load",
+        "incremental_load_preview",
+        "daily_summary_refresh",
+        "load_reconciliation",
+    ],
 )
 def test_query_agrees_with_its_sql_when_the_feed_has_a_bad_row(spark, tables_root, tmp_path, name):
     bad_row = ("old", "Made-up", "2023-02-30", "20", "in")

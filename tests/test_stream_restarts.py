@@ -133,6 +133,7 @@ def test_a_replay_delivers_the_whole_table_in_order_over_several_batches(spark,
     seen = []
     stream = replay_as_stream(spark.range(90).repartition(2), "id", str(tmp_path / "inbox"))
     writer = stream.writeStream.foreachBatch(lambda batch, _: seen.append(sorted(rows_of(batch))))
-    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "at")).awaitTermination()
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "at"))
+    query.awaitTermination()
     assert len(seen) == 3
     assert sum(seen, []) == [(number,) for number in range(90)]
