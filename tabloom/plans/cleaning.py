@@ -7,7 +7,6 @@ from tabloom.functions.times import iso_day
 from tabloom.operators.percentiles import (
     HIGH,
     LOW,
-    group_bands,
     histogram,
     histogram_band,
     percentile_band,
@@ -16,6 +15,7 @@ from tabloom.operators.percentiles import (
     trim_summary,
 )
 from tabloom.operators.projection import filter_present, rename_columns, select_columns
+from tabloom.operators.rolling import rolling_bands
 from tabloom.operators.sigma_clip import sigma_clip
 from tabloom.plans.readings import (
     CELLS,
@@ -125,10 +125,7 @@ def trim_by_recent_days(
     The windows are built from each day's histogram; no reading is repeated or shuffled.
     """
     daily = histogram(indoor_temps(readings, "day"), "temp", ["day"])
-    shifted = daily.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-    windows = shifted.withColumn("day", F.date_add("day", "ahead"))
-    bands = group_bands(histogram(windows, "value", ["day"], weight="copies"), ["day"], lo, hi)
-    summary = trim_summary(daily, bands, ["day"])
+    summary = trim_summary(daily, rolling_bands(daily, days, lo, hi), ["day"])
     return rename_columns(summary, {**_BAND_COLUMNS, "total": "readings"})
 
 
