@@ -3,6 +3,7 @@
 import argparse
 import datetime as dt
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -99,7 +100,8 @@ def _parser() -> argparse.ArgumentParser:
         "--on-bad",
         choices=("fail", "quarantine", "refuse-file"),
         default="fail",
-        help="whether a bad reading fails the run, is set aside, or gets its file set aside",
+        help="whether a bad reading fails the run, is set aside, or gets its file set aside;"
+        " only refuse-file takes files whose headers differ",
     )
 
     load = commands.add_parser("load", parents=[from_csv], help="load clean readings into a table")
@@ -126,6 +128,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.run is _flatten and not (args.pets or args.nutrition):
         parser.error("flatten needs --pets, --nutrition or both")
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tabloom").setLevel(logging.INFO)
     try:
         args.run(SparkSession.builder.appName("tabloom").getOrCreate(), args)
     except (BadRowsError, MissingColumnsError) as refusal:

@@ -40,8 +40,9 @@ _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
 def sensor_rows(readings: DataFrame) -> DataFrame:
     """The readings that can be scored: indoor or outdoor, with a room, a time and a temperature."""
-    labelled = readings.where(F.col("label").isin(INDOOR, OUTDOOR))
-    return filter_present(labelled, "room_id", "noted_at", "temp").select(*COLUMNS)
+    side = F.when(F.col("indoor"), INDOOR).when(F.col("outdoor"), OUTDOOR)
+    rows = readings.withColumn("label", side).select(*COLUMNS)
+    return filter_present(rows, *SENSOR, "noted_at", "temp")
 
 
 def fit_sensors(rows: DataFrame) -> DataFrame:

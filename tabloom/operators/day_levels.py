@@ -46,7 +46,7 @@ def fit_day_levels(df: DataFrame, day: str, unit: str, value: str) -> DataFrame:
     residual = _centred_sums(
         units, lambda cell: cell["total"] - cell["n"] * start[cell["slot"]], len(means)
     )
-    scale = cells.agg(F.sum(F.abs("total")) / F.sum("n")).first()[0]
+    scale = cells.agg(F.max(F.abs("total") / F.col("n"))).first()[0]
     levels = means + _solve(normal_matrix_times, residual, weights, TOLERANCE * scale)
     return days.withColumn("level", literal_array(levels, "double")[slot])
 

@@ -18,6 +18,7 @@ from tabloom.functions.arrays import bind, first_true
 from tabloom.functions.csv_text import csv_cells, csv_records, is_csv_record
 from tabloom.functions.xml_text import xml_select
 from tabloom.operators.projection import compute_once
+from tabloom.workspace import staged, write_parquet
 
 Columns = dict[str, Column]
 
@@ -48,6 +49,13 @@ def without_accepted_bodies(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("body", F.when(F.col("status") != ACCEPTED, F.col("body")))
 
 
+def screen(parsed: DataFrame, refused_path: str) -> DataFrame:
+    """Do the parsing once, write the refused deliveries to a report, and return all deliveries."""
+    stored = staged(without_accepted_bodies(parsed))
+    write_parquet(refused(stored), refused_path)
+    return stored
+
+
 def parse_csv_deliveries(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """Add ``header`` and ``rows`` (arrays of cells) to each file, and judge whether it is readable.
 

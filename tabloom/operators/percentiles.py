@@ -103,7 +103,7 @@ def histogram_band(counts: DataFrame, lo: float = LOW, hi: float = HIGH) -> Band
 
 def percentile_band(df: DataFrame, col: str, lo: float = LOW, hi: float = HIGH) -> Band:
     """The band between two percentiles of a whole column."""
-    return histogram_band(histogram(df, col), lo, hi)
+    return Band(*exact_quantiles(df, col, (lo, hi)).first()["quantiles"] or ())
 
 
 def group_bands(

@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.operators.deliveries import ACCEPTED, parse_xml_deliveries
+from tabloom.operators.deliveries import ACCEPTED, parse_xml_deliveries, screen
 from tabloom.plans import nutrition, pets
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ class FlatOutput:
 
 def flatten_pet_files(files: DataFrame, out: str) -> FlatOutput:
     """Write ``<out>/pets_flat``, a row per favourite food, and report to ``<out>/pets_refused``."""
-    parsed = pets.screen_pet_files(files, f"{out}/pets_refused")
+    parsed = screen(pets.parse_pet_files(files), f"{out}/pets_refused")
     rows, location = pets.flat_pets(parsed), f"{out}/pets_flat"
     header = pets.write_pets_csv(rows, location)
     return FlatOutput("pets_flat", location, header, rows, _verdicts(parsed, "records"))
@@ -49,7 +49,7 @@ def flatten_pet_files(files: DataFrame, out: str) -> FlatOutput:
 
 def flatten_nutrition_files(files: DataFrame, out: str) -> FlatOutput:
     """Write ``<out>/nutrition_flat``, a row per food, and report to ``<out>/nutrition_refused``."""
-    parsed = nutrition.screen_nutrition_files(files, f"{out}/nutrition_refused")
+    parsed = screen(nutrition.parse_nutrition_files(files), f"{out}/nutrition_refused")
     rows, location = nutrition.flat_foods(parsed), f"{out}/nutrition_flat"
     header = nutrition.write_foods_csv(rows, location)
     return FlatOutput("nutrition_flat", location, header, rows, _verdicts(parsed, "foods"))

@@ -5,7 +5,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.operators.deliveries import parse_json_deliveries, refused, without_accepted_bodies
+from tabloom.operators.deliveries import parse_json_deliveries, screen
 from tabloom.operators.json_tables import split_records
 from tabloom.operators.wide import collect_columns, identifiers, widen
 from tabloom.session import literal_rows
@@ -24,8 +24,7 @@ def flatten_discovered_json(files: DataFrame, key: str, out: str) -> dict[str, D
     ``<out>/catalog`` maps names back to JSON paths, and ``<out>/refused`` lists refused files.
     """
     judged = parse_json_deliveries(files, key, shape=None).drop("records")
-    parsed = staged(without_accepted_bodies(judged))
-    write_parquet(refused(parsed), f"{out}/refused")
+    parsed = screen(judged, f"{out}/refused")
 
     # Paths can be long and hold anything, so the partition folders are named after their hashes.
     split = split_records(parsed, "file_id", "nodes", key)

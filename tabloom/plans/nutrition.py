@@ -10,7 +10,7 @@ from tabloom.functions.arrays import last_value_wins, literal_array
 from tabloom.functions.numbers import try_number
 from tabloom.functions.text import strip_text
 from tabloom.functions.xml_text import xml_nodes
-from tabloom.operators.deliveries import parse_xml_deliveries, refused, without_accepted_bodies
+from tabloom.operators.deliveries import parse_xml_deliveries, screen
 from tabloom.operators.nested import explode_numbered
 from tabloom.operators.ordering import with_running_total
 from tabloom.operators.percentiles import HIGH, LOW, group_bands, histogram, trim_summary
@@ -20,7 +20,7 @@ from tabloom.operators.wide import cell_texts, discover_names, widen
 from tabloom.operators.xml_cells import CellRules, cell_entries, flatten_xml, leaf_text, source_tags
 from tabloom.session import literal_rows
 from tabloom.sinks.csv import write_crlf_csv
-from tabloom.workspace import checkpointed, staged, write_parquet
+from tabloom.workspace import checkpointed, write_parquet
 
 FOODS = {"foods": ".//food"}
 FOOD_RULES = CellRules(attributes={"calories": ("total", "fat")}, groups=("vitamins", "minerals"))
@@ -43,8 +43,7 @@ COLUMN_NAMES = {cell: cell.replace("-", "_") for cell in (*TEXTS, *AMOUNTS)}
 
 def parse_nutrition_files(files: DataFrame) -> DataFrame:
     """Each delivery with its verdict and, if it is accepted, ``foods``: a map of cells per food."""
-    parsed = without_accepted_bodies(parse_xml_deliveries(files, FOODS))
-    return parsed.withColumn("foods", _cells_of_each_food())
+    return parse_xml_deliveries(files, FOODS).withColumn("foods", _cells_of_each_food())
 
 
 @cache
@@ -52,13 +51,6 @@ def _cells_of_each_food() -> Column:
     return F.transform("foods", lambda food: last_value_wins(cell_entries(food, FOOD_RULES)))
 
 
-def screen_nutrition_files(files: DataFrame, refused_path: str) -> DataFrame:
-    """Parse the deliveries once, report the refused ones, and return them all."""
-    parsed = staged(parse_nutrition_files(files))
-    write_parquet(refused(parsed), refused_path)
-    return parsed
-
-
 def flat_foods(parsed: DataFrame) -> DataFrame:
     """``file_id``, ``food_no`` and ``cells`` for each food of deliveries that have been parsed."""
     return explode_numbered(parsed.select("file_id", "foods"), "foods", "cells", "food_no")
@@ -161,7 +153,7 @@ def load_typed_foods(files: DataFrame, out: str) -> DataFrame:
         is_amount = F.array_contains(literal_array(AMOUNTS), name)
         return is_amount & (text != "") & F.isnull(try_number(text))
 
-    foods = flat_foods(screen_nutrition_files(files, f"{out}/refused"))
+    foods = flat_foods(screen(parse_nutrition_files(files), f"{out}/refused"))
     checked = foods.withColumn("bad_cells", F.map_keys(F.map_filter("cells", is_unparsable)))
     is_bad = F.size("bad_cells") > 0
     write_parquet(checked.where(is_bad), f"{out}/quarantine")

@@ -14,8 +14,7 @@ from tabloom.operators.deliveries import (
     accepted,
     parse_json_deliveries,
     parse_json_lines,
-    refused,
-    without_accepted_bodies,
+    screen,
 )
 from tabloom.operators.itemsets import frequent_itemsets
 from tabloom.operators.nested import explode_keep_empty, flatten_json, unnest_records
@@ -44,14 +43,7 @@ _TABLE_NAMES = {**FLAT_COLUMNS, "record_no": "pet_no", "element_no": "food_no"}
 
 def parse_pet_files(files: DataFrame) -> DataFrame:
     """Each delivery with its verdict and, if it is accepted, its pets as ``records``."""
-    return without_accepted_bodies(parse_json_deliveries(files, PETS_KEY, PET)).drop("nodes")
-
-
-def screen_pet_files(files: DataFrame, refused_path: str) -> DataFrame:
-    """Parse the deliveries once, report the refused ones, and return them all."""
-    parsed = staged(parse_pet_files(files))
-    write_parquet(refused(parsed), refused_path)
-    return parsed
+    return parse_json_deliveries(files, PETS_KEY, PET).drop("nodes")
 
 
 def flat_pets(parsed: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
@@ -179,7 +171,7 @@ def merge_pet_deliveries(files: DataFrame, journal: Journal, refused_path: str)
     be merged in any order and more than once.
     """
     journal.recover()
-    deliveries = accepted(screen_pet_files(files, refused_path))
+    deliveries = accepted(screen(parse_pet_files(files), refused_path))
     version = ["file_path", "received_at", "file_id"]
     stored = journal.table.read().where(F.col("pet_no").isNull())
     contenders = deliveries.select(*version, F.lit(False).alias("is_stored")).union(

@@ -11,14 +11,7 @@ from tabloom.functions.arrays import first_true, literal_array
 from tabloom.functions.numbers import try_number
 from tabloom.functions.text import is_present, null_if_missing
 from tabloom.functions.times import try_timestamp
-from tabloom.operators.deliveries import (
-    ACCEPTED,
-    Columns,
-    accepted,
-    parse_csv_deliveries,
-    refused,
-    without_accepted_bodies,
-)
+from tabloom.operators.deliveries import ACCEPTED, Columns, accepted, parse_csv_deliveries, screen
 from tabloom.operators.nested import unnest_records
 from tabloom.operators.percentiles import HIGH, LOW
 from tabloom.operators.projection import compute_once
@@ -28,7 +21,7 @@ from tabloom.plans.cleaning import clean_readings, screen_and_clean, write_clean
 from tabloom.plans.daily import daily_mean, write_extremes
 from tabloom.plans.readings import CELLS, CSV_COLUMNS, good_readings
 from tabloom.sinks.csv import write_crlf_csv
-from tabloom.workspace import staged, write_parquet
+from tabloom.workspace import write_parquet
 
 BAD_VALUES = "bad_values"
 VERDICT_COLUMNS = (
@@ -106,23 +99,16 @@ def raw_readings(opened: DataFrame) -> DataFrame:
     return unnest_records(accepted(opened).select("file_id", "readings"), "readings")
 
 
-def _screen(judged: DataFrame, refused_path: str) -> DataFrame:
-    """Do the parsing once, report the refused files and return the others."""
-    parsed = staged(without_accepted_bodies(judged))
-    write_parquet(refused(parsed), refused_path)
-    return accepted(parsed)
-
-
 def ingest_sensor_files(files: DataFrame, out: str) -> DataFrame:
     """Write the records of all readable files, bad values too, to ``<out>/raw``; return them."""
-    records = raw_readings(_screen(open_sensor_files(files), f"{out}/refused"))
+    records = raw_readings(screen(open_sensor_files(files), f"{out}/refused"))
     cells = {name: null_if_missing(F.col(name)) for name in CELLS}
     return write_parquet(records.withColumns(cells), f"{out}/raw")
 
 
 def screen_sensor_files(files: DataFrame, refused_path: str) -> DataFrame:
     """Check every reading now, report the refused files and return the others' typed readings."""
-    return good_readings(raw_readings(_screen(judge_sensor_files(files), refused_path)))
+    return good_readings(raw_readings(screen(judge_sensor_files(files), refused_path)))
 
 
 def analyse_readings(
@@ -156,7 +142,7 @@ def _write_analysis(readings: DataFrame, cleaned: DataFrame, out: str, k: int) -
 
 def stack_sensor_files(files: DataFrame, out: str) -> DataFrame:
     """Stack the readable files in ``<out>/stacked`` under all their columns; describe those."""
-    readable = _screen(parse_csv_deliveries(files, list(CSV_COLUMNS)), f"{out}/refused")
+    readable = accepted(screen(parse_csv_deliveries(files, list(CSV_COLUMNS)), f"{out}/refused"))
     names = discover_names(readable, F.col("header"))
     records = readable.select("header", F.explode("rows").alias("cells"))
     aligned = F.transform(literal_array(names), lambda name: _cell(F.col("cells"), name))

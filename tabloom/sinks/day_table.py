@@ -11,7 +11,7 @@ from tabloom.functions.text import column, quoted
 from tabloom.operators.projection import require_columns, select_columns
 from tabloom.session import settings
 from tabloom.sinks.target import DayRange, Target
-from tabloom.workspace import exists
+from tabloom.workspace import make_folder, qualified
 
 Day = dt.date | None
 
@@ -61,7 +61,7 @@ class DayTable(Target):
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.day_col = day_col
-        self.location = location
+        self.location = location and qualified(spark, location)
 
     def ensure_table(self) -> None:
         if self.spark.catalog.tableExists(self.name):
@@ -74,10 +74,9 @@ class DayTable(Target):
         if self.location is None:
             self.spark.sql(statement)
             return
-        has_files = exists(self.spark, self.location)
+        make_folder(self.spark, self.location)
         self.spark.sql(f"{statement} LOCATION :location", args={"location": self.location})
-        if has_files:
-            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
         return select_columns(self.spark.table(self.name), self.columns)

@@ -120,7 +120,8 @@ class JdbcTable(Target):
     def _fill(self, table: str, rows: DataFrame) -> int:
         """Write the rows from the executors and return how many the table then holds."""
         options = self._options(dbtable=table, batchsize=_ROWS_PER_REQUEST)
-        rows.write.format("jdbc").options(**options).mode("append").save()
+        as_spelled_there = rows.toDF(*self._load(dbtable=table).columns)
+        as_spelled_there.write.format("jdbc").options(**options).mode("append").save()
         return self._load(query=f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]
 
     def _create(self, table: str) -> str:

@@ -29,15 +29,15 @@ class Journal:
     def recover(self) -> None:
         """Create the table if it is absent, and finish the change that was interrupted, if any."""
         self.table.ensure_table()
-        for step in self._steps()[-1:]:
-            if not self._has(step, "_READY") or self._has(step, "_DONE"):
-                continue
-            if self._has(step, "batches"):
-                self._append_the_rest(step)
-            else:
-                days = distinct_days(self._load(step, "days"), self.table.day_col)
-                self.table.rewrite(self._load(step, "rows"), days)
-            touch(self.spark, f"{step}/_DONE")
+        step = max(self._steps(), default=None)
+        if step is None or not self._has(step, "_READY") or self._has(step, "_DONE"):
+            return
+        if self._has(step, "batches"):
+            self._append_the_rest(step)
+        else:
+            days = distinct_days(self._load(step, "days"), self.table.day_col)
+            self.table.rewrite(self._load(step, "rows"), days)
+        touch(self.spark, f"{step}/_DONE")
 
     def append_batches(self, rows: DataFrame, batch_col: str) -> None:
         """Append, in one job, the rows of every batch that has not been appended before."""

@@ -32,7 +32,7 @@ class DeliveryJob(StreamJob):
         """The output rows of a micro-batch of parsed deliveries."""
 
     def store(self, batch: DataFrame, number: int) -> None:
-        with cached(batch) as parsed:
+        with cached(without_accepted_bodies(batch)) as parsed:
             self.refused.write(refused(parsed), number)
             self.rows.write(self.rows_of(parsed), number)
 
@@ -61,7 +61,7 @@ class IngestSensorFiles(DeliveryJob):
     )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return without_accepted_bodies(sensor_files.judge_sensor_files(stream))
+        return sensor_files.judge_sensor_files(stream)
 
     def rows_of(self, parsed: DataFrame) -> DataFrame:
         typed = parse_readings(sensor_files.raw_readings(parsed))

@@ -24,6 +24,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self) -> None:
+        """Set up or check what the job needs, before each start."""
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming plan, whose micro-batches go to :meth:`store`."""
         return stream
@@ -38,6 +41,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval such as ``"5 minutes"``, stop once caught up."""
+        self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream)

@@ -48,14 +48,13 @@ class LoadAnnouncedRuns(StreamJob):
         self.days = days
         self.verdicts = self._output("verdicts", _VERDICT_SCHEMA)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def prepare(self) -> None:
         self.target.ensure_table()
-        return stream
 
     def store(self, batch: DataFrame, number: int) -> None:
         first, last = batch.agg(F.min("run_id"), F.max("run_id")).first()
         parsed = parse_feed(self.read_batches().where(F.col("run_id").between(first, last)))
-        runs = list(checked_runs(batch, parsed, self.days))
+        runs = checked_runs(batch, parsed, self.days)
         verdicts = [(run.run_id, run.status, run.cutoff, run.bad_rows) for run in runs]
         self.verdicts.write(literal_rows(self.spark, verdicts, _VERDICT_SCHEMA), number)
 

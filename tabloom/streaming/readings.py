@@ -77,9 +77,11 @@ class CleanReadings(StreamJob):
             write_parquet(row, f"{self.folder}/band")
             self.band = band
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def prepare(self) -> None:
         if self.band is None:
             raise RuntimeError("calibrate the band before starting the stream")
+
+    def transform(self, stream: DataFrame) -> DataFrame:
         is_bad = F.col("status") != GOOD
         is_kept = F.col("indoor") & self.band.contains(F.col("temp"))
         wanted = parse_readings(stream).where(is_bad | is_kept).drop("label", "indoor", "outdoor")
@@ -158,8 +160,10 @@ class RoomHours(StreamJob):
             " max_temp double",
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def prepare(self) -> None:
         self.table.ensure_table()
+
+    def transform(self, stream: DataFrame) -> DataFrame:
         usable = indoor_temps(good_readings(stream), "room_id", "noted_at")
         return usable.select("id", "room_id", "noted_at", "day", "temp", "received_at")
 

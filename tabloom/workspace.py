@@ -4,6 +4,7 @@ Everything here goes through the cluster's file system, so it outlives any execu
 folders that :func:`staged` creates are removed again; expire the rest with a retention rule.
 """
 
+import logging
 import tempfile
 import uuid
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.session import is_local
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,8 +31,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A location in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/tabloom/{job}-{uuid.uuid4().hex}"
+    """A location in the shared folder for one run's outputs."""
+    folder = _unused_folder(spark, job)
+    log.info("%s writes to %s", job, folder)
+    return folder
+
+
+def _unused_folder(spark: SparkSession, prefix: str) -> str:
+    return f"{shared_folder(spark)}/tabloom/{prefix}-{uuid.uuid4().hex}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -50,7 +59,7 @@ def staged(df: DataFrame, *partition_by: str) -> DataFrame:
 
     The rows go to a new, uniquely named folder, which is removed when the application ends.
     """
-    folder = run_folder(df.sparkSession, "staged")
+    folder = _unused_folder(df.sparkSession, "staged")
     rows = write_parquet(df, folder, *partition_by)
     file_system, own_folder = _locate(df.sparkSession, folder)
     file_system.deleteOnExit(own_folder)
@@ -62,12 +71,24 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme, as Spark's readers and writers would understand it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folder if need be."""
     file_system, location = _locate(spark, path)

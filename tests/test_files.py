@@ -126,7 +126,7 @@ def test_flatten_command(spark, put, tmp_path, capsys):
 
 def test_one_failing_flattening_leaves_the_other_complete(spark, put, tmp_path):
     json, xml = (files.read_deliveries(spark, put(*one)) for one in [("a", PETS), ("b", FOODS)])
-    with stopping(pets, "screen_pet_files"):
+    with stopping(pets, "write_pets_csv"):
         flatten_files.flatten_files(json, xml, str(tmp_path / "out"))
     assert len(read_csv_output(tmp_path / "out/nutrition_flat")[1]) == 2
 

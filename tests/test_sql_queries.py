@@ -6,31 +6,60 @@ from tabloom.queries import loads, loads_sql, readings, readings_sql, streams, s
 from tests.support.checks import assert_same_rows
 from tests.support.dataset import Dataset
 
-CASES = {
-    name: (query, getattr(statements, name.upper()))
-    for module, statements in [(readings, readings_sql), (loads, loads_sql), (streams, streams_sql)]
-    for name, query in vars(module).items()
-    if callable(query) and name.islower() and hasattr(statements, name.upper()) and name[0] != "_"
+STATEMENTS = {
+    readings.readings_typed: readings_sql.READINGS_TYPED,
+    readings.daily_extremes: readings_sql.DAILY_EXTREMES,
+    readings.clean_indoor_readings: readings_sql.CLEAN_INDOOR_READINGS,
+    readings.daily_mean_temperature: readings_sql.DAILY_MEAN_TEMPERATURE,
+    readings.room_daily_extremes: readings_sql.ROOM_DAILY_EXTREMES,
+    readings.monthly_clean_extremes: readings_sql.MONTHLY_CLEAN_EXTREMES,
+    readings.indoor_outdoor_daily_means: readings_sql.INDOOR_OUTDOOR_DAILY_MEANS,
+    readings.indoor_percentile_bounds: readings_sql.INDOOR_PERCENTILE_BOUNDS,
+    readings.cleaning_funnel: readings_sql.CLEANING_FUNNEL,
+    readings.room_percentile_trim: readings_sql.ROOM_PERCENTILE_TRIM,
+    readings.rolling_percentile_trim: readings_sql.ROLLING_PERCENTILE_TRIM,
+    readings.latest_reading_versions: readings_sql.LATEST_READING_VERSIONS,
+    readings.sensor_outages: readings_sql.SENSOR_OUTAGES,
+    readings.lookback_coverage: readings_sql.LOOKBACK_COVERAGE,
+    readings.bad_cell_shapes: readings_sql.BAD_CELL_SHAPES,
+    loads.full_load: loads_sql.FULL_LOAD,
+    loads.incremental_load: loads_sql.INCREMENTAL_LOAD,
+    loads.backfill_date_range: loads_sql.BACKFILL_DATE_RANGE,
+    loads.upsert_load: loads_sql.UPSERT_LOAD,
+    loads.append_load: loads_sql.APPEND_LOAD,
+    loads.purge_recent_days: loads_sql.PURGE_RECENT_DAYS,
+    loads.readings_to_table_rebuild: loads_sql.READINGS_TO_TABLE_REBUILD,
+    loads.daily_summary_refresh: loads_sql.DAILY_SUMMARY_REFRESH,
+    loads.load_run_replay: loads_sql.LOAD_RUN_REPLAY,
+    loads.database_load: loads_sql.DATABASE_LOAD,
+    loads.load_reconciliation: loads_sql.LOAD_RECONCILIATION,
+    loads.incremental_load_preview: loads_sql.INCREMENTAL_LOAD_PREVIEW,
+    loads.table_csv_export: loads_sql.TABLE_CSV_EXPORT,
+    loads.table_restore_check: loads_sql.TABLE_RESTORE_CHECK,
+    streams.stream_daily_extremes: streams_sql.STREAM_DAILY_EXTREMES,
+    streams.stream_clean_readings: streams_sql.STREAM_CLEAN_READINGS,
+    streams.stream_reading_dedup: streams_sql.STREAM_READING_DEDUP,
+    streams.stream_room_hourly: streams_sql.STREAM_ROOM_HOURLY,
+    streams.stream_window_load: streams_sql.STREAM_WINDOW_LOAD,
 }
 
+REFUSE_A_BAD_FEED = [
+    loads.incremental_load,
+    loads.incremental_load_preview,
+    loads.daily_summary_refresh,
+    loads.database_load,
+    loads.upsert_load,
+]
 
-@pytest.mark.parametrize("name", CASES)
-def test_query_agrees_with_its_sql(spark, data, name):
-    query, sql = CASES[name]
-    assert_same_rows(query(spark, data.path), data.sql(sql))
 
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_agrees_with_its_sql(spark, data, query):
+    assert_same_rows(query(spark, data.path), data.sql(STATEMENTS[query]))
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "incremental_load",
-        "incremental_load_preview",
-        "daily_summary_refresh",
-        "load_reconciliation",
-    ],
-)
-def test_query_agrees_with_its_sql_when_the_feed_has_a_bad_row(spark, tables_root, tmp_path, name):
+
+@pytest.mark.parametrize("query", [*REFUSE_A_BAD_FEED, loads.load_reconciliation])
+def test_query_agrees_with_its_sql_when_the_feed_has_a_bad_row(spark, tables_root, tmp_path, query):
+    # A made-up row with an impossible date, far older than any window.
     bad_row = ("old", "Made-up", "2023-02-30", "20", "in")
     spoiled = Dataset(tables_root / "sf0.001").extended(tmp_path, {"clean_feed": [bad_row]})
-    query, sql = CASES[name]
-    assert_same_rows(query(spark, spoiled.path), spoiled.sql(sql))
+    assert_same_rows(query(spark, spoiled.path), spoiled.sql(STATEMENTS[query]))
