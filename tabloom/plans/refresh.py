@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.numbers import exact_decimal
 from tabloom.functions.times import LOOKBACK_DAYS, lookback_cutoff
-from tabloom.operators.projection import filter_present, filter_since
+from tabloom.operators.projection import filter_present
 from tabloom.plans.cleaning import clean_columns, clean_readings, screen_and_clean
 from tabloom.plans.feed import checked_feed, export_feed
-from tabloom.plans.loads import load_rows
+from tabloom.plans.loads import load_feed, load_rows
 from tabloom.plans.sensor_files import screen_sensor_files
 from tabloom.sinks.day_table import DayTable
 from tabloom.sinks.target import DayRange, Target
@@ -37,7 +37,7 @@ def refresh_from_files(
     window = DayRange(lookback_cutoff(as_of, days))
     readings = screen_sensor_files(files, f"{out}/refused")
     feed = export_feed(_table_rows(clean_readings(readings)), f"{out}/clean")
-    load_rows(checked_feed(feed), target, window)
+    load_feed(feed, target, window)
 
 
 def summary_table(spark: SparkSession, name: str, location: str | None = None) -> DayTable:
@@ -72,6 +72,5 @@ def refresh_summary(
     feed: DataFrame, summary: Target, as_of: dt.date | None = None, days: int = LOOKBACK_DAYS
 ) -> None:
     """Follow an incremental load of the same feed, recomputing only the days that it replaces."""
-    cutoff = lookback_cutoff(as_of, days)
-    recent = filter_since(checked_feed(feed), "noted_date", cutoff)
-    load_rows(_summarise(recent), summary, DayRange(cutoff))
+    window = DayRange(lookback_cutoff(as_of, days))
+    load_rows(_summarise(checked_feed(feed, window)), summary, window)

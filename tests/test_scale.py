@@ -1,5 +1,6 @@
 """Properties of the plans and the workspace that keep the jobs workable on a large cluster."""
 
+import datetime as dt
 import re
 from types import SimpleNamespace
 
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tabloom import workspace
 from tabloom.plans import nutrition, pets, sensor_files
+from tabloom.plans.feed import checked_feed
 from tabloom.queries import readings
 from tabloom.session import settings
 from tabloom.sinks.day_table import DayTable
+from tabloom.sinks.target import DayRange
 from tabloom.sources.landing import read_landed
 from tests.support.checks import part_files, physical_plan
 
@@ -53,6 +56,12 @@ def test_readings_are_aggregated_before_their_first_shuffle(spark, typical, quer
     assert "partial_" in below_first_shuffle
 
 
+def test_the_window_of_a_load_reaches_the_scan_of_its_feed(spark, typical):
+    feed = read_landed(spark, typical.path, "clean_feed")
+    recent = checked_feed(feed, DayRange(dt.date(2024, 3, 28)))
+    assert "GreaterThanOrEqual(noted_date,2024-03-28)" in physical_plan(recent)
+
+
 def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
     day = F.expr("date_add(DATE '2024-01-01', IF(id % 100 = 0, 1, 0))")
     rows = spark.range(0, 100_000, numPartitions=8).withColumn("day", day)
