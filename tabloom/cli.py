@@ -2,45 +2,37 @@
 
 import argparse
 import datetime as dt
-import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tabloom.errors import BadRowsError, MissingColumnsError
 from tabloom.functions.times import LOOKBACK_DAYS
 from tabloom.operators.percentiles import HIGH, LOW
 from tabloom.operators.ranking import LIST_LENGTH
-from tabloom.plans import flatten_files
-from tabloom.plans.feed import read_readings_csv
-from tabloom.plans.loads import full_load, incremental_load, readings_database_table, readings_table
+from tabloom.plans import flatten_files, loads, pets
+from tabloom.plans.feed import export_feed, read_readings_csv
 from tabloom.plans.sensor_files import analyse_readings, analyse_sensor_files
-from tabloom.queries import documents, loads, models, readings, sensor_files, streams
+from tabloom.queries.index import ready_made_queries
 from tabloom.sinks.jdbc_table import Database
-from tabloom.sources.files import read_deliveries
+from tabloom.sinks.target import Target
+from tabloom.sources.files import read_deliveries, read_lines, stream_deliveries
+from tabloom.streaming.deliveries import FlattenNutrition, FlattenPets, IngestSensorFiles
 from tabloom.workspace import staged, write_parquet
 
-
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the query modules, by name."""
-    return {
-        name: function
-        for module in (documents, sensor_files, readings, loads, streams, models)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+_WATCHERS = {"pets": FlattenPets, "nutrition": FlattenNutrition, "sensors": IngestSensorFiles}
 
 
 def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
-    pets, foods = (path and read_deliveries(spark, path) for path in (args.pets, args.nutrition))
-    if pets and foods:
-        outputs = flatten_files.flatten_files(pets, foods, args.out)
-    elif pets:
-        outputs = [flatten_files.flatten_pet_files(pets, args.out)]
+    json, xml = (path and read_deliveries(spark, path) for path in (args.pets, args.nutrition))
+    if args.pets and args.nutrition:
+        outputs = flatten_files.flatten_files(json, xml, args.out)
+    elif args.pets:
+        outputs = [flatten_files.flatten_pet_files(json, args.out)]
     else:
-        outputs = [flatten_files.flatten_nutrition_files(foods, args.out)]
+        outputs = [flatten_files.flatten_nutrition_files(xml, args.out)]
     for output in outputs:
         counts = output.summary().first()
         print(
@@ -49,6 +41,11 @@ def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
         )
 
 
+def _flatten_lines(spark: SparkSession, args: argparse.Namespace) -> None:
+    flat = pets.flatten_pet_lines(read_lines(spark, args.lines), args.out)
+    print(f"{args.out}/pets_flat: {flat.count()} rows")
+
+
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.on_bad == "refuse-file":
         analyse_sensor_files(read_deliveries(spark, args.csv), args.out, args.days, *args.band)
@@ -58,42 +55,75 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{args.out}: hottest_{args.days}, coldest_{args.days} and clean are written")
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _target(spark: SparkSession, args: argparse.Namespace) -> Target:
     if args.jdbc_url:
-        target = readings_database_table(spark, Database(args.jdbc_url), args.table)
-    else:
-        target = readings_table(spark, args.table, args.location)
+        return loads.readings_database_table(spark, Database(args.jdbc_url), args.table)
+    return loads.readings_table(spark, args.table, args.location)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     feed = staged(read_readings_csv(spark, args.csv, multiline=not args.split))
-    if args.mode == "full":
-        full_load(feed, target)
+    if args.backfill:
+        loads.backfill(feed, _target(spark, args), *args.backfill)
+    elif args.mode == "full":
+        loads.full_load(feed, _target(spark, args))
     else:
-        incremental_load(feed, target, args.as_of, args.days_back)
-    print(f"{args.table}: {args.mode} load done")
+        loads.incremental_load(feed, _target(spark, args), args.as_of, args.days_back)
+    print(f"{args.table}: loaded")
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    target = _target(spark, args)
+    if args.location:
+        target.ensure_table()
+    location = f"{args.out}/readings"
+    print(f"{location}: {export_feed(target.read(), location).count()} rows")
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = _WATCHERS[args.kind](spark, args.out)
+    job.start(stream_deliveries(spark, args.inbox), args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = ready_made_queries()[args.name](spark, args.data_dir)
-    (write_parquet(result, args.out) if args.out else result).show()
+    (write_parquet(result, f"{args.out}/{args.name}") if args.out else result).show()
+
+
+def _shared_options() -> list[argparse.ArgumentParser]:
+    """The options for a CSV input, for a table, and for an output folder."""
+    csv, table, out = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    csv.add_argument("csv", help="a CSV file of readings, a folder of them or a glob")
+    csv.add_argument(
+        "--split", action="store_true", help="split large files; no cell may hold a line break"
+    )
+    table.add_argument("--table", required=True, help="the table's name")
+    place = table.add_mutually_exclusive_group()
+    place.add_argument("--location", help="the table's folder, if the catalog does not manage it")
+    place.add_argument("--jdbc-url", help="the database that holds the table")
+    out.add_argument("--out", required=True, help="the folder for the outputs")
+    return [csv, table, out]
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    from_csv = argparse.ArgumentParser(add_help=False)
-    from_csv.add_argument("csv", help="a CSV file of readings, a folder of them or a glob")
-    from_csv.add_argument(
-        "--split", action="store_true", help="split large files; no cell may hold a line break"
-    )
+    csv, table, out = _shared_options()
+    day = dt.date.fromisoformat
 
-    flatten = commands.add_parser("flatten", help="flatten JSON and XML files into CSV")
-    flatten.set_defaults(run=_flatten)
+    def command(name: str, run: Callable, summary: str, *shared: argparse.ArgumentParser):
+        options = commands.add_parser(name, parents=shared, help=summary)
+        options.set_defaults(run=run)
+        return options
+
+    flatten = command("flatten", _flatten, "flatten JSON and XML files into CSV", out)
     flatten.add_argument("--pets", help="JSON files of pets")
     flatten.add_argument("--nutrition", help="XML files of foods")
-    flatten.add_argument("--out", required=True, help="the folder for the outputs")
 
-    analyse = commands.add_parser("analyse", parents=[from_csv], help="rank days, clean readings")
-    analyse.set_defaults(run=_analyse)
-    analyse.add_argument("--out", required=True, help="the folder for the outputs")
+    lines = command("flatten-lines", _flatten_lines, "flatten JSON Lines of any size", out)
+    lines.add_argument("lines", help="files with one pet per line")
+
+    analyse = command("analyse", _analyse, "rank days and clean readings", csv, out)
     analyse.add_argument("--days", type=int, default=LIST_LENGTH, help="days per list")
     analyse.add_argument("--band", type=float, nargs=2, default=(LOW, HIGH), help="quantiles kept")
     analyse.add_argument(
@@ -104,21 +134,24 @@ def _parser() -> argparse.ArgumentParser:
         " only refuse-file takes files whose headers differ",
     )
 
-    load = commands.add_parser("load", parents=[from_csv], help="load clean readings into a table")
-    load.set_defaults(run=_load)
-    load.add_argument("--mode", choices=("full", "incremental"), required=True)
-    load.add_argument("--table", required=True, help="the table's name")
-    place = load.add_mutually_exclusive_group()
-    place.add_argument("--location", help="the table's folder, if the catalog does not manage it")
-    place.add_argument("--jdbc-url", help="the database that holds the table")
-    load.add_argument("--as-of", type=dt.date.fromisoformat, help="the run's date; default today")
-    load.add_argument("--days-back", type=int, default=LOOKBACK_DAYS, help="the look-back")
+    load = command("load", _load, "load clean readings into a table", csv, table)
+    extent = load.add_mutually_exclusive_group(required=True)
+    extent.add_argument("--mode", choices=("full", "incremental"))
+    extent.add_argument("--backfill", type=day, nargs=2, metavar=("FIRST", "LAST"))
+    load.add_argument("--as-of", type=day, help="the date of an incremental load; default today")
+    load.add_argument("--days-back", type=int, default=LOOKBACK_DAYS, help="its look-back")
+
+    command("export", _export, "write a table as CSV that can be loaded again", table, out)
+
+    watch = command("watch", _watch, "open files as they appear in a folder", out)
+    watch.add_argument("kind", choices=_WATCHERS)
+    watch.add_argument("inbox", help="the folder")
+    watch.add_argument("--every", help='keep running, such as every "5 minutes"')
 
-    query = commands.add_parser("query", help="run a ready-made query over landing tables")
-    query.set_defaults(run=_query)
+    query = command("query", _query, "run a ready-made query over landing tables")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
     query.add_argument("data_dir", help="the folder of the landing tables")
-    query.add_argument("--out", help="also write the whole result here as Parquet")
+    query.add_argument("--out", help="also write the whole result as Parquet below this folder")
     return parser
 
 

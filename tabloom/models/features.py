@@ -1,8 +1,10 @@
-"""Features that several models share."""
+"""What several models share."""
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,20 @@ def examples(df: DataFrame, features: Sequence[Column], label: Column) -> DataFr
     return df.select(vector.alias("features"), label.cast("double").alias("label"))
 
 
-def linear_score(features: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:
-    """A fitted linear model as a plain expression, which scores rows without building vectors."""
-    terms = (feature * float(weight) for feature, weight in zip(features, weights, strict=True))
-    return sum(terms, F.lit(float(intercept)))
+@dataclass(frozen=True)
+class LinearModel:
+    """Fitted weights, applied as a plain expression so that scoring builds no vectors."""
+
+    weights: tuple[float, ...]
+    intercept: float = 0.0
+
+    @classmethod
+    def fit(cls, regression: Estimator, training: DataFrame) -> "LinearModel":
+        """Run one of Spark's linear or logistic regressions on :func:`examples`."""
+        fitted = regression.fit(training)
+        return cls(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+
+    def score(self, features: Sequence[Column]) -> Column:
+        """The intercept plus the weighted sum of the features."""
+        terms = (feature * weight for feature, weight in zip(features, self.weights, strict=True))
+        return sum(terms, F.lit(self.intercept))

@@ -5,11 +5,11 @@ import datetime as dt
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.times import midnight
-from tabloom.models.features import examples, linear_score
+from tabloom.models.features import LinearModel, examples
 from tabloom.operators.projection import filter_present, has_rows
 from tabloom.plans.nutrition import COLUMN_NAMES, read_foods, with_amounts
 from tabloom.workspace import checkpointed
@@ -18,30 +18,35 @@ MACRONUTRIENTS = {"total-fat": "fat_share", "carb": "carb_share", "protein": "pr
 _GRAMS = [COLUMN_NAMES[cell] for cell in MACRONUTRIENTS]
 
 
+def _grams() -> list[Column]:
+    return [F.col(name) for name in _GRAMS]
+
+
 def _complete_foods(files: DataFrame, *other_cells: str) -> DataFrame:
     """The foods that state all three macronutrients as numbers."""
     cells = [*MACRONUTRIENTS, *other_cells]
     return filter_present(with_amounts(read_foods(files, *cells), *cells), *_GRAMS).drop("cells")
 
 
-def impute_calories(files: DataFrame, train_before: dt.date) -> DataFrame:
-    """Learn calories from foods received before a day; predict them for all other foods.
+def fit_calories(foods: DataFrame) -> LinearModel | None:
+    """Regress ``calories_total`` on the three amounts, in which energy is close to linear."""
+    if not has_rows(foods):
+        return None
+    training = examples(foods, _grams(), F.col("calories_total"))
+    return LinearModel.fit(LinearRegression(regParam=1e-6, solver="normal"), training)
 
-    Energy is close to linear in the three amounts, so a linear regression is all it takes.
-    Without training foods the predictions are null.
-    """
-    foods = checkpointed(_complete_foods(files, "calories_total"))
-    grams, calories = [F.col(name) for name in _GRAMS], F.col("calories_total")
-    trains = calories.isNotNull() & (F.col("received_at") < midnight(train_before))
 
-    predicted = F.lit(None).cast("double")
-    if has_rows(foods.where(trains)):
-        regression = LinearRegression(regParam=1e-6, solver="normal")
-        model = regression.fit(examples(foods.where(trains), grams, calories))
-        estimate = linear_score(grams, model.coefficients.toArray(), model.intercept)
-        predicted = F.greatest(estimate, F.lit(0.0))
-    others = foods.where(~trains)
-    return others.select("file_id", "food_no", calories, predicted.alias("predicted_calories"))
+def predicted_calories(model: LinearModel | None) -> Column:
+    """A food's calories, never negative; null without a model."""
+    return F.greatest(model.score(_grams()), F.lit(0.0)) if model else F.lit(None).cast("double")
+
+
+def impute_calories(files: DataFrame, train_before: dt.date) -> DataFrame:
+    """Learn calories from foods received before a day; predict them for all other foods."""
+    foods = checkpointed(_complete_foods(files, "calories_total"))
+    trains = F.isnotnull("calories_total") & (F.col("received_at") < midnight(train_before))
+    predicted = predicted_calories(fit_calories(foods.where(trains))).alias("predicted_calories")
+    return foods.where(~trains).select("file_id", "food_no", "calories_total", predicted)
 
 
 def cluster_foods(files: DataFrame, kinds: int = 6, attempts: int = 2) -> DataFrame:
@@ -49,7 +54,7 @@ def cluster_foods(files: DataFrame, kinds: int = 6, attempts: int = 2) -> DataFr
 
     K-means can settle on a poor split, so it starts ``attempts`` times and the tightest one wins.
     """
-    grams = [F.col(name) for name in _GRAMS]
+    grams = _grams()
     total = sum(grams)
     shares = [(gram / total).alias(name) for gram, name in zip(grams, MACRONUTRIENTS.values())]
     sound = _complete_foods(files).where((F.least(*grams) >= 0) & (total > 0))

@@ -1,4 +1,8 @@
-"""Forecast each room's daily indoor mean from the days before it."""
+"""Forecast each room's daily indoor mean from the days before it.
+
+The forecast is the room's level, the median of its latest means, plus a learned share of three
+departures from it: the room's last mean, its recent means, and all rooms on the day before.
+"""
 
 import datetime as dt
 
@@ -6,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloom.models.features import clamp, examples, linear_score
+from tabloom.models.features import LinearModel, clamp, examples
 from tabloom.operators.lookup import join_lookup
 from tabloom.operators.projection import filter_present, filter_since, has_rows
 from tabloom.plans.daily import daily_mean
@@ -21,37 +25,47 @@ REGULARISATION = 0.05
 
 
 def forecast_room_means(readings: DataFrame, train_before: dt.date) -> DataFrame:
-    """Train on the days before one; return the later days' actual, previous and forecast means.
-
-    The forecast is the room's level, the median of its latest means, plus a learned share of three
-    departures from it: the room's last mean, its recent means, and all rooms the day before.
-    """
-    days = checkpointed(_with_history(readings))
-    actual, previous, level = F.col("actual_temp"), F.col("previous_temp"), F.col("level")
-    departure = clamp(actual - level, REACH)
-    trains = F.col("day") < F.lit(train_before)
-
-    forecast = previous
-    if has_rows(days.where(trains)):
-        building = days.groupBy(F.date_add("day", 1).alias("day")).agg(
-            F.count("*").alias("rooms"), F.avg(departure).alias("building")
-        )
-        days = join_lookup(days, building, ["day"], weight="rooms", how="left")
-        features = [
-            clamp(previous - level, REACH),
-            clamp(F.col("recent") - level, REACH),
-            F.zeroifnull("building"),
-        ]
-        regression = LinearRegression(regParam=REGULARISATION, solver="normal")
-        model = regression.fit(examples(days.where(trains), features, departure))
-        # The intercept is the drift of the training season, which need not hold in the next one.
-        forecast = level + linear_score(features, model.coefficients.toArray(), 0.0)
-    later = filter_since(days, "day", train_before)
-    return later.select("room_id", "day", actual, previous, forecast.alias("forecast_temp"))
-
-
-def _with_history(readings: DataFrame) -> DataFrame:
-    """Each room's days that have an earlier one. A room has at most one row per calendar day."""
+    """Train on the days before one; return the later days' actual, previous and forecast means."""
+    days = room_histories(readings)
+    model = fit_forecast(days.where(F.col("day") < F.lit(train_before)))
+    later = filter_since(days, "day", train_before).withColumn("forecast_temp", forecast(model))
+    return later.select("room_id", "day", "actual_temp", "previous_temp", "forecast_temp")
+
+
+def fit_forecast(histories: DataFrame) -> LinearModel | None:
+    """Learn from rows of :func:`room_histories`; there is no model without any."""
+    if not has_rows(histories):
+        return None
+    regression = LinearRegression(regParam=REGULARISATION, solver="normal")
+    training = examples(histories, _features(), _departure("actual_temp"))
+    # The intercept is the drift of the training season, which need not hold in the next one.
+    return LinearModel(LinearModel.fit(regression, training).weights)
+
+
+def forecast(model: LinearModel | None) -> Column:
+    """The forecast for a row of :func:`room_histories`; without a model, the previous mean."""
+    return F.col("level") + model.score(_features()) if model else F.col("previous_temp")
+
+
+def room_histories(readings: DataFrame) -> DataFrame:
+    """Each room's days that have an earlier one: ``actual_temp`` and what was known before it."""
+    days = checkpointed(_own_histories(readings))
+    building = days.groupBy(F.date_add("day", 1).alias("day")).agg(
+        F.count("*").alias("rooms"), F.avg(_departure("actual_temp")).alias("building")
+    )
+    return join_lookup(days, building, ["day"], weight="rooms", how="left")
+
+
+def _departure(name: str) -> Column:
+    return clamp(F.col(name) - F.col("level"), REACH)
+
+
+def _features() -> list[Column]:
+    return [_departure("previous_temp"), _departure("recent"), F.zeroifnull("building")]
+
+
+def _own_histories(readings: DataFrame) -> DataFrame:
+    """The windows here are small: a room has at most one row per calendar day."""
     means = daily_mean(indoor_temps(readings, "room_id"), by=["room_id"])
     in_room = Window.partitionBy("room_id").orderBy("day")
 

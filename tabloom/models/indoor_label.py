@@ -1,19 +1,22 @@
-"""Tell indoor from outdoor readings, to recover those whose label is lost."""
+"""Tell indoor from outdoor readings, to recover those whose label is lost.
+
+A logistic regression sees the time of day and year, and how far the temperature is from what is
+usual indoors, both in general and in the reading's own room.
+"""
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.models.features import clamp, cycle_terms, examples, linear_score
+from tabloom.models.features import LinearModel, clamp, cycle_terms, examples
 from tabloom.operators.lookup import join_lookup
 from tabloom.operators.projection import filter_present
-from tabloom.plans.readings import INDOOR, OUTDOOR
+from tabloom.plans.readings import INDOOR, OUTDOOR, TYPED
 from tabloom.workspace import checkpointed, staged
 
-COLUMNS = ("id", "room_id", "noted_at", "temp", "label")
-
 # Degrees from the usual indoor temperature beyond which a reading says nothing more.
 REACH = 15.0
 # A room's own indoor level counts half once the room has this many labelled readings.
@@ -21,42 +24,63 @@ ROOM_PRIOR_READINGS = 3
 REGULARISATION = 1e-3
 
 
-def predict_indoor(readings: DataFrame, train_before: dt.date) -> DataFrame:
-    """Train on labelled readings before a day; return all others with ``p_indoor``, ``predicted``.
-
-    A logistic regression sees the time of day and year, and how far the temperature is from what is
-    usual indoors, in general and in the reading's room. Only training rows define "usual".
-    """
-    rows = staged(filter_present(readings, "noted_at", "temp").select(*COLUMNS))
-    label = F.col("label")
-    is_labelled = label.isNotNull() & label.isin(INDOOR, OUTDOOR)
-    trains = is_labelled & (F.col("noted_at").cast("date") < F.lit(train_before))
-    indoor_temp = F.when(trains & (label == INDOOR), F.col("temp"))
-
-    total, indoor, usual = rows.agg(
-        F.count_if(trains), F.count(indoor_temp), F.percentile_approx(indoor_temp, 0.5, 100)
-    ).first()
+@dataclass(frozen=True)
+class IndoorModel:
+    """The ``usual`` indoor temperature, how much warmer each of the ``rooms`` is, and the odds."""
+
+    usual: float
+    rooms: DataFrame
+    log_odds: LinearModel
+
+    def predict(self, readings: DataFrame) -> DataFrame:
+        """Add ``p_indoor`` to readings with a time and a temperature. A new room is usual."""
+        p_indoor = 1 / (1 + F.exp(-self.log_odds.score(_features(self.usual))))
+        return _in_rooms(readings, self.rooms).select(*readings.columns, p_indoor.alias("p_indoor"))
+
+
+@dataclass(frozen=True)
+class BaseRate:
+    """All that can be said without examples of both sides: one probability for every reading."""
+
+    p_indoor: float
+
+    def predict(self, readings: DataFrame) -> DataFrame:
+        """Add ``p_indoor`` to the readings."""
+        return readings.withColumn("p_indoor", F.lit(self.p_indoor))
+
+
+def fit_indoor_model(training: DataFrame) -> IndoorModel | BaseRate:
+    """Learn from readings that have a time and a temperature, and are indoor or else outdoor."""
+    rows = staged(training.select("room_id", "noted_at", "temp", "indoor"))
+    indoor_temp = F.when(F.col("indoor"), F.col("temp"))
+    median = F.percentile_approx(indoor_temp, 0.5, 100)
+    total, indoor, usual = rows.agg(F.count("*"), F.count(indoor_temp), median).first()
     if indoor in (0, total):
-        return _with_verdict(rows.where(~trains), F.lit((indoor + 1) / (total + 2)))
+        return BaseRate((indoor + 1) / (total + 2))
 
     warmth = F.sum(clamp(indoor_temp - usual, REACH)) / (F.count(indoor_temp) + ROOM_PRIOR_READINGS)
-    rooms = rows.groupBy("room_id").agg(
-        F.count("*").alias("room_rows"), F.zeroifnull(warmth).alias("room_warmth")
+    rooms = checkpointed(
+        rows.groupBy("room_id").agg(F.count("*").alias("room_rows"), warmth.alias("room_warmth"))
     )
-    placed = join_lookup(rows, rooms, ["room_id"], weight="room_rows")
-    excess = F.col("temp") - usual
-    features = [
-        clamp(excess, REACH),
-        clamp(excess - F.col("room_warmth"), REACH),
-        *cycle_terms(F.col("noted_at")),
-    ]
-    training = checkpointed(examples(placed.where(trains), features, label == INDOOR))
-    model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(training)
-    log_odds = linear_score(features, model.coefficients.toArray(), model.intercept)
-    return _with_verdict(placed.where(~trains), 1 / (1 + F.exp(-log_odds)))
-
-
-def _with_verdict(rows: DataFrame, p_indoor: Column) -> DataFrame:
-    scored = rows.select(*COLUMNS, p_indoor.alias("p_indoor"))
+    labelled = checkpointed(examples(_in_rooms(rows, rooms), _features(usual), F.col("indoor")))
+    regression = LogisticRegression(regParam=REGULARISATION, tol=1e-4)
+    return IndoorModel(usual, rooms, LinearModel.fit(regression, labelled))
+
+
+def predict_indoor(readings: DataFrame, train_before: dt.date) -> DataFrame:
+    """Train on labelled readings before a day; give the rest ``p_indoor`` and ``predicted``."""
+    rows = filter_present(readings, "noted_at", "temp")
+    trains = (F.col("indoor") | F.col("outdoor")) & (F.col("day") < F.lit(train_before))
+    scored = fit_indoor_model(rows.where(trains)).predict(rows.where(~trains).select(*TYPED))
     verdict = F.when(F.col("p_indoor") >= 0.5, INDOOR).otherwise(OUTDOOR)
-    return scored.withColumn("predicted", verdict)
+    return scored.drop("day").withColumn("predicted", verdict)
+
+
+def _in_rooms(readings: DataFrame, rooms: DataFrame) -> DataFrame:
+    return join_lookup(readings, rooms, ["room_id"], weight="room_rows", how="left")
+
+
+def _features(usual: float) -> list[Column]:
+    excess = F.col("temp") - usual
+    excess_in_room = excess - F.zeroifnull("room_warmth")
+    return [clamp(excess, REACH), clamp(excess_in_room, REACH), *cycle_terms(F.col("noted_at"))]

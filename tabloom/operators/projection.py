@@ -35,10 +35,10 @@ def project_with_defaults(
     """``keep`` unchanged, then ``fields`` as text, with ``default`` where null or absent."""
     values = [quoted(name) if name in df.columns else "NULL" for name in fields]
     texts = [
-        f"coalesce(CAST({value} AS STRING), _default) AS {quoted(name)}"
+        f"coalesce(CAST({value} AS STRING), `<default>`) AS {quoted(name)}"
         for value, name in zip(values, fields)
     ]
-    return df.withColumn("_default", F.lit(default)).selectExpr(*map(quoted, keep), *texts)
+    return df.withColumn("<default>", F.lit(default)).selectExpr(*map(quoted, keep), *texts)
 
 
 def align_schemas(*frames: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -81,10 +81,11 @@ def replay_runs(
     target.ensure_table()
     latest = ledger.read_latest().first()
     totals = [DayTotal(*total) for total in latest.day_totals] if latest else []
-    is_pending = F.col("run_id") > latest.run_id if latest else F.lit(True)
-    parsed = staged(parse_feed(batches.where(is_pending)).drop("raw"), "run_id")
+    pending = runs.where(F.col("run_id") > latest.run_id) if latest else runs
+    # Stored by run, so that each run reads its own batch and not all of them.
+    parsed = staged(parse_feed(batches.join(pending, "run_id", "left_semi")).drop("raw"), "run_id")
 
-    for run in checked_runs(runs.where(is_pending), parsed, days):
+    for run in checked_runs(pending, parsed, days):
         deleted, inserted = [], []
         if run.status == LOADED:
             window = DayRange(run.cutoff)

@@ -26,10 +26,10 @@ def flatten_discovered_json(files: DataFrame, key: str, out: str) -> dict[str, D
     judged = parse_json_deliveries(files, key, shape=None).drop("records")
     parsed = screen(judged, f"{out}/refused")
 
-    # Paths can be long and hold anything, so the partition folders are named after their hashes.
     split = split_records(parsed, "file_id", "nodes", key)
+    fields = _discover_fields(split, key)
+    # Paths can be long and hold anything, so the partition folders are named after their hashes.
     rows = staged(split.withColumn("table_hash", F.xxhash64("table_path")), "table_hash")
-    fields = _discover_fields(rows, key)
 
     position = F.col("position").cast("array<string>")
     keys = [

@@ -18,7 +18,8 @@ from tabloom.workspace import checkpointed, child_names, exists, staged, touch,
 class Journal:
     """The journal of one table. Its folder must last as long as the table does.
 
-    The ``rows`` of a step that is done are never read again and may be expired.
+    After a stop, run the change again or call :meth:`recover` before any other kind of load. The
+    ``rows`` of a step that is done are never read again and may be expired.
     """
 
     def __init__(self, table: DayTable, folder: str):

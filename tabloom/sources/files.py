@@ -18,7 +18,17 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     ``file_id`` is a hash of the file's path and modification time. ``body`` is null if the bytes
     are not UTF-8. Spark does not list files of zero bytes.
     """
-    return spark.read.format("binaryFile").load(path).select(
+    return _as_deliveries(spark.read.format("binaryFile").load(path))
+
+
+def stream_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_deliveries` as a stream of the files that appear in a folder, each path once."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _as_deliveries(spark.readStream.format("binaryFile").schema(schema).load(path))
+
+
+def _as_deliveries(files: DataFrame) -> DataFrame:
+    return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
@@ -26,6 +36,15 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A unique ``line_id``, the ``file_path`` and the ``body`` of each line, in parallel."""
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_csv(
     spark: SparkSession, path: str, required: Sequence[str] = (), multiline: bool = True
 ) -> DataFrame:

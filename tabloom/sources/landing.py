@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.workspace import size_in_bytes
+from tabloom.workspace import files_and_bytes
 
 DELIVERY_SCHEMA = "file_id bigint, file_path string, received_at timestamp_ntz, body string"
 READING_CELLS_SCHEMA = "id string, room_id string, noted_date string, temp string, out_in string"
@@ -35,11 +35,9 @@ def read_landed(spark: SparkSession, folder: str, name: str, spread: bool = Fals
     """
     path = f"{folder}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if not (spread or "body" in table.columns) or len(table.inputFiles()) >= cores:
+    if not (spread or "body" in table.columns):
         return table
-    size = size_in_bytes(spark, path)
+    cores = spark.sparkContext.defaultParallelism
+    files, size = files_and_bytes(spark, path)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    if tasks < 2 or size >= cores * _SPLIT_BYTES:
-        return table
-    return table.repartition(tasks)
+    return table.repartition(tasks) if files < tasks and size < cores * _SPLIT_BYTES else table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import column
-from tabloom.workspace import exists, touch
+from tabloom.workspace import exists, files_and_bytes, touch
 
 BATCHES = 3
 
@@ -23,9 +23,10 @@ def replay_as_stream(table: DataFrame, order: str, inbox: str, batches: int = BA
         for number, rows in enumerate(_slices(table, order, batches)):
             rows.write.mode("overwrite").parquet(f"{inbox}/slice-{number}")
         touch(spark, f"{inbox}/_LANDED")
-    files = spark.read.schema(table.schema).parquet(inbox, recursiveFileLookup=True).inputFiles()
+    markers = batches + 1
+    files = files_and_bytes(spark, inbox)[0] - markers
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", math.ceil(len(files) / batches)).parquet(inbox)
+    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(inbox)
 
 
 def _slices(table: DataFrame, order: str, count: int) -> list[DataFrame]:

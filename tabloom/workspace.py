@@ -16,6 +16,12 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Whatever the cluster's defaults, an overwrite replaces the whole output and leaves a marker.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -49,8 +55,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Overwrite a Parquet output and return its rows as read back."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    df.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -103,7 +108,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total length of the files at or below ``path``."""
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number and total length of the files at or below ``path``, markers included."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()

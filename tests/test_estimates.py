@@ -17,6 +17,7 @@ from tabloom.session import literal_rows
 from tabloom.sources.landing import DELIVERY_SCHEMA, READING_CELLS_SCHEMA, read_landed
 from tests.support import plain
 from tests.support.checks import assert_same_rows, rows_of
+from tests.support.results import run
 
 
 def grouped(rows):
@@ -38,8 +39,8 @@ def root_mean_square(errors):
 
 
 @cache
-def result_of(query, spark, path):
-    return query(spark, path).toArrow()
+def result_of(query, spark, data):
+    return run(query, spark, data).toArrow()
 
 
 def food_amounts(data):
@@ -57,18 +58,18 @@ def food_amounts(data):
 def test_sigma_clip_readings(spark, data):
     rooms = grouped(data.readings("SELECT room_id, temp FROM indoor WHERE room_id IS NOT NULL"))
     expected = [(*room, *plain.sigma_clip(temps)) for room, temps in rooms.items()]
-    assert_same_rows(readings.sigma_clip_readings(spark, data.path), expected)
+    assert_same_rows(run(readings.sigma_clip_readings, spark, data), expected)
 
 
 def test_room_adjusted_daily_mean(spark, data):
     rows = data.readings("SELECT room_id, day, temp FROM indoor")
     expected = plain.day_levels([row for row in rows if None not in row])
-    assert_same_rows(readings.room_adjusted_daily_mean(spark, data.path), expected, tolerance=1e-8)
+    assert_same_rows(run(readings.room_adjusted_daily_mean, spark, data), expected, tolerance=1e-8)
 
 
 def test_approx_percentile_trim(spark, data):
     temps = [temp for (temp,) in data.readings("SELECT temp FROM indoor")]
-    ((count, low, high, kept),) = rows_of(readings.approx_percentile_trim(spark, data.path))
+    ((count, low, high, kept),) = rows_of(run(readings.approx_percentile_trim, spark, data))
     assert (count, kept) == (len(temps), sum(low <= temp <= high for temp in temps))
     if temps:
         assert_near_rank(low, temps, 0.05, 0.001)
@@ -80,7 +81,7 @@ def test_approx_percentile_trim(spark, data):
 def test_approx_monthly_percentiles(spark, data):
     rows = data.readings("SELECT room_id, date_trunc('month', day)::DATE, temp FROM indoor")
     months = grouped(row for row in rows if None not in row)
-    found = rows_of(readings.approx_monthly_percentiles(spark, data.path))
+    found = rows_of(run(readings.approx_monthly_percentiles, spark, data))
     counts = [(*key, len(temps)) for key, temps in months.items()]
     assert_same_rows([row[:3] for row in found], counts)
     for room, month, _, *estimates in found:
@@ -94,7 +95,7 @@ def test_approx_daily_distinct(spark, data):
         "SELECT day, count(*), count(DISTINCT id), count(DISTINCT room_id)"
         " FROM good WHERE day IS NOT NULL GROUP BY day ORDER BY day"
     )
-    found = sorted(rows_of(readings.approx_daily_distinct(spark, data.path)))
+    found = sorted(rows_of(run(readings.approx_daily_distinct, spark, data)))
     for row, truth in zip(found, exact, strict=True):
         assert row[:2] == truth[:2]
         assert row[2:] == pytest.approx(truth[2:], rel=0.05)
@@ -106,13 +107,13 @@ def test_classifier_scores_every_row_it_did_not_train_on(spark, data):
         " WHERE day IS NOT NULL AND temp IS NOT NULL"
         f" AND (label IN ('in', 'out') AND day < '{TRAINING_END}') IS NOT TRUE"
     )
-    found = rows_of(result_of(models.indoor_label_classifier, spark, data.path))
+    found = rows_of(result_of(models.indoor_label_classifier, spark, data))
     assert_same_rows([row[:5] for row in found], expected)
     assert all(0 <= p <= 1 and guess == ("in" if p >= 0.5 else "out") for *_, p, guess in found)
 
 
 def test_classifier_is_right_on_held_out_rows(spark, typical):
-    found = result_of(models.indoor_label_classifier, spark, typical.path).to_pandas()
+    found = result_of(models.indoor_label_classifier, spark, typical).to_pandas()
     for side in ("in", "out"):
         assert (found[found.label == side].predicted == side).mean() >= 0.9
 
@@ -123,7 +124,7 @@ def test_classifier_ignores_the_labels_of_the_rows_it_scores(spark, typical):
     relabelled = raw.withColumn("out_in", F.when(in_march, "in").otherwise(F.col("out_in")))
     columns = ["id", "room_id", "noted_at", "temp", "p_indoor"]
     again = indoor_label.predict_indoor(good_readings(relabelled), TRAINING_END).select(columns)
-    before = result_of(models.indoor_label_classifier, spark, typical.path).select(columns)
+    before = result_of(models.indoor_label_classifier, spark, typical).select(columns)
     assert_same_rows(again, before, tolerance=1e-6)
 
 
@@ -134,13 +135,13 @@ def test_forecast_covers_every_later_day_that_has_an_earlier_one(spark, data):
         " FROM indoor WHERE room_id IS NOT NULL AND day IS NOT NULL GROUP BY room_id, day"
         f" QUALIFY previous IS NOT NULL AND day >= '{TRAINING_END}'"
     )
-    found = rows_of(result_of(models.room_temperature_forecast, spark, data.path))
+    found = rows_of(result_of(models.room_temperature_forecast, spark, data))
     assert_same_rows([row[:4] for row in found], expected)
     assert all(math.isfinite(row[4]) for row in found)
 
 
 def test_forecast_beats_repeating_the_previous_day(spark, typical):
-    found = result_of(models.room_temperature_forecast, spark, typical.path).to_pandas()
+    found = result_of(models.room_temperature_forecast, spark, typical).to_pandas()
     error = root_mean_square(found.forecast_temp - found.actual_temp)
     assert error < root_mean_square(found.previous_temp - found.actual_temp)
 
@@ -150,7 +151,7 @@ def test_forecast_does_not_see_its_own_day_or_later_ones(spark, typical):
     heated = F.when(F.col("day") >= F.lit(day), F.col("temp") + 9).otherwise(F.col("temp"))
     changed = landed_readings(spark, typical.path).withColumn("temp", heated)
     again = rows_of(forecast.forecast_room_means(changed, TRAINING_END))
-    before = rows_of(result_of(models.room_temperature_forecast, spark, typical.path))
+    before = rows_of(result_of(models.room_temperature_forecast, spark, typical))
 
     def up_to_the_day(rows):
         return [(room, date, guess) for room, date, *_, guess in rows if date <= day]
@@ -170,7 +171,7 @@ def test_anomaly_model_scores_every_placed_reading(spark, data):
     placed = data.readings(
         "SELECT id, room_id, label, noted_at, temp FROM good WHERE label IN ('in', 'out')"
     )
-    found = rows_of(models.reading_anomaly_model(spark, data.path))
+    found = rows_of(run(models.reading_anomaly_model, spark, data))
     assert_same_rows([row[:5] for row in found], [row for row in placed if None not in row[1:]])
     assert all(math.isfinite(score) for *_, score, _ in found)
     assert sum(faulty for *_, faulty in found) <= 0.02 * len(found)
@@ -198,13 +199,13 @@ def test_calories_are_predicted_for_every_food_that_did_not_train(spark, data):
         for key, (_, calories, day) in food_amounts(data).items()
         if calories is None or day >= TRAINING_END
     ]
-    found = rows_of(result_of(models.calorie_imputation, spark, data.path))
+    found = rows_of(result_of(models.calorie_imputation, spark, data))
     assert_same_rows([row[:3] for row in found], expected)
     assert all(0 <= row[3] < math.inf for row in found)
 
 
 def test_predicted_calories_are_far_better_than_the_mean(spark, typical):
-    found = result_of(models.calorie_imputation, spark, typical.path).to_pandas().dropna()
+    found = result_of(models.calorie_imputation, spark, typical).to_pandas().dropna()
     error = root_mean_square(found.predicted_calories - found.calories_total)
     assert error < found.calories_total.std() / 4
 
@@ -215,7 +216,7 @@ def test_food_clusters_are_tight_and_settled(spark, data):
         for key, (grams, *_) in food_amounts(data).items()
         if min(grams) >= 0 and sum(grams) > 0
     ]
-    found = rows_of(models.food_clusters(spark, data.path))
+    found = rows_of(run(models.food_clusters, spark, data))
     assert_same_rows([row[:5] for row in found], expected)
     if found:
         points = np.array([row[2:5] for row in found])

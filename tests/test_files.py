@@ -144,8 +144,11 @@ def test_analyse_then_load_commands(spark, put, tmp_path):
     load = ["load", str(out / "clean"), "--table", name]
     assert main([*load, "--mode", "incremental", "--as-of", "2024-01-21"]) == 0
     assert spark.table(name).count() == 3
+    assert main([*load, "--backfill", "2024-01-01", "2024-01-03"]) == 0
+    assert spark.table(name).count() == 5
     assert main([*load, "--mode", "full", "--split"]) == 0
-    assert spark.table(name).count() == 19
+    assert main(["export", "--table", name, "--out", str(out)]) == 0
+    assert len(read_csv_output(out / "readings")[1]) == 19
 
 
 def test_one_bad_outdoor_reading_fails_a_strict_run_before_any_write(spark, put, tmp_path):
@@ -163,7 +166,22 @@ def test_one_bad_outdoor_reading_fails_a_strict_run_before_any_write(spark, put,
     assert text_of(out / "clean") == f"{HEADER}\n"
 
 
+def test_flatten_lines_command(spark, put, tmp_path):
+    lines = put("pets.jsonl", '{"name": "Rex"}\r\n{"name": \n{"favFoods": ["a", "b"]}\n')
+    assert main(["flatten-lines", lines, "--out", str(tmp_path)]) == 0
+    flat, broken = (spark.read.parquet(str(tmp_path / one)) for one in ("pets_flat", "quarantine"))
+    assert_same_rows(flat.select("name", "fav_food"), [("Rex", ""), ("", "a"), ("", "b")])
+    assert rows_of(broken.select("line_id", "body")) == [(1, '{"name": ')]
+
+
+def test_watch_command_opens_each_file_once(spark, put, tmp_path):
+    for name in ("first", "second"):
+        put(f"inbox/{name}.json", PETS)
+        assert main(["watch", "pets", str(tmp_path / "inbox"), "--out", str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out/rows")).count() == 6
+
+
 def test_query_command(spark, tables_root, tmp_path):
     data_dir = str(tables_root / "sf0.001")
     assert main(["query", "lookback_coverage", data_dir, "--out", str(tmp_path)]) == 0
-    assert spark.read.parquet(str(tmp_path)).count() == 15
+    assert spark.read.parquet(str(tmp_path / "lookback_coverage")).count() == 15

@@ -1,4 +1,7 @@
-"""Loads into each kind of target: their windows, their refusals and their recovery from a stop."""
+"""Loads into each kind of target: their windows, their refusals and their recovery from a stop.
+
+All rows are made up for the tests, and some are broken on purpose.
+"""
 
 import datetime as dt
 import shutil

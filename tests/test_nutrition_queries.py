@@ -8,6 +8,7 @@ from tabloom.plans.nutrition import AMOUNTS, NUTRIENTS
 from tabloom.queries import documents, streams
 from tests.support import plain
 from tests.support.checks import assert_same_rows
+from tests.support.results import run
 
 
 @cache
@@ -37,16 +38,16 @@ def test_nutrition_flatten(spark, data):
         )
         for _, _, cells, _ in all_foods(data)
     ]
-    assert_same_rows(documents.nutrition_flatten(spark, data.path), expected)
+    assert_same_rows(run(documents.nutrition_flatten, spark, data), expected)
 
 
 def test_nutrition_cells(spark, data):
-    assert_same_rows(documents.nutrition_cells(spark, data.path), all_cells(data))
+    assert_same_rows(run(documents.nutrition_cells, spark, data), all_cells(data))
 
 
 def test_stream_nutrition_flatten(spark, data):
     expected = [cell[:4] for cell in all_cells(data) if cell[3]]
-    assert_same_rows(streams.stream_nutrition_flatten(spark, data.path), expected)
+    assert_same_rows(run(streams.stream_nutrition_flatten, spark, data), expected)
 
 
 def test_nutrition_column_catalog(spark, data):
@@ -60,7 +61,7 @@ def test_nutrition_column_catalog(spark, data):
         numbers = sum(plain.number(text) is not None for text in texts)
         counts = (len(texts), sum(map(bool, texts)), numbers)
         expected.append((name, position, *counts, min(arrivals[name])))
-    assert_same_rows(documents.nutrition_column_catalog(spark, data.path), expected)
+    assert_same_rows(run(documents.nutrition_column_catalog, spark, data), expected)
 
 
 def test_nutrition_unit_audit(spark, data):
@@ -71,7 +72,7 @@ def test_nutrition_unit_audit(spark, data):
                 if (amount := plain.number(plain.leading_text(child))) is not None:
                     amounts[child.tagName, child.getAttribute("units").strip()].append(amount)
     expected = [(*key, len(got), min(got), fmean(got), max(got)) for key, got in amounts.items()]
-    assert_same_rows(documents.nutrition_unit_audit(spark, data.path), expected)
+    assert_same_rows(run(documents.nutrition_unit_audit, spark, data), expected)
 
 
 def test_xml_deep_flatten(spark, data):
@@ -86,7 +87,7 @@ def test_xml_deep_flatten(spark, data):
                 for name, value in element.attributes.items()
                 if not name.startswith("xmlns")
             ]
-    assert_same_rows(documents.xml_deep_flatten(spark, data.path), expected)
+    assert_same_rows(run(documents.xml_deep_flatten, spark, data), expected)
 
 
 def test_nutrition_typed_load(spark, data):
@@ -96,7 +97,7 @@ def test_nutrition_typed_load(spark, data):
         if all(not text or plain.number(text) is not None for text in texts):
             names = (cells.get("name", ""), cells.get("mfr", ""))
             expected.append((file["file_id"], food_no, *names, *map(plain.number, texts)))
-    assert_same_rows(documents.nutrition_typed_load(spark, data.path), expected)
+    assert_same_rows(run(documents.nutrition_typed_load, spark, data), expected)
 
 
 def test_nutrient_percentile_trim(spark, data):
@@ -108,7 +109,7 @@ def test_nutrient_percentile_trim(spark, data):
         kept = [amount for amount in amounts if low <= amount <= high]
         mean = fmean(kept) if kept else None
         expected.append((nutrient, len(amounts), low, high, len(kept), mean))
-    assert_same_rows(documents.nutrient_percentile_trim(spark, data.path), expected)
+    assert_same_rows(run(documents.nutrient_percentile_trim, spark, data), expected)
 
 
 def test_maker_calorie_extremes(spark, data):
@@ -122,7 +123,7 @@ def test_maker_calorie_extremes(spark, data):
         (kind, place, maker, len(calories[maker]), means[maker])
         for kind, place, maker in plain.both_ends(means, ("highest", "lowest"))
     ]
-    assert_same_rows(documents.maker_calorie_extremes(spark, data.path), expected)
+    assert_same_rows(run(documents.maker_calorie_extremes, spark, data), expected)
 
 
 def test_nutrition_daily_value_share(spark, data):
@@ -143,7 +144,7 @@ def test_nutrition_daily_value_share(spark, data):
             if amount is not None:
                 percent = 100 * amount / daily if (daily or 0) > 0 else None
                 expected.append((file["file_id"], food_no, nutrient, amount, daily, percent))
-    assert_same_rows(documents.nutrition_daily_value_share(spark, data.path), expected)
+    assert_same_rows(run(documents.nutrition_daily_value_share, spark, data), expected)
 
 
 def test_document_validation(spark, data):
@@ -155,7 +156,7 @@ def test_document_validation(spark, data):
         (source, file["file_id"], status, None if found is None else len(found), found is None)
         for source, file, status, found in judged
     ]
-    verdicts = documents.document_validation(spark, data.path)
+    verdicts = run(documents.document_validation, spark, data)
     assert_same_rows(verdicts.withColumn("detail", verdicts["detail"].isNotNull()), expected)
 
 
@@ -170,4 +171,4 @@ def test_flatten_files_run(spark, data):
         ("pets_flat", len(pet_files), pet_files.count(None), *pet_counts, pet_header),
         ("nutrition_flat", len(food_files), food_files.count(None), foods, foods, header),
     ]
-    assert_same_rows(documents.flatten_files_run(spark, data.path), expected)
+    assert_same_rows(run(documents.flatten_files_run, spark, data), expected)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from tabloom.queries import documents, streams
 from tests.support import plain
 from tests.support.checks import assert_same_rows
+from tests.support.results import run
 
 JSON_TYPES = {
     str: "string",
@@ -43,11 +44,11 @@ def basket(pet):
 
 
 def test_pets_flatten(spark, data):
-    assert_same_rows(documents.pets_flatten(spark, data.path), [row[3:] for row in flat_rows(data)])
+    assert_same_rows(run(documents.pets_flatten, spark, data), [row[3:] for row in flat_rows(data)])
 
 
 def test_stream_pets_flatten(spark, data):
-    assert_same_rows(streams.stream_pets_flatten(spark, data.path), flat_rows(data))
+    assert_same_rows(run(streams.stream_pets_flatten, spark, data), flat_rows(data))
 
 
 def test_pet_records(spark, data):
@@ -57,7 +58,7 @@ def test_pet_records(spark, data):
         year = int(year) if year.isascii() and year.isdigit() and len(year) <= 4 else None
         foods = plain.liked_foods(pet)
         expected.append((file["file_id"], pet_no, name, species, year, photo, foods))
-    assert_same_rows(documents.pet_records(spark, data.path), expected)
+    assert_same_rows(run(documents.pet_records, spark, data), expected)
 
 
 def test_pet_lines_flatten(spark, data):
@@ -68,7 +69,7 @@ def test_pet_lines_flatten(spark, data):
         if plain.is_pet(value)
         for row in plain.pet_rows(value)
     ]
-    assert_same_rows(documents.pet_lines_flatten(spark, data.path), expected)
+    assert_same_rows(run(documents.pet_lines_flatten, spark, data), expected)
 
 
 def test_pet_field_drift(spark, data):
@@ -81,7 +82,7 @@ def test_pet_field_drift(spark, data):
         (field, kind, len(files), len(set(files)), min(files)[0], max(files)[0], field in kept)
         for (field, kind), files in seen.items()
     ]
-    assert_same_rows(documents.pet_field_drift(spark, data.path), expected)
+    assert_same_rows(run(documents.pet_field_drift, spark, data), expected)
 
 
 def test_pets_redelivery_merge(spark, data):
@@ -96,7 +97,7 @@ def test_pets_redelivery_merge(spark, data):
         for pet in pets
         for row in plain.pet_rows(pet)
     ]
-    assert_same_rows(documents.pets_redelivery_merge(spark, data.path), expected)
+    assert_same_rows(run(documents.pets_redelivery_merge, spark, data), expected)
 
 
 def test_pet_top_foods(spark, data):
@@ -108,7 +109,7 @@ def test_pet_top_foods(spark, data):
         for species, counts in likes.items()
         for place, food in enumerate(sorted(sorted(counts), key=counts.get, reverse=True)[:5], 1)
     ]
-    assert_same_rows(documents.pet_top_foods(spark, data.path), expected)
+    assert_same_rows(run(documents.pet_top_foods, spark, data), expected)
 
 
 def test_pet_food_sets(spark, data):
@@ -126,7 +127,7 @@ def test_pet_food_sets(spark, data):
         for foods in itertools.combinations(sorted(liked & common), size)
     )
     expected = [(list(foods), n, n / len(baskets)) for foods, n in sets.items() if is_frequent(n)]
-    assert_same_rows(documents.pet_food_sets(spark, data.path), expected)
+    assert_same_rows(run(documents.pet_food_sets, spark, data), expected)
 
 
 def test_json_discovered_flatten_loses_no_value(spark, data):

@@ -9,6 +9,7 @@ from statistics import fmean
 from tabloom.queries import loads, sensor_files, streams
 from tests.support import plain
 from tests.support.checks import assert_same_rows, rows_of
+from tests.support.results import run
 
 Raw = namedtuple("Raw", "file_id record_no id room_id noted_date temp out_in")
 
@@ -63,7 +64,7 @@ def clean_rows(data):
 
 def test_sensor_csv_ingest(spark, data):
     expected = [row for rows in readable_files(data).values() for row in rows]
-    assert_same_rows(sensor_files.sensor_csv_ingest(spark, data.path), expected)
+    assert_same_rows(run(sensor_files.sensor_csv_ingest, spark, data), expected)
 
 
 def test_sensor_csv_validation(spark, data):
@@ -73,7 +74,7 @@ def test_sensor_csv_validation(spark, data):
         counts = (len(rows), sum(map(has_bad_time, rows)), sum(map(has_bad_temp, rows)))
         status = "bad_values" if bad else "accepted"
         expected[file_id] = (status, *counts, min(bad, default=None), bool(bad))
-    verdicts = sensor_files.sensor_csv_validation(spark, data.path)
+    verdicts = run(sensor_files.sensor_csv_validation, spark, data)
     assert_same_rows(
         verdicts.withColumn("detail", verdicts["detail"].isNotNull()),
         [(file_id, *verdict) for file_id, verdict in expected.items()],
@@ -88,7 +89,7 @@ def test_csv_header_union(spark, data):
         filled = sum(bool(record.get(name)) for record in records)
         having = sum(name in header for header, _ in files)
         expected.append((name, position, having, filled, len(records) - filled))
-    assert_same_rows(sensor_files.csv_header_union(spark, data.path), expected)
+    assert_same_rows(run(sensor_files.csv_header_union, spark, data), expected)
 
 
 def test_sensor_csv_analysis(spark, data):
@@ -104,7 +105,7 @@ def test_sensor_csv_analysis(spark, data):
         ("clean", None, row.id, row.room_id, day(row) and str(day(row)), float(row.temp), "in")
         for row in clean_rows(data)
     ]
-    assert_same_rows(sensor_files.sensor_csv_analysis(spark, data.path), lists + clean)
+    assert_same_rows(run(sensor_files.sensor_csv_analysis, spark, data), lists + clean)
 
 
 def test_csv_to_table_refresh(spark, data):
@@ -115,7 +116,7 @@ def test_csv_to_table_refresh(spark, data):
         if day(row) and day(row) >= cutoff:
             temp = Decimal(row.temp).quantize(Decimal("1e-10"), ROUND_HALF_UP)
             expected.append((row.id, row.room_id, day(row), temp, "in"))
-    assert_same_rows(loads.csv_to_table_refresh(spark, data.path), expected)
+    assert_same_rows(run(loads.csv_to_table_refresh, spark, data), expected)
 
 
 def test_stream_csv_ingest(spark, data):
@@ -123,4 +124,4 @@ def test_stream_csv_ingest(spark, data):
         (*row[:4], plain.time(row.noted_date), plain.number(row.temp), label(row))
         for row in accepted_rows(data)
     ]
-    assert_same_rows(streams.stream_csv_ingest(spark, data.path), expected)
+    assert_same_rows(run(streams.stream_csv_ingest, spark, data), expected)
