@@ -1,5 +1 @@
-"""Column expressions: cell formats and the syntax of CSV, JSON and XML text.
-
-Every step of building an expression is a call into the JVM. Jobs therefore keep their large,
-fixed expressions in cached functions, instead of building them again for each run or micro-batch.
-"""
+"""Column expressions: cell formats and the syntax of CSV, JSON and XML text."""

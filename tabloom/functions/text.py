@@ -1,11 +1,12 @@
 """Text cells: missing markers, white space and labels."""
 
 import re
-from functools import cache, lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabloom.functions.reuse import built_once
+
 # The spellings of "no value" that loggers and spreadsheets put into CSV cells.
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
@@ -22,7 +23,7 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-@lru_cache(maxsize=1024)
+@built_once
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))
@@ -33,7 +34,7 @@ def as_text(value: Column) -> Column:
     return value.cast("string")
 
 
-@cache
+@built_once
 def _missing_markers() -> list[Column]:
     return [F.lit(marker) for marker in MISSING_MARKERS]
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabloom.functions import json_text
 from tabloom.functions.arrays import bind, first_true
 from tabloom.functions.csv_text import csv_cells, csv_records, is_csv_record
+from tabloom.functions.reuse import built_once
 from tabloom.functions.xml_text import xml_select
 from tabloom.operators.projection import compute_once
 from tabloom.workspace import staged, write_parquet
@@ -67,7 +68,7 @@ def parse_csv_deliveries(files: DataFrame, required: Sequence[str]) -> DataFrame
     return compute_once(split, **judged).drop("_records").withColumn("status", status)
 
 
-@functools.cache
+@built_once
 def _csv_expressions(required: tuple[str, ...]) -> tuple[Column, Columns, Columns, Column]:
     records, header, rows = F.col("_records"), F.col("header"), F.col("rows")
     opened = {
@@ -143,7 +144,7 @@ def parse_json_deliveries(files: DataFrame, key: str, shape: RecordShape | None)
     return compute_once(files, **judged).drop("_root", "_array")
 
 
-@functools.cache
+@built_once
 def _json_expressions(key: str, shape: RecordShape | None) -> tuple[Columns, Columns]:
     valid, root = F.col("_root.valid"), F.col("_root.node")
     array, nodes, records = F.col("_array"), F.col("nodes"), F.col("records")
@@ -176,6 +177,6 @@ def parse_json_lines(lines: DataFrame, shape: RecordShape) -> DataFrame:
     return compute_once(lines, record=_line_record(shape))
 
 
-@functools.cache
+@built_once
 def _line_record(shape: RecordShape) -> Column:
     return bind(json_text.json_root(F.col("body"))["node"], shape.read)

@@ -18,6 +18,7 @@ from tabloom.functions.json_text import (
     json_members,
     scalar_text,
 )
+from tabloom.functions.reuse import built_once
 from tabloom.workspace import checkpointed
 
 ELEMENT_CELL = "value"
@@ -67,7 +68,7 @@ def _element_rows(elements: Column, table: Column, parent_position: Column) -> C
     return F.transform(elements, element_row)
 
 
-@functools.cache
+@built_once
 def _open_one_level() -> Column:
     """The current row with its objects opened and its arrays taken out, then the arrays' rows."""
     table, position = F.col("table_path"), F.col("position")

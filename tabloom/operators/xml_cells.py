@@ -6,12 +6,12 @@ Each child sets some cells, in document order.
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.arrays import entry, last_value_wins
+from tabloom.functions.reuse import built_once
 from tabloom.operators.projection import compute_once
 
 
@@ -72,6 +72,6 @@ def flatten_xml(records: DataFrame, rules: CellRules, record_col: str = "record"
     return compute_once(records, cells=_cells(record_col, rules)).drop(record_col)
 
 
-@lru_cache
+@built_once
 def _cells(record_col: str, rules: CellRules) -> Column:
     return last_value_wins(cell_entries(F.col(record_col), rules))

@@ -1,13 +1,13 @@
 """Jobs over delivered XML files of foods."""
 
 from collections.abc import Collection
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.arrays import last_value_wins, literal_array
 from tabloom.functions.numbers import try_number
+from tabloom.functions.reuse import built_once
 from tabloom.functions.text import strip_text
 from tabloom.functions.xml_text import xml_nodes
 from tabloom.operators.deliveries import parse_xml_deliveries, screen
@@ -46,7 +46,7 @@ def parse_nutrition_files(files: DataFrame) -> DataFrame:
     return parse_xml_deliveries(files, FOODS).withColumn("foods", _cells_of_each_food())
 
 
-@cache
+@built_once
 def _cells_of_each_food() -> Column:
     return F.transform("foods", lambda food: last_value_wins(cell_entries(food, FOOD_RULES)))
 

@@ -4,26 +4,17 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.json_text import json_members, json_type
 from tabloom.functions.text import normalize_label
-from tabloom.operators.deliveries import (
-    RecordShape,
-    accepted,
-    parse_json_deliveries,
-    parse_json_lines,
-    screen,
-)
+from tabloom.operators.deliveries import RecordShape, parse_json_deliveries, parse_json_lines
 from tabloom.operators.itemsets import frequent_itemsets
 from tabloom.operators.nested import explode_keep_empty, flatten_json, unnest_records
 from tabloom.operators.projection import project_with_defaults, rename_columns
 from tabloom.operators.ranking import LIST_LENGTH, top_k
-from tabloom.operators.versions import greatest_per_key
 from tabloom.sinks.csv import write_flat_csv
-from tabloom.sinks.day_table import DayTable
-from tabloom.sinks.journal import Journal
 from tabloom.workspace import checkpointed, staged, write_parquet
 
 PETS_KEY = "pets"
@@ -143,44 +134,3 @@ def food_sets(
             F.try_divide("count", F.lit(total)).alias("support"),
         )
     )
-
-
-def current_pets_table(spark: SparkSession, name: str, location: str | None = None) -> DayTable:
-    """The flat pets of each path's latest delivery, partitioned by the day of that delivery.
-
-    Each delivery also has one row with a null ``pet_no``. It remembers the version of a file
-    without pets, so that an older version cannot come back.
-    """
-    schema = (
-        "file_path string, file_id bigint, received_at timestamp_ntz, pet_no int, food_no int, "
-        f"{FLAT_SCHEMA}, received_on date"
-    )
-    return DayTable(spark, name, schema, "received_on", location)
-
-
-def read_current_pets(table: DayTable) -> DataFrame:
-    """The flat rows of a :func:`current_pets_table`."""
-    pets = table.read().where(F.col("pet_no").isNotNull())
-    return pets.select("file_path", "file_id", *FLAT_COLUMNS.values())
-
-
-def merge_pet_deliveries(files: DataFrame, journal: Journal, refused_path: str) -> None:
-    """Bring the journal's :func:`current_pets_table` up to date with more deliveries.
-
-    A delivery counts only if it is accepted and newer than what its path holds, so deliveries may
-    be merged in any order and more than once.
-    """
-    journal.recover()
-    deliveries = accepted(screen(parse_pet_files(files), refused_path))
-    version = ["file_path", "received_at", "file_id"]
-    stored = journal.table.read().where(F.col("pet_no").isNull())
-    contenders = deliveries.select(*version, F.lit(False).alias("is_stored")).union(
-        stored.select(*version, F.lit(True))
-    )
-    latest = greatest_per_key(contenders, "file_path", ["received_at", "file_id", "is_stored"])
-    winners = checkpointed(latest.where(~F.col("is_stored")).select("file_id"))
-
-    newer = deliveries.join(winners, "file_id", "left_semi")
-    rows = flat_pets(newer, version).unionByName(newer.select(version), allowMissingColumns=True)
-    dated = rows.withColumn("received_on", F.col("received_at").cast("date"))
-    journal.merge_by_key(dated, "file_path")

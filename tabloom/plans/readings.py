@@ -5,13 +5,13 @@ A raw reading has the text cells ``id``, ``room_id``, ``noted_date``, ``temp`` a
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.errors import BadRowsError
 from tabloom.functions.numbers import try_number
+from tabloom.functions.reuse import built_once
 from tabloom.functions.text import (
     column,
     has_label,
@@ -64,7 +64,7 @@ def parse_readings(raw: DataFrame) -> DataFrame:
     return compute_once(raw, **parsers).select(*others, *typed)
 
 
-@cache
+@built_once
 def _reading_expressions() -> tuple[dict[str, Column], list[Column]]:
     parsers = {"noted_at": try_timestamp(F.col("noted_date")), "_number": try_number(F.col("temp"))}
     noted_at, number, out_in = F.col("noted_at"), F.col("_number"), F.col("out_in")

@@ -1,14 +1,14 @@
 """Jobs over delivered CSV files of sensor readings, each bound by its own header."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.arrays import first_true, literal_array
 from tabloom.functions.numbers import try_number
+from tabloom.functions.reuse import built_once
 from tabloom.functions.text import is_present, null_if_missing
 from tabloom.functions.times import try_timestamp
 from tabloom.operators.deliveries import ACCEPTED, Columns, accepted, parse_csv_deliveries, screen
@@ -19,11 +19,14 @@ from tabloom.operators.ranking import LIST_LENGTH
 from tabloom.operators.wide import discover_names
 from tabloom.plans.cleaning import clean_readings, screen_and_clean, write_clean_csv
 from tabloom.plans.daily import daily_mean, write_extremes
-from tabloom.plans.readings import CELLS, CSV_COLUMNS, good_readings
+from tabloom.plans.readings import CELLS, CSV_COLUMNS, TYPED, good_readings, parse_readings
 from tabloom.sinks.csv import write_crlf_csv
 from tabloom.workspace import write_parquet
 
 BAD_VALUES = "bad_values"
+RECORD_SCHEMA = (
+    "record_no int, id string, room_id string, noted_at timestamp_ntz, temp double, label string"
+)
 VERDICT_COLUMNS = (
     "file_id",
     "status",
@@ -54,7 +57,7 @@ def open_sensor_files(files: DataFrame) -> DataFrame:
     return parsed.withColumn("readings", _bound_readings()).drop("header", "rows")
 
 
-@cache
+@built_once
 def _bound_readings() -> Column:
     def reading(cells: Column) -> Column:
         return F.struct(*(_cell(cells, title).alias(name) for title, name in CSV_COLUMNS.items()))
@@ -69,7 +72,7 @@ def judge_sensor_files(files: DataFrame) -> DataFrame:
     return counted.drop(*flags).withColumns(verdict)
 
 
-@cache
+@built_once
 def _value_checks() -> tuple[Columns, Columns, Columns]:
     def are_bad(cells: str, parse: Callable[[Column], Column]) -> Column:
         return F.transform(cells, lambda text: F.isnull(parse(text)) & is_present(text))
@@ -94,9 +97,15 @@ def _value_checks() -> tuple[Columns, Columns, Columns]:
     return flags, counts, verdict
 
 
-def raw_readings(opened: DataFrame) -> DataFrame:
-    """``file_id``, ``record_no`` and the raw cells of each record of the accepted files."""
-    return unnest_records(accepted(opened).select("file_id", "readings"), "readings")
+def raw_readings(opened: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """Per record of the accepted files: the ``keep`` columns, ``record_no`` and the raw cells."""
+    return unnest_records(accepted(opened).select(*keep, "readings"), "readings")
+
+
+def typed_records(judged: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """Per record of the accepted files: the ``keep`` columns and those of ``RECORD_SCHEMA``."""
+    typed = parse_readings(raw_readings(judged, keep))
+    return typed.select(*keep, "record_no", *TYPED).drop("day")
 
 
 def ingest_sensor_files(files: DataFrame, out: str) -> DataFrame:

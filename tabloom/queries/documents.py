@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.functions.times import midnight
 from tabloom.operators.projection import align_schemas
 from tabloom.plans import flatten_files, json_discovery, nutrition, pets
-from tabloom.queries.defaults import HISTORY_END, run_table
-from tabloom.sinks.journal import Journal
 from tabloom.sources.landing import read_landed
 from tabloom.workspace import run_folder, write_parquet
 
@@ -69,17 +66,6 @@ def json_discovered_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_schemas(*named, keep=["table_name", *json_discovery.KEY_COLUMNS])
 
 
-def pets_redelivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the early JSON files, merge the later ones in by path, and return the flat table."""
-    files, out = read_landed(spark, data_dir, "pet_files"), run_folder(spark, "pets_merge")
-    table = run_table(pets.current_pets_table, spark, out)
-    journal = Journal(table, f"{out}/journal")
-    is_history = F.col("received_at") < midnight(HISTORY_END)
-    pets.merge_pet_deliveries(files.where(is_history), journal, f"{out}/refused/history")
-    pets.merge_pet_deliveries(files.where(~is_history), journal, f"{out}/refused/later")
-    return pets.read_current_pets(table)
-
-
 def pet_top_foods(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five most liked foods of each species."""
     return pets.top_foods(read_landed(spark, data_dir, "pet_files"))

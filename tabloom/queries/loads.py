@@ -1,6 +1,7 @@
-"""Queries that load, compare and export the readings table.
+"""Queries that load, compare and export tables.
 
-Each load works on its own copy of ``stored_readings`` and returns the rows read back from it.
+Each load has a table of its own, empty or a copy of ``stored_readings``, and returns what it reads
+back from there.
 """
 
 import logging
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tabloom.errors import BadRowsError
 from tabloom.functions.csv_text import csv_record
-from tabloom.plans import history, loads, reconcile, refresh
+from tabloom.functions.times import midnight
+from tabloom.plans import history, loads, reconcile, redelivery, refresh
 from tabloom.plans.feed import export_feed, read_readings_csv
 from tabloom.plans.readings import CELLS
-from tabloom.queries.defaults import AS_OF, BACKFILL_FIRST, BACKFILL_LAST, run_table
+from tabloom.queries.defaults import AS_OF, BACKFILL_FIRST, BACKFILL_LAST, HISTORY_END, run_table
 from tabloom.session import is_local
 from tabloom.sinks.day_table import DayTable
 from tabloom.sinks.jdbc_table import Database
@@ -96,6 +98,28 @@ def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def pets_redelivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the flat pet table current, with a redelivered file replacing its earlier version."""
+    return _merge_by_path(spark, data_dir, "pet_files", redelivery.PET_FILES)
+
+
+def sensor_redelivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep only the readings of each CSV file's latest version, so that none counts twice."""
+    return _merge_by_path(spark, data_dir, "sensor_csv_files", redelivery.SENSOR_FILES)
+
+
+def _merge_by_path(
+    spark: SparkSession, data_dir: str, name: str, kind: redelivery.LatestDeliveries
+) -> DataFrame:
+    """Load the history of a delivery table, then merge the later deliveries in."""
+    files, out = read_landed(spark, data_dir, name), run_folder(spark, f"{name}_merge")
+    journal = Journal(run_table(kind.table, spark, out), f"{out}/journal")
+    is_history = F.col("received_at") < midnight(HISTORY_END)
+    kind.merge(files.where(is_history), journal, f"{out}/refused/history")
+    kind.merge(files.where(~is_history), journal, f"{out}/refused/later")
+    return kind.read(journal.table)
+
+
 def purge_recent_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the recent days from the readings table, loading nothing."""
     target, _ = _working_copy(spark, data_dir, "purge_recent_days")

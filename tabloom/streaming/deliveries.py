@@ -11,7 +11,6 @@ from tabloom.operators.deliveries import REFUSAL_SCHEMA, refused, without_accept
 from tabloom.operators.projection import project_with_defaults
 from tabloom.operators.wide import discover_names, name_checksum, widen
 from tabloom.plans import nutrition, pets, sensor_files
-from tabloom.plans.readings import parse_readings
 from tabloom.session import cached
 from tabloom.sinks.parts import PART_COLUMN
 from tabloom.streaming.job import StreamJob
@@ -55,17 +54,13 @@ class FlattenPets(DeliveryJob):
 class IngestSensorFiles(DeliveryJob):
     """CSV files in, typed readings out; a file goes through whole or not at all."""
 
-    schema = (
-        "file_id bigint, record_no int, id string, room_id string, noted_at timestamp_ntz,"
-        " temp double, label string"
-    )
+    schema = f"file_id bigint, {sensor_files.RECORD_SCHEMA}"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return sensor_files.judge_sensor_files(stream)
 
     def rows_of(self, parsed: DataFrame) -> DataFrame:
-        typed = parse_readings(sensor_files.raw_readings(parsed))
-        return typed.select("file_id", "record_no", "id", "room_id", "noted_at", "temp", "label")
+        return sensor_files.typed_records(parsed)
 
 
 class FlattenNutrition(DeliveryJob):

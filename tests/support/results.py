@@ -92,6 +92,10 @@ COLUMNS = {
     "csv_to_table_refresh": (
         "id string, room_id string, noted_date date, temp decimal(38,10), out_in string"
     ),
+    "sensor_redelivery_merge": (
+        "file_path string, file_id bigint, record_no int, id string, room_id string,"
+        " noted_at timestamp_ntz, temp double, label string"
+    ),
     "stream_pets_flatten": (
         "file_id bigint, pet_no int, food_no int, birth_year string, fav_food string,"
         " name string, photo string, species string"

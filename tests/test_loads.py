@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 
 from tabloom.errors import BadRowsError, MissingColumnsError
-from tabloom.plans import history, loads, pets
+from tabloom.plans import history, loads, redelivery
 from tabloom.session import literal_rows
 from tabloom.sinks.day_table import DayTable
 from tabloom.sinks.jdbc_table import Database, JdbcTable
@@ -195,13 +195,15 @@ def test_a_replay_that_stopped_before_its_ledger_row_resumes_with_the_same_ledge
 
 
 def test_an_old_delivery_cannot_undo_a_newer_one_that_has_no_pets(spark, tmp_path):
+    pets = redelivery.PET_FILES
+
     def deliver(*files):
         rows = [(number, path, dt.datetime(2024, 1, number), body) for number, path, body in files]
-        pets.merge_pet_deliveries(literal_rows(spark, rows, DELIVERY_SCHEMA), journal, refused)
+        pets.merge(literal_rows(spark, rows, DELIVERY_SCHEMA), journal, refused)
 
-    table, refused = pets.current_pets_table(spark, new_name()), str(tmp_path / "refused")
+    table, refused = pets.table(spark, new_name()), str(tmp_path / "refused")
     journal, one_pet = Journal(table, str(tmp_path / "journal")), '{"pets": [{"name": "Rex"}]}'
     deliver((2, "emptied", "{}"), (3, "kept", one_pet))
     deliver((1, "emptied", one_pet), (3, "kept", one_pet), (4, "kept", '{"pets": ['))
-    assert rows_of(pets.read_current_pets(table)) == [("kept", 3, "", "", "Rex", "", "")]
+    assert rows_of(pets.read(table)) == [("kept", 3, "", "", "Rex", "", "")]
     assert rows_of(spark.read.parquet(refused).select("file_id", "status")) == [(4, "malformed")]

@@ -3,7 +3,7 @@
 import itertools
 from collections import Counter, defaultdict
 
-from tabloom.queries import documents, streams
+from tabloom.queries import documents, loads, streams
 from tests.support import plain
 from tests.support.checks import assert_same_rows
 from tests.support.results import run
@@ -97,7 +97,7 @@ def test_pets_redelivery_merge(spark, data):
         for pet in pets
         for row in plain.pet_rows(pet)
     ]
-    assert_same_rows(run(documents.pets_redelivery_merge, spark, data), expected)
+    assert_same_rows(run(loads.pets_redelivery_merge, spark, data), expected)
 
 
 def test_pet_top_foods(spark, data):

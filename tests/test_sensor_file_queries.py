@@ -39,13 +39,16 @@ def has_bad_temp(row):
     return row.temp is not None and plain.number(row.temp) is None
 
 
-def accepted_rows(data):
-    return [
-        row
-        for rows in readable_files(data).values()
+def accepted_files(data):
+    return {
+        file_id: rows
+        for file_id, rows in readable_files(data).items()
         if not any(has_bad_time(row) or has_bad_temp(row) for row in rows)
-        for row in rows
-    ]
+    }
+
+
+def accepted_rows(data):
+    return [row for rows in accepted_files(data).values() for row in rows]
 
 
 def label(row):
@@ -119,9 +122,21 @@ def test_csv_to_table_refresh(spark, data):
     assert_same_rows(run(loads.csv_to_table_refresh, spark, data), expected)
 
 
-def test_stream_csv_ingest(spark, data):
-    expected = [
+def typed_rows(data):
+    return [
         (*row[:4], plain.time(row.noted_date), plain.number(row.temp), label(row))
         for row in accepted_rows(data)
     ]
-    assert_same_rows(run(streams.stream_csv_ingest, spark, data), expected)
+
+
+def test_stream_csv_ingest(spark, data):
+    assert_same_rows(run(streams.stream_csv_ingest, spark, data), typed_rows(data))
+
+
+def test_sensor_redelivery_merge(spark, data):
+    sound = accepted_files(data)
+    files = rows_of(data.table("sensor_csv_files").select(["received_at", "file_id", "file_path"]))
+    latest = {path: file_id for _, file_id, path in sorted(files) if file_id in sound}
+    paths = {file_id: path for path, file_id in latest.items()}
+    expected = [(paths[row[0]], *row) for row in typed_rows(data) if row[0] in paths]
+    assert_same_rows(run(loads.sensor_redelivery_merge, spark, data), expected)
