@@ -1,10 +1,14 @@
-"""Join rows to a table of one row per key, when one key may hold much of the data."""
+"""Join rows to a table of one row per key, when one key may hold much of the data.
+
+Spark's size estimates for aggregates can be far too low, so nothing here is broadcast on an
+estimate: the table is stored and measured first.
+"""
 
 import functools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import column
@@ -12,28 +16,41 @@ from tabloom.operators.projection import rename_columns
 from tabloom.workspace import checkpointed
 
 BROADCAST_SETTING = "spark.tabloom.lookup.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _ENTRY_OVERHEAD_BYTES = 32
 
 
+def _budget(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _entry_bytes() -> Column:
+    return F.octet_length(F.to_json(F.struct("*"))) + _ENTRY_OVERHEAD_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored join side for broadcast if it fits the budget, and for a shuffle if not."""
+    size = stored.agg(F.sum(_entry_bytes())).first()[0] or 0
+    return F.broadcast(stored) if size <= _budget(stored) else stored.hint("merge")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str, how: str = "inner"
 ) -> DataFrame:
     """Add the lookup's other columns to the rows (``inner`` or ``left``). Null keys match.
 
-    ``weight`` is the lookup column that says how many rows have the key. The lookup is measured,
-    and broadcast whole only if it fits the budget. Otherwise just its hot entries are: those whose
-    share of the rows is at least their share of the budget, which together cannot exceed it. Rows
-    of hot keys are then never shuffled, and no key in the remaining shuffle is large.
+    ``weight`` is the lookup column that says how many rows have the key. The lookup is broadcast
+    whole only if it fits the budget. Otherwise just its hot entries are: those whose share of the
+    rows is above their share of the budget, which together cannot exceed it. Rows of hot keys are
+    then never shuffled, and no key in the remaining shuffle is large.
     """
-    budget = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     keys = {name: f"_lookup_{name}" for name in on}
     entries = checkpointed(rename_columns(lookup, keys))
     matches = functools.reduce(
         operator.and_, [column(name).eqNullSafe(column(key)) for name, key in keys.items()]
     )
 
-    entry_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ENTRY_OVERHEAD_BYTES
+    budget, entry_bytes = _budget(rows), _entry_bytes()
     total_bytes, total_weight = entries.agg(F.sum(entry_bytes), F.sum(weight)).first()
     if (total_bytes or 0) <= budget:
         return rows.join(F.broadcast(entries), matches, how).drop(*keys.values())

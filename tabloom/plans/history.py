@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.times import LOOKBACK_DAYS, lookback_cutoff
+from tabloom.operators.lookup import broadcast_if_small
 from tabloom.plans.feed import parse_feed
 from tabloom.plans.loads import batch_verdicts
 from tabloom.session import literal_rows
@@ -82,8 +83,9 @@ def replay_runs(
     latest = ledger.read_latest().first()
     totals = [DayTotal(*total) for total in latest.day_totals] if latest else []
     pending = runs.where(F.col("run_id") > latest.run_id) if latest else runs
+    wanted = batches.join(broadcast_if_small(pending), "run_id", "left_semi")
     # Stored by run, so that each run reads its own batch and not all of them.
-    parsed = staged(parse_feed(batches.join(pending, "run_id", "left_semi")).drop("raw"), "run_id")
+    parsed = staged(parse_feed(wanted).drop("raw"), "run_id")
 
     for run in checked_runs(pending, parsed, days):
         deleted, inserted = [], []

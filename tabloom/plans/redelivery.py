@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.operators.deliveries import accepted, screen
+from tabloom.operators.lookup import broadcast_if_small
 from tabloom.operators.versions import greatest_per_key
 from tabloom.plans import pets, sensor_files
 from tabloom.sinks.day_table import DayTable
@@ -55,7 +56,7 @@ class LatestDeliveries:
         latest = greatest_per_key(contenders, "file_path", ["received_at", "file_id", "is_stored"])
         winners = checkpointed(latest.where("NOT is_stored").select("file_id"))
 
-        newer = deliveries.join(winners, "file_id", "left_semi")
+        newer = deliveries.join(broadcast_if_small(winners), "file_id", "left_semi")
         rows = self.rows_of(newer, _VERSION).withColumn("is_marker", F.lit(False))
         new_markers = newer.select(*_VERSION, F.lit(True).alias("is_marker"))
         merged = rows.unionByName(new_markers, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import column
-from tabloom.operators.lookup import join_lookup
+from tabloom.operators.lookup import broadcast_if_small, join_lookup
 from tabloom.operators.projection import filter_present, has_rows, select_columns
 from tabloom.sinks.day_table import DayTable, distinct_days
 from tabloom.workspace import checkpointed, child_names, exists, staged, touch, write_parquet
@@ -73,9 +73,9 @@ class Journal:
         self.recover()
         day = column(self.table.day_col)
         incoming = select_columns(rows, self.table.columns)
-        # With the keys stored, both join sides are plain shuffles, whose hot parts Spark splits.
+        # Many keys, being stored, join by two plain shuffles, whose hot parts Spark splits.
         placed = checkpointed(incoming.select(column(key), day).distinct())
-        keys = placed.select(column(key))
+        keys = broadcast_if_small(placed.select(column(key)))
         replaced = filter_present(self.table.read(), key).join(keys, key, "left_semi")
 
         step = self._next_step()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloom import workspace
+from tabloom.operators.lookup import BROADCAST_SETTING, broadcast_if_small
 from tabloom.plans import nutrition, pets, sensor_files
 from tabloom.plans.feed import checked_feed
 from tabloom.queries import readings
@@ -62,6 +63,20 @@ def test_the_window_of_a_load_reaches_the_scan_of_its_feed(spark, typical):
     assert "GreaterThanOrEqual(noted_date,2024-03-28)" in physical_plan(recent)
 
 
+def test_a_hot_key_is_split_when_the_keys_are_too_many_to_broadcast(spark):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 50 = 0, id, 1) AS key", "id")
+    keys = workspace.checkpointed(spark.range(100).toDF("key"))
+    small_limits = {
+        BROADCAST_SETTING: "100",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    with settings(spark, small_limits):
+        others = rows.join(broadcast_if_small(keys), "key", "left_anti")
+        assert len(others.collect()) == 60_000 // 50 - 2
+    assert "SortMergeJoin(skew=true)" in physical_plan(others)
+
+
 def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
     day = F.expr("date_add(DATE '2024-01-01', IF(id % 100 = 0, 1, 0))")
     rows = spark.range(0, 100_000, numPartitions=8).withColumn("day", day)
