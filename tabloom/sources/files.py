@@ -4,13 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tabloom.functions.csv_text import csv_cells, csv_records
 from tabloom.functions.json_text import STANDARD_JSON
 from tabloom.functions.text import column, null_if_missing
 from tabloom.functions.xml_text import xml_select
 from tabloom.operators.nested import explode_numbered
 from tabloom.operators.projection import compute_once, require_columns
 
+_UNEVEN_RECORD = "<uneven record>"
+
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """One row per UTF-8 file, as in the landing tables, so that each file gets its own verdict.
@@ -50,14 +54,23 @@ def read_csv(
 ) -> DataFrame:
     """CSV files that share one header, as text columns with missing cells null.
 
-    A malformed record or a file with another header fails the job. Pass ``multiline=False`` if no
-    cell holds a line break: Spark can then split one huge file over many tasks.
+    A short record is padded. A long one, or a file with another header, fails the job. Pass
+    ``multiline=False`` if no cell holds a line break: Spark can then split one huge file.
     """
-    cells = spark.read.csv(
-        path, header=True, enforceSchema=False, escape='"', multiLine=multiline, mode="FAILFAST"
+    reader = spark.read.options(
+        header=True, enforceSchema=False, escape='"', multiLine=multiline, columnPruning=False
     )
-    require_columns(cells, required)
-    return cells.select(*(null_if_missing(column(name)).alias(name) for name in cells.columns))
+    named = reader.csv(path)
+    require_columns(named, required)
+    schema = StructType([*named.schema, StructField(_UNEVEN_RECORD, StringType())])
+    cells = reader.csv(path, schema, columnNameOfCorruptRecord=_UNEVEN_RECORD)
+
+    uneven = column(_UNEVEN_RECORD)
+    width = F.size(csv_cells(F.get(csv_records(uneven), 0)))
+    fits = uneven.isNull() | (width <= len(named.columns))
+    failure = F.concat_ws(" ", F.lit("too many cells in the record of"), column(named.columns[0]))
+    checked = cells.where(F.assert_true(fits, failure).isNull())
+    return checked.select(*(null_if_missing(column(name)).alias(name) for name in named.columns))
 
 
 def read_json_documents(

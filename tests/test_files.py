@@ -79,6 +79,15 @@ def test_csv_columns_are_bound_by_name(spark, put, multiline):
         files.read_csv(spark, path, ["noted_date"], multiline)
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_short_csv_records_are_padded_and_long_ones_fail(spark, put, multiline):
+    short = files.read_csv(spark, put("short.csv", 'a,b,c\n"1,2,3,4"\n5,6,7\n'), (), multiline)
+    assert rows_of(short) == [("1,2,3,4", None, None), ("5", "6", "7")]
+    long = files.read_csv(spark, put("long.csv", "a,b,c\n1,2,3,4\n5,6,7\n"), (), multiline)
+    with pytest.raises(Exception, match="too many cells"):
+        long.count()
+
+
 def test_json_files_and_lines_of_any_declared_schema_are_flattened(spark, put):
     schema = "orders array<struct<no: string, items: array<int>>>"
     document = '{"orders": [{"no": 1.50, "items": [4, 4]}, {}]}'
