@@ -13,6 +13,7 @@ from tabloom.functions.arrays import literal_array
 from tabloom.functions.text import quoted
 
 MAX_COLUMNS = 10_000
+_IDENTIFIER_LENGTH = 60
 
 
 def collect_columns(columns: DataFrame, limit: int = MAX_COLUMNS) -> list[Row]:
@@ -47,8 +48,11 @@ def name_checksum(name: str) -> str:
 
 
 def identifiers(names: Sequence[str], reserved: Sequence[str] = ()) -> dict[str, str]:
-    """A plain identifier per name. Those that would clash, ignoring case, gain a checksum."""
-    plain = {name: re.sub(r"\W", "_", name).lstrip("_") or "unnamed" for name in names}
+    """A plain identifier per name, short enough for a folder. Those that clash gain a checksum."""
+    plain = {
+        name: re.sub(r"\W", "_", name).lstrip("_")[:_IDENTIFIER_LENGTH] or "unnamed"
+        for name in names
+    }
     uses = Counter(word.casefold() for word in [*plain.values(), *reserved])
     return {
         name: word if uses[word.casefold()] == 1 else f"{word}_{name_checksum(name)}"

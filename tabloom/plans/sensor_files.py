@@ -46,9 +46,9 @@ class Analysis:
     clean: DataFrame
 
 
-def _cell(cells: Column, name: Column | str) -> Column:
-    """A record's cell under a header name; null if the file or the record lacks it."""
-    return F.get(cells, (F.array_position("header", name) - 1).cast("int"))
+def _index_of(name: Column | str) -> Column:
+    """Where a file's records have the cell of a header name; -1 if the header lacks it."""
+    return (F.array_position("header", name) - 1).cast("int")
 
 
 def open_sensor_files(files: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def open_sensor_files(files: DataFrame) -> DataFrame:
 @built_once
 def _bound_readings() -> Column:
     def reading(cells: Column) -> Column:
-        return F.struct(*(_cell(cells, title).alias(name) for title, name in CSV_COLUMNS.items()))
+        bound = {name: F.get(cells, _index_of(title)) for title, name in CSV_COLUMNS.items()}
+        return F.struct(*(cell.alias(name) for name, cell in bound.items()))
 
     return F.when(F.col("status") == ACCEPTED, F.transform("rows", reading))
 
@@ -153,8 +154,9 @@ def stack_sensor_files(files: DataFrame, out: str) -> DataFrame:
     """Stack the readable files in ``<out>/stacked`` under all their columns; describe those."""
     readable = accepted(screen(parse_csv_deliveries(files, list(CSV_COLUMNS)), f"{out}/refused"))
     names = discover_names(readable, F.col("header"))
-    records = readable.select("header", F.explode("rows").alias("cells"))
-    aligned = F.transform(literal_array(names), lambda name: _cell(F.col("cells"), name))
+    placed = readable.withColumn("indexes", F.transform(literal_array(names), _index_of))
+    records = placed.select("indexes", F.explode("rows").alias("cells"))
+    aligned = F.transform("indexes", lambda index: F.get("cells", index))
     write_crlf_csv(records, f"{out}/stacked", names, aligned)
 
     columns = readable.select("rows", F.posexplode("header").alias("index", "column_name"))
