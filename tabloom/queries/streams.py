@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from tabloom.functions.times import midnight
 from tabloom.queries.defaults import HISTORY_END, run_table
 from tabloom.sources.landing import read_landed
-from tabloom.sources.replay import replay_as_stream
 from tabloom.streaming import deliveries, loads, readings
 from tabloom.streaming.job import StreamJob
 from tabloom.workspace import run_folder
 
 
 def _replay(job: StreamJob, data_dir: str, table: str, order: str = "received_at") -> DataFrame:
-    rows = read_landed(job.spark, data_dir, table, spread=True)
-    return job.drain(replay_as_stream(rows, order, f"{job.folder}/inbox"))
+    return job.replay(read_landed(job.spark, data_dir, table, spread=True), order)
 
 
 def stream_pets_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

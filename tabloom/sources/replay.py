@@ -1,40 +1,43 @@
 """Replay a stored table as a stream, for backfills and for trying a streaming job on history."""
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import column
-from tabloom.workspace import exists, files_and_bytes, touch
+from tabloom.workspace import exists, make_folder, move, write_parquet
 
-BATCHES = 3
+SLICES = 3
 
 
-def replay_as_stream(table: DataFrame, order: str, inbox: str, batches: int = BATCHES) -> DataFrame:
-    """A file stream that delivers the table along ``order``, in about ``batches`` micro-batches.
+def replay_in_slices(
+    table: DataFrame, order: str, folder: str, slices: int = SLICES
+) -> Iterator[DataFrame]:
+    """Let the table arrive in an inbox slice by slice, yielding the inbox's stream after each.
 
-    The table lands in ``inbox`` as consecutive slices of similar size, each written in parallel,
-    and the stream takes the oldest files first. An inbox that is complete is used as it is, so a
-    stopped replay can resume from its checkpoint. ``order`` must not be null.
+    The slices follow ``order``, which must not be null, and are cut in one parallel pass. Each then
+    arrives whole, so a job that catches up at every yield never sees a later row in an earlier
+    micro-batch. Called again on the same folder, a replay goes on where it stopped.
     """
-    spark = table.sparkSession
-    if not exists(spark, f"{inbox}/_LANDED"):
-        for number, rows in enumerate(_slices(table, order, batches)):
-            rows.write.mode("overwrite").parquet(f"{inbox}/slice-{number}")
-        touch(spark, f"{inbox}/_LANDED")
-    markers = batches + 1
-    files = files_and_bytes(spark, inbox)[0] - markers
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(inbox)
-
-
-def _slices(table: DataFrame, order: str, count: int) -> list[DataFrame]:
-    position = column(order)
+    spark, waiting, inbox = table.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
+    if not exists(spark, f"{waiting}/_SUCCESS"):
+        numbered = table.withColumn("slice", _slice_number(table, order, slices))
+        write_parquet(numbered, waiting, "slice")
+    make_folder(spark, inbox)
+    stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+    left = [number for number in range(slices) if exists(spark, f"{waiting}/slice={number}")]
+    for number in left:
+        move(spark, f"{waiting}/slice={number}", f"{inbox}/slice-{number}")
+        yield stream
+    if not left:
+        yield stream
+
+
+def _slice_number(table: DataFrame, order: str, count: int) -> Column:
+    """Numbers consecutive ranges of ``order`` that have about as many rows each."""
+    position, kind = column(order), table.schema[order].dataType
     ends = F.percentile_approx(position, [(number + 1) / count for number in range(count)], 100)
     # The cuts travel as text, which keeps zone-free timestamps clear of any time zone.
-    texts = table.agg(ends.cast("array<string>")).first()[0] or [None] * count
-    cuts = [F.lit(text).cast(table.schema[order].dataType) for text in texts[:-1]]
-    after = [F.lit(True), *(position > cut for cut in cuts)]
-    until = [*(position <= cut for cut in cuts), F.lit(True)]
-    return [table.where(start & end) for start, end in zip(after, until)]
+    cuts = (table.agg(ends.cast("array<string>")).first()[0] or [])[:-1]
+    return sum(((position > F.lit(cut).cast(kind)).cast("int") for cut in cuts), F.lit(0))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabloom.session import settings
 from tabloom.sinks.parts import PartedTable
+from tabloom.sources.replay import replay_in_slices
 
 
 class StreamJob(ABC):
@@ -58,5 +59,11 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def replay(self, table: DataFrame, order: str = "received_at") -> DataFrame:
+        """Feed a stored table through the job in slices, restarting it for each one."""
+        for stream in replay_in_slices(table, order, f"{self.folder}/replay"):
+            self.start(stream).awaitTermination()
+        return self.result()
+
     def _output(self, name: str, schema: str) -> PartedTable:
         return PartedTable(self.spark, f"{self.folder}/{name}", schema)

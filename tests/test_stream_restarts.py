@@ -10,8 +10,8 @@ import pytest
 
 from tabloom.session import literal_rows
 from tabloom.sources.landing import DELIVERY_SCHEMA, SCHEMAS
-from tabloom.sources.replay import replay_as_stream
 from tabloom.streaming import deliveries, loads, readings
+from tabloom.streaming.job import StreamJob
 from tests.support.checks import assert_same_rows, rows_of, stopping
 
 NOON = dt.datetime(2024, 1, 10, 12)
@@ -129,11 +129,20 @@ def test_runs_that_arrive_together_act_as_if_applied_in_turn(spark, interrupted)
     assert rows_of(job.verdicts.read().where("status = 'refused'")) == [(4, "refused", None, 1)]
 
 
-def test_a_replay_delivers_the_whole_table_in_order_over_several_batches(spark, tmp_path):
-    seen = []
-    stream = replay_as_stream(spark.range(90).repartition(2), "id", str(tmp_path / "inbox"))
-    writer = stream.writeStream.foreachBatch(lambda batch, _: seen.append(sorted(rows_of(batch))))
-    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "at"))
-    query.awaitTermination()
-    assert len(seen) == 3
-    assert sum(seen, []) == [(number,) for number in range(90)]
+def test_a_stopped_replay_goes_on_in_order_however_the_rows_are_spread(spark, tmp_path):
+    seen = {}
+
+    class Record(StreamJob):
+        def store(self, batch, number):
+            seen[number] = sorted(rows_of(batch))
+
+        def result(self):
+            return None
+
+    table = spark.range(14).repartition(7, "id")
+    with stopping(Record, "store", after=True):
+        Record(spark, str(tmp_path)).replay(table, "id")
+    for _ in range(2):
+        Record(spark, str(tmp_path)).replay(table, "id")
+    assert list(seen) == [0, 1, 2]
+    assert sum(seen.values(), []) == [(number,) for number in range(14)]
