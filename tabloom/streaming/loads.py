@@ -18,6 +18,7 @@ from tabloom.sinks.target import DayRange, Target
 from tabloom.sources.landing import STORED_READINGS_SCHEMA
 from tabloom.streaming.job import StreamJob
 
+OVERTAKEN = "overtaken"
 _VERDICT_SCHEMA = "run_id bigint, status string, cutoff date, bad_rows bigint"
 
 
@@ -31,7 +32,8 @@ class LoadAnnouncedRuns(StreamJob):
 
     ``read_batches`` gives the rows of all runs, and is called for each micro-batch so that it sees
     new ones. Every run's verdict goes to ``<folder>/verdicts``. Runs that arrive together are
-    applied in one write, without the rows that a later one of them would delete again.
+    applied in one write, without the rows that a later one of them would delete again. A run that
+    is announced after a later one is not applied, as it would put old rows over newer ones.
     """
 
     def __init__(
@@ -55,10 +57,15 @@ class LoadAnnouncedRuns(StreamJob):
         first, last = batch.agg(F.min("run_id"), F.max("run_id")).first()
         parsed = parse_feed(self.read_batches().where(F.col("run_id").between(first, last)))
         runs = checked_runs(batch, parsed, self.days)
-        verdicts = [(run.run_id, run.status, run.cutoff, run.bad_rows) for run in runs]
+        newest = self.verdicts.read(before=number).agg(F.max("run_id")).first()[0]
+        due = [run for run in runs if newest is None or run.run_id > newest]
+        verdicts = [
+            (run.run_id, run.status if run in due else OVERTAKEN, run.cutoff, run.bad_rows)
+            for run in runs
+        ]
         self.verdicts.write(literal_rows(self.spark, verdicts, _VERDICT_SCHEMA), number)
 
-        if lasting := _lasting_runs(runs):
+        if lasting := _lasting_runs(due):
             is_kept = functools.reduce(operator.or_, itertools.starmap(_outlasts, lasting))
             widest, _ = lasting[-1]
             self.target.replace_days(parsed.where(is_kept), DayRange(widest.cutoff))

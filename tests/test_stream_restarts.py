@@ -129,6 +129,20 @@ def test_runs_that_arrive_together_act_as_if_applied_in_turn(spark, interrupted)
     assert rows_of(job.verdicts.read().where("status = 'refused'")) == [(4, "refused", None, 1)]
 
 
+def test_a_run_announced_after_a_later_one_is_not_applied(spark, interrupted):
+    rows = [(run, "x", "R", "2024-01-09", "20", "in") for run in (1, 2)]
+    batches = literal_rows(spark, rows, SCHEMAS["run_batches"])
+    table = loads.run_readings_table(spark, f"runs_{uuid.uuid4().hex}")
+
+    def make_job(*place):
+        return loads.LoadAnnouncedRuns(*place, lambda: batches, table)
+
+    job = interrupted(make_job, SCHEMAS["load_runs"], [(2, TENTH, "full")], [(1, TENTH, "full")])
+    assert rows_of(job.result().select("run_id")) == [(2,)]
+    verdicts = job.verdicts.read().select("run_id", "status")
+    assert_same_rows(verdicts, [(1, "overtaken"), (2, "loaded")])
+
+
 def test_a_stopped_replay_goes_on_in_order_however_the_rows_are_spread(spark, tmp_path):
     seen = {}
 
