@@ -74,13 +74,15 @@ class JdbcTable(Target):
         day = self.day_col
         span = f"SELECT MIN({day}) AS first_day, MAX({day}) AS last_day FROM {self.name}"
         first, last = self._load(query=span).first()
-        ranges = {}
-        if first != last:
-            ranges = {"partitionColumn": day, "lowerBound": str(first), "upperBound": str(last)}
-        stored = self._load(dbtable=self.name, **ranges)
-        spelled = {name.lower(): column(name) for name in stored.columns}
+        spelled = {name.lower(): name for name in self._load(dbtable=self.name).columns}
+        ranges = {
+            "partitionColumn": spelled[day.lower()],
+            "lowerBound": str(first),
+            "upperBound": str(last),
+        }
+        stored = self._load(dbtable=self.name, **(ranges if first != last else {}))
         return stored.select(
-            *(spelled[f.name.lower()].cast(f.dataType).alias(f.name) for f in self.schema)
+            *(column(spelled[f.name.lower()]).cast(f.dataType).alias(f.name) for f in self.schema)
         )
 
     def append_rows(self, rows: DataFrame) -> None:
