@@ -7,6 +7,7 @@ folders that :func:`staged` creates are removed again; expire the rest with a re
 import logging
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+_staged_folders = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -62,15 +65,32 @@ def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def staged(df: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, so later steps read only what they need.
 
-    The rows go to a new, uniquely named folder, which is removed when the application ends.
+    The rows go to a new, uniquely named folder, which :func:`release` or the end of the
+    application removes.
     """
-    folder = _unused_folder(df.sparkSession, "staged")
+    folder = scratch_folder(df.sparkSession)
     rows = write_parquet(df, folder, *partition_by)
-    file_system, own_folder = _locate(df.sparkSession, folder)
-    file_system.deleteOnExit(own_folder)
+    _staged_folders[rows] = folder
     return rows
 
 
+def release(*frames: DataFrame) -> None:
+    """Remove the files of frames that :func:`staged` returned, once nothing reads them any more."""
+    for frame in frames:
+        file_system, own_folder = _locate(frame.sparkSession, _staged_folders.pop(frame))
+        file_system.delete(own_folder, True)
+        file_system.cancelDeleteOnExit(own_folder)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder inside the shared one, which is removed when the application ends."""
+    folder = _unused_folder(spark, "staged")
+    file_system, own_folder = _locate(spark, folder)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return folder
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
