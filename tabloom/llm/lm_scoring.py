@@ -13,7 +13,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.llm.elias_fano import NgramTrie, mapped_table, save_table
@@ -22,12 +22,14 @@ from tabloom.llm.parcels import FAN_OUT, PARCEL_SCHEMA, Route, all_contents
 from tabloom.llm.rows import keyed
 from tabloom.llm.tasks import map_batches, map_texts, stored
 from tabloom.llm.words import numbered
-from tabloom.workspace import make_folder, qualified, release, scratch_folder
+from tabloom.session import literal_rows
+from tabloom.workspace import make_folder, qualified, release, scratch_folder, write_parquet
 
 _SCORE_SCHEMA = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 )
 _SHARD_SCHEMA = "to long, file string, entries long, total long"
+_TABLE_SCHEMA = "order int, shards long, split_above long, train_tokens long, vocabulary_size long"
 
 
 @dataclass(frozen=True)
@@ -79,10 +81,28 @@ def fit_ngram_model(
 ) -> NgramModel:
     """Count all n-grams of ``docs`` up to ``order``, without pruning.
 
-    The shards go into ``folder``, or into a scratch folder that lasts as long as the application.
+    With a ``folder``, the model stays there for :func:`load_ngram_model`. Without one it lasts as
+    long as the application.
     """
     model, blocks = _fit(docs, F.lit(True), order, folder, sizing)
     release(blocks)
+    if folder:
+        totals, described = (model.train_tokens, model.vocabulary_size), []
+        for table in model.tables:
+            write_parquet(table.shards, f"{folder}/shards-{table.order}")
+            described.append((table.order, table.route.destinations, table.split_above, *totals))
+        write_parquet(literal_rows(docs.sparkSession, described, _TABLE_SCHEMA), f"{folder}/tables")
+    return model
+
+
+def load_ngram_model(spark: SparkSession, folder: str, sizing: Sizing = Sizing()) -> NgramModel:
+    """The model that :func:`fit_ngram_model` left in ``folder``."""
+    described = sorted(spark.read.parquet(f"{folder}/tables").collect())
+    model = NgramModel(sizing, described[0].train_tokens, described[0].vocabulary_size)
+    for order, n_shards, split_above, *_ in described:
+        shards = spark.read.parquet(f"{folder}/shards-{order}")
+        route = Route(n_shards, sizing.fan_out)
+        model.tables.append(_Table(order, route, split_above, order == len(described), shards))
     return model
 
 

@@ -98,9 +98,10 @@ def test_a_corpus_is_scored_by_its_training_part(docs, rows):
 
 
 @pytest.mark.parametrize("order, n_training", [(1, 6), (3, 6), (2, 0)])
-def test_a_fitted_model_scores_other_documents(spark, order, n_training):
+def test_a_saved_model_scores_other_documents(spark, tmp_path, order, n_training):
     training = [(n, prose(n % 4, 150 * n)) for n in range(n_training)]
     others = [(1, prose(1, 150)), (2, prose(9, 200)), (3, "wholly unknown words"), (4, None)]
-    model = lm_scoring.fit_ngram_model(frame(spark, training), order)
+    lm_scoring.fit_ngram_model(frame(spark, training), order, str(tmp_path / "my model"))
+    model = lm_scoring.load_ngram_model(spark, str(tmp_path / "my model"))
     plain = PlainModel([text for _, text in training], order)
     plain.check(model.score(frame(spark, others)), others, lambda _: False)
