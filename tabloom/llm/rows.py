@@ -70,8 +70,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         (column(label).cast("double") > 0).cast("int").alias("label"),
     ).dropna()
     known = given.groupBy("doc_id").agg(F.max("label").alias("label"))
-    known = known.join(keyed(docs).select("doc_id").distinct().hint("merge"), "doc_id")
-    chosen = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    known = stored(known.join(keyed(docs).select("doc_id").distinct().hint("merge"), "doc_id"))
+    # Only the lowest draws can be chosen, so the task that picks them need not see the others.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    contenders = known.where(draw <= (2 * max_rows + 100) / max(known.count(), 1))
+    chosen = contenders.orderBy(draw, "doc_id").limit(max_rows)
     # At most max_rows ids, so this broadcast does not grow with the data.
     examples = keyed(docs).join(F.broadcast(chosen), "doc_id")
     one_per_id = examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
