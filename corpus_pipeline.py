@@ -2,14 +2,18 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
 works on everything that the stage before it kept. All but the last return documents.
+
+    spark-submit corpus_pipeline.py TABLES OUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import exact_dedup, quality, queries, simhash, suffix_dedup
+from tabloom.llm import exact_dedup, packing, quality, queries, simhash, suffix_dedup
 from tabloom.llm.tasks import stored
-from tabloom.workspace import release
+from tabloom.workspace import release, write_parquet
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*finished)
         finished = [docs]
     return docs
+
+
+def main() -> None:
+    """Write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="the folder below which the sequences are written")
+    args = parser.parse_args()
+    pieces = run(SparkSession.builder.appName("corpus_pipeline").getOrCreate(), args.tables)
+    sequences = write_parquet(packing.assemble_sequences(pieces), f"{args.out}/sequences")
+    print(f"{args.out}/sequences: {sequences.count()} sequences")
+
+
+if __name__ == "__main__":
+    main()
