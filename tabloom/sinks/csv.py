@@ -3,8 +3,10 @@
 Quoting is minimal, quotes are doubled, empty cells are bare and white space is kept.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,14 +45,19 @@ def write_crlf_csv(df: DataFrame, path: str, header: Sequence[str], cells: Colum
     inside cells, and because it refuses names that differ only in case.
     """
     title = ",".join(map(_header_cell, header))
-    # Each task writes one file, and the low 33 bits of this id count the task's rows.
-    starts_file = F.monotonically_increasing_id() % 2**33 == 0
-    records = df.select(cells.alias("cells")).select(
-        F.concat_ws("\r\n", F.when(starts_file, title), csv_record(F.col("cells")))
-    )
-    # The first task writes a file even if it has no rows, so that one gets the header alone.
-    first = df.sparkSession.range(1, numPartitions=1).select(F.lit(title).alias("line"))
-    writer = first.union(records).write.mode("overwrite").option("maxRecordsPerFile", 0)
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        # Each task with rows writes one file. The first task does so even without any.
+        if first is not None or TaskContext.get().partitionId() == 0:
+            yield pa.record_batch({"record": [title]}, schema=getattr(first, "schema", None))
+        if first is not None:
+            yield first
+            yield from batches
+
+    records = df.select(cells.alias("cells")).select(csv_record(F.col("cells")).alias("record"))
+    lines = records.mapInArrow(with_header, "record string")
+    writer = lines.write.mode("overwrite").option("maxRecordsPerFile", 0)
     writer.text(path, lineSep="\r\n")
 
 
