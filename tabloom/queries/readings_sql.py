@@ -29,7 +29,8 @@ def ranked(means: str, mean: str, by: str = "") -> str:
 
 NUMBER = r"""
     CASE WHEN regexp_full_match(temp, '[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*')
-          AND abs(try_cast(temp AS DOUBLE)) < 1e18
+          AND (abs(try_cast(temp AS DOUBLE)) < 1e18
+               OR abs(try_cast(temp AS DOUBLE)) = 1e18 AND regexp_matches(temp, '^[^1-9]*9'))
          THEN try_cast(temp AS DOUBLE) END"""
 
 BAND_ENDS = f"{percentile('temps', 0.05)} AS p05, {percentile('temps', 0.95)} AS p95"

@@ -25,7 +25,10 @@ def number(text):
     if text is None or set(text.strip(" \t")) - set("0123456789+-.eE"):
         return None
     try:
-        return float(text) if abs(float(text)) < 1e18 else None
+        value = float(text)
+        # At the limit, a double cannot tell on which side the written digits lie.
+        size = abs(Fraction(text) if abs(value) == 1e18 else value)
+        return value if size < 10**18 else None
     except ValueError:
         return None
 

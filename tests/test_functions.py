@@ -49,6 +49,7 @@ def test_label_test_agrees_with_the_normalised_label(spark):
 def test_numbers_agree_with_plain_python(spark):
     texts = jumbles([*"0123456789", *"+-..eE \tFd,_\n", "000000", "NaN", "２"], 6)
     texts += ["84F", "Infinity", "0x1A", "9" * 17, "9" * 18, "1" + "0" * 18, "0" * 30 + "1"]
+    check(spark, numbers.try_number, {"9" * 18: 1e18, f"-.0{'9' * 40}e19": -1e18, "1e18": None})
     check(spark, numbers.try_number, {one: plain.number(one) for one in texts})
 
 
