@@ -1,7 +1,7 @@
 """The shared folder for intermediate results, and the few file operations that jobs need.
 
-Everything here goes through the cluster's file system, so it outlives any executor. Only the
-folders that :func:`staged` creates are removed again; expire the rest with a retention rule.
+Everything here goes through the cluster's file system, so it outlives any executor. A run removes
+only the intermediate results that it wrote itself; expire the rest with a retention rule.
 """
 
 import logging
@@ -16,6 +16,7 @@ from tabloom.session import is_local
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RUN_FOLDER_SETTING = "spark.tabloom.run.folder"
 
 # Whatever the cluster's defaults, an overwrite replaces the whole output and leaves a marker.
 _WRITE_OPTIONS = {
@@ -23,7 +24,7 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
-_staged_folders = weakref.WeakKeyDictionary()
+_own_folders = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,8 +41,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A location in the shared folder for one run's outputs."""
-    folder = _unused_folder(spark, job)
+    """A location for one run's outputs: a new one, unless the session names a run folder.
+
+    A job that is called again with the same run folder goes on from where it stopped.
+    """
+    named = spark.conf.get(RUN_FOLDER_SETTING, None)
+    folder = qualified(spark, f"{named}/{job}") if named else _unused_folder(spark, job)
     log.info("%s writes to %s", job, folder)
     return folder
 
@@ -51,9 +56,16 @@ def _unused_folder(spark: SparkSession, prefix: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and cut its lineage. Suits aggregates that are read back whole."""
+    """Compute ``df`` now and cut its lineage. Suits aggregates that are read back whole.
+
+    :func:`release` or the end of the application removes the checkpoint.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    rows = df.checkpoint()
+    _own_folders[rows] = rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    file_system, own_folder = _locate(df.sparkSession, _own_folders[rows])
+    file_system.deleteOnExit(own_folder)
+    return rows
 
 
 def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -70,14 +82,26 @@ def staged(df: DataFrame, *partition_by: str) -> DataFrame:
     """
     folder = scratch_folder(df.sparkSession)
     rows = write_parquet(df, folder, *partition_by)
-    _staged_folders[rows] = folder
+    _own_folders[rows] = folder
+    return rows
+
+
+def saved(df: DataFrame, new_folder: str, *partition_by: str) -> DataFrame:
+    """Like :func:`staged`, but for rows that a later run needs if this one stops.
+
+    The folder must not exist yet. Only :func:`release` removes it.
+    """
+    if exists(df.sparkSession, new_folder):
+        raise FileExistsError(new_folder)
+    rows = write_parquet(df, new_folder, *partition_by)
+    _own_folders[rows] = new_folder
     return rows
 
 
 def release(*frames: DataFrame) -> None:
-    """Remove the files of frames that :func:`staged` returned, once nothing reads them any more."""
+    """Remove what this run checkpointed, staged or saved, once nothing reads the frames again."""
     for frame in frames:
-        file_system, own_folder = _locate(frame.sparkSession, _staged_folders.pop(frame))
+        file_system, own_folder = _locate(frame.sparkSession, _own_folders.pop(frame))
         file_system.delete(own_folder, True)
         file_system.cancelDeleteOnExit(own_folder)
 
@@ -122,6 +146,37 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
+def move_contents(spark: SparkSession, source: str, destination: str) -> None:
+    """Move the data files below one folder to the same places below another, replacing none."""
+    file_system, target = _locate(spark, destination)
+    child_of = spark._jvm.org.apache.hadoop.fs.Path
+    folders = [(_locate(spark, source)[1], target)]
+    while folders:
+        old_folder, new_folder = folders.pop()
+        for status in file_system.listStatus(old_folder):
+            old = status.getPath()
+            name = old.getName()
+            if name.startswith(("_", ".")):
+                continue
+            new = child_of(new_folder, name)
+            is_taken = file_system.exists(new)
+            if is_taken and status.isDirectory():
+                folders.append((old, new))
+            elif is_taken or not file_system.rename(old, new):
+                raise OSError(f"could not move {old} to {new}")
+
+
+def same_file_system(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether files can move between the two paths without being copied by a job."""
+    return _locate(spark, one)[0].getUri().equals(_locate(spark, other)[0].getUri())
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folder if need be."""
     file_system, location = _locate(spark, path)

@@ -1,16 +1,19 @@
 """Assertions on results and written files."""
 
 import csv
+import json
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 from unittest import mock
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
@@ -69,6 +72,31 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]:
+    """From an event log of the block: its number of ``jobs``, and the rows they read and wrote."""
+    jvm, context, name = spark._jvm, spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield (work := SimpleNamespace())
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = list(map(json.loads, (folder / name).read_bytes().splitlines()))
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    work.jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
+    work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    work.rows_written = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+
+
 @contextmanager
 def stopping(owner: type, method: str, after: bool = False):
     """Expect the block to be cut short at its first call of a method, or just ``after`` it."""
