@@ -7,10 +7,6 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
 
 
-class TooManyColumnsError(ValueError):
-    """The data has more distinct names than a wide table can have columns."""
-
-
 class BadRowsError(ValueError):
     """An input has cells that are neither missing nor valid. ``rows`` holds the offending rows."""
 

@@ -10,6 +10,10 @@ each scalar as a marked string, and ``from_json`` then opens the text a level at
     1.50       1.50=
     true       true=
     [...]      its text, with the scalars inside still marked; likewise {...}
+
+Spark's JSON library also has fixed limits on nesting and on the length of names. A text that it
+turns down is therefore tried once more, with deep containers folded into strings (which is what a
+node is anyway) and with each long name moved into a value.
 """
 
 from collections.abc import Sequence
@@ -18,31 +22,84 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tabloom.functions.arrays import bind, last_value_wins
+from tabloom.functions.arrays import bind, entry, last_value_wins
 
 STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
 }
 
+_FOLDING_DEPTH = 200
+_LONG_NAME = 1000
+# A member with a long name becomes two with these names. Being long, they clash with no other.
+NAME_MARK, VALUE_MARK = "n" * _LONG_NAME, "v" * _LONG_NAME
+
 _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _BARE_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false"
 _UP_TO_A_SCALAR = rf'(?:[^"\dtf-]++|"{_STRING_CONTENT}"\s*+:)*+'
 _NEXT_SCALAR = rf'\G({_UP_TO_A_SCALAR})(?:"({_STRING_CONTENT})"|({_BARE_SCALAR})(?!\s*+:))'
+_NEXT_LONG_NAME = (
+    rf'\G((?:[^"]++|"(?:[^"\\]|\\.){{0,{_LONG_NAME - 1}}}+"|"{_STRING_CONTENT}"(?!\s*+:))*+)'
+    rf'("{_STRING_CONTENT}")'
+)
+_BRACKET_OR_BETWEEN = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|"{_STRING_CONTENT}")++'
 
 
 def json_root(text: Column) -> Column:
     """``struct(valid, node)``: whether the text is exactly one standard JSON value, and which."""
-    marked = F.regexp_replace(text, _NEXT_SCALAR, '$1"$3=$2"')
-    # No marked value is the empty string, so reaching it proves that the whole text was consumed.
-    pair = F.from_json(F.concat(F.lit("["), marked, F.lit(',""]')), "array<string>", STANDARD_JSON)
+
+    def pair(marked: Column) -> Column:
+        # No marked value is the empty string, so reaching it proves that all text was consumed.
+        listed = F.concat(F.lit("["), marked, F.lit(',""]'))
+        return F.from_json(listed, "array<string>", STANDARD_JSON)
+
+    def read(marked: Column) -> Column:
+        return F.coalesce(pair(marked), pair(_within_limits(marked)))
 
     def verdict(values: Column) -> Column:
         valid = F.coalesce((F.size(values) == 2) & (F.get(values, 1) == ""), F.lit(False))
         return F.struct(valid.alias("valid"), F.when(valid, F.get(values, 0)).alias("node"))
 
-    return bind(pair, verdict)
+    return bind(bind(F.regexp_replace(text, _NEXT_SCALAR, '$1"$3=$2"'), read), verdict)
+
+
+def _within_limits(marked: Column) -> Column:
+    """The text without long names or deep nesting; null if it is not well-formed."""
+
+    def if_well_formed(text: Column) -> Column:
+        # Skipping over a field checks its syntax at any depth.
+        probe = F.concat(F.lit('{"skipped":'), text, F.lit(',"reached":true}'))
+        is_sound = F.from_json(probe, "reached boolean", STANDARD_JSON)["reached"]
+        tokens = F.regexp_extract_all(text, F.lit(_BRACKET_OR_BETWEEN), 0)
+        return F.when(is_sound, bind(tokens, _folded))
+
+    two_members = f'$1"{NAME_MARK}":$2,"{VALUE_MARK}"'
+    return bind(F.regexp_replace(marked, _NEXT_LONG_NAME, two_members), if_well_formed)
+
+
+def _folded(tokens: Column) -> Column:
+    """The tokens joined again, with each container below the folding depth as a string."""
+
+    def note_cuts(state: Column, token: Column) -> Column:
+        opens, closes = token.isin("[", "{").cast("int"), token.isin("]", "}").cast("int")
+        depth, cuts = state["depth"] + opens - closes, state["cuts"]
+        crosses = state["depth"] + depth == 2 * _FOLDING_DEPTH + 1
+        cuts = F.when(crosses, F.array_append(cuts, state["at"] + closes)).otherwise(cuts)
+        return F.struct((state["at"] + 1).alias("at"), depth.alias("depth"), cuts.alias("cuts"))
+
+    def rejoin(state: Column) -> Column:
+        def piece(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(state["cuts"], number + 1), state["at"])
+            text = F.array_join(F.slice(tokens, start + 1, end - start), "")
+            as_string = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+            return F.when(number % 2 == 1, as_string).otherwise(text)
+
+        return F.array_join(F.transform(state["cuts"], piece), "")
+
+    start = F.expr("named_struct('at', 0, 'depth', 0, 'cuts', array(0))")
+    return F.aggregate(tokens, start, note_cuts, rejoin)
 
 
 def is_object(node: Column) -> Column:
@@ -86,8 +143,17 @@ def json_fields(node: Column, names: Sequence[str]) -> Column:
 
 def json_members(node: Column) -> Column:
     """A map from every field name to its node; null unless the node is an object."""
-    members = F.from_json(node, "map<string,string>", STANDARD_JSON)
-    return F.when(is_object(node), last_value_wins(F.map_entries(members)))
+
+    def with_long_names(entries: Column) -> Column:
+        def renamed(member: Column, at: Column) -> Column:
+            name = F.when(member["key"] == VALUE_MARK, F.get(entries, at - 1)["value"])
+            return entry(name.otherwise(member["key"]), member["value"])
+
+        restored = F.transform(entries, renamed)
+        return F.filter(restored, lambda _, at: entries[at]["key"] != NAME_MARK)
+
+    members = F.map_entries(F.from_json(node, "map<string,string>", STANDARD_JSON))
+    return F.when(is_object(node), last_value_wins(bind(members, with_long_names)))
 
 
 def json_elements(node: Column) -> Column:

@@ -1,27 +1,30 @@
 """Split JSON records of unknown shape into parent and child rows.
 
 An object inside a record adds cells to the record's own row; an array becomes a child table with a
-row per element. Each pass opens one more level of whatever is still nested. Nothing is shuffled.
+row per element. SQL can open only a fixed number of levels, so an Arrow function walks each record,
+once and to any depth. Nothing is shuffled.
 """
 
-import functools
+import json
+import re
+import sys
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from tabloom.functions.arrays import entry
-from tabloom.functions.json_text import (
-    is_array,
-    is_container,
-    is_object,
-    json_elements,
-    json_members,
-    scalar_text,
-)
-from tabloom.functions.reuse import built_once
-from tabloom.workspace import checkpointed
+from tabloom.functions.json_text import NAME_MARK
+
+# Ship these helpers with each task, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ELEMENT_CELL = "value"
+_ROWS_TYPE = "array<struct<table_path:string, position:array<int>, cells:map<string,string>>>"
+_TOKEN = re.compile(r'[][{}]|null|"[^"\\]*+(?:\\.[^"\\]*+)*+"')
 
 
 def split_records(documents: DataFrame, key: str, nodes: str, root_table: str) -> DataFrame:
@@ -30,58 +33,76 @@ def split_records(documents: DataFrame, key: str, nodes: str, root_table: str) -
     The columns are ``key``, ``table_path`` (such as ``pets.shots``), ``position`` and ``cells``.
     ``position`` holds one number per array on the way down, so a child's position starts with its
     parent's. ``cells`` maps dotted field paths to text; a scalar element is the cell ``value``.
+    An empty object is a null cell, and an empty array a row of its table without a position.
     """
-    top = _element_rows(F.col(nodes), F.lit(root_table), F.array().cast("array<int>"))
-    rows = documents.select(key, F.inline(top))
-    is_nested = F.exists("cells", lambda cell: is_container(cell["value"]))
-    flat = []
-    while True:
-        rows = checkpointed(rows.select(key, F.inline(_open_one_level())))
-        flat.append(rows.where(~is_nested))
-        rows = rows.where(is_nested)
-        if rows.isEmpty():
-            break
-    texts = F.transform_values(F.map_from_entries("cells"), lambda _, node: scalar_text(node))
-    return functools.reduce(DataFrame.unionByName, flat).withColumn("cells", texts)
-
-
-def _row(table: Column, position: Column, cells: Column) -> Column:
-    return F.struct(table.alias("table_path"), position.alias("position"), cells.alias("cells"))
-
-
-def _member_cells(node: Column, prefix: Column) -> Column:
-    """An object's members as cells. Dots in names are escaped, so that no two paths coincide."""
-
-    def cell(member: Column) -> Column:
-        step = F.regexp_replace(member["key"], r"[\\.]", r"\\$0")
-        return entry(F.concat(prefix, step), member["value"])
-
-    return F.transform(F.map_entries(json_members(node)), cell)
-
-
-def _element_rows(elements: Column, table: Column, parent_position: Column) -> Column:
-    def element_row(node: Column, index: Column) -> Column:
-        lone_cell = F.array(entry(F.lit(ELEMENT_CELL), node))
-        cells = F.when(is_object(node), _member_cells(node, F.lit(""))).otherwise(lone_cell)
-        return _row(table, F.concat(parent_position, F.array(index + 1)), cells)
-
-    return F.transform(elements, element_row)
-
-
-@built_once
-def _open_one_level() -> Column:
-    """The current row with its objects opened and its arrays taken out, then the arrays' rows."""
-    table, position = F.col("table_path"), F.col("position")
-
-    def own_cells(cell: Column) -> Column:
-        members = _member_cells(cell["value"], F.concat(cell["key"], F.lit(".")))
-        return F.when(is_object(cell["value"]), members).otherwise(F.array(cell))
-
-    def child_rows(cell: Column) -> Column:
-        child_table = F.concat_ws(".", table, cell["key"])
-        return _element_rows(json_elements(cell["value"]), child_table, position)
-
-    arrays = F.filter("cells", lambda cell: is_array(cell["value"]))
-    others = F.filter("cells", lambda cell: ~is_array(cell["value"]))
-    opened = _row(table, position, F.flatten(F.transform(others, own_cells)))
-    return F.concat(F.array(opened), F.flatten(F.transform(arrays, child_rows)))
+    rows_type = DataType.fromDDL(_ROWS_TYPE)
+    arrow_type = to_arrow_type(rows_type)
+
+    def split(files: pa.Array) -> pa.Array:
+        walked = (list(_walk(records.as_py() or [], root_table)) for records in files)
+        chunks = [pa.array([rows], arrow_type) for rows in walked]
+        return pa.chunked_array(chunks, arrow_type).combine_chunks()
+
+    return documents.select(key, F.inline_outer(F.arrow_udf(split, rows_type)(nodes)))
+
+
+def _walk(nodes: list[str], root_table: str) -> Iterator[tuple]:
+    arrays = [(root_table, [], [json.loads(node, object_pairs_hook=_members) for node in nodes])]
+    while arrays:
+        table, parent, elements = arrays.pop()
+        if not elements:
+            yield table, None, []
+        for number, element in enumerate(elements, 1):
+            position, cells = [*parent, number], []
+            for path, value in _fields(_unfolded(element)):
+                if isinstance(value, list):
+                    arrays.append((f"{table}.{path}", position, value))
+                else:
+                    cells.append((path, _scalar_text(value) if value else None))
+            yield table, position, cells
+
+
+def _fields(element: object) -> Iterator[tuple[str, object]]:
+    """What an element's objects hold, by path. Dots in names are escaped, so no paths coincide."""
+    objects = [("", element if isinstance(element, dict) else {ELEMENT_CELL: element})]
+    while objects:
+        prefix, members = objects.pop()
+        for name, member in members.items():
+            path, value = prefix + name.replace("\\", "\\\\").replace(".", "\\."), _unfolded(member)
+            if value and isinstance(value, dict):
+                objects.append((f"{path}.", value))
+            else:
+                yield path, value
+
+
+def _members(pairs: Iterable[tuple[str, object]]) -> dict:
+    """An object with its long names restored. Of a repeated name the last counts."""
+    members, pairs = {}, iter(pairs)
+    for name, value in pairs:
+        if name == NAME_MARK:
+            name, value = value, next(pairs)[1]
+        members[_encodable(name)] = value
+    return members
+
+
+def _unfolded(value: object) -> object:
+    """Open a deep container that was folded into a string, without recursion."""
+    if not (isinstance(value, str) and value[0] in "[{"):
+        return value
+    open_containers = [[]]
+    for token in _TOKEN.findall(value):
+        if token in "[{":
+            open_containers.append([])
+            continue
+        item = open_containers.pop() if token in "]}" else json.loads(token)
+        open_containers[-1].append(_members(zip(item[::2], item[1::2])) if token == "}" else item)
+    return open_containers[0][0]
+
+
+def _scalar_text(node: str) -> str:
+    return _encodable(node[1:]) if node[0] == "=" else node[:-1]
+
+
+def _encodable(text: str) -> str:
+    """JSON can spell half of a surrogate pair, which UTF-8 cannot."""
+    return text if text.isascii() else text.encode(errors="replace").decode()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.errors import MissingColumnsError
-from tabloom.functions.text import column, normalize_label, quoted
+from tabloom.functions.text import as_text, column, has_label, quoted
 
 
 def require_columns(df: DataFrame, names: Sequence[str]) -> None:
@@ -52,8 +52,8 @@ def align_schemas(*frames: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def filter_label(df: DataFrame, col: str, value: str = "in") -> DataFrame:
-    """The rows whose label is ``value``, whatever its case and padding."""
-    return df.where(normalize_label(column(col)) == value)
+    """The rows whose label is the ASCII word ``value``, whatever its case and padding."""
+    return df.where(has_label(as_text(column(col)), value))
 
 
 def filter_since(df: DataFrame, date_col: str, cutoff: dt.date) -> DataFrame:

@@ -1,33 +1,34 @@
-"""Wide tables whose columns are discovered from the data."""
+"""Wide tables whose columns are discovered from the data.
+
+Any number of names is kept. CSV gives each a column. Spark plans slowly for many thousands of
+columns, so a Parquet table has columns for its most frequent names and one map for all the others.
+"""
 
 import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.errors import TooManyColumnsError
 from tabloom.functions.arrays import literal_array
 from tabloom.functions.text import quoted
 
-MAX_COLUMNS = 10_000
+OWN_COLUMNS = 500
+MORE_CELLS = "more_cells"
 _IDENTIFIER_LENGTH = 60
 
 
-def collect_columns(columns: DataFrame, limit: int = MAX_COLUMNS) -> list[Row]:
-    """Collect a frame of one row per output column, or raise if no table could be that wide."""
-    rows = columns.orderBy(columns.columns[0]).take(limit + 1)
-    if len(rows) > limit:
-        raise TooManyColumnsError(f"more than {limit} distinct names; use a long-form output")
-    return rows
+def names_by_frequency(df: DataFrame, names: Column) -> list[str]:
+    """Every distinct element of the array ``names`` over all rows, the most frequent first."""
+    counts = df.select(F.explode(names).alias("name")).groupBy("name").count().collect()
+    return [name for name, _ in sorted(counts, key=lambda row: (-row["count"], row["name"]))]
 
 
-def discover_names(df: DataFrame, names: Column, limit: int = MAX_COLUMNS) -> list[str]:
+def discover_names(df: DataFrame, names: Column) -> list[str]:
     """Every distinct element of the array ``names`` over all rows, in code point order."""
-    distinct = df.select(F.explode(names).alias("name")).distinct()
-    return [row["name"] for row in collect_columns(distinct, limit)]
+    return sorted(names_by_frequency(df, names))
 
 
 def cell_texts(names: Iterable[str]) -> Column:
@@ -42,6 +43,13 @@ def widen(df: DataFrame, column_names: Mapping[str, str]) -> DataFrame:
     return df.withColumn("cells", cell_texts(column_names)).selectExpr(*others, *spread)
 
 
+def widen_with_rest(df: DataFrame, column_names: Mapping[str, str]) -> DataFrame:
+    """:func:`widen`, with the cells that get no column kept in the map ``MORE_CELLS``."""
+    named = literal_array(column_names)
+    rest = F.map_filter("cells", lambda name, _: ~F.array_contains(named, name))
+    return widen(df.withColumn(MORE_CELLS, rest), column_names)
+
+
 def name_checksum(name: str) -> str:
     """Eight hex digits that tell apart names which Spark would take for the same column."""
     return f"{zlib.crc32(name.encode()):08x}"

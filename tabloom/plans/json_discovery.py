@@ -1,57 +1,91 @@
 """Flatten JSON records of unknown shape into wide parent and child tables."""
 
-from collections import defaultdict
+from collections import Counter
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.operators.deliveries import parse_json_deliveries, screen
 from tabloom.operators.json_tables import split_records
-from tabloom.operators.wide import collect_columns, identifiers, widen
+from tabloom.operators.lookup import broadcast_if_small
+from tabloom.operators.projection import select_columns
+from tabloom.operators.wide import MORE_CELLS, OWN_COLUMNS, identifiers, widen, widen_with_rest
 from tabloom.session import literal_rows
-from tabloom.workspace import staged, write_parquet
+from tabloom.workspace import release, staged, write_parquet
 
 KEY_COLUMNS = ("file_id", "row_key", "parent_key")
 _CATALOG_SCHEMA = "table_name string, table_path string, column_name string, field_path string"
 
 
-def flatten_discovered_json(files: DataFrame, key: str, out: str) -> dict[str, DataFrame]:
-    """Write a table for the records under ``key`` and one per array in them; return them by name.
+@dataclass(frozen=True)
+class DiscoveredTables:
+    """The rows of all tables ``stacked`` under all their columns, and each table's ``columns``."""
 
-    Tables go to ``<out>/tables/<name>``, with a text column for every field that occurs. Within a
-    file, ``row_key`` is a row's position (``3`` for the third record, ``3.2`` for the second
-    element of one of its arrays) and ``parent_key`` that of the row it belongs to.
-    ``<out>/catalog`` maps names back to JSON paths, and ``<out>/refused`` lists refused files.
+    stacked: DataFrame
+    columns: dict[str, list[str]]
+
+    def table(self, name: str) -> DataFrame:
+        """One table with its own columns. The files of the others are not opened."""
+        rows = self.stacked.where(F.col("table_name") == name)
+        return select_columns(rows, [*KEY_COLUMNS, *self.columns[name]])
+
+
+def flatten_discovered_json(files: DataFrame, key: str, out: str) -> DiscoveredTables:
+    """Write a table for the records under ``key`` and one per array in them, all in one job.
+
+    The tables are the partitions ``<out>/tables/table_name=<name>``, with a text column per field.
+    Beyond ``OWN_COLUMNS``, the rarest fields share the map ``MORE_CELLS``. Within a file,
+    ``row_key`` is a row's position (``3`` for the third record, ``3.2`` for the second element of
+    one of its arrays) and ``parent_key`` that of the row it belongs to.
+
+    ``<out>/catalog`` maps names back to JSON paths, with a null column for a table that has none.
+    ``<out>/refused`` lists refused files.
     """
     judged = parse_json_deliveries(files, key, shape=None).drop("records")
     parsed = screen(judged, f"{out}/refused")
+    split = staged(split_records(parsed, "file_id", "nodes", key))
+    fields, uses = _discover_fields(split, key)
+    table_names = identifiers(sorted(fields))
+    frequent = sorted(uses, key=lambda field: (-uses[field], field))[:OWN_COLUMNS]
+    own = identifiers(frequent, reserved=[*KEY_COLUMNS, "table_name", MORE_CELLS])
+
+    catalog, columns = [], {}
+    for path, name in table_names.items():
+        places = {field: own.get(field, MORE_CELLS) for field in sorted(fields[path])}
+        columns[name] = sorted(set(places.values()))
+        catalog += [(name, path, places.get(field), field) for field in places or [None]]
+    write_parquet(literal_rows(files.sparkSession, catalog, _CATALOG_SCHEMA), f"{out}/catalog")
 
-    split = split_records(parsed, "file_id", "nodes", key)
-    fields = _discover_fields(split, key)
-    # Paths can be long and hold anything, so the partition folders are named after their hashes.
-    rows = staged(split.withColumn("table_hash", F.xxhash64("table_path")), "table_hash")
+    rows = _keyed_rows(split, table_names)
+    wide = widen(rows, own) if len(own) == len(uses) else widen_with_rest(rows, own)
+    stacked = write_parquet(wide, f"{out}/tables", "table_name")
+    release(parsed, split)
+    in_order = ["table_name", *KEY_COLUMNS, *sorted(set().union(*columns.values()))]
+    return DiscoveredTables(select_columns(stacked, in_order), columns)
 
+
+def _discover_fields(rows: DataFrame, root_table: str) -> tuple[dict[str, set[str]], Counter]:
+    """Each table's field paths, and how often each path occurs. The root table always exists."""
+    found = rows.select("table_path", F.explode_outer(F.map_keys("cells")).alias("field"))
+    fields, uses = {root_table: set()}, Counter()
+    for table, field, count in found.groupBy(found.columns).count().collect():
+        fields.setdefault(table, set())
+        if field is not None:
+            fields[table].add(field)
+            uses[field] += count
+    return fields, uses
+
+
+def _keyed_rows(split: DataFrame, table_names: dict[str, str]) -> DataFrame:
+    schema = "table_path string, table_name string"
+    names = broadcast_if_small(literal_rows(split.sparkSession, table_names.items(), schema))
     position = F.col("position").cast("array<string>")
-    keys = [
+    rows = split.where(position.isNotNull()).join(names, "table_path")
+    return rows.select(
+        "table_name",
         "file_id",
         F.array_join(position, ".").alias("row_key"),
         F.array_join(F.slice(position, 1, F.size(position) - 1), ".").alias("parent_key"),
-    ]
-    tables, catalog = {}, []
-    for path, name in identifiers(sorted(fields)).items():
-        columns = identifiers(sorted(fields[path]), reserved=[*KEY_COLUMNS, "table_name"])
-        in_table = (F.col("table_hash") == F.xxhash64(F.lit(path))) & (F.col("table_path") == path)
-        wide = widen(rows.where(in_table).select(*keys, "cells"), columns)
-        tables[name] = write_parquet(wide, f"{out}/tables/{name}")
-        catalog += [(name, path, column, field) for field, column in columns.items()]
-    write_parquet(literal_rows(files.sparkSession, catalog, _CATALOG_SCHEMA), f"{out}/catalog")
-    return tables
-
-
-def _discover_fields(rows: DataFrame, root_table: str) -> dict[str, set[str]]:
-    """The field paths of each table. The root table exists even without rows."""
-    found = rows.select("table_path", F.explode_outer(F.map_keys("cells"))).distinct()
-    fields = defaultdict(set, {root_table: set()})
-    for table, field in collect_columns(found):
-        fields[table] |= {field} - {None}
-    return fields
+        "cells",
+    )

@@ -1,9 +1,7 @@
 """Queries over the JSON and XML deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabloom.operators.projection import align_schemas
 from tabloom.plans import flatten_files, json_discovery, nutrition, pets
 from tabloom.sources.landing import read_landed
 from tabloom.workspace import run_folder, write_parquet
@@ -61,9 +59,7 @@ def json_discovered_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the pets into wide parent and child tables without a schema, and stack those."""
     files = read_landed(spark, data_dir, "pet_files")
     out = run_folder(spark, "json_discovered_flatten")
-    tables = json_discovery.flatten_discovered_json(files, pets.PETS_KEY, out)
-    named = [table.withColumn("table_name", F.lit(name)) for name, table in tables.items()]
-    return align_schemas(*named, keep=["table_name", *json_discovery.KEY_COLUMNS])
+    return json_discovery.flatten_discovered_json(files, pets.PETS_KEY, out).stacked
 
 
 def pet_top_foods(spark: SparkSession, data_dir: str) -> DataFrame:

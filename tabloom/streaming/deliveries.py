@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from tabloom.functions.arrays import literal_array
 from tabloom.functions.text import column
 from tabloom.operators.deliveries import REFUSAL_SCHEMA, refused, without_accepted_bodies
-from tabloom.operators.projection import project_with_defaults
-from tabloom.operators.wide import discover_names, name_checksum, widen
+from tabloom.operators.projection import align_schemas
+from tabloom.operators.wide import (
+    MORE_CELLS,
+    OWN_COLUMNS,
+    name_checksum,
+    names_by_frequency,
+    widen,
+    widen_with_rest,
+)
 from tabloom.plans import nutrition, pets, sensor_files
-from tabloom.session import cached
+from tabloom.session import cached, literal_rows
 from tabloom.sinks.parts import PART_COLUMN
 from tabloom.streaming.job import StreamJob
 
@@ -27,13 +34,13 @@ class DeliveryJob(StreamJob):
         self.refused = self._output("refused", REFUSAL_SCHEMA)
 
     @abstractmethod
-    def rows_of(self, parsed: DataFrame) -> DataFrame:
+    def rows_of(self, parsed: DataFrame, number: int) -> DataFrame:
         """The output rows of a micro-batch of parsed deliveries."""
 
     def store(self, batch: DataFrame, number: int) -> None:
         with cached(without_accepted_bodies(batch)) as parsed:
             self.refused.write(refused(parsed), number)
-            self.rows.write(self.rows_of(parsed), number)
+            self.rows.write(self.rows_of(parsed, number), number)
 
     def result(self) -> DataFrame:
         return self.rows.read()
@@ -47,7 +54,7 @@ class FlattenPets(DeliveryJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return pets.parse_pet_files(stream)
 
-    def rows_of(self, parsed: DataFrame) -> DataFrame:
+    def rows_of(self, parsed: DataFrame, number: int) -> DataFrame:
         return pets.flat_pets(parsed)
 
 
@@ -59,7 +66,7 @@ class IngestSensorFiles(DeliveryJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return sensor_files.judge_sensor_files(stream)
 
-    def rows_of(self, parsed: DataFrame) -> DataFrame:
+    def rows_of(self, parsed: DataFrame, number: int) -> DataFrame:
         return sensor_files.typed_records(parsed)
 
 
@@ -67,38 +74,55 @@ class FlattenNutrition(DeliveryJob):
     """XML files in, a wide table out that gains a column whenever a new cell name appears.
 
     Each part is written with the columns that its own foods have and the parts' schemas are merged
-    on reading, so a new tag never causes old rows to be rewritten.
+    on reading, so a new tag never causes old rows to be rewritten. ``<folder>/columns`` records
+    which column each name was given. Once there are ``OWN_COLUMNS``, the cells of further names go
+    into the map ``MORE_CELLS``.
     """
 
     keys = ("file_id", "food_no")
     schema = "file_id bigint, food_no int"
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.columns = self._output("columns", "cell_name string, column_name string")
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return nutrition.parse_nutrition_files(stream)
 
-    def rows_of(self, parsed: DataFrame) -> DataFrame:
-        foods = nutrition.flat_foods(parsed)
-        names = discover_names(foods, F.map_keys("cells"))
-        return widen(foods, {name: self._column_of(name) for name in names})
+    def rows_of(self, parsed: DataFrame, number: int) -> DataFrame:
+        return self._widened(nutrition.flat_foods(parsed), number)
 
     def result(self) -> DataFrame:
         """The wide table. Rows written before a column appeared are empty there."""
         wide = self.rows.read(all_columns=True)
-        return project_with_defaults(wide, sorted({*wide.columns} - {*self.keys}), keep=self.keys)
+        return align_schemas(wide, keep=[*self.keys, *{MORE_CELLS} & {*wide.columns}])
 
     def filled_cells(self) -> DataFrame:
         """The wide table in long form: ``cell_name`` and ``cell_value`` of each non-empty cell."""
         wide = self.result()
-        columns = wide.columns[len(self.keys) :]
-        names = literal_array(name.partition("~")[0] for name in columns)
-        values = F.array(*map(column, columns)).cast("array<string>")
-        cells = F.explode(F.map_from_arrays(names, values)).alias("cell_name", "cell_value")
-        return wide.select(*self.keys, cells).where(F.col("cell_value") != "")
+        known = {cell: name for cell, name in self.columns.read().collect() if name in wide.columns}
+        values = F.array(*map(column, known.values())).cast("array<string>")
+        cells = F.map_from_arrays(literal_array(known), values)
+        if MORE_CELLS in wide.columns:
+            cells = F.map_concat(cells, F.coalesce(MORE_CELLS, F.create_map()))
+        long = wide.select(*self.keys, F.explode(cells).alias("cell_name", "cell_value"))
+        return long.where(F.col("cell_value") != "")
 
-    def _column_of(self, cell: str) -> str:
-        """The cell's own name, unless Spark, which ignores case, could mistake it for another.
+    def _widened(self, foods: DataFrame, number: int) -> DataFrame:
+        """Give new names a column: as found, unless Spark, which ignores case, has that one.
 
         Then a checksum follows after ``~``, a character that no XML name contains.
         """
-        is_safe = cell.isascii() and cell == cell.lower() and cell not in (*self.keys, PART_COLUMN)
-        return cell if is_safe else f"{cell}~{name_checksum(cell)}"
+        columns, added = dict(self.columns.read(before=number).collect()), []
+        taken = {name.casefold() for name in (*columns, *self.keys, PART_COLUMN, MORE_CELLS)}
+        found = names_by_frequency(foods, F.map_keys("cells"))
+        for cell in found:
+            if cell not in columns and len(columns) < OWN_COLUMNS:
+                clashes = cell.casefold() in taken
+                columns[cell] = f"{cell}~{name_checksum(cell)}" if clashes else cell
+                taken.add(cell.casefold())
+                added.append((cell, columns[cell]))
+        if added:
+            self.columns.write(literal_rows(self.spark, added, self.columns.schema), number)
+        own = {cell: columns[cell] for cell in found if cell in columns}
+        return widen(foods, own) if len(own) == len(found) else widen_with_rest(foods, own)

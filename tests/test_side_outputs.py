@@ -87,15 +87,18 @@ def test_a_quarantined_food_names_its_unparsable_cells(spark, output, tmp_path):
 
 def test_unknown_json_becomes_linked_tables_with_a_catalog(spark, output, tmp_path):
     order = '{"to": {"city": "Oslo"}, "lines": [{"price": 1.50, "tags": ["a", "b"]}]}'
-    body = '{"orders": [{}, ' + order + "]}"
+    body = '{"orders": [{"gift": {}, "notes": []}, ' + order + "]}"
     tables = flatten_discovered_json(deliveries(spark, body), "orders", str(tmp_path))
-    assert {name: sorted(rows_of(table)) for name, table in tables.items()} == {
-        "orders": [(1, "1", "", ""), (1, "2", "", "Oslo")],
+    assert {name: sorted(rows_of(tables.table(name))) for name in tables.columns} == {
+        "orders": [(1, "1", "", "", ""), (1, "2", "", "", "Oslo")],
+        "orders_notes": [],
         "orders_lines": [(1, "2.1", "2", "1.50")],
         "orders_lines_tags": [(1, "2.1.1", "2.1", "a"), (1, "2.1.2", "2.1", "b")],
     }
     assert rows_of(output("catalog")) == [
+        ("orders", "orders", "gift", "gift"),
         ("orders", "orders", "to_city", "to.city"),
         ("orders_lines", "orders.lines", "price", "price"),
         ("orders_lines_tags", "orders.lines.tags", "value", "value"),
+        ("orders_notes", "orders.notes", None, None),
     ]
