@@ -1,5 +1,7 @@
 """A table in a relational database, reached through JDBC."""
 
+import datetime as dt
+import itertools
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -7,14 +9,19 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DecimalType, StringType, StructType
+from pyspark.sql.types import DataType, DecimalType, NumericType, StringType, StructType
 
 from tabloom.functions.text import column
 from tabloom.operators.projection import select_columns
-from tabloom.sinks.target import DayRange, Target
+from tabloom.sinks.target import ALL_DAYS, DayRange, Target
 
 log = logging.getLogger(__name__)
 
+PROPERTY_SETTINGS = "spark.tabloom.jdbc.properties."
+CONNECTIONS_SETTING = "spark.tabloom.jdbc.connections"
+
+# Other databases commit a TRUNCATE at once, so a failed load could not be rolled back there.
+_TRUNCATING_URLS = ("jdbc:postgresql:", "jdbc:derby:")
 _ROWS_PER_REQUEST = "10000"
 _STAGING_ATTEMPTS = 3
 
@@ -27,6 +34,19 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, url: str) -> "Database":
+        """The database at ``url``, with the user, password and so on from the session's settings.
+
+        ``spark.tabloom.jdbc.properties.password`` sets the property ``password``, for example.
+        """
+        properties = {
+            key.removeprefix(PROPERTY_SETTINGS): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(PROPERTY_SETTINGS)
+        }
+        return cls(url, properties, int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections))))
+
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
         """The Derby database that ships with Spark. Only a local session's process can see it."""
@@ -46,10 +66,22 @@ class Database:
         return data_type.simpleString().upper()
 
 
+def _date_literal(day: dt.date) -> str:
+    return f"{{d '{day.isoformat()}'}}"
+
+
+def _ranges(name: str, cuts: Sequence[str]) -> list[str]:
+    """Conditions that divide all present values of a column at rising literals."""
+    if not cuts:
+        return [f"{name} IS NOT NULL"]
+    between = [f"{name} >= {low} AND {name} < {high}" for low, high in itertools.pairwise(cuts)]
+    return [f"{name} < {cuts[0]}", *between, f"{name} >= {cuts[-1]}"]
+
+
 class JdbcTable(Target):
     """A database table that each load changes in one transaction.
 
-    Executors write to a staging table in parallel; the database then deletes the old rows and
+    Executors write to a staging table in parallel; the database then removes the old rows and
     copies the new ones in. Readers see the table as it was before or after, never in between.
     """
 
@@ -70,17 +102,12 @@ class JdbcTable(Target):
             self._transact([self._create(self.name)])
 
     def read(self) -> DataFrame:
-        """The table's rows, read over several connections that each take a range of days."""
-        day = self.day_col
-        span = f"SELECT MIN({day}) AS first_day, MAX({day}) AS last_day FROM {self.name}"
-        first, last = self._load(query=span).first()
-        spelled = {name.lower(): name for name in self._load(dbtable=self.name).columns}
-        ranges = {
-            "partitionColumn": spelled[day.lower()],
-            "lowerBound": str(first),
-            "upperBound": str(last),
-        }
-        stored = self._load(dbtable=self.name, **(ranges if first != last else {}))
+        """The table's rows, read over several connections that each take a similar share."""
+        shares, options = self._shares(), self._options(fetchsize=_ROWS_PER_REQUEST)
+        stored = self.spark.read.jdbc(
+            self.database.url, self.name, predicates=shares, properties=options
+        ).coalesce(self.database.connections)
+        spelled = {name.lower(): name for name in stored.columns}
         return stored.select(
             *(column(spelled[f.name.lower()]).cast(f.dataType).alias(f.name) for f in self.schema)
         )
@@ -96,6 +123,37 @@ class JdbcTable(Target):
         with self._staged(rows.where(days.covers(column(self.day_col)))) as insert:
             self._transact([self._delete(days), *insert])
 
+    def _shares(self) -> list[str]:
+        """Conditions that divide the rows: runs of small days, and parts of each large day."""
+        day = self.day_col
+        counting = f"SELECT {day}, COUNT(*) AS row_count FROM {self.name} GROUP BY {day}"
+        counts = dict(self._load(query=counting).collect())
+        fair = sum(counts.values()) // self.database.connections + 1
+        undated = counts.pop(None, 0)
+
+        firsts, sizes = [], [0]
+        for date, count in sorted(counts.items()):
+            if sizes[-1] and sizes[-1] + count / 2 > fair:
+                firsts.append(_date_literal(date))
+                sizes.append(0)
+            sizes[-1] += count
+        runs = [*zip(_ranges(day, firsts), sizes, strict=True), (f"{day} IS NULL", undated)]
+        return [share for run, size in runs for share in self._parts(run, size, round(size / fair))]
+
+    def _parts(self, condition: str, size: int, parts: int) -> list[str]:
+        """Divide the ``size`` rows that meet a condition at quantiles of a numeric column."""
+        value = next((f.name for f in self.schema if isinstance(f.dataType, NumericType)), None)
+        if parts < 2 or value is None:
+            return [condition]
+        in_order = f"SELECT {value} FROM {self.name} WHERE {condition} ORDER BY {value}"
+        cuts = set()
+        for part in range(1, parts):
+            quantile = f"{in_order} OFFSET {size * part // parts} ROWS FETCH FIRST ROW ONLY"
+            cuts.update(*self._load(query=quantile).collect())
+        ranges = _ranges(value, [f"{cut:f}" for cut in sorted(cuts - {None})])
+        ranges[-1] = f"({ranges[-1]} OR {value} IS NULL)"
+        return [f"{condition} AND {values}" for values in ranges]
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[list[str]]:
         """Stage the rows and yield the statements that insert them; none if there are no rows."""
@@ -131,8 +189,10 @@ class JdbcTable(Target):
         return f"CREATE TABLE {table} ({columns})"
 
     def _delete(self, days: DayRange) -> str:
+        if days == ALL_DAYS and self.database.url.startswith(_TRUNCATING_URLS):
+            return f"TRUNCATE TABLE {self.name}"
         ends = [(">=", days.first), ("<=", days.last)]
-        tests = [f"{self.day_col} {sign} {{d '{day.isoformat()}'}}" for sign, day in ends if day]
+        tests = [f"{self.day_col} {sign} {_date_literal(day)}" for sign, day in ends if day]
         return f"DELETE FROM {self.name}" + (f" WHERE {' AND '.join(tests)}" if tests else "")
 
     def _options(self, **options: str) -> dict[str, str]:
