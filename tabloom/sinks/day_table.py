@@ -1,6 +1,9 @@
 """A Parquet table in the catalog with one partition per day."""
 
 import datetime as dt
+import functools
+import json
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +14,25 @@ from tabloom.functions.text import column, quoted
 from tabloom.operators.projection import require_columns, select_columns
 from tabloom.session import settings
 from tabloom.sinks.target import DayRange, Target
-from tabloom.workspace import make_folder, qualified
+from tabloom.workspace import (
+    child_names,
+    exists,
+    make_folder,
+    move_contents,
+    qualified,
+    release,
+    same_file_system,
+    saved,
+    shared_folder,
+    touch,
+)
 
 Day = dt.date | None
 
 _UNDATED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _WRITE_SETTINGS = {
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    _OVERWRITE_MODE: "dynamic",
     # Each day gets its own files anyway, so even a small write gains from using every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
@@ -34,6 +49,11 @@ def is_one_of(day_col: str, days: Collection[Day]) -> Column:
     return F.expr(f"{listed} OR {quoted(day_col)} IS NULL" if None in days else listed)
 
 
+def name_for(folder: str) -> str:
+    """An identifier that is the same whenever the folder is."""
+    return f"tabloom_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
+
+
 def _sql_literal(day: Day) -> str:
     return "NULL" if day is None else f"DATE '{day.isoformat()}'"
 
@@ -45,7 +65,12 @@ class DayTable(Target):
     rows are dropped afterwards, so a stop in between is mended by running the load again.
 
     With a ``location`` the files are the table, and a session whose catalog does not know them yet
-    picks them up. Without one, the catalog manages the table.
+    picks them up. Without one, the catalog manages the table, and a folder that an earlier session
+    left in the table's place is picked up likewise.
+
+    An existing table that is not partitioned by day alone keeps its definition. A load then saves
+    the table's new contents and overwrites it whole; :meth:`ensure_table` finishes an overwrite
+    that was stopped.
     """
 
     def __init__(
@@ -57,26 +82,38 @@ class DayTable(Target):
         location: str | None = None,
     ):
         self.spark = spark
+        *self._namespace, self._own_name = name.split(".")
         self.name = ".".join(map(quoted, name.split(".")))
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.day_col = day_col
         self.location = location and qualified(spark, location)
 
+    def is_present(self) -> bool:
+        """Whether the catalog has the table, or its folder is there to be picked up."""
+        return self.spark.catalog.tableExists(self.name) or exists(self.spark, self._home())
+
     def ensure_table(self) -> None:
         if self.spark.catalog.tableExists(self.name):
             require_columns(self.spark.table(self.name), self.columns)
+            if not self._is_by_day:
+                self._finish_overwrite()
             return
         statement = (
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema}) "
             f"USING parquet PARTITIONED BY ({quoted(self.day_col)})"
         )
-        if self.location is None:
+        home = self._home()
+        if self.location is None and not exists(self.spark, home):
             self.spark.sql(statement)
-            return
-        make_folder(self.spark, self.location)
-        self.spark.sql(f"{statement} LOCATION :location", args={"location": self.location})
-        self.spark.catalog.recoverPartitions(self.name)
+        elif any(name.endswith(".parquet") for name in child_names(self.spark, home)):
+            self.spark.catalog.createTable(self.name, home, "parquet")
+            self.ensure_table()
+        else:
+            make_folder(self.spark, home)
+            self.spark.sql(f"{statement} LOCATION :location", args={"location": home})
+            self.spark.catalog.recoverPartitions(self.name)
+            self._finish_overwrite()
 
     def read(self) -> DataFrame:
         return select_columns(self.spark.table(self.name), self.columns)
@@ -85,31 +122,74 @@ class DayTable(Target):
         """The rows of the given days; other partitions are not opened."""
         return self.read().where(is_one_of(self.day_col, days))
 
+    def file_names(self, days: Collection[Day]) -> set[str]:
+        """The names of the files that may hold rows of the given days, from a listing alone."""
+        return {path.rpartition("/")[2] for path in self.read_days(days).inputFiles()}
+
     def stored_days(self) -> set[Day]:
-        """The days that have a partition, from the catalog alone."""
-        days = set()
-        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            name, _, value = partition.partition("=")
-            if name != self.day_col or "/" in value:
-                raise ValueError(f"{self.name} must be partitioned by {self.day_col} alone")
-            days.add(None if value == _UNDATED_PARTITION else dt.date.fromisoformat(value))
-        return days
+        """The days that the table has; from the catalog alone if they are its partitions."""
+        if not self._is_by_day:
+            return distinct_days(self.read(), self.day_col)
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        values = (partition.partition("=")[2] for (partition,) in partitions)
+        return {None if day == _UNDATED_PARTITION else dt.date.fromisoformat(day) for day in values}
 
     def append_rows(self, rows: DataFrame) -> None:
         self._insert(rows, overwrite=False)
 
     def delete_days(self, days: DayRange) -> None:
-        self._drop({day for day in self.stored_days() if day in days})
+        self.remove({day for day in self.stored_days() if day in days})
 
     def replace_days(self, rows: DataFrame, days: DayRange) -> None:
-        outdated = {day for day in self.stored_days() if day in days}
-        self.rewrite(rows.where(days.covers(column(self.day_col))), outdated)
+        is_replaced = days.covers(column(self.day_col))
+        if self._is_by_day:
+            outdated = {day for day in self.stored_days() if day in days}
+            self.rewrite(rows.where(is_replaced), outdated)
+        else:
+            self._overwrite_whole(is_replaced, rows.where(is_replaced))
 
     def rewrite(self, rows: DataFrame, outdated: Collection[Day] = ()) -> None:
         """Overwrite the days that ``rows`` has, and drop the ``outdated`` days that it lacks."""
-        emptied = set(outdated) - distinct_days(rows, self.day_col) if outdated else set()
+        if not self._is_by_day:
+            days = {*outdated, *distinct_days(rows, self.day_col)}
+            self._overwrite_whole(is_one_of(self.day_col, days), rows)
+            return
+        earlier = self.file_names(outdated) if outdated else set()
         self._insert(rows, overwrite=True)
-        self._drop(emptied)
+        # The days that got no rows are those that still have their earlier files.
+        if earlier and (left := earlier & self.file_names(outdated)):
+            stale = self.read_days(outdated).where(F.col("_metadata.file_name").isin(left))
+            self._drop(distinct_days(stale, self.day_col))
+
+    def remove(self, days: Collection[Day]) -> None:
+        """Remove all rows of the given days."""
+        if self._is_by_day:
+            self._drop(days)
+        elif days:
+            self._overwrite_whole(is_one_of(self.day_col, days), self.read().limit(0))
+
+    def takes_files_from(self, folder: str) -> bool:
+        """Whether Parquet partitions written in ``folder`` can become the table's as they are."""
+        is_parquet = self._details.get("provider", "").lower() == "parquet"
+        is_plain = self._is_by_day and is_parquet and "num_buckets" not in self._details
+        return is_plain and same_file_system(self.spark, folder, self._details["location"])
+
+    def take_files(self, folder: str) -> None:
+        """Move in partitions of :meth:`as_stored` rows. After a stop, this moves in the rest."""
+        move_contents(self.spark, folder, self._details["location"])
+        self.spark.catalog.recoverPartitions(self.name)
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows with the table's columns in order and type; null in any further ones it has."""
+        require_columns(rows, self.columns)
+        return rows.select(
+            *(
+                (column(f.name) if f.name in self.columns else F.lit(None))
+                .cast(f.dataType)
+                .alias(f.name)
+                for f in self.spark.table(self.name).schema
+            )
+        )
 
     def settle(self) -> None:
         """Make everything visible that an interrupted append left behind.
@@ -118,16 +198,50 @@ class DayTable(Target):
         own, and partitions that the catalog has not heard of.
         """
         self.append_rows(self.read().limit(0))
-        self.spark.catalog.recoverPartitions(self.name)
+        if self._details.get("partition_columns"):
+            self.spark.catalog.recoverPartitions(self.name)
+
+    @functools.cached_property
+    def _details(self) -> dict:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON")
+        return json.loads(described.collect()[0][0])
+
+    @property
+    def _is_by_day(self) -> bool:
+        return self._details.get("partition_columns") == [self.day_col]
+
+    def _home(self) -> str:
+        """The folder that the table has, or that the catalog would give it."""
+        if self.location:
+            return self.location
+        catalog = self.spark.catalog
+        namespace = ".".join(map(quoted, self._namespace)) or catalog.currentDatabase()
+        return f"{catalog.getDatabase(namespace).locationUri}/{self._own_name.lower()}"
+
+    def _overwrite_whole(self, is_replaced: Column, rows: DataFrame) -> None:
+        kept = self.spark.table(self.name).where(~F.coalesce(is_replaced, F.lit(False)))
+        step = self._overwrite_step(0)
+        contents = saved(kept.union(self.as_stored(rows)), f"{step}/rows")
+        self._finish_overwrite()
+        release(contents)
+
+    def _finish_overwrite(self) -> None:
+        step = self._overwrite_step(-1)
+        if exists(self.spark, f"{step}/rows/_SUCCESS") and not exists(self.spark, f"{step}/_DONE"):
+            contents = self.spark.read.parquet(f"{step}/rows")
+            in_order = select_columns(contents, self.spark.table(self.name).columns)
+            with settings(self.spark, {_OVERWRITE_MODE: "static"}):
+                in_order.write.insertInto(self.name, overwrite=True)
+            touch(self.spark, f"{step}/_DONE")
+
+    def _overwrite_step(self, offset: int) -> str:
+        """The folder for the contents of the next overwrite, or with -1 of the latest one."""
+        steps = f"{shared_folder(self.spark)}/{name_for(self._details['location'])}"
+        return f"{steps}/{len(child_names(self.spark, steps)) + offset}"
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        require_columns(rows, self.columns)
-        in_table_order = [
-            column(name) if name in self.columns else F.lit(None).alias(name)
-            for name in self.spark.table(self.name).columns
-        ]
         # Rebalancing brings each day together, and splits a large day over as many tasks as needed.
-        by_day = rows.select(*in_table_order).hint("rebalance", column(self.day_col))
+        by_day = self.as_stored(rows).hint("rebalance", column(self.day_col))
         with settings(rows.sparkSession, _WRITE_SETTINGS):
             by_day.write.insertInto(self.name, overwrite=overwrite)
         self.spark.catalog.refreshTable(self.name)
@@ -136,7 +250,7 @@ class DayTable(Target):
         if not days:
             return
         partitions = [f"PARTITION ({quoted(self.day_col)} = {_sql_literal(day)})" for day in days]
-        if self.spark.catalog.getTable(self.name).tableType != "MANAGED":
+        if self._details["type"] != "MANAGED":
             # Dropping an external partition keeps its files, which the next write would revive.
             cells = ["NULL"] * (len(self.spark.table(self.name).columns) - 1)
             no_rows = f"SELECT {', '.join(cells)} LIMIT 0"

@@ -5,21 +5,34 @@ reads the very days that it overwrites. Both therefore first save what they need
 numbered step of a journal, mark the step ready, change the table, and mark the step done.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import column
 from tabloom.operators.lookup import broadcast_if_small, join_lookup
 from tabloom.operators.projection import filter_present, has_rows, select_columns
-from tabloom.sinks.day_table import DayTable, distinct_days
-from tabloom.workspace import checkpointed, child_names, exists, staged, touch, write_parquet
+from tabloom.session import literal_rows
+from tabloom.sinks.day_table import Day, DayTable, distinct_days
+from tabloom.workspace import (
+    checkpointed,
+    child_names,
+    exists,
+    release,
+    saved,
+    staged,
+    touch,
+    write_parquet,
+)
 
 
 class Journal:
     """The journal of one table. Its folder must last as long as the table does.
 
-    After a stop, run the change again or call :meth:`recover` before any other kind of load. The
-    ``rows`` of a step that is done are never read again and may be expired.
+    After a stop, run the change again or call :meth:`recover` before any other kind of load. A run
+    removes the ``rows`` that it saved once their step is done. Those of a step that was finished
+    after a stop are never read again either, and may be expired.
     """
 
     def __init__(self, table: DayTable, folder: str):
@@ -36,14 +49,16 @@ class Journal:
         if self._has(step, "batches"):
             self._append_the_rest(step)
         else:
-            days = distinct_days(self._load(step, "days"), self.table.day_col)
-            self.table.rewrite(self._load(step, "rows"), days)
+            self._publish(step, distinct_days(self._load(step, "days"), "day"))
         touch(self.spark, f"{step}/_DONE")
 
-    def append_batches(self, rows: DataFrame, batch_col: str) -> None:
-        """Append, in one job, the rows of every batch that has not been appended before."""
+    def append_batches(self, rows: DataFrame, batches: DataFrame, batch_col: str) -> None:
+        """Append, in one job, the rows of those ``batches`` that have not been appended before.
+
+        ``batches`` has ``batch_col`` and each batch's number of ``rows``.
+        """
         self.recover()
-        batches = rows.groupBy(column(batch_col)).agg(F.count("*").alias("_rows"))
+        batches = batches.select(column(batch_col), F.col("rows").alias("_rows"))
         earlier = [
             f"{step}/batches"
             for step in self._steps()
@@ -51,18 +66,20 @@ class Journal:
         ]
         if earlier:
             batches = batches.join(self.spark.read.parquet(*earlier), batch_col, "left_anti")
-        batches = checkpointed(batches)
         if not has_rows(batches):
             return
 
         step = self._next_step()
-        write_parquet(batches, f"{step}/batches")
+        batches = write_parquet(batches, f"{step}/batches")
         pending = join_lookup(rows, batches, [batch_col], weight="_rows")
-        saved = write_parquet(select_columns(pending, self.table.columns), f"{step}/rows")
-        write_parquet(self._beside(saved).select("_file").distinct(), f"{step}/earlier_files")
+        pending = saved(select_columns(pending, self.table.columns), f"{step}/rows")
+        beside = self.table.file_names(distinct_days(pending, self.table.day_col))
+        files = literal_rows(self.spark, zip(beside), "_file string")
+        write_parquet(files, f"{step}/earlier_files")
         touch(self.spark, f"{step}/_READY")
-        self.table.append_rows(saved)
+        self.table.append_rows(pending)
         touch(self.spark, f"{step}/_DONE")
+        release(pending)
 
     def merge_by_key(self, rows: DataFrame, key: str) -> None:
         """Put ``rows`` in place of all stored rows that have one of their keys, on any day.
@@ -78,28 +95,48 @@ class Journal:
         keys = broadcast_if_small(placed.select(column(key)))
         replaced = filter_present(self.table.read(), key).join(keys, key, "left_semi")
 
-        step = self._next_step()
-        touched = replaced.select(day).union(placed.select(day)).distinct()
-        days = distinct_days(write_parquet(touched, f"{step}/days"), self.table.day_col)
+        days = distinct_days(replaced.select(day).union(placed.select(day)), self.table.day_col)
         stored = self.table.read_days(days)
         kept = filter_present(stored, key).join(keys, key, "left_anti")
         merged = incoming.unionByName(kept).unionByName(stored.where(column(key).isNull()))
-        saved = write_parquet(merged, f"{step}/rows")
+        self.replace(days, merged)
+        release(placed)
+
+    def replace(self, days: Collection[Day], rows: DataFrame) -> None:
+        """Make ``days`` hold exactly ``rows``, which lie on those days and may be read from them.
+
+        The rows are written once, already partitioned, and their files then move into the table.
+        """
+        step, day = self._next_step(), self.table.day_col
+        write_parquet(literal_rows(self.spark, zip(days), "day date"), f"{step}/days")
+        by_day = self.table.as_stored(rows).hint("rebalance", column(day))
+        replacement = saved(by_day, f"{step}/rows", day)
         touch(self.spark, f"{step}/_READY")
-        self.table.rewrite(saved, days)
+        self._publish(step, days)
         touch(self.spark, f"{step}/_DONE")
+        release(replacement)
+
+    def _publish(self, step: str, days: Collection[Day]) -> None:
+        folder = f"{step}/rows"
+        if not self.table.takes_files_from(folder):
+            schema = self.spark.table(self.table.name).schema
+            self.table.rewrite(self.spark.read.schema(schema).parquet(folder), days)
+            return
+        if not self._has(step, "_CLEARED"):
+            self.table.remove(days)
+            touch(self.spark, f"{step}/_CLEARED")
+        self.table.take_files(folder)
 
     def _append_the_rest(self, step: str) -> None:
         """Rows in files that are newer than the step have arrived; append all the others."""
         self.table.settle()
         wanted = self._load(step, "rows")
-        arrived = self._beside(wanted).join(self._load(step, "earlier_files"), "_file", "left_anti")
-        self.table.append_rows(staged(wanted.exceptAll(arrived.drop("_file"))))
-
-    def _beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows on the days that ``rows`` has, each with the name of its ``_file``."""
-        stored = self.table.read_days(distinct_days(rows, self.table.day_col))
-        return stored.withColumn("_file", F.col("_metadata.file_name"))
+        beside = self.table.read_days(distinct_days(wanted, self.table.day_col))
+        named = beside.withColumn("_file", F.col("_metadata.file_name"))
+        arrived = named.join(self._load(step, "earlier_files"), "_file", "left_anti")
+        missing = staged(wanted.exceptAll(arrived.drop("_file")))
+        self.table.append_rows(missing)
+        release(missing)
 
     def _steps(self) -> list[str]:
         names = filter(str.isdigit, child_names(self.spark, self.folder))

@@ -2,21 +2,24 @@
 
 import datetime as dt
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom import workspace
 from tabloom.operators.lookup import BROADCAST_SETTING, broadcast_if_small
-from tabloom.plans import nutrition, pets, sensor_files
+from tabloom.plans import loads, nutrition, pets, reconcile, refresh, sensor_files
 from tabloom.plans.feed import checked_feed
 from tabloom.queries import readings
 from tabloom.session import settings
 from tabloom.sinks.day_table import DayTable
+from tabloom.sinks.journal import Journal
 from tabloom.sinks.target import DayRange
 from tabloom.sources.landing import read_landed
-from tests.support.checks import part_files, physical_plan
+from tests.support.checks import part_files, physical_plan, recording
 
 
 @pytest.mark.parametrize(
@@ -63,6 +66,53 @@ def test_the_window_of_a_load_reaches_the_scan_of_its_feed(spark, typical):
     assert "GreaterThanOrEqual(noted_date,2024-03-28)" in physical_plan(recent)
 
 
+def test_the_window_of_a_preview_reaches_the_scan_of_its_feed(spark, typical):
+    feed, stored = (read_landed(spark, typical.path, t) for t in ("clean_feed", "stored_readings"))
+    changes = reconcile.preview_incremental_load(feed, stored, dt.date(2024, 3, 31))
+    assert physical_plan(changes).count("GreaterThanOrEqual(noted_date,2024-03-28)") == 2
+
+
+def test_loads_make_no_spare_pass_over_their_source_or_target(spark, tmp_path):
+    def stored_feed(name: str, rows: int, date: str) -> DataFrame:
+        cells = [f"format_string('{date}', id % 3 + 1) AS noted_date", "CAST(id AS STRING) AS id"]
+        constants = ["'R' AS room_id", "'20' AS temp", "'in' AS out_in", "1L AS run_id"]
+        feed = spark.range(rows).selectExpr(*cells, *constants)
+        return workspace.write_parquet(feed, str(tmp_path / name))
+
+    feed, raw = stored_feed("feed", 9000, "2024-01-0%d"), stored_feed("raw", 9000, "%d-1-2024 9:00")
+    few = stored_feed("few", 30, "2024-01-0%d")
+    table = loads.readings_table(spark, "loaded_without_spare_passes")
+    journal = Journal(table, str(tmp_path / "journal"))
+    loads.full_load(few, table)
+
+    with recording(spark, tmp_path) as rebuild:
+        refresh.rebuild_from_readings(raw.drop("run_id"), table, str(tmp_path / "quarantine"))
+    with recording(spark, tmp_path) as full_load:
+        loads.full_load(feed, table)
+    with recording(spark, tmp_path) as append:
+        loads.append(few, journal, str(tmp_path / "verdicts"))
+    with recording(spark, tmp_path) as merge:
+        loads.upsert(few, journal, str(tmp_path / "aside"))
+    assert 18_000 <= rebuild.rows_read < 18_500 and full_load.rows_read == 18_000
+    assert append.rows_read < 500
+    assert 9000 <= merge.rows_written < 9500
+    assert table.read().count() == 9000
+    assert not list(tmp_path.glob("journal/*/rows"))
+
+
+def test_a_run_releases_its_own_checkpoints_and_nothing_else(spark, tmp_path):
+    shared = Path(workspace.shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.glob("*/rdd-*"))
+    rows = workspace.checkpointed(spark.range(3))
+    (own,) = set(shared.glob("*/rdd-*")) - earlier
+    workspace.release(rows)
+    assert not own.exists() and all(map(Path.exists, earlier))
+    with pytest.raises(KeyError):
+        workspace.release(workspace.write_parquet(spark.range(3), str(tmp_path)))
+    with pytest.raises(FileExistsError):
+        workspace.saved(spark.range(3), str(tmp_path))
+
+
 def test_a_hot_key_is_split_when_the_keys_are_too_many_to_broadcast(spark):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 50 = 0, id, 1) AS key", "id")
     keys = workspace.checkpointed(spark.range(100).toDF("key"))
