@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.times import LOOKBACK_DAYS
+from tabloom.operators.lookup import broadcast_if_small
 from tabloom.operators.percentiles import HIGH, LOW, Band, percentile_band
 from tabloom.operators.projection import filter_present
 from tabloom.operators.ranking import LIST_LENGTH
-from tabloom.operators.versions import count_copies
 from tabloom.plans.cleaning import clean_columns
 from tabloom.plans.daily import daily_mean, rank_days
 from tabloom.plans.readings import (
@@ -23,11 +23,14 @@ from tabloom.plans.readings import (
     parse_readings,
 )
 from tabloom.session import cached, literal_rows
-from tabloom.sinks.day_table import DayTable, distinct_days, is_one_of
+from tabloom.sinks.day_store import DayStore
+from tabloom.sinks.day_table import DayTable, distinct_days
 from tabloom.sources.landing import SCHEMAS
 from tabloom.streaming.job import StreamJob
 from tabloom.workspace import exists, write_parquet
 
+_SUBTOTAL_KEY = ["batch", "day", "hour", "room_id"]
+
 
 class DailyExtremes(StreamJob):
     """Keeps the hottest and coldest days current. The state is one running mean per calendar day.
@@ -100,8 +103,8 @@ class DropResentReadings(StreamJob):
     """Stores each distinct reading once, however late a copy arrives.
 
     The stored table is the memory, so there is no state store to grow for ever. A copy has the time
-    of its original and parts are clustered by time, so a micro-batch is compared only with the
-    stored rows of the days that it touches.
+    of its original, so a micro-batch opens only the days that it touches and shuffles only the
+    stored rows of its own minutes. A repeated micro-batch finds its rows stored and adds none.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -109,7 +112,10 @@ class DropResentReadings(StreamJob):
         schema = (
             "id string, room_id string, noted_at timestamp_ntz, temp double, label string, day date"
         )
-        self.readings = self._output("readings", schema)
+        self.readings = DayStore(spark, f"{folder}/readings", schema)
+
+    def prepare(self) -> None:
+        self.readings.recover()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = filter_present(good_readings(stream), "id", "noted_at")
@@ -117,12 +123,14 @@ class DropResentReadings(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         with cached(batch) as arrived:
-            same_days = is_one_of("day", distinct_days(arrived, "day"))
-            known = self.readings.read(before=number).where(same_days)
-            new = count_copies(arrived, known).where("right_copies = 0").select(arrived.columns)
-            self.readings.write(new.hint("rebalance", "day").sortWithinPartitions("day"), number)
+            days, minutes = distinct_days(arrived, "day"), arrived.select("noted_at").distinct()
+            known = self.readings.read_days(days).join(broadcast_if_small(minutes), "noted_at")
+            new = arrived.distinct().subtract(known.select(arrived.columns).hint("merge"))
+            self.readings.append_rows(new)
+        self.readings.compact(days)
 
     def result(self) -> DataFrame:
+        self.readings.ensure_table()
         return self.readings.read().drop("day")
 
 
@@ -139,8 +147,9 @@ class RoomHours(StreamJob):
     """Keeps an :func:`hourly_table` current, and routes late readings to ``<folder>/late``.
 
     Lateness is judged by a reading's own arrival, so it does not depend on batch boundaries. Each
-    micro-batch stores its own subtotals, and the days that it touches are then added up again from
-    all subtotals, which gives the same rows however often it is repeated.
+    micro-batch stores its own subtotals by day, and the days that it touches are then added up
+    again, which gives the same rows however often it is repeated. The subtotals of earlier
+    micro-batches, which cannot be repeated any more, are folded together as a day's files pile up.
     """
 
     def __init__(
@@ -154,14 +163,16 @@ class RoomHours(StreamJob):
             "id string, room_id string, noted_at timestamp_ntz, day date, temp double,"
             " received_at timestamp_ntz",
         )
-        self.subtotals = self._output(
-            "subtotals",
-            "day date, hour int, room_id string, readings bigint, total double, min_temp double,"
-            " max_temp double",
+        self.subtotals = DayStore(
+            spark,
+            f"{folder}/subtotals",
+            "batch bigint, day date, hour int, room_id string, readings bigint, total double,"
+            " min_temp double, max_temp double",
         )
 
     def prepare(self) -> None:
         self.table.ensure_table()
+        self.subtotals.recover()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = indoor_temps(good_readings(stream), "room_id", "noted_at")
@@ -171,16 +182,21 @@ class RoomHours(StreamJob):
         is_late = F.datediff(F.col("received_at").cast("date"), "day") > self.days
         with cached(batch) as arrived:
             self.late.write(arrived.where(is_late), number)
-            own = self.subtotals.write(_subtotals(arrived.where(~is_late)), number)
-        touched = distinct_days(own, "day")
-        self.table.rewrite(_add_up(self.subtotals.read().where(is_one_of("day", touched))))
+            counted = arrived.where(~is_late).withColumn("batch", F.lit(number))
+            days = distinct_days(counted, "day")
+            stored = self.subtotals.read_days(days).where(F.col("batch") == number)
+            missing = _subtotals(counted).join(stored.hint("merge"), _SUBTOTAL_KEY, "left_anti")
+            self.subtotals.append_rows(missing)
+        self.subtotals.compact(days, lambda subtotals: _folded(subtotals, number))
+        self.table.rewrite(_add_up(self.subtotals.read_days(days)))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("day")
 
 
 def _subtotals(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("day", F.hour("noted_at").alias("hour"), "room_id").agg(
+    hourly = readings.withColumn("hour", F.hour("noted_at"))
+    return hourly.groupBy(_SUBTOTAL_KEY).agg(
         F.count("*").alias("readings"),
         F.sum("temp").alias("total"),
         F.min("temp").alias("min_temp"),
@@ -188,6 +204,17 @@ def _subtotals(readings: DataFrame) -> DataFrame:
     )
 
 
+def _folded(subtotals: DataFrame, current: int) -> DataFrame:
+    """The subtotals with all micro-batches before the ``current`` one as a single null batch."""
+    settled = subtotals.withColumn("batch", F.when(F.col("batch") == current, F.col("batch")))
+    return settled.groupBy(_SUBTOTAL_KEY).agg(
+        F.sum("readings").alias("readings"),
+        F.sum("total").alias("total"),
+        F.min("min_temp").alias("min_temp"),
+        F.max("max_temp").alias("max_temp"),
+    )
+
+
 def _add_up(subtotals: DataFrame) -> DataFrame:
     hour_start = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("hour"))
     return subtotals.groupBy("day", "room_id", hour_start.alias("hour_start")).agg(
