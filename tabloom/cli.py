@@ -4,6 +4,7 @@ import argparse
 import datetime as dt
 import logging
 import sys
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -18,9 +19,9 @@ from tabloom.plans.sensor_files import analyse_readings, analyse_sensor_files
 from tabloom.queries.index import ready_made_queries
 from tabloom.sinks.jdbc_table import Database
 from tabloom.sinks.target import Target
-from tabloom.sources.files import read_deliveries, read_lines, stream_deliveries
+from tabloom.sources.files import read_deliveries, read_lines
 from tabloom.streaming.deliveries import FlattenNutrition, FlattenPets, IngestSensorFiles
-from tabloom.workspace import staged, write_parquet
+from tabloom.workspace import RUN_FOLDER_SETTING, staged, write_parquet
 
 _WATCHERS = {"pets": FlattenPets, "nutrition": FlattenNutrition, "sensors": IngestSensorFiles}
 
@@ -57,8 +58,12 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _target(spark: SparkSession, args: argparse.Namespace) -> Target:
     if args.jdbc_url:
-        return loads.readings_database_table(spark, Database(args.jdbc_url), args.table)
-    return loads.readings_table(spark, args.table, args.location)
+        database = Database.from_settings(spark, args.jdbc_url)
+        return loads.readings_database_table(spark, database, args.table)
+    table = loads.readings_table(spark, args.table, args.location)
+    if table.is_present():
+        table.ensure_table()
+    return table
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,24 +77,37 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{args.table}: loaded")
 
 
+def _truncate(spark: SparkSession, args: argparse.Namespace) -> None:
+    _target(spark, args).truncate_table()
+    print(f"{args.table}: emptied")
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    target = _target(spark, args)
-    if args.location:
-        target.ensure_table()
     location = f"{args.out}/readings"
-    print(f"{location}: {export_feed(target.read(), location).count()} rows")
+    print(f"{location}: {export_feed(_target(spark, args).read(), location).count()} rows")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     job = _WATCHERS[args.kind](spark, args.out)
-    job.start(stream_deliveries(spark, args.inbox), args.every).awaitTermination()
+    job.take_in(args.inbox)
+    while args.every:
+        time.sleep(args.every.total_seconds())
+        job.take_in(args.inbox)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.run_folder:
+        spark.conf.set(RUN_FOLDER_SETTING, args.run_folder)
     result = ready_made_queries()[args.name](spark, args.data_dir)
     (write_parquet(result, f"{args.out}/{args.name}") if args.out else result).show()
 
 
+def _interval(text: str) -> dt.timedelta:
+    """A pause such as ``5 minutes`` or ``1 hour``."""
+    amount, unit = text.split()
+    return dt.timedelta(**{unit.removesuffix("s") + "s": float(amount)})
+
+
 def _shared_options() -> list[argparse.ArgumentParser]:
     """The options for a CSV input, for a table, and for an output folder."""
     csv, table, out = (argparse.ArgumentParser(add_help=False) for _ in range(3))
@@ -141,17 +159,19 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--as-of", type=day, help="the date of an incremental load; default today")
     load.add_argument("--days-back", type=int, default=LOOKBACK_DAYS, help="its look-back")
 
+    command("truncate", _truncate, "remove all rows of a table and keep its definition", table)
     command("export", _export, "write a table as CSV that can be loaded again", table, out)
 
     watch = command("watch", _watch, "open files as they appear in a folder", out)
     watch.add_argument("kind", choices=_WATCHERS)
     watch.add_argument("inbox", help="the folder")
-    watch.add_argument("--every", help='keep running, such as every "5 minutes"')
+    watch.add_argument("--every", type=_interval, help='keep running, such as every "5 minutes"')
 
     query = command("query", _query, "run a ready-made query over landing tables")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
     query.add_argument("data_dir", help="the folder of the landing tables")
     query.add_argument("--out", help="also write the whole result as Parquet below this folder")
+    query.add_argument("--run-folder", help="keep the run's state here, and resume from it")
     return parser
 
 

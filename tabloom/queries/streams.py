@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tabloom.functions.times import midnight
 from tabloom.queries.defaults import HISTORY_END, run_table
 from tabloom.sources.landing import read_landed
+from tabloom.sources.replay import slices_for
 from tabloom.streaming import deliveries, loads, readings
 from tabloom.streaming.job import StreamJob
-from tabloom.workspace import run_folder
+from tabloom.workspace import files_and_bytes, run_folder
 
 
 def _replay(job: StreamJob, data_dir: str, table: str, order: str = "received_at") -> DataFrame:
-    return job.replay(read_landed(job.spark, data_dir, table, spread=True), order)
+    _, size = files_and_bytes(job.spark, f"{data_dir}/{table}.parquet")
+    rows = read_landed(job.spark, data_dir, table, spread=True)
+    return job.replay(rows, order, slices_for(job.spark, size))
 
 
 def stream_pets_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

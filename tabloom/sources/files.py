@@ -1,45 +1,93 @@
 """Read raw CSV, JSON and XML files from a file, a folder or a glob."""
 
+import codecs
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabloom.functions.csv_text import csv_cells, csv_records
-from tabloom.functions.json_text import STANDARD_JSON
 from tabloom.functions.text import column, null_if_missing
-from tabloom.functions.xml_text import xml_select
+from tabloom.operators.deliveries import (
+    ACCEPTED,
+    RecordShape,
+    parse_json_deliveries,
+    parse_xml_deliveries,
+)
 from tabloom.operators.nested import explode_numbered
-from tabloom.operators.projection import compute_once, require_columns
+from tabloom.operators.projection import require_columns
+from tabloom.session import literal_rows
+from tabloom.workspace import modified_millis
 
 _UNEVEN_RECORD = "<uneven record>"
+_XML_DECLARATION = r"""\A<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)"""
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """One row per UTF-8 file, as in the landing tables, so that each file gets its own verdict.
+def read_deliveries(spark: SparkSession, path: str, known: DataFrame | None = None) -> DataFrame:
+    """One row per file, as in the landing tables, so that each file gets its own verdict.
 
-    ``file_id`` is a hash of the file's path and modification time. ``body`` is null if the bytes
-    are not UTF-8. Spark does not list files of zero bytes.
+    ``file_id`` is a hash of the file's path and modification time, and files whose id is in
+    ``known`` are not opened. A file is UTF-8 unless a UTF-16 byte order mark or an XML declaration
+    says otherwise. ``body`` is null if the bytes do not decode, and empty for a file of no bytes.
     """
-    return _as_deliveries(spark.read.format("binaryFile").load(path))
+    reader = spark.read.format("binaryFile")
+    files = reader.load(path)
+    empty = _empty_files(files)
+    if known is not None:
+        is_known = _file_id() == known["file_id"]
+        empty = empty.join(known, is_known, "left_anti")
+        # These are at most the names that Spark has just listed.
+        new = files.join(known, is_known, "left_anti").select("path").collect()
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for (name,) in new]
+        files = reader.load(literal_paths) if new else files.limit(0)
+    return files.unionByName(empty, allowMissingColumns=True).select(
+        _file_id().alias("file_id"),
+        F.col("path").alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        _decoded(F.col("content")).alias("body"),
+    )
 
 
-def stream_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`read_deliveries` as a stream of the files that appear in a folder, each path once."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _as_deliveries(spark.readStream.format("binaryFile").schema(schema).load(path))
+def _file_id() -> Column:
+    return F.xxhash64("path", "modificationTime")
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files that Spark lists but gives no row, because they have no bytes."""
+    spark = files.sparkSession
+    listed = [(unquote(name).replace(":///", ":/", 1),) for name in files.inputFiles()]
+    skipped = literal_rows(spark, listed, "path string").join(files, "path", "left_anti").collect()
+    times = [(path, modified_millis(spark, path)) for (path,) in skipped]
+    return literal_rows(spark, times, "path string, millis bigint").select(
+        "path", F.timestamp_millis("millis").alias("modificationTime"), F.lit(b"").alias("content")
     )
 
 
+def _decoded(content: Column) -> Column:
+    """The text of a file. Spark knows only a few encodings, so all but UTF-8 go through Python."""
+
+    def decode_one(data: bytes) -> str | None:
+        declared = re.match(_XML_DECLARATION.encode(), data)
+        try:
+            return data.decode(declared[1].decode() if declared else "utf-16").encode().decode()
+        except (LookupError, UnicodeError):
+            return None
+
+    def decode(files: pa.Array) -> pa.Array:
+        return pa.array([data and decode_one(data) for data in files.to_pylist()], pa.string())
+
+    head = F.decode(F.substring(content, 1, 1024), "ISO-8859-1")
+    declares_other = ~F.lower(F.regexp_extract(head, _XML_DECLARATION, 1)).isin("", "utf-8")
+    is_utf16 = F.substring(content, 1, 2).isin(codecs.BOM_UTF16_BE, codecs.BOM_UTF16_LE)
+    other = F.arrow_udf(decode, "string")(F.when(declares_other | is_utf16, content))
+    as_utf8 = F.try_validate_utf8(content.cast("string"))
+    return F.when(declares_other | is_utf16, other).otherwise(as_utf8)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A unique ``line_id``, the ``file_path`` and the ``body`` of each line, in parallel."""
     return spark.read.text(path).select(
@@ -73,12 +121,9 @@ def read_csv(
     return checked.select(*(null_if_missing(column(name)).alias(name) for name in named.columns))
 
 
-def read_json_documents(
-    spark: SparkSession, path: str, schema: str, lines: bool = False
-) -> DataFrame:
-    """One row per JSON file, or per line if ``lines``. A malformed document fails the job."""
-    reader = spark.read.schema(schema).options(mode="FAILFAST", **STANDARD_JSON)
-    return reader.json(path, multiLine=not lines)
+def read_json_documents(spark: SparkSession, path: str, key: str, shape: RecordShape) -> DataFrame:
+    """``file_path`` and the ``records`` under ``key`` of each file; a refused one fails the job."""
+    return _all_accepted(parse_json_deliveries(read_deliveries(spark, path), key, shape))
 
 
 def read_xml_records(spark: SparkSession, path: str, row_tag: str) -> DataFrame:
@@ -86,9 +131,11 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str) -> DataFrame:
 
     A file that is not well-formed fails the job.
     """
-    selected = xml_select(F.col("body"), {"records": f".//{row_tag}"})
-    files = compute_once(read_deliveries(spark, path), xml=selected)
-    failure = F.raise_error(F.concat_ws(": ", "file_path", "xml.fault"))
-    records = F.when(F.col("xml.fault").isNull(), F.col("xml.records")).otherwise(failure)
-    checked = files.select("file_path", records.alias("records"))
-    return explode_numbered(checked, "records", "record", "record_no")
+    parsed = parse_xml_deliveries(read_deliveries(spark, path), {"records": f".//{row_tag}"})
+    return explode_numbered(_all_accepted(parsed), "records", "record", "record_no")
+
+
+def _all_accepted(parsed: DataFrame) -> DataFrame:
+    failure = F.raise_error(F.concat_ws(": ", "file_path", "detail"))
+    records = F.when(F.col("status") == ACCEPTED, F.col("records")).otherwise(failure)
+    return parsed.select("file_path", records.alias("records"))

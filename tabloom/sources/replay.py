@@ -2,13 +2,28 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from tabloom.functions.arrays import literal_array
 from tabloom.functions.text import column
 from tabloom.workspace import exists, make_folder, move, write_parquet
 
 SLICES = 3
+BATCH_BYTES_SETTING = "spark.tabloom.stream.batchBytes"
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much stored input one micro-batch should take. The rest waits for the next ones."""
+    default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+
+
+def slices_for(spark: SparkSession, table_bytes: int) -> int:
+    """Into how many slices to cut a table of this stored size."""
+    return max(SLICES, -(-table_bytes // batch_bytes(spark)))
 
 
 def replay_in_slices(
@@ -37,7 +52,7 @@ def replay_in_slices(
 def _slice_number(table: DataFrame, order: str, count: int) -> Column:
     """Numbers consecutive ranges of ``order`` that have about as many rows each."""
     position, kind = column(order), table.schema[order].dataType
-    ends = F.percentile_approx(position, [(number + 1) / count for number in range(count)], 100)
+    ends = F.percentile_approx(position, [(n + 1) / count for n in range(count)], 30 * count)
     # The cuts travel as text, which keeps zone-free timestamps clear of any time zone.
     cuts = (table.agg(ends.cast("array<string>")).first()[0] or [])[:-1]
-    return sum(((position > F.lit(cut).cast(kind)).cast("int") for cut in cuts), F.lit(0))
+    return F.size(F.filter(literal_array(cuts).cast(ArrayType(kind)), lambda cut: position > cut))

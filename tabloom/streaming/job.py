@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabloom.session import settings
 from tabloom.sinks.parts import PartedTable
-from tabloom.sources.replay import replay_in_slices
+from tabloom.sources.inbox import land_deliveries
+from tabloom.sources.replay import SLICES, replay_in_slices
 
 
 class StreamJob(ABC):
@@ -59,9 +60,15 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def replay(self, table: DataFrame, order: str = "received_at") -> DataFrame:
+    def take_in(self, inbox: str) -> None:
+        """Work through the files of a folder that are new, or changed since they were taken in."""
+        self.start(land_deliveries(self.spark, inbox, f"{self.folder}/inbox")).awaitTermination()
+
+    def replay(
+        self, table: DataFrame, order: str = "received_at", slices: int = SLICES
+    ) -> DataFrame:
         """Feed a stored table through the job in slices, restarting it for each one."""
-        for stream in replay_in_slices(table, order, f"{self.folder}/replay"):
+        for stream in replay_in_slices(table, order, f"{self.folder}/replay", slices):
             self.start(stream).awaitTermination()
         return self.result()
 

@@ -1,13 +1,16 @@
 """Raw files in, files and tables out. All inputs are made up, and some are broken on purpose."""
 
 import datetime as dt
+import os
 import uuid
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from tabloom.cli import main
 from tabloom.errors import MissingColumnsError
+from tabloom.operators.deliveries import RecordShape
 from tabloom.operators.nested import flatten_json
 from tabloom.operators.xml_cells import CellRules, flatten_xml
 from tabloom.plans import flatten_files, pets
@@ -61,6 +64,23 @@ def test_every_flat_file_starts_with_the_sorted_header(spark, tmp_path):
     assert read_csv_output(tmp_path) == (["a"], [("",)])
 
 
+@pytest.mark.parametrize(
+    "arrange",
+    [
+        lambda df: df,
+        lambda df: df.coalesce(1),
+        lambda df: df.orderBy("a").limit(8),
+        lambda df: df.repartition(20, "a"),
+    ],
+    ids=["local", "one partition", "limited", "mostly empty partitions"],
+)
+def test_a_flat_file_has_one_header_however_its_frame_is_planned(spark, tmp_path, arrange):
+    local = spark.createDataFrame(pa.table({"b": ["x\ny"] * 8, "a": range(8)}))
+    write_flat_csv(arrange(local), str(tmp_path))
+    header, records = read_csv_output(tmp_path)
+    assert (header, sorted(records)) == (["a", "b"], [(str(n), "x\ny") for n in range(8)])
+
+
 def test_an_exported_table_loads_back_exactly(spark, tmp_path):
     rows = [
         ("007", ' "B",\r\n', dt.date(1, 1, 1), Decimal("123456789012345678.0000000001"), "in"),
@@ -88,15 +108,34 @@ def test_short_csv_records_are_padded_and_long_ones_fail(spark, put, multiline):
         long.count()
 
 
-def test_json_files_and_lines_of_any_declared_schema_are_flattened(spark, put):
-    schema = "orders array<struct<no: string, items: array<int>>>"
-    document = '{"orders": [{"no": 1.50, "items": [4, 4]}, {}]}'
-    for lines, text in [(False, document.replace(" ", "\n")), (True, f"{{}}\n{document}")]:
-        docs = files.read_json_documents(spark, put(f"{lines}.json", text), schema, lines)
-        flat = flatten_json(docs, "orders", ["no"], "items", "item").select("no", "item")
-        assert_same_rows(flat, [("1.50", "4"), ("1.50", "4"), ("", "")])
+def test_json_files_of_any_declared_shape_are_flattened(spark, put):
+    shape = RecordShape(scalars=("no",), lists=("items",))
+    document = '{"orders":\n[{"no": 1.50, "items": [4, 4]}, {}]}'
+    docs = files.read_json_documents(spark, put("in.json", document), "orders", shape)
+    flat = flatten_json(docs, "records", ["no"], "items", "item").select("no", "item")
+    assert_same_rows(flat, [("1.50", "4"), ("1.50", "4"), ("", "")])
     with pytest.raises(Exception, match="cut.json"):
-        files.read_json_documents(spark, put("cut.json", document[:-3]), schema).collect()
+        files.read_json_documents(spark, put("cut.json", document[:-3]), "orders", shape).collect()
+
+
+def test_xml_is_decoded_as_it_declares(spark, put, tmp_path):
+    names = {"ISO-8859-1": "Crème", "windows-1251": "Борщ", "UTF-16": "寿司", "utf-8": "Käse"}
+    for encoding, name in names.items():
+        text = f"<?xml version='1.0' encoding='{encoding}'?><r><p><a>{name}</a></p></r>"
+        put(f"in/{encoding}.xml", text.encode(encoding))
+    flat = flatten_xml(files.read_xml_records(spark, str(tmp_path / "in"), "p"), CellRules())
+    assert {row.cells["a"] for row in flat.collect()} == set(names.values())
+    unknown = put("unknown.xml", '<?xml version="1.0" encoding="no-such"?><r/>')
+    assert files.read_deliveries(spark, unknown).first().body is None
+
+
+def test_a_file_of_no_bytes_is_counted_and_refused(spark, put, tmp_path, capsys):
+    put("pets/good one%20+.json", PETS)
+    put("pets/no bytes%20+.json", "")
+    assert main(["flatten", "--pets", str(tmp_path / "pets"), "--out", str(tmp_path / "out")]) == 0
+    (refusal,) = spark.read.parquet(str(tmp_path / "out/pets_refused")).collect()
+    assert (refusal.file_path.rpartition("/")[2], refusal.body) == ("no bytes%20+.json", "")
+    assert "1 of 2 files refused" in capsys.readouterr().out
 
 
 def test_xml_records_of_any_tag_are_flattened(spark, put):
@@ -190,6 +229,15 @@ def test_watch_command_opens_each_file_once(spark, put, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/rows")).count() == 6
 
 
+def test_watch_command_takes_in_a_file_that_is_mended_under_its_path(spark, put, tmp_path):
+    for second, body in enumerate(["", PETS[:-2], PETS]):
+        os.utime(put("inbox/pets [1].json", body), (second, second))
+        assert main(["watch", "pets", str(tmp_path / "inbox"), "--out", str(tmp_path / "out")]) == 0
+    refused = spark.read.parquet(str(tmp_path / "out/refused"))
+    assert_same_rows(refused.select("body"), [("",), (PETS[:-2],)])
+    assert spark.read.parquet(str(tmp_path / "out/rows")).count() == 3
+
+
 def test_query_command(spark, tables_root, tmp_path):
     data_dir = str(tables_root / "sf0.001")
     assert main(["query", "lookback_coverage", data_dir, "--out", str(tmp_path)]) == 0

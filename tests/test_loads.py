@@ -9,14 +9,18 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from tabloom.cli import main
 from tabloom.errors import BadRowsError, MissingColumnsError
 from tabloom.plans import history, loads, redelivery
-from tabloom.session import literal_rows
+from tabloom.session import literal_rows, settings
 from tabloom.sinks.day_table import DayTable
-from tabloom.sinks.jdbc_table import Database, JdbcTable
+from tabloom.sinks.jdbc_table import CONNECTIONS_SETTING, PROPERTY_SETTINGS, Database, JdbcTable
 from tabloom.sinks.journal import Journal
 from tabloom.sinks.parts import PartedTable
+from tabloom.sinks.target import ALL_DAYS
 from tabloom.sources.landing import DELIVERY_SCHEMA, READING_CELLS_SCHEMA, SCHEMAS
 from tests.support.checks import assert_same_rows, rows_of, stopping
 
@@ -53,11 +57,13 @@ def table(spark, tmp_path):
     return stored
 
 
-@pytest.fixture(params=["managed", "external", "database"])
+@pytest.fixture(params=["managed", "external", "unpartitioned", "database"])
 def target(request, spark):
     if request.param == "external":
         return request.getfixturevalue("table")
     stored = loads.readings_table(spark, new_name())
+    if request.param == "unpartitioned":
+        spark.sql(f"CREATE TABLE {stored.name} ({stored.schema}) USING parquet")
     if request.param == "database":
         database = request.getfixturevalue("database")
         stored = loads.readings_database_table(spark, database, new_name())
@@ -118,10 +124,64 @@ def test_an_existing_table_keeps_its_own_columns(spark):
     assert rows_of(spark.table(name)) == [("in", 29.5, None, "Room", "a", dt.date(2024, 1, 26))]
 
 
+def test_an_unpartitioned_table_keeps_its_definition_and_survives_a_stop(spark, tmp_path):
+    name, columns = new_name(), f"note string, {SCHEMAS['stored_readings']}"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{tmp_path}'")
+    spark.sql(f"INSERT INTO {name} (note, id, noted_date) VALUES ('mine', 'a', DATE '2024-01-01')")
+    definition = spark.sql(f"SHOW CREATE TABLE {name}").first()
+    with stopping(DataFrameWriter, "insertInto"):
+        loads.incremental_load(feed(spark, {"B": 27}), loads.readings_table(spark, name), AS_OF)
+    # The state in which an overwrite is killed after Spark has removed the old files.
+    spark.sql(f"INSERT OVERWRITE {name} (id) SELECT 'x' LIMIT 0")
+
+    loads.incremental_load(feed(spark, {"B": 27}), loads.readings_table(spark, name), AS_OF)
+    assert_same_rows(spark.table(name).select("note", "id"), [("mine", "a"), (None, "B")])
+    assert spark.sql(f"SHOW CREATE TABLE {name}").first() == definition
+
+    by_location = loads.readings_table(spark, new_name(), str(tmp_path))
+    loads.incremental_load(feed(spark, {"C": 28}), by_location, AS_OF)
+    assert ids(by_location) == "Ca"
+
+
+def test_a_table_that_the_catalog_has_forgotten_is_found_in_the_warehouse(spark):
+    name = new_name()
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}"
+    loads.full_load(feed(spark, EARLIER), loads.readings_table(spark, new_name(), folder))
+    next_day = loads.readings_table(spark, name.upper())
+    loads.incremental_load(feed(spark, {"B": 27}), next_day, AS_OF)
+    assert ids(next_day) == "Ban"
+
+
+def test_a_csv_file_is_loaded_into_a_database_from_the_command_line(spark, database, tmp_path):
+    (tmp_path / "in.csv").write_text("id,room_id/id,noted_date,temp,out/in\na,R,2024-01-05,2,in\n")
+    url = f"jdbc:derby:{tmp_path}/database"
+    place = ["--table", "readings", "--jdbc-url", url]
+    # The database comes into being only if this property reaches the connection.
+    with settings(spark, {f"{PROPERTY_SETTINGS}create": "true", CONNECTIONS_SETTING: "3"}):
+        assert Database.from_settings(spark, url) == Database(url, {"create": "true"}, 3)
+        assert main(["load", str(tmp_path / "in.csv"), *place, "--mode", "full"]) == 0
+    target = loads.readings_database_table(spark, Database(url), "readings")
+    assert ids(target) == "a"
+    assert main(["truncate", *place]) == 0
+    assert ids(target) == ""
+
+
+@pytest.mark.parametrize("days", [1, 30])
+def test_a_database_is_read_in_even_shares_despite_a_stray_date(spark, database, days):
+    rows = [cells(str(n), 1 + n % days, f"{n % 97}.5" if n % 50 else "") for n in range(960)]
+    rows += [("old", "Room", "2000-01-01", "1", "in"), cells("undated", None)]
+    target = loads.readings_database_table(spark, database, new_name())
+    loads.full_load(literal_rows(spark, rows, READING_CELLS_SCHEMA), target)
+    shares = [count for _, count in target.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == len(rows) and len(shares) <= database.connections
+    assert max(shares) <= 2.2 * len(rows) / database.connections
+
+
 def test_a_database_load_that_fails_is_rolled_back(spark, database):
     target = loads.readings_database_table(spark, database, new_name())
     loads.full_load(feed(spark, EARLIER), target)
     target._transact([f"ALTER TABLE {target.name} ADD CHECK (temp < 100)"])
+    assert target._delete(ALL_DAYS).startswith("TRUNCATE")
     with pytest.raises(Exception, match="check constraint"):
         loads.full_load(literal_rows(spark, [cells("x", 1, "500")], READING_CELLS_SCHEMA), target)
     assert ids(target) == "abcn"
@@ -166,7 +226,7 @@ def test_each_batch_is_appended_once_wherever_the_run_stopped(spark, table, tmp_
 def test_an_upsert_that_stopped_after_removing_a_day_loses_no_row(spark, table, tmp_path):
     journal, aside = Journal(table, str(tmp_path / "journal")), str(tmp_path / "aside")
     changes = feed(spark, {"c": 27, None: 27})
-    with stopping(DayTable, "rewrite"):
+    with stopping(DayTable, "remove"):
         loads.upsert(changes, journal, aside)
     table.delete_since(dt.date(2024, 1, 27))
 
@@ -176,6 +236,24 @@ def test_an_upsert_that_stopped_after_removing_a_day_loses_no_row(spark, table,
     assert spark.read.parquet(aside).count() == 1
 
 
+@pytest.mark.parametrize("after", [False, True])
+def test_an_upsert_that_stopped_around_moving_its_files_is_finished(spark, table, tmp_path, after):
+    journal = Journal(table, str(tmp_path / "journal"))
+    with stopping(DayTable, "take_files", after):
+        loads.upsert(feed(spark, {"c": 27, "d": 1}), journal, str(tmp_path / "aside"))
+    journal.recover()
+    assert (ids(table), table.read().where("day(noted_date) = 27").count()) == ("abcdn", 2)
+
+
+def test_a_table_that_cannot_take_files_is_merged_by_rewriting(spark, tmp_path):
+    plain = loads.readings_table(spark, new_name())
+    spark.sql(f"CREATE TABLE {plain.name} ({plain.schema}) USING orc")
+    loads.full_load(feed(spark, EARLIER), plain)
+    journal = Journal(plain, str(tmp_path / "journal"))
+    loads.upsert(feed(spark, {"c": 27, "d": 1}), journal, str(tmp_path / "aside"))
+    assert (ids(plain), plain.read().where("day(noted_date) = 27").count()) == ("abcdn", 2)
+
+
 def test_a_replay_that_stopped_before_its_ledger_row_resumes_with_the_same_ledger(spark, tmp_path):
     modes = [(1, AS_OF, "full"), (2, AS_OF, "incremental")]
     runs = literal_rows(spark, modes, SCHEMAS["load_runs"])

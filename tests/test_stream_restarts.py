@@ -8,11 +8,13 @@ import uuid
 
 import pytest
 
-from tabloom.session import literal_rows
+from tabloom.session import literal_rows, settings
+from tabloom.sinks import day_store
 from tabloom.sources.landing import DELIVERY_SCHEMA, SCHEMAS
+from tabloom.sources.replay import BATCH_BYTES_SETTING, slices_for
 from tabloom.streaming import deliveries, loads, readings
 from tabloom.streaming.job import StreamJob
-from tests.support.checks import assert_same_rows, rows_of, stopping
+from tests.support.checks import assert_same_rows, part_files, rows_of, stopping
 
 NOON = dt.datetime(2024, 1, 10, 12)
 TENTH, FIRST = dt.date(2024, 1, 10), dt.date(2024, 1, 1)
@@ -78,6 +80,15 @@ def test_the_nutrition_table_gains_columns(interrupted):
     assert_same_rows(wide, [(1, 1, "", "a"), (2, 1, "7", "")])
 
 
+def test_a_nutrition_column_is_named_as_found_unless_it_clashes(interrupted):
+    first = "<n><food><Brand>a</Brand><Größe>b</Größe></food></n>"
+    second = "<n><food><brand>c</brand><Brand>d</Brand></food></n>"
+    job = on_files(interrupted, deliveries.FlattenNutrition, first, second)
+    assert [name[:6] for name in job.result().columns[2:]] == ["Brand", "Größe", "brand~"]
+    cells = job.filled_cells().select("cell_name", "cell_value")
+    assert_same_rows(cells, [("Brand", "a"), ("Größe", "b"), ("brand", "c"), ("Brand", "d")])
+
+
 def test_late_readings_revise_the_extremes(interrupted):
     lists = on_readings(interrupted, readings.DailyExtremes).result()
     expected = [("coldest", 1, TENTH, 3, 3.0), ("coldest", 2, FIRST, 1, 20.0)]
@@ -113,6 +124,42 @@ def test_a_fast_clock_makes_no_other_reading_late(spark, interrupted):
     assert rows_of(job.late.read().select("id")) == [("late",)]
 
 
+@pytest.mark.parametrize("store", ["readings", "subtotals"])
+def test_batches_open_no_other_day_and_leave_few_files(spark, tmp_path, monkeypatch, store):
+    monkeypatch.setattr(day_store, "SPARE_FILES", 2)
+    table = readings.hourly_table(spark, f"hours_{uuid.uuid4().hex}")
+    job = readings.DropResentReadings(spark, str(tmp_path))
+    if store == "subtotals":
+        job = readings.RoomHours(spark, str(tmp_path), table)
+
+    def take(number, rows):
+        job.store(job.transform(literal_rows(spark, rows, SCHEMAS["sensor_readings"])), number)
+
+    job.prepare()
+    take(0, EARLY_READINGS)
+    (other_day,) = part_files(tmp_path / store / "day=2024-01-20")
+    content = other_day.read_bytes()
+    other_day.write_bytes(bytes(len(content)))
+    for number in (1, 2, 2, 3, 4):
+        take(number, [(f"r{number}", "R", "10-01-2024 11:05", "5", "in", NOON)])
+    other_day.write_bytes(content)
+
+    assert len(part_files(tmp_path / store / "day=2024-01-10")) <= 2
+    counts = [getattr(row, "readings", 1) for row in job.result().collect()]
+    assert sum(counts) == 6
+
+
+def test_a_limit_on_batch_bytes_skips_no_input(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in range(3):
+        (tmp_path / f"inbox/{number}.json").write_text('{"pets": [{}]}')
+    job = deliveries.FlattenPets(spark, str(tmp_path / "job"))
+    with settings(spark, {BATCH_BYTES_SETTING: "100"}):
+        assert (slices_for(spark, 10), slices_for(spark, 1001)) == (3, 11)
+        job.take_in(str(tmp_path / "inbox"))
+    assert job.result().count() == len(list(tmp_path.glob("job/rows/part=*"))) == 3
+
+
 def test_runs_that_arrive_together_act_as_if_applied_in_turn(spark, interrupted):
     days = {1: ["01", "05", "09"], 2: ["01", "04", "08"], 3: ["04", "09"], 4: ["99"]}
     rows = [(run, "x", "R", f"2024-01-{day}", "20", "in") for run in days for day in days[run]]
