@@ -1,13 +1,12 @@
 """The dates and locations that the ready-made queries run with."""
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.plans.readings import good_readings
-from tabloom.sinks.day_table import DayTable
+from tabloom.sinks.day_table import DayTable, name_for
 from tabloom.sources.landing import read_landed
 
 # "Today" for incremental loads, and the month that the backfill reloads.
@@ -28,6 +27,7 @@ def run_table(
     define: Callable[[SparkSession, str], DayTable], spark: SparkSession, folder: str
 ) -> DayTable:
     """A table of this run alone, in a catalog database of its own inside the run's folder."""
-    database = f"tabloom_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION :folder", args={"folder": f"{folder}/tables"})
+    database = name_for(folder)
+    statement = f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder"
+    spark.sql(statement, args={"folder": f"{folder}/tables"})
     return define(spark, f"{database}.target")

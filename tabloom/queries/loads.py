@@ -1,7 +1,7 @@
 """Queries that load, compare and export tables.
 
 Each load has a table of its own, empty or a copy of ``stored_readings``, and returns what it reads
-back from there.
+back from there. Called again with the same ``spark.tabloom.run.folder``, it resumes.
 """
 
 import logging
@@ -24,7 +24,7 @@ from tabloom.sinks.day_table import DayTable
 from tabloom.sinks.jdbc_table import Database
 from tabloom.sinks.journal import Journal
 from tabloom.sources.landing import read_landed
-from tabloom.workspace import run_folder, write_parquet
+from tabloom.workspace import exists, run_folder, touch, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,11 @@ def _working_copy(spark: SparkSession, data_dir: str, job: str) -> tuple[DayTabl
     """A copy of ``stored_readings`` for one job to change, and the job's folder."""
     out = run_folder(spark, job)
     target = run_table(loads.readings_table, spark, out)
-    loads.load_rows(_stored(spark, data_dir), target)
+    target.ensure_table()
+    if not exists(spark, f"{out}/_COPIED"):
+        target.truncate_table()
+        target.rewrite(_stored(spark, data_dir))
+        touch(spark, f"{out}/_COPIED")
     return target, out
 
 
@@ -182,7 +186,7 @@ def database_load(
 
 def _session_database(spark: SparkSession, out: str) -> Database:
     if url := spark.conf.get(DATABASE_URL_SETTING, None):
-        return Database(url)
+        return Database.from_settings(spark, url)
     folder = urlparse(out)
     if not is_local(spark) or folder.scheme not in ("", "file"):
         raise RuntimeError(f"set {DATABASE_URL_SETTING} to a database that all executors can reach")
