@@ -7,6 +7,7 @@ answers travel back. Tokens are the words between ASCII white space, with A-Z lo
 end token per document.
 """
 
+import functools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tabloom.llm.elias_fano import NgramTrie, mapped_table, save_table
 from tabloom.llm.ngram_blocks import BLOCK_SCHEMA, NOT_FOUND, Block, escape_mass
-from tabloom.llm.parcels import FAN_OUT, PARCEL_SCHEMA, Route, all_contents
+from tabloom.llm.parcels import FAN_OUT, PARCEL_SCHEMA, Route, all_contents, contents
 from tabloom.llm.rows import keyed
-from tabloom.llm.tasks import map_batches, map_texts, stored
+from tabloom.llm.tasks import gathered, map_batches, map_texts, stored
 from tabloom.llm.words import numbered
 from tabloom.session import literal_rows
 from tabloom.workspace import make_folder, qualified, release, scratch_folder, write_parquet
@@ -39,6 +40,8 @@ class Sizing:
     block_bytes: int = 4 * 2**20
     tokens_per_shard: int = 1_000_000
     fan_out: int = FAN_OUT
+    # A frequent word comes in from every block, so a shard takes its records in portions.
+    portion_bytes: int = 48 * 2**20
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,7 @@ class NgramModel:
         """Score other documents, with the columns of :func:`score_corpus`; all are ``held_out``."""
         blocks = _tokenised(docs, F.lit(False), self.sizing)
         for table in self.tables[:-1]:
-            blocks = _with_answers(blocks, table)
+            blocks = _with_answers(blocks, table, self.sizing)
         return _scores(self, blocks)
 
 
@@ -126,7 +129,9 @@ def score_corpus(
 def _scores(model: NgramModel, blocks: DataFrame) -> DataFrame:
     """Finish blocks that have the answers of all tables but the last."""
     totals = model.train_tokens, model.vocabulary_size
-    scores = _look_up(blocks, model.tables[-1], lambda block: block.scores(*totals), _SCORE_SCHEMA)
+    scores = _look_up(
+        blocks, model.tables[-1], model.sizing, lambda block: block.scores(*totals), _SCORE_SCHEMA
+    )
     return scores.withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
 
 
@@ -156,11 +161,11 @@ def _fit(
 
     for length in range(1, order + 1):
         if model.tables:
-            blocks = _with_answers(blocks, model.tables[-1])
+            blocks = _with_answers(blocks, model.tables[-1], sizing)
         records = (n_words if length == 1 else n_tokens) or 0
         route = Route(records // sizing.tokens_per_shard + 1, sizing.fan_out)
         table = _Table(length, route, sizing.tokens_per_shard // 16 + 1, length == order)
-        model.tables.append(replace(table, shards=_build_shards(blocks, table, folder)))
+        model.tables.append(replace(table, shards=_build_shards(blocks, table, sizing, folder)))
 
     entries, total = model.tables[0].shards.agg(F.sum("entries"), F.sum("total")).first()
     model.vocabulary_size, model.train_tokens = entries or 0, total or 0
@@ -176,7 +181,7 @@ def _send(blocks: DataFrame, route: Route, records: Callable[[Block], pa.Table])
     return route.deliver(map_batches(blocks, send, PARCEL_SCHEMA))
 
 
-def _build_shards(blocks: DataFrame, table: _Table, folder: str) -> DataFrame:
+def _build_shards(blocks: DataFrame, table: _Table, sizing: Sizing, folder: str) -> DataFrame:
     """Sum the blocks' training counts per shard, and write each shard's file."""
 
     def counted(block: Block) -> pa.Table:
@@ -185,8 +190,8 @@ def _build_shards(blocks: DataFrame, table: _Table, folder: str) -> DataFrame:
             records["seen"] = block.context_counts(table.order)[block.grams(table.order)[0]]
         return pa.table(records).filter(records["count"] > 0)
 
-    def build(parcels: pa.Table) -> pa.Table:
-        records = all_contents(parcels)
+    def build(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = functools.reduce(_summed, gathered(contents(parcels), sizing.portion_bytes))
         counts = records["count"].to_numpy()
         if table.order == 1:
             words, word = numbered(records["word"].combine_chunks())
@@ -198,40 +203,51 @@ def _build_shards(blocks: DataFrame, table: _Table, folder: str) -> DataFrame:
             shares = counts / (seen + escape_mass(seen))
             shard = NgramTrie.of(_word_ids(records, table.order), counts, shares).to_table()
         summary = {"file": save_table(shard, folder), "entries": len(shard), "total": counts.sum()}
-        return pa.Table.from_pylist([{"to": parcels["to"][0].as_py(), **summary}])
+        yield pa.RecordBatch.from_pylist([{"to": records["to"][0].as_py(), **summary}])
 
     parcels = _send(blocks, table.route, counted)
     return stored(parcels.groupBy("to").applyInArrow(build, _SHARD_SCHEMA))
 
 
+def _summed(earlier: pa.Table, later: pa.Table) -> pa.Table:
+    """One record per word or n-gram of the two portions, with its total ``count``."""
+    keys = [name for name in later.column_names if name != "count"]
+    both = pa.concat_tables([earlier, later], promote_options="permissive")
+    totals = both.group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    return totals.rename_columns({"count_sum": "count"})
+
+
 def _word_ids(records: pa.Table, order: int) -> list[np.ndarray]:
     return [records[f"w{n}"].to_numpy() for n in range(order)]
 
 
-def _with_answers(blocks: DataFrame, table: _Table) -> DataFrame:
+def _with_answers(blocks: DataFrame, table: _Table, sizing: Sizing) -> DataFrame:
     """The blocks with the table's answers added. From here on ids stand in for their words."""
-    return _look_up(blocks, table, lambda block: replace(block, words=None).to_row(), BLOCK_SCHEMA)
+
+    def without_words(block: Block) -> dict:
+        return replace(block, words=None).to_row()
+
+    return _look_up(blocks, table, sizing, without_words, BLOCK_SCHEMA)
 
 
 def _look_up(
-    blocks: DataFrame, table: _Table, finish: Callable[[Block], dict], schema: str
+    blocks: DataFrame, table: _Table, sizing: Sizing, finish: Callable[[Block], dict], schema: str
 ) -> DataFrame:
     """Replace the stored blocks by what ``finish`` makes of each with the table's answers."""
-    shards, table = table.shards, table.for_tasks()
+    shards, table = table.shards.select("to", "file"), table.for_tasks()
     to_blocks = Route(blocks.count(), table.route.fan_out)
 
     def questions(block: Block) -> pa.Table:
         records = table.addressed(block)
         return pa.table(records | {"block": np.full(len(records["to"]), block.number)})
 
-    def answer(parcels: pa.Table, files: pa.Table) -> pa.Table:
-        if not len(parcels):
-            return parcels
-        asked = all_contents(parcels)
-        shard = mapped_table(files["file"][0].as_py()) if len(files) else None
+    def answer(key: tuple, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, file = key
+        shard = mapped_table(file.as_py()) if file.is_valid else None
         search = _search_vocabulary if table.order == 1 else _search_trie
-        replies = {"to": asked["block"], "shard": asked["to"], **search(shard, asked, table)}
-        return pa.table(to_blocks.wrap(pa.table(replies)))
+        for asked in gathered(contents(parcels), sizing.portion_bytes):
+            replies = {"to": asked["block"], "shard": asked["to"], **search(shard, asked, table)}
+            yield pa.record_batch(to_blocks.wrap(pa.table(replies)))
 
     def receive(rows: pa.Table, parcels: pa.Table) -> pa.Table:
         block, replies = Block.from_row(rows.to_pylist()[0]), all_contents(parcels)
@@ -242,8 +258,8 @@ def _look_up(
         block.answers.append(replies.drop_columns(["to", "shard"]).take(reply))
         return pa.table(finish(block))
 
-    asked = _send(blocks, table.route, questions).groupBy("to")
-    replies = stored(asked.cogroup(shards.groupBy("to")).applyInArrow(answer, PARCEL_SCHEMA))
+    asked = _send(blocks, table.route, questions).join(shards.hint("merge"), "to", "left")
+    replies = stored(asked.groupBy("to", "file").applyInArrow(answer, PARCEL_SCHEMA))
     answered = blocks.groupBy("block").cogroup(to_blocks.deliver(replies).groupBy("to"))
     result = stored(answered.applyInArrow(receive, schema))
     release(blocks, replies)

@@ -13,7 +13,7 @@ from tabloom.llm.ngram_blocks import escape_mass
 from tests.llm.corpus import frame, id_order, prose, words_of
 
 END = b""
-TINY = lm_scoring.Sizing(block_bytes=8000, tokens_per_shard=2000, fan_out=4)
+TINY = lm_scoring.Sizing(block_bytes=8000, tokens_per_shard=2000, fan_out=4, portion_bytes=9000)
 
 
 class PlainModel:
