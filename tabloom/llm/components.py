@@ -36,14 +36,14 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     different tasks. A hub is the root of its links, and no step gathers the links of a root.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for share in gathered(map(pa.table, batches), 2 * links_per_task * _LINK_BYTES):
             yield spanning_stars(share["node"].to_numpy(), share["root"].to_numpy())
 
     links = stored(links.select("node", "root"))
     while True:
         shares = links.coalesce(links.count() // links_per_task + 1)
-        stars = stored(map_batches(shares, contract, LINK_SCHEMA))
+        stars = stored(map_batches(shares, shrink, LINK_SCHEMA))
         release(links)
         if _are_disjoint(stars):
             return stars

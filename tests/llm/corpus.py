@@ -29,7 +29,7 @@ def odd_documents() -> list[tuple]:
     return [
         *((n, prose(n, 20 + 7 * n)) for n in range(10, 22)),
         (1, None), (2, ""), (3, " \t\r\n\x0b\x0c"), (4, "one"), (5, "ONE\ttwo"), (6, "one  two"),
-        (7, "no-break space 　 and <|endoftext|>  it's 東京 \x00\x00 é \x1c"),
+        (7, "no-break\u00a0space \u3000 and <|endoftext|>  it's 東京 \x00\x00 e\u0301 \x1c"),
         (-8, "one two"), (None, "one two"), (None, None), (None, prose(50, 40)),
         (30, base), (31, base), (32, base.replace(" ", "\n ")), (33, base + " indeed"),
         (40, f"{prose(40, 30)} {passage}"), (41, f"{passage} {prose(41, 30)} {passage}"),

@@ -30,7 +30,7 @@ def test_the_quality_stage_passes_rows_on_unchanged(spark, docs, rows, folder):
     kept = bag(corpus_pipeline.filter_quality(spark, docs, folder))
     assert kept <= bag(docs)
     assert not {1, 2, 3, 52} & {row[0] for row in kept}
-    assert Counter(row[:2] for row in kept)[42, prose(42, 80)] == rows.count((42, prose(42, 80)))
+    assert sum(row[0] == 42 for row in kept.elements()) == rows.count((42, prose(42, 80)))
 
 
 def test_the_exact_stage_keeps_one_row_per_text(spark, docs, rows, folder):
@@ -39,7 +39,8 @@ def test_the_exact_stage_keeps_one_row_per_text(spark, docs, rows, folder):
 
     kept = bag(corpus_pipeline.drop_copies(spark, docs, folder))
     assert kept <= bag(docs)
-    assert sorted(content(row[1]) for row in kept.elements()) == sorted({content(t) for _, t in rows})
+    distinct = {content(text) for _, text in rows}
+    assert sorted(content(row[1]) for row in kept.elements()) == sorted(distinct)
     assert not {2, 6, 31, 32} & {row[0] for row in kept}
 
 
@@ -77,11 +78,13 @@ def test_the_sequences_decode_to_the_clean_documents_without_repeats(spark, fold
         assert row.ids_crc32 == zlib.crc32(row.ids)
         ids.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
 
-    good = sorted(n for (n,) in bag(queries.document_quality(spark, folder).where("kept"), "doc_id"))
+    verdicts = queries.document_quality(spark, folder).collect()
+    good = sorted(row.doc_id for row in verdicts if row.kept)
     prints = [simhash(texts[n]) for n in good]
     groups = components(len(good), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
     firsts = [(good[at], texts[good[at]]) for at in set(map(min, groups))]
-    wanted = {n: kept.decode(errors="ignore") for n, _, kept in without_repeats(firsts, 100) if kept}
+    left = without_repeats(firsts, 100)
+    wanted = {n: kept.decode(errors="ignore") for n, _, kept in left if kept}
     assert {n: tokenizer.decode(found[:-1], False) for n, found in ids.items()} == wanted
     assert len(texts) / 2 < len(wanted) < len(good) < len(texts)
 
@@ -98,7 +101,8 @@ def test_the_token_query_digests_ids_and_decoded_text(spark, folder, texts):
     tokenizer, wanted = Tokenizer.from_file(tokenizer_file(queries.ENCODING_VOCABULARY)), Counter()
     for n, text in texts.items():
         ids = tokenizer.encode(text, add_special_tokens=False).ids
-        wanted[n, len(ids), sha256(" ".join(map(str, ids))), sha256(tokenizer.decode(ids, False))] = 1
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        wanted[n, len(ids), sha256(" ".join(map(str, ids))), sha256(decoded)] += 1
     assert bag(queries.token_round_trip(spark, folder)) == wanted
 
 

@@ -18,7 +18,9 @@ def outcome(passages) -> Counter:
     )
 
 
-@pytest.mark.parametrize("count, width, noise", [(0, 9, 0), (1, 1, 1), (300, 5, 1), (900, 70, 0.03)])
+@pytest.mark.parametrize(
+    "count, width, noise", [(0, 9, 0), (1, 1, 1), (300, 5, 1), (900, 70, 0.03)]
+)
 @pytest.mark.parametrize("shallow_depth", [3, 32])
 def test_suffixes_come_in_order_with_their_common_prefixes(count, width, noise, shallow_depth):
     draw = np.random.default_rng(count)

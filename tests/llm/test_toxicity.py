@@ -45,7 +45,8 @@ def test_counterfactuals_swap_whole_words_within_their_kind():
 
 def test_every_row_is_scored_by_its_text_alone(spark, docs, rows):
     labels = spark.createDataFrame([(None, 1), (1, 0), (4, None), (42, 1), (42, 0)], LABEL_SCHEMA)
-    scores = toxicity.toxicity_scores(docs, toxicity.fit_toxicity_classifier(docs, labels)).collect()
+    classifier = toxicity.fit_toxicity_classifier(docs, labels)
+    scores = toxicity.toxicity_scores(docs, classifier).collect()
     assert Counter(row.doc_id for row in scores) == Counter(doc_id for doc_id, _ in rows)
     assert all(0 < row.score < 1 for row in scores)
     by_id = defaultdict(set)
