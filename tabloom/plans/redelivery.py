@@ -12,7 +12,7 @@ from tabloom.operators.versions import greatest_per_key
 from tabloom.plans import pets, sensor_files
 from tabloom.sinks.day_table import DayTable
 from tabloom.sinks.journal import Journal
-from tabloom.workspace import checkpointed
+from tabloom.workspace import checkpointed, release
 
 _VERSION = ("file_path", "received_at", "file_id")
 
@@ -22,7 +22,8 @@ class LatestDeliveries:
     """For one kind of file: how to ``parse`` it, the ``rows_of`` it, and their ``schema``.
 
     Besides its rows, a delivery has one marker row in the table. The marker remembers the version
-    even of a file without rows, so that an older version cannot come back.
+    even of a file without rows, so that an older version cannot come back. Markers have no day, so
+    they lie in a partition of their own, and a merge opens only that one and the days it changes.
     """
 
     parse: Callable[[DataFrame], DataFrame]
@@ -48,8 +49,9 @@ class LatestDeliveries:
         may be merged in any order and more than once.
         """
         journal.recover()
-        deliveries = accepted(screen(self.parse(files), refused_path))
-        markers = journal.table.read().where("is_marker")
+        screened = screen(self.parse(files), refused_path)
+        deliveries = accepted(screened)
+        markers = journal.table.read_days([None]).where("is_marker")
         contenders = deliveries.select(*_VERSION, F.lit(False).alias("is_stored")).union(
             markers.select(*_VERSION, F.lit(True))
         )
@@ -57,11 +59,12 @@ class LatestDeliveries:
         winners = checkpointed(latest.where("NOT is_stored").select("file_id"))
 
         newer = deliveries.join(broadcast_if_small(winners), "file_id", "left_semi")
-        rows = self.rows_of(newer, _VERSION).withColumn("is_marker", F.lit(False))
+        day = F.col("received_at").cast("date").alias("received_on")
+        rows = self.rows_of(newer, _VERSION).select("*", day, F.lit(False).alias("is_marker"))
         new_markers = newer.select(*_VERSION, F.lit(True).alias("is_marker"))
         merged = rows.unionByName(new_markers, allowMissingColumns=True)
-        dated = merged.withColumn("received_on", F.col("received_at").cast("date"))
-        journal.merge_by_key(dated, "file_path")
+        journal.merge_by_key(merged, "file_path", markers.select("file_path", day))
+        release(screened, winners)
 
 
 PET_FILES = LatestDeliveries(pets.parse_pet_files, pets.flat_pets, pets.FLAT_SCHEMA)

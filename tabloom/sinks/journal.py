@@ -81,11 +81,12 @@ class Journal:
         touch(self.spark, f"{step}/_DONE")
         release(pending)
 
-    def merge_by_key(self, rows: DataFrame, key: str) -> None:
+    def merge_by_key(self, rows: DataFrame, key: str, whereabouts: DataFrame | None = None) -> None:
         """Put ``rows`` in place of all stored rows that have one of their keys, on any day.
 
-        Only the key column of the table is read to find the days concerned; the rest stay as they
-        are. Stored rows without a key are kept. ``rows`` is read twice.
+        ``whereabouts`` lists the stored keys with their days. Without it, the table's key column is
+        read to find the days concerned. Other days stay as they are, and so do stored rows without
+        a key. ``rows`` is read twice.
         """
         self.recover()
         day = column(self.table.day_col)
@@ -93,13 +94,12 @@ class Journal:
         # Many keys, being stored, join by two plain shuffles, whose hot parts Spark splits.
         placed = checkpointed(incoming.select(column(key), day).distinct())
         keys = broadcast_if_small(placed.select(column(key)))
-        replaced = filter_present(self.table.read(), key).join(keys, key, "left_semi")
+        whereabouts = self.table.read() if whereabouts is None else whereabouts
+        replaced = filter_present(whereabouts, key).join(keys, key, "left_semi")
 
         days = distinct_days(replaced.select(day).union(placed.select(day)), self.table.day_col)
-        stored = self.table.read_days(days)
-        kept = filter_present(stored, key).join(keys, key, "left_anti")
-        merged = incoming.unionByName(kept).unionByName(stored.where(column(key).isNull()))
-        self.replace(days, merged)
+        kept = self.table.read_days(days).join(keys, key, "left_anti")
+        self.replace(days, incoming.unionByName(kept))
         release(placed)
 
     def replace(self, days: Collection[Day], rows: DataFrame) -> None:

@@ -97,6 +97,15 @@ def recording(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]:
     work.rows_written = sum(task["Output Metrics"]["Records Written"] for task in tasks)
 
 
+@contextmanager
+def unreadable(file: Path) -> Iterator[None]:
+    """Blank out a file for the block, so that any job which opens it fails."""
+    content = file.read_bytes()
+    file.write_bytes(bytes(len(content)))
+    yield
+    file.write_bytes(content)
+
+
 @contextmanager
 def stopping(owner: type, method: str, after: bool = False):
     """Expect the block to be cut short at its first call of a method, or just ``after`` it."""

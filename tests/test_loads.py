@@ -7,6 +7,8 @@ import datetime as dt
 import shutil
 import uuid
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -22,9 +24,9 @@ from tabloom.sinks.journal import Journal
 from tabloom.sinks.parts import PartedTable
 from tabloom.sinks.target import ALL_DAYS
 from tabloom.sources.landing import DELIVERY_SCHEMA, READING_CELLS_SCHEMA, SCHEMAS
-from tests.support.checks import assert_same_rows, rows_of, stopping
+from tests.support.checks import assert_same_rows, rows_of, stopping, unreadable
 
-AS_OF = dt.date(2024, 1, 30)
+AS_OF, THIRD = dt.date(2024, 1, 30), dt.date(2024, 1, 3)
 EARLIER = {"a": 26, "b": 27, "c": 29, "n": None}
 
 
@@ -282,6 +284,9 @@ def test_an_old_delivery_cannot_undo_a_newer_one_that_has_no_pets(spark, tmp_pat
     table, refused = pets.table(spark, new_name()), str(tmp_path / "refused")
     journal, one_pet = Journal(table, str(tmp_path / "journal")), '{"pets": [{"name": "Rex"}]}'
     deliver((2, "emptied", "{}"), (3, "kept", one_pet))
-    deliver((1, "emptied", one_pet), (3, "kept", one_pet), (4, "kept", '{"pets": ['))
+    (untouched_day,) = (Path(urlparse(file).path) for file in table.read_days([THIRD]).inputFiles())
+    with unreadable(untouched_day):
+        deliver((5, "other", "{}"))
+        deliver((1, "emptied", one_pet), (3, "kept", one_pet), (4, "kept", '{"pets": ['))
     assert rows_of(pets.read(table)) == [("kept", 3, "", "", "Rex", "", "")]
     assert rows_of(spark.read.parquet(refused).select("file_id", "status")) == [(4, "malformed")]

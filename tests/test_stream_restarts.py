@@ -14,7 +14,7 @@ from tabloom.sources.landing import DELIVERY_SCHEMA, SCHEMAS
 from tabloom.sources.replay import BATCH_BYTES_SETTING, slices_for
 from tabloom.streaming import deliveries, loads, readings
 from tabloom.streaming.job import StreamJob
-from tests.support.checks import assert_same_rows, part_files, rows_of, stopping
+from tests.support.checks import assert_same_rows, part_files, rows_of, stopping, unreadable
 
 NOON = dt.datetime(2024, 1, 10, 12)
 TENTH, FIRST = dt.date(2024, 1, 10), dt.date(2024, 1, 1)
@@ -138,11 +138,9 @@ def test_batches_open_no_other_day_and_leave_few_files(spark, tmp_path, monkeypa
     job.prepare()
     take(0, EARLY_READINGS)
     (other_day,) = part_files(tmp_path / store / "day=2024-01-20")
-    content = other_day.read_bytes()
-    other_day.write_bytes(bytes(len(content)))
-    for number in (1, 2, 2, 3, 4):
-        take(number, [(f"r{number}", "R", "10-01-2024 11:05", "5", "in", NOON)])
-    other_day.write_bytes(content)
+    with unreadable(other_day):
+        for number in (1, 2, 2, 3, 4):
+            take(number, [(f"r{number}", "R", "10-01-2024 11:05", "5", "in", NOON)])
 
     assert len(part_files(tmp_path / store / "day=2024-01-10")) <= 2
     counts = [getattr(row, "readings", 1) for row in job.result().collect()]
