@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.sinks.day_table import DayTable, name_for
 from tabloom.sinks.journal import Journal
-from tabloom.workspace import exists, files_and_bytes
+from tabloom.workspace import files_and_bytes
 
 SPARE_FILES = 8
 _BYTES_PER_FILE = 8 * 2**20
@@ -23,8 +23,7 @@ class DayStore(DayTable):
     def recover(self) -> None:
         """Create or pick up the table, and finish an append or a compaction that was stopped."""
         self.journal.recover()
-        if exists(self.spark, f"{self.location}/_temporary"):
-            self.settle()
+        self.settle()
 
     def compact(
         self, days: Collection[dt.date], fold: Callable[[DataFrame], DataFrame] | None = None

@@ -23,7 +23,6 @@ from tabloom.workspace import (
     release,
     same_file_system,
     saved,
-    shared_folder,
     touch,
 )
 
@@ -54,6 +53,11 @@ def name_for(folder: str) -> str:
     return f"tabloom_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
 
 
+def _day_of(partition: str) -> Day:
+    value = partition.partition("=")[2]
+    return None if value == _UNDATED_PARTITION else dt.date.fromisoformat(value)
+
+
 def _sql_literal(day: Day) -> str:
     return "NULL" if day is None else f"DATE '{day.isoformat()}'"
 
@@ -69,8 +73,8 @@ class DayTable(Target):
     left in the table's place is picked up likewise.
 
     An existing table that is not partitioned by day alone keeps its definition. A load then saves
-    the table's new contents and overwrites it whole; :meth:`ensure_table` finishes an overwrite
-    that was stopped.
+    the table's new contents in ``<its folder>_overwrites`` and overwrites it whole.
+    :meth:`ensure_table` finishes an overwrite that was stopped.
     """
 
     def __init__(
@@ -131,8 +135,7 @@ class DayTable(Target):
         if not self._is_by_day:
             return distinct_days(self.read(), self.day_col)
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = (partition.partition("=")[2] for (partition,) in partitions)
-        return {None if day == _UNDATED_PARTITION else dt.date.fromisoformat(day) for day in values}
+        return {_day_of(partition) for (partition,) in partitions}
 
     def append_rows(self, rows: DataFrame) -> None:
         self._insert(rows, overwrite=False)
@@ -174,22 +177,19 @@ class DayTable(Target):
         is_plain = self._is_by_day and is_parquet and "num_buckets" not in self._details
         return is_plain and same_file_system(self.spark, folder, self._details["location"])
 
+    def save_partitions(self, rows: DataFrame, new_folder: str) -> DataFrame:
+        """Write the rows outside the table, but laid out as it would store them."""
+        with settings(rows.sparkSession, _WRITE_SETTINGS):
+            return saved(self._by_day(rows), new_folder, self.day_col)
+
     def take_files(self, folder: str) -> None:
-        """Move in partitions of :meth:`as_stored` rows. After a stop, this moves in the rest."""
+        """Move in what :meth:`save_partitions` wrote. After a stop, this moves in the rest."""
         move_contents(self.spark, folder, self._details["location"])
-        self.spark.catalog.recoverPartitions(self.name)
-
-    def as_stored(self, rows: DataFrame) -> DataFrame:
-        """The rows with the table's columns in order and type; null in any further ones it has."""
-        require_columns(rows, self.columns)
-        return rows.select(
-            *(
-                (column(f.name) if f.name in self.columns else F.lit(None))
-                .cast(f.dataType)
-                .alias(f.name)
-                for f in self.spark.table(self.name).schema
-            )
-        )
+        names = child_names(self.spark, self._details["location"])
+        if new := {_day_of(name) for name in names if "=" in name} - self.stored_days():
+            partitions = " ".join(map(self._partition, new))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.name)
 
     def settle(self) -> None:
         """Make everything visible that an interrupted append left behind.
@@ -221,7 +221,7 @@ class DayTable(Target):
     def _overwrite_whole(self, is_replaced: Column, rows: DataFrame) -> None:
         kept = self.spark.table(self.name).where(~F.coalesce(is_replaced, F.lit(False)))
         step = self._overwrite_step(0)
-        contents = saved(kept.union(self.as_stored(rows)), f"{step}/rows")
+        contents = saved(kept.union(self._as_stored(rows)), f"{step}/rows")
         self._finish_overwrite()
         release(contents)
 
@@ -236,20 +236,32 @@ class DayTable(Target):
 
     def _overwrite_step(self, offset: int) -> str:
         """The folder for the contents of the next overwrite, or with -1 of the latest one."""
-        steps = f"{shared_folder(self.spark)}/{name_for(self._details['location'])}"
+        steps = self._details["location"].rstrip("/") + "_overwrites"
         return f"{steps}/{len(child_names(self.spark, steps)) + offset}"
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows with the table's columns in order and type; null in any further ones it has."""
+        require_columns(rows, self.columns)
+        fields = self.spark.table(self.name).schema
+        values = [column(f.name) if f.name in self.columns else F.lit(None) for f in fields]
+        return rows.select(*(v.cast(f.dataType).alias(f.name) for v, f in zip(values, fields)))
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
         # Rebalancing brings each day together, and splits a large day over as many tasks as needed.
-        by_day = self.as_stored(rows).hint("rebalance", column(self.day_col))
+        return self._as_stored(rows).hint("rebalance", column(self.day_col))
+
+    def _partition(self, day: Day) -> str:
+        return f"PARTITION ({quoted(self.day_col)} = {_sql_literal(day)})"
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         with settings(rows.sparkSession, _WRITE_SETTINGS):
-            by_day.write.insertInto(self.name, overwrite=overwrite)
+            self._by_day(rows).write.insertInto(self.name, overwrite=overwrite)
         self.spark.catalog.refreshTable(self.name)
 
     def _drop(self, days: Collection[Day]) -> None:
         if not days:
             return
-        partitions = [f"PARTITION ({quoted(self.day_col)} = {_sql_literal(day)})" for day in days]
+        partitions = list(map(self._partition, days))
         if self._details["type"] != "MANAGED":
             # Dropping an external partition keeps its files, which the next write would revive.
             cells = ["NULL"] * (len(self.spark.table(self.name).columns) - 1)

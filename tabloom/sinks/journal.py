@@ -107,10 +107,9 @@ class Journal:
 
         The rows are written once, already partitioned, and their files then move into the table.
         """
-        step, day = self._next_step(), self.table.day_col
+        step = self._next_step()
         write_parquet(literal_rows(self.spark, zip(days), "day date"), f"{step}/days")
-        by_day = self.table.as_stored(rows).hint("rebalance", column(day))
-        replacement = saved(by_day, f"{step}/rows", day)
+        replacement = self.table.save_partitions(rows, f"{step}/rows")
         touch(self.spark, f"{step}/_READY")
         self._publish(step, days)
         touch(self.spark, f"{step}/_DONE")
