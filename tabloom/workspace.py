@@ -8,6 +8,7 @@ import logging
 import tempfile
 import uuid
 import weakref
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -183,6 +184,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file at a path that is not in use."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(content)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it is absent."""
     file_system, location = _locate(spark, folder)
