@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.llm import exact_dedup, packing, quality, queries, simhash, suffix_dedup
-from tabloom.llm.tasks import stored
+from tabloom.llm.storing import stored
 from tabloom.workspace import release, write_parquet
 
 

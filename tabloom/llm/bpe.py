@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.llm.rows import keyed
-from tabloom.llm.tasks import columns_of, map_texts, stored
+from tabloom.llm.storing import stored
+from tabloom.llm.tasks import columns_of, map_texts
 from tabloom.llm.tokenizer import shipped_codec
 
 LEAF_CHARS = 32_768

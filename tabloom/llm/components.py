@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.llm.tasks import gathered, map_batches, stored
+from tabloom.llm.storing import stored
+from tabloom.llm.tasks import gathered, map_batches
 from tabloom.workspace import release
 
 LINK_SCHEMA = "node long, root long"

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tabloom.llm.arrays import combined_hash
 from tabloom.llm.components import connected_components, spanning_stars
 from tabloom.llm.rows import with_chunks
-from tabloom.llm.tasks import columns_of, map_batches, stored
+from tabloom.llm.storing import stored
+from tabloom.llm.tasks import columns_of, map_batches
 
 CHUNK_VECTORS = 256
 _VECTORS_AT_ONCE = 1024

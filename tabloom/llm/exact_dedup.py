@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.llm.rows import KEY, kept_rows, keyed
-from tabloom.llm.tasks import stored
+from tabloom.llm.storing import stored
 from tabloom.operators.lookup import join_lookup
 
 # Every run of ASCII white space but a lone space, which needs no replacing.

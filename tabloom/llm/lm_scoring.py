@@ -21,7 +21,8 @@ from tabloom.llm.elias_fano import NgramTrie, mapped_table, save_table
 from tabloom.llm.ngram_blocks import BLOCK_SCHEMA, NOT_FOUND, Block, escape_mass
 from tabloom.llm.parcels import FAN_OUT, PARCEL_SCHEMA, Route, all_contents, contents
 from tabloom.llm.rows import keyed
-from tabloom.llm.tasks import gathered, map_batches, map_texts, stored
+from tabloom.llm.storing import stored
+from tabloom.llm.tasks import gathered, map_batches, map_texts
 from tabloom.llm.words import numbered
 from tabloom.session import literal_rows
 from tabloom.workspace import make_folder, qualified, release, scratch_folder, write_parquet

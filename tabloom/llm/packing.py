@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tabloom.llm.arrays import offsets_of, owners, ranges
 from tabloom.llm.bin_completion import pack_lengths
 from tabloom.llm.rows import keyed
-from tabloom.llm.tasks import map_texts, stored
+from tabloom.llm.storing import stored
+from tabloom.llm.tasks import map_texts
 from tabloom.llm.tokenizer import shipped_codec
 from tabloom.llm.words import cut_bytes
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tabloom.llm.logistic import fit_logistic, sigmoid
 from tabloom.llm.quality_signals import SIGNALS, text_signals
 from tabloom.llm.rows import KEY, keyed, labelled_sample, whole_row
-from tabloom.llm.tasks import columns_of, map_texts, stored
+from tabloom.llm.storing import stored
+from tabloom.llm.tasks import columns_of, map_texts
 from tabloom.operators.lookup import broadcast_if_small, join_lookup
 
 MAX_TRAINING_ROWS = 20_000

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import column
-from tabloom.llm.tasks import stored
+from tabloom.llm.storing import stored
 from tabloom.operators.lookup import broadcast_if_small
 
 KEY = ["rank", "tie"]

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.rows import whole_row, whole_text
-from tabloom.llm.tasks import ship_package, stored
+from tabloom.llm.storing import stored
+from tabloom.llm.tasks import ship_package
 from tabloom.operators.ordering import with_running_total
 from tabloom.session import literal_rows
 from tabloom.workspace import write_parquet
@@ -94,7 +95,7 @@ def fill_shards(loads: np.ndarray, capacities: np.ndarray) -> np.ndarray:
 
 def _place(groups: DataFrame, shards: int, lane_groups: int) -> DataFrame:
     """The ``shard`` of each ``group``. Loads are measured in fair shares of a shard."""
-    ship_package(groups.sparkSession.sparkContext)
+    ship_package(groups.sparkSession)
     n_groups, *totals = groups.agg(F.count("*"), *map(F.sum, _DIMENSIONS)).first()
     fair = {name: (total or 1) / shards for name, total in zip(_DIMENSIONS, totals, strict=True)}
     groups = groups.withColumns({name: F.col(name) / share for name, share in fair.items()})

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tabloom.llm.arrays import offsets_of, ranges
 from tabloom.llm.components import LINK_SCHEMA, connected_components, spanning_stars
 from tabloom.llm.rows import KEY, kept_rows, keyed, with_chunks
-from tabloom.llm.tasks import columns_of, map_batches, map_texts, stored
+from tabloom.llm.storing import stored
+from tabloom.llm.tasks import columns_of, map_batches, map_texts
 from tabloom.llm.words import split_words
 
 HASH_SEED = 42

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tabloom.llm.arrays import distinct, offsets_of, owners
 from tabloom.llm.parcels import FAN_OUT, PARCEL_SCHEMA, Route, all_contents, compressed, contents
 from tabloom.llm.rows import KEY, keyed, whole_row
+from tabloom.llm.storing import stored
 from tabloom.llm.suffix_segments import (
     MAX_WINDOW,
     AnchoredText,
@@ -25,7 +26,7 @@ from tabloom.llm.suffix_segments import (
     repeated_spans,
     without_copies,
 )
-from tabloom.llm.tasks import gathered, map_batches, slices_by_size, stored
+from tabloom.llm.tasks import gathered, map_batches, slices_by_size
 from tabloom.llm.words import cut_bytes, utf8
 from tabloom.workspace import release
 

@@ -1,7 +1,7 @@
-"""Run this package's Python code in Spark tasks, and store the results between steps."""
+"""Run this package's Python code in Spark tasks."""
 
-import functools
-import tempfile
+import io
+import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -9,51 +9,39 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabloom.llm.arrays import offsets_of, runs
-from tabloom.session import settings
-from tabloom.workspace import staged
+from tabloom.workspace import qualified, scratch_folder, write_file
 
 BATCH_BYTES = 2 * 2**20
 
-_STORING_SETTINGS = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Once a step's result is in the shared folder, its shuffle files only take up disk.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_supplied_contexts = weakref.WeakSet()
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` into the shared folder, where it outlives any executor, and read it back."""
-    with settings(df.sparkSession, _STORING_SETTINGS):
-        return staged(df)
-
-
-@functools.lru_cache(maxsize=1)
-def ship_package(context: SparkContext) -> tempfile.TemporaryDirectory:
-    """Send the library's code to the executors, so that they need not have it installed.
-
-    The returned folder holds the archive, which Spark serves for as long as the context lives.
-    """
-    package, folder = Path(__file__).parents[1], tempfile.TemporaryDirectory(prefix="tabloom-")
-    with zipfile.ZipFile(f"{folder.name}/tabloom-code.zip", "w", strict_timestamps=False) as code:
+def ship_package(spark: SparkSession) -> None:
+    """Send the library's code to the executors, so that they need not have it installed."""
+    if spark.sparkContext in _supplied_contexts:
+        return
+    package, archive = Path(__file__).parents[1], io.BytesIO()
+    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as code:
         for module in package.rglob("*.py"):
             code.write(module, module.relative_to(package.parent))
-    context.addPyFile(code.filename)
-    return folder
+    folder = qualified(spark, scratch_folder(spark))
+    # Spark wants a name of its own for each file that it ships.
+    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
+    write_file(spark, path, archive.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _supplied_contexts.add(spark.sparkContext)
 
 
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields tables or columns by name, in any castable type."""
-    ship_package(df.sparkSession.sparkContext)
+    ship_package(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def shipped_codec(spark: SparkSession, path: str) -> Callable[[], "Codec"]:
     """Broadcast a vocabulary file, and return the function by which tasks get its codec."""
-    ship_package(spark.sparkContext)
+    ship_package(spark)
     definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
     return lambda: _worker_codec(definition.value)
 

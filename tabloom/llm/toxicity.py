@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tabloom.llm.arrays import offsets_of, owners, runs
 from tabloom.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from tabloom.llm.rows import keyed, labelled_sample
-from tabloom.llm.tasks import map_texts, stored
+from tabloom.llm.storing import stored
+from tabloom.llm.tasks import map_texts
 from tabloom.llm.words import cut_bytes, numbered, split_words, utf8
 from tabloom.workspace import release
 
