@@ -24,6 +24,7 @@ from tabloom.llm.suffix_segments import (
     Windows,
     merged_spans,
     repeated_spans,
+    single_windows,
     without_copies,
 )
 from tabloom.llm.tasks import gathered, map_batches, slices_by_size
@@ -156,22 +157,29 @@ def _deal_segments(
 ) -> DataFrame:
     """Parcels of the segments around recurring anchors.
 
-    Copies within a block are settled on the spot. Their spans are the rows without a ``to``.
+    Copies within a block are settled on the spot. Their spans are the rows without a ``to``. What
+    is left around a hot anchor is routed window by window, so that a phrase which occurs everywhere
+    does not bring all its different surroundings to one task.
     """
+    schema = pa.schema({"to": pa.int64(), "payload": pa.binary()})
+
+    def parcels(segments: pa.Table, hot: np.ndarray) -> Iterator[pa.Table]:
+        segments, spans = without_copies(segments, windows)
+        yield pa.table({"to": [None], "payload": [compressed(pa.table(spans))]}, schema)
+        hashes = segments["hash"].to_numpy()
+        bucket, is_hot = (hashes % to_buckets.destinations).astype(np.int32), np.isin(hashes, hot)
+        addressed = segments.drop_columns("hash").append_column("to", [bucket])
+        yield pa.table(to_buckets.wrap(addressed.filter(~is_hot)))
+        for apart in single_windows(segments.filter(is_hot), windows):
+            yield from parcels(apart, hot[:0])
 
     def deal(block: pa.Table, replies: pa.Table) -> pa.Table:
-        parcels = [pa.schema({"to": pa.int64(), "payload": pa.binary()}).empty_table()]
         if not len(replies):
-            return parcels[0]
+            return schema.empty_table()
         anchors = all_contents(replies)
         hashes, is_hot = anchors["hash"].to_numpy(), anchors["is_hot"].to_numpy()
-        for segments in AnchoredText(all_contents(block), windows).segments(hashes, hashes[is_hot]):
-            segments, spans = without_copies(segments, windows)
-            bucket = (segments["hash"].to_numpy() % to_buckets.destinations).astype(np.int32)
-            addressed = segments.drop_columns("hash").append_column("to", [bucket])
-            settled = {"to": [None], "payload": [compressed(pa.table(spans))]}
-            parcels += [pa.table(to_buckets.wrap(addressed)), pa.table(settled, parcels[0].schema)]
-        return pa.concat_tables(parcels)
+        portions = AnchoredText(all_contents(block), windows).segments(hashes)
+        return pa.concat_tables(rows for some in portions for rows in parcels(some, hashes[is_hot]))
 
     return blocks.groupBy("block").cogroup(repeated.groupBy("to")).applyInArrow(deal, PARCEL_SCHEMA)
 

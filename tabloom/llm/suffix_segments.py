@@ -65,27 +65,13 @@ class AnchoredText:
         stretches = range(0, len(self.data) - windows.length + 1, _WINDOWS_AT_ONCE)
         found = [self._minimiser_runs(start, is_window) for start in stretches]
         self.anchors, self.starts, self.counts = map(np.concatenate, zip(*found, strict=True))
-        self.hashes = self._hashes(self.anchors, windows.anchor)
-
-    def segments(self, repeated: np.ndarray, hot: np.ndarray) -> Iterator[pa.Table]:
-        """The segments whose anchor hash is in ``repeated``, each with a ``hash`` to route it by.
-
-        Those of ``hot`` anchors are cut into single windows and routed by all their bytes, so a
-        phrase that occurs everywhere does not bring all its different surroundings to one task.
-        """
-        is_hot = np.isin(self.hashes, hot)
-        whole = np.flatnonzero(np.isin(self.hashes, repeated) & ~is_hot)
-        single = np.flatnonzero(is_hot)[owners(self.counts[is_hot])]
-        single_starts = ranges(self.starts[is_hot], self.counts[is_hot])
+        self.hashes = _hashes(sliding_window_view(self.data, windows.anchor)[self.anchors])
 
+    def segments(self, repeated: np.ndarray) -> Iterator[pa.Table]:
+        """The segments whose anchor's ``hash`` is in ``repeated``, a portion at a time."""
+        wanted = np.flatnonzero(np.isin(self.hashes, repeated))
         step = _CONTEXT_BYTES_AT_ONCE // self.windows.width
-        for at in range(0, len(whole), step):
-            run = whole[at : at + step]
-            yield self._table(run, self.starts[run], self.counts[run], self.hashes[run])
-        for at in range(0, len(single), step):
-            starts = single_starts[at : at + step]
-            hashes = self._hashes(starts, self.windows.length)
-            yield self._table(single[at : at + step], starts, 1, hashes)
+        return (self._table(wanted[at : at + step]) for at in range(0, len(wanted), step))
 
     def _minimiser_runs(self, start: int, is_window: np.ndarray) -> tuple[np.ndarray, ...]:
         """The anchor, first window and number of windows of each segment in one stretch."""
@@ -107,34 +93,37 @@ class AnchoredText:
         firsts, counts = firsts[is_window[firsts]], counts[is_window[firsts]]
         return start + (least[firsts] & 0xFFFF).astype(np.int64), start + firsts, counts
 
-    def _hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
-        return combined_hash(machine_words(sliding_window_view(self.data, length)[starts]).T)
-
-    def _table(
-        self, run: np.ndarray, starts: np.ndarray, counts: np.ndarray | int, hashes: np.ndarray
-    ) -> pa.Table:
-        slack, width = self.windows.slack, self.windows.width
-        origin = self.anchors[run] - slack
-        first = (starts - origin).astype(np.int16)
-        last = (first + counts - 1).astype(np.int16)
-        columns = np.arange(width, dtype=np.int16)
-        is_inside = (columns >= first[:, None]) & (columns < last[:, None] + self.windows.length)
-        around = sliding_window_view(np.pad(self.data, slack), width)[self.anchors[run]]
-        buffers = [None, pa.py_buffer(around * is_inside)]
+    def _table(self, chosen: np.ndarray) -> pa.Table:
+        anchors, starts, slack = self.anchors[chosen], self.starts[chosen], self.windows.slack
+        origin = anchors - slack
+        around = sliding_window_view(np.pad(self.data, slack), self.windows.width)[anchors]
+        first, last = starts - origin, starts - origin + self.counts[chosen] - 1
         piece = np.searchsorted(self.offsets, starts, side="right") - 1
         return pa.table(
             {
                 "rank": self.pieces["rank"].take(piece),
                 "tie": self.pieces["tie"].take(piece),
                 "origin": origin - self.offsets[piece] + self.pieces["offset"].to_numpy()[piece],
-                "first": first,
-                "last": last,
-                "context": pa.Array.from_buffers(pa.binary(width), len(run), buffers),
-                "hash": hashes,
+                **_extents(around, first, last, self.windows),
+                "hash": self.hashes[chosen],
             }
         )
 
 
+def single_windows(segments: pa.Table, windows: Windows) -> Iterator[pa.Table]:
+    """Each window as a segment of its own, whose ``hash`` is that of all its bytes."""
+    step = _CONTEXT_BYTES_AT_ONCE // windows.width // (windows.slack + 1) + 1
+    for at in range(0, len(segments), step):
+        some = segments.slice(at, step)
+        first, last = (some[name].to_numpy().astype(np.int64) for name in ("first", "last"))
+        rows, columns = owners(last - first + 1), ranges(first, last - first + 1)
+        contexts = _contexts(some, windows)
+        hashes = _hashes(sliding_window_view(contexts, windows.length, axis=1)[rows, columns])
+        ages = {name: some[name].take(rows) for name in _AGE}
+        extents = _extents(contexts[rows], columns, columns, windows)
+        yield pa.table({**ages, **extents, "hash": hashes})
+
+
 def without_copies(segments: pa.Table, windows: Windows) -> tuple[pa.Table, dict]:
     """The earliest of each set of identical segments, and the spans that the later ones cover."""
     segments = segments.sort_by([(name, "ascending") for name in _AGE])
@@ -155,8 +144,7 @@ def repeated_spans(segments: pa.Table, windows: Windows) -> dict:
     the reversed prefixes that end there. Two windows are equal if they reach equally far to the
     left and lie in the same run of long enough common prefixes in both suffix arrays.
     """
-    data, _ = utf8(segments["context"].combine_chunks())
-    contexts = data.reshape(-1, windows.width)
+    contexts = _contexts(segments, windows)
     order, ahead = suffix_array(contexts[:, windows.slack :])
     shares_anchor = np.maximum(ahead, np.append(ahead[1:], 0)) >= windows.anchor
     order, ahead = order[shares_anchor], ahead[shares_anchor]
@@ -194,6 +182,24 @@ def merged_spans(
     return order[opens], starts[order[opens]], (reach - shift)[np.roll(opens, -1)]
 
 
+def _hashes(rows: np.ndarray) -> np.ndarray:
+    return combined_hash(machine_words(rows).T)
+
+
+def _contexts(segments: pa.Table, windows: Windows) -> np.ndarray:
+    return utf8(segments["context"].combine_chunks())[0].reshape(-1, windows.width)
+
+
+def _extents(around: np.ndarray, first: np.ndarray, last: np.ndarray, windows: Windows) -> dict:
+    """``first``, ``last`` and the ``context``, in which bytes outside those windows are zero."""
+    first, last = first.astype(np.int16), last.astype(np.int16)
+    columns = np.arange(windows.width, dtype=np.int16)
+    is_inside = (columns >= first[:, None]) & (columns < last[:, None] + windows.length)
+    buffers = [None, pa.py_buffer(around * is_inside)]
+    context = pa.Array.from_buffers(pa.binary(windows.width), len(around), buffers)
+    return {"first": first, "last": last, "context": context}
+
+
 def _ages(segments: pa.Table) -> np.ndarray:
     """Dense ranks of sorted segments; the same place in repeats of a row has the same age."""
     return np.cumsum(starts_run(*(segments[name].to_numpy() for name in _AGE)))
