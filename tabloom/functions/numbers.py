@@ -21,7 +21,7 @@ def try_number(text: Column) -> Column:
     # Fewer than 18 characters reach the limit only by an exponent, so most cells are cast once.
     is_short = (F.octet_length(text) < 18) & ~text.contains("e") & ~text.contains("E")
     # A number just below the limit rounds up to it as a double, but its digits start with a nine.
-    rounds_up = (F.abs(value) == NUMBER_LIMIT) & text.rlike(r"\A[^1-9]*+9")
+    rounds_up = (F.abs(value) == NUMBER_LIMIT) & F.ltrim(text, F.lit(" \t+-.0")).startswith("9")
     is_small = is_short | (F.abs(value) < NUMBER_LIMIT) | rounds_up
     return F.when(text.rlike(NUMBER_PATTERN) & is_small, value)
 
