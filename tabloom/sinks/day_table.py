@@ -167,7 +167,7 @@ class DayTable(Target):
     def remove(self, days: Collection[Day]) -> None:
         """Remove all rows of the given days."""
         if self._is_by_day:
-            self._drop(days)
+            self._drop(self.stored_days().intersection(days))
         elif days:
             self._overwrite_whole(is_one_of(self.day_col, days), self.read().limit(0))
 
