@@ -11,7 +11,7 @@ from tabloom.llm.bin_completion import pack_lengths
 from tabloom.llm.rows import keyed
 from tabloom.llm.storing import stored
 from tabloom.llm.tasks import map_texts
-from tabloom.llm.tokenizer import shipped_codec
+from tabloom.llm.tokenizer import ENCODING_BATCH_BYTES, shipped_codec
 from tabloom.llm.words import cut_bytes
 
 POOL_PIECES = 16_384
@@ -100,4 +100,4 @@ def _pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int)
         }
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_texts(keyed(docs).select("doc_id", "text"), cut_pieces, schema)
+    return map_texts(keyed(docs).select("doc_id", "text"), cut_pieces, schema, ENCODING_BATCH_BYTES)

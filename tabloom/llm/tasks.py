@@ -47,6 +47,8 @@ def map_batches(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from pa.table(columns).select(arrow_schema.names).cast(arrow_schema).to_batches()
+        # The worker lives on, and Arrow would keep this task's memory for itself.
+        pa.default_memory_pool().release_unused()
 
     typed.__name__ = function.__name__
     return df.mapInArrow(typed, schema)

@@ -3,6 +3,7 @@
 import functools
 import itertools
 import os
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -16,9 +17,14 @@ from tabloom.llm.arrays import offsets_of
 from tabloom.llm.tasks import ship_package
 from tabloom.llm.words import cut_bytes, numbered, utf8
 
+# Words repeat more within larger batches, and each is looked up once per batch.
+ENCODING_BATCH_BYTES = 6 * 2**20
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_AT_ONCE = 512
-_PROBE = "It's 1234567 o'clock,  dear   world!\n\nÉtude\t—  naïve 東京 .\n\n \r\n x "
+_WORDS_AT_ONCE = 256
+# Cut off from the letters before them, these marks do not multiply the words to remember.
+_MARKS = "!#$%&()*+,./:;?"
+_PROBE = "It's 12345 o'clock,  my   dear!\n\nÉtude\t— naïve 東京 .\n\n \r\n " + "x".join(_MARKS)
+_IS_MARK = bytes(chr(byte) in _MARKS for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,8 +49,8 @@ def _worker_codec(definition: str) -> "Codec":
 class Codec:
     """A tokenizer without special tokens added, truncation or padding, that remembers words.
 
-    Texts are cut before white space only for a tokenizer that shows on a probe that this changes
-    nothing. Any other gets each text whole.
+    Texts are cut into words only for a tokenizer that shows on a probe that it splits them at the
+    same places itself. Any other gets each text whole.
     """
 
     def __init__(self, definition: str):
@@ -52,8 +58,7 @@ class Codec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._ids_by_word: dict[bytes, bytes] = {}
-        by_words = self._encode_by_words(pa.array([_PROBE]))[0].as_py()
-        self._cuts_at_spaces = by_words == self.encode_one(_PROBE)
+        self._splits_words = self._agrees_on_probe()
 
     def encode_one(self, text: str) -> list[int]:
         """The ids of one text, straight from the tokenizer."""
@@ -61,7 +66,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        if self._cuts_at_spaces:
+        if self._splits_words:
             return self._encode_by_words(texts)
         return pa.array(self._encode_whole(texts.to_pylist()), pa.list_(pa.int32()))
 
@@ -81,42 +86,60 @@ class Codec:
         ids = range(self.tokenizer.get_vocab_size())
         return pa.array(map(self.tokenizer.id_to_token, ids), pa.string())
 
+    def _agrees_on_probe(self) -> bool:
+        splitter, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder()
+        specials = pa.array([token.content for token in added.values()], pa.string())
+        if splitter is None or len(_cut_words(specials)[0]) > len(specials):
+            return False
+        if any(token.lstrip or token.rstrip for token in added.values()):
+            return False
+        words = _cut_words(pa.array([_PROBE]))[0].cast(pa.string()).to_pylist()
+        whole, *parts = ([p for p, _ in splitter.pre_tokenize_str(t)] for t in [_PROBE, *words])
+        same_ids = sum(self._encode_whole(words), []) == self.encode_one(_PROBE)
+        return same_ids and sum(parts, []) == whole
+
     def _encode_whole(self, texts: list[str]) -> list[list[int]]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
-        data, offsets = utf8(texts)
-        is_cut = np.append(_ends_word(data), False)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words, occurrences = numbered(cut_bytes(data, cuts))
-        ids = self._word_ids(words.to_numpy(zero_copy_only=False).tolist()).take(occurrences)
-        text_offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-        return pa.ListArray.from_arrays(text_offsets, ids.values)
-
-    def _word_ids(self, words: list[bytes]) -> pa.ListArray:
+        occurrences, first_words = _cut_words(texts)
+        words, word = numbered(occurrences)
+        ids = self._word_ids(words.to_numpy(zero_copy_only=False)).take(word)
+        return pa.ListArray.from_arrays(ids.offsets.to_numpy()[first_words], ids.values)
+
+    def _word_ids(self, words: np.ndarray) -> pa.ListArray:
         known = self._ids_by_word
         if len(known) > _REMEMBERED_WORDS:
             # Frequent words are met early, so the latest ones are those to forget.
             for _ in range(len(known) - _REMEMBERED_WORDS * 3 // 4):
                 known.popitem()
-        unknown = list(itertools.filterfalse(known.__contains__, words))
-        for some in itertools.batched(unknown, _WORDS_AT_ONCE):
-            ids = pa.array(self._encode_whole(list(map(bytes.decode, some))), pa.list_(pa.int32()))
-            packed = cut_bytes(ids.values.to_numpy(), 4 * ids.offsets.to_numpy().astype(np.int64))
-            known.update(zip(some, packed.to_numpy(zero_copy_only=False), strict=True))
-        data, offsets = utf8(pa.array(list(map(known.__getitem__, words)), pa.large_binary()))
+        found = []
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[start : start + _WORDS_AT_ONCE].tolist()
+            if unknown := list(itertools.filterfalse(known.__contains__, some)):
+                encoded = self._encode_whole(list(map(bytes.decode, unknown)))
+                known.update(zip(unknown, [array("i", ids).tobytes() for ids in encoded]))
+            found.append(pa.array(list(map(known.__getitem__, some)), pa.large_binary()))
+        data, offsets = utf8(pa.chunked_array(found, pa.large_binary()).combine_chunks())
         return pa.ListArray.from_arrays(offsets // 4, data.view(np.int32))
 
 
-def _ends_word(data: np.ndarray) -> np.ndarray:
-    """Whether each byte is a space or line feed after a character that is surely no white space.
+def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' bytes cut where a word ends, and the number of the first piece of each text.
 
-    White space beyond ASCII starts with the byte C2 if it has two, and E1 to E3 if it has three.
+    A word ends at a mark after an ASCII letter, and at a space or line feed after a character that
+    is surely no white space. White space beyond ASCII starts with the byte C2 if it has two bytes,
+    and with E1 to E3 if it has three.
     """
+    data, offsets = utf8(texts)
     ends = (data == 0x20) | (data == 0x0A)
     ends[1:] &= data[:-1] > 0x20
     ends[2:] &= data[:-2] != 0xC2
     ends[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    return ends
+    is_letter = (data | 0x20) - ord("a") < 26
+    ends[1:] |= is_letter[:-1] & np.frombuffer(data[1:].tobytes().translate(_IS_MARK), bool)
+    ends = np.append(ends, False)
+    ends[offsets] = True
+    cuts = np.flatnonzero(ends)
+    return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tabloom.llm import bpe
 from tabloom.llm.tokenizer import Codec
@@ -17,8 +18,9 @@ from tests.llm.corpus import prose
 
 # Pieces that interact across a cut: contractions, combining marks, white space and special tokens.
 FRAGMENTS = (
-    "a", "the", "ing", "'", "s", "'ll", "1", "!", ".", " ", "\n", "\t", " ", " ", "\u0085",
-    "é", "́", "̣", "Σ", "İ", "東", "🙂", "ᄀ", "ᅡ", "<|endoftext|>", "\x1c",
+    "a", "the", "ing", "'", "s", "'ll", "1", "!", ".", "Σ", "İ", "東", "🙂", "<|endoftext|>",
+    " ", "\n", "\t", "\x1c", "\u0085", "\u00a0", "\u2003",
+    "e\u0301", "\u0301", "\u0323", "\u1100", "\u1161",
 )
 RUNS = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 37, 150]))
 TEXTS = st.lists(RUNS, max_size=60).map("".join)
@@ -61,6 +63,17 @@ def test_joins_encode_only_a_small_part_again(vocabulary, gap):
     assert 0 < sum(encoded) < len(text) / 5
 
 
+@pytest.mark.parametrize(
+    "splitter", [None, pre_tokenizers.ByteLevel(use_regex=False), pre_tokenizers.ByteLevel(True)]
+)
+def test_a_tokenizer_that_splits_differently_gets_whole_texts(vocabulary, splitter):
+    tokenizer = Tokenizer.from_file(vocabulary)
+    tokenizer.pre_tokenizer = splitter
+    codec, text = Codec(tokenizer.to_str()), prose(8, 200)
+    assert codec.encode(pa.array([text])).to_pylist() == [ids_of(codec, text)]
+    assert codec_of(vocabulary)._splits_words
+
+
 def test_documents_are_encoded_and_decoded_as_the_tokenizer_does(docs, rows, vocabulary):
     codec, wanted = codec_of(vocabulary), Counter()
     for doc_id, text in rows:
