@@ -7,6 +7,10 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
 
 
+class MissingTableError(LookupError):
+    """A table that the job must not create does not exist."""
+
+
 class BadRowsError(ValueError):
     """An input has cells that are neither missing nor valid. ``rows`` holds the offending rows."""
 

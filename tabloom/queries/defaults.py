@@ -23,11 +23,16 @@ def landed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return good_readings(read_landed(spark, data_dir, "sensor_readings"))
 
 
+def run_database(spark: SparkSession, folder: str) -> str:
+    """The name of a catalog database of this run alone, whose tables lie in the run's folder."""
+    database = name_for(folder)
+    statement = f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder"
+    spark.sql(statement, args={"folder": f"{folder}/tables"})
+    return database
+
+
 def run_table(
     define: Callable[[SparkSession, str], DayTable], spark: SparkSession, folder: str
 ) -> DayTable:
     """A table of this run alone, in a catalog database of its own inside the run's folder."""
-    database = name_for(folder)
-    statement = f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder"
-    spark.sql(statement, args={"folder": f"{folder}/tables"})
-    return define(spark, f"{database}.target")
+    return define(spark, f"{run_database(spark, folder)}.target")

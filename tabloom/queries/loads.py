@@ -4,15 +4,11 @@ Each load has a table of its own, empty or a copy of ``stored_readings``, and re
 back from there. Called again with the same ``spark.tabloom.run.folder``, it resumes.
 """
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.errors import BadRowsError
 from tabloom.functions.csv_text import csv_record
 from tabloom.functions.times import midnight
 from tabloom.plans import history, loads, reconcile, redelivery, refresh
@@ -24,9 +20,7 @@ from tabloom.sinks.day_table import DayTable
 from tabloom.sinks.jdbc_table import Database
 from tabloom.sinks.journal import Journal
 from tabloom.sources.landing import read_landed
-from tabloom.workspace import exists, run_folder, touch, write_parquet
-
-log = logging.getLogger(__name__)
+from tabloom.workspace import exists, run_folder, touch
 
 DATABASE_URL_SETTING = "spark.tabloom.jdbc.url"
 DATABASE_TABLE = "clean_readings"
@@ -52,20 +46,10 @@ def _working_copy(spark: SparkSession, data_dir: str, job: str) -> tuple[DayTabl
     return target, out
 
 
-@contextmanager
-def _reporting_refusal(out: str) -> Iterator[None]:
-    """Turn a refused feed into a warning and a report; the target is then as it was."""
-    try:
-        yield
-    except BadRowsError as refusal:
-        write_parquet(refusal.rows, f"{out}/refused")
-        log.warning("%s; the rows are in %s/refused", refusal, out)
-
-
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the whole readings table with the cleaned feed."""
     target, out = _working_copy(spark, data_dir, "full_load")
-    with _reporting_refusal(out):
+    with loads.reporting_refusal(out):
         loads.full_load(_feed(spark, data_dir), target)
     return target.read()
 
@@ -73,7 +57,7 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the recent days of the readings table from the cleaned feed."""
     target, out = _working_copy(spark, data_dir, "incremental_load")
-    with _reporting_refusal(out):
+    with loads.reporting_refusal(out):
         loads.incremental_load(_feed(spark, data_dir), target, AS_OF)
     return target.read()
 
@@ -81,7 +65,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload a past month that lies beyond the incremental load's look-back."""
     target, out = _working_copy(spark, data_dir, "backfill_date_range")
-    with _reporting_refusal(out):
+    with loads.reporting_refusal(out):
         loads.backfill(_feed(spark, data_dir), target, BACKFILL_FIRST, BACKFILL_LAST)
     return target.read()
 
@@ -89,7 +73,7 @@ def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cleaned feed into the readings table by id."""
     target, out = _working_copy(spark, data_dir, "upsert_load")
-    with _reporting_refusal(out):
+    with loads.reporting_refusal(out):
         loads.upsert(_feed(spark, data_dir), Journal(target, f"{out}/journal"), f"{out}/without_id")
     return target.read()
 
@@ -151,7 +135,7 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "daily_summary_refresh")
     summary = run_table(refresh.summary_table, spark, out)
     refresh.build_summary(_stored(spark, data_dir), summary)
-    with _reporting_refusal(out):
+    with loads.reporting_refusal(out):
         refresh.refresh_summary(_feed(spark, data_dir), summary, AS_OF)
     return summary.read()
 
@@ -179,7 +163,7 @@ def database_load(
     database = database or _session_database(spark, out)
     target = loads.readings_database_table(spark, database, DATABASE_TABLE)
     loads.load_rows(_stored(spark, data_dir), target)
-    with _reporting_refusal(out):
+    with loads.reporting_refusal(out):
         loads.incremental_load(_feed(spark, data_dir), target, AS_OF)
     return reconcile.describe_days(target.read())
 
@@ -219,6 +203,6 @@ def table_restore_check(spark: SparkSession, data_dir: str) -> DataFrame:
     export_feed(stored, f"{out}/export")
     restored = run_table(loads.readings_table, spark, out)
     restored.ensure_table()
-    with _reporting_refusal(out):
+    with loads.reporting_refusal(out):
         loads.full_load(read_readings_csv(spark, f"{out}/export"), restored)
     return reconcile.compare_days(restored.read(), stored)

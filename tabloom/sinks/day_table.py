@@ -95,7 +95,10 @@ class DayTable(Target):
 
     def is_present(self) -> bool:
         """Whether the catalog has the table, or its folder is there to be picked up."""
-        return self.spark.catalog.tableExists(self.name) or exists(self.spark, self._home())
+        if self.spark.catalog.tableExists(self.name):
+            return True
+        home = self._home()
+        return exists(self.spark, home) or self._stopped_overwrite(home) is not None
 
     def ensure_table(self) -> None:
         if self.spark.catalog.tableExists(self.name):
@@ -108,7 +111,13 @@ class DayTable(Target):
             f"USING parquet PARTITIONED BY ({quoted(self.day_col)})"
         )
         home = self._home()
-        if self.location is None and not exists(self.spark, home):
+        if step := self._stopped_overwrite(home):
+            # The old files may be gone, and then only the saved contents show the definition.
+            make_folder(self.spark, home)
+            schema = self.spark.read.parquet(f"{step}/rows").schema
+            self.spark.catalog.createTable(self.name, home, "parquet", schema)
+            self.ensure_table()
+        elif self.location is None and not exists(self.spark, home):
             self.spark.sql(statement)
         elif any(name.endswith(".parquet") for name in child_names(self.spark, home)):
             self.spark.catalog.createTable(self.name, home, "parquet")
@@ -117,10 +126,12 @@ class DayTable(Target):
             make_folder(self.spark, home)
             self.spark.sql(f"{statement} LOCATION :location", args={"location": home})
             self.spark.catalog.recoverPartitions(self.name)
-            self._finish_overwrite()
 
     def read(self) -> DataFrame:
-        return select_columns(self.spark.table(self.name), self.columns)
+        return select_columns(self.read_all_columns(), self.columns)
+
+    def read_all_columns(self) -> DataFrame:
+        return self.spark.table(self.name)
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
         """The rows of the given days; other partitions are not opened."""
@@ -220,23 +231,28 @@ class DayTable(Target):
 
     def _overwrite_whole(self, is_replaced: Column, rows: DataFrame) -> None:
         kept = self.spark.table(self.name).where(~F.coalesce(is_replaced, F.lit(False)))
-        step = self._overwrite_step(0)
+        step = self._overwrite_step(self._details["location"], 0)
         contents = saved(kept.union(self._as_stored(rows)), f"{step}/rows")
         self._finish_overwrite()
         release(contents)
 
     def _finish_overwrite(self) -> None:
-        step = self._overwrite_step(-1)
-        if exists(self.spark, f"{step}/rows/_SUCCESS") and not exists(self.spark, f"{step}/_DONE"):
+        if step := self._stopped_overwrite(self._details["location"]):
             contents = self.spark.read.parquet(f"{step}/rows")
             in_order = select_columns(contents, self.spark.table(self.name).columns)
             with settings(self.spark, {_OVERWRITE_MODE: "static"}):
                 in_order.write.insertInto(self.name, overwrite=True)
             touch(self.spark, f"{step}/_DONE")
 
-    def _overwrite_step(self, offset: int) -> str:
+    def _stopped_overwrite(self, home: str) -> str | None:
+        """The folder of an overwrite that saved its contents but did not finish, if there is one."""
+        step = self._overwrite_step(home, -1)
+        is_saved = exists(self.spark, f"{step}/rows/_SUCCESS")
+        return step if is_saved and not exists(self.spark, f"{step}/_DONE") else None
+
+    def _overwrite_step(self, home: str, offset: int) -> str:
         """The folder for the contents of the next overwrite, or with -1 of the latest one."""
-        steps = self._details["location"].rstrip("/") + "_overwrites"
+        steps = home.rstrip("/") + "_overwrites"
         return f"{steps}/{len(child_names(self.spark, steps)) + offset}"
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, NumericType, StringType, StructType
 
@@ -97,19 +98,41 @@ class JdbcTable(Target):
             if not (word.isascii() and word.isidentifier()):
                 raise ValueError(f"not a plain SQL identifier: {word!r}")
 
+    def is_present(self) -> bool:
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+            fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
+            namespace, _, table = fold(self.name).rpartition(".")
+            found = catalog.getTables(None, namespace or connection.getSchema(), table, None)
+            while found.next():
+                if found.getString("TABLE_NAME") == table:
+                    return True
+            return False
+
     def ensure_table(self) -> None:
-        if not self._exists():
+        if not self.is_present():
             self._transact([self._create(self.name)])
 
     def read(self) -> DataFrame:
-        """The table's rows, read over several connections that each take a similar share."""
+        return select_columns(self.read_all_columns(), self.schema.names)
+
+    def read_all_columns(self) -> DataFrame:
+        """Read over several connections that each take a similar share.
+
+        Databases fold names in different ways, so those of further columns come in lower case.
+        """
         shares, options = self._shares(), self._options(fetchsize=_ROWS_PER_REQUEST)
         stored = self.spark.read.jdbc(
             self.database.url, self.name, predicates=shares, properties=options
         ).coalesce(self.database.connections)
-        spelled = {name.lower(): name for name in stored.columns}
+        declared = {f.name.lower(): f for f in self.schema}
         return stored.select(
-            *(column(spelled[f.name.lower()]).cast(f.dataType).alias(f.name) for f in self.schema)
+            *(
+                column(name).cast(f.dataType).alias(f.name)
+                if (f := declared.get(name.lower()))
+                else column(name).alias(name.lower())
+                for name in stored.columns
+            )
         )
 
     def append_rows(self, rows: DataFrame) -> None:
@@ -117,11 +140,27 @@ class JdbcTable(Target):
             self._transact(insert)
 
     def delete_days(self, days: DayRange) -> None:
-        self._transact([self._delete(days)])
+        self._delete_then(days, [])
 
     def replace_days(self, rows: DataFrame, days: DayRange) -> None:
         with self._staged(rows.where(days.covers(column(self.day_col)))) as insert:
-            self._transact([self._delete(days), *insert])
+            self._delete_then(days, insert)
+
+    def _delete_then(self, days: DayRange, statements: Sequence[str]) -> None:
+        """Remove a range of days and run the statements, all in one transaction."""
+        removal = self._delete(days)
+        with self._transaction() as connection:
+            try:
+                connection.createStatement().execute(removal)
+            except Py4JJavaError:
+                if not removal.startswith("TRUNCATE"):
+                    raise
+                # A trigger, a foreign key or a lack of rights may forbid only the truncation.
+                log.warning("%s cannot be truncated; deleting its rows instead", self.name)
+                connection.rollback()
+                connection.createStatement().execute(f"DELETE FROM {self.name}")
+            for statement in statements:
+                connection.createStatement().execute(statement)
 
     def _shares(self) -> list[str]:
         """Conditions that divide the rows: runs of small days, and parts of each large day."""
@@ -212,23 +251,17 @@ class JdbcTable(Target):
         dialect = jdbc.jdbc.JdbcDialects.get(self.database.url)
         return closing(dialect.createConnectionFactory(options).apply(-1))
 
-    def _exists(self) -> bool:
-        with self._connect() as connection:
-            catalog = connection.getMetaData()
-            fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
-            namespace, _, table = fold(self.name).rpartition(".")
-            found = catalog.getTables(None, namespace or connection.getSchema(), table, None)
-            while found.next():
-                if found.getString("TABLE_NAME") == table:
-                    return True
-            return False
-
     def _transact(self, statements: Sequence[str]) -> None:
+        with self._transaction() as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
+    @contextmanager
+    def _transaction(self) -> Iterator:
         with self._connect() as connection:
             connection.setAutoCommit(False)
             try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
+                yield connection
                 connection.commit()
             except BaseException:
                 connection.rollback()

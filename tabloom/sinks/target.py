@@ -45,13 +45,21 @@ class Target(ABC):
 
     day_col: str
 
+    @abstractmethod
+    def is_present(self) -> bool:
+        """Whether the table exists already."""
+
     @abstractmethod
     def ensure_table(self) -> None:
         """Create the table if it is absent. An existing one is never altered."""
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """The table's rows."""
+        """The table's rows, in the columns that loads fill."""
+
+    @abstractmethod
+    def read_all_columns(self) -> DataFrame:
+        """The table's rows as it defines them, with any further columns that it has."""
 
     @abstractmethod
     def append_rows(self, rows: DataFrame) -> None:
