@@ -9,11 +9,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from tabloom.errors import BadRowsError, MissingColumnsError
+from tabloom.errors import BadRowsError, MissingColumnsError, MissingTableError
 from tabloom.functions.times import LOOKBACK_DAYS
 from tabloom.operators.percentiles import HIGH, LOW
 from tabloom.operators.ranking import LIST_LENGTH
-from tabloom.plans import flatten_files, loads, pets
+from tabloom.plans import drop_folder, flatten_files, loads, pets, takeover
 from tabloom.plans.feed import export_feed, read_readings_csv
 from tabloom.plans.sensor_files import analyse_readings, analyse_sensor_files
 from tabloom.queries.index import ready_made_queries
@@ -26,6 +26,12 @@ from tabloom.workspace import RUN_FOLDER_SETTING, staged, write_parquet
 _WATCHERS = {"pets": FlattenPets, "nutrition": FlattenNutrition, "sensors": IngestSensorFiles}
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    landed = drop_folder.land_folder(args.folder, drop_folder.landing_table(spark, args.location))
+    refused = landed.where("NOT accepted")
+    print(f"{args.location}: {landed.count()} files landed, {refused.count()} of them refused")
+
+
 def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
     json, xml = (path and read_deliveries(spark, path) for path in (args.pets, args.nutrition))
     if args.pets and args.nutrition:
@@ -57,8 +63,10 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _target(spark: SparkSession, args: argparse.Namespace) -> Target:
-    if args.jdbc_url:
-        database = Database.from_settings(spark, args.jdbc_url)
+    database = args.jdbc_url and Database.from_settings(spark, args.jdbc_url)
+    if args.existing:
+        return takeover.existing_table(spark, args.table, database, args.location)
+    if database:
         return loads.readings_database_table(spark, database, args.table)
     table = loads.readings_table(spark, args.table, args.location)
     if table.is_present():
@@ -116,6 +124,9 @@ def _shared_options() -> list[argparse.ArgumentParser]:
         "--split", action="store_true", help="split large files; no cell may hold a line break"
     )
     table.add_argument("--table", required=True, help="the table's name")
+    table.add_argument(
+        "--existing", action="store_true", help="fail if the table is absent; never create it"
+    )
     place = table.add_mutually_exclusive_group()
     place.add_argument("--location", help="the table's folder, if the catalog does not manage it")
     place.add_argument("--jdbc-url", help="the database that holds the table")
@@ -134,6 +145,10 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         return options
 
+    land = command("land", _land, "add a drop folder's new and changed files to a table, as text")
+    land.add_argument("folder", help=f"holds the subfolders {', '.join(drop_folder.SOURCES)}")
+    land.add_argument("--location", required=True, help="the landing table's folder")
+
     flatten = command("flatten", _flatten, "flatten JSON and XML files into CSV", out)
     flatten.add_argument("--pets", help="JSON files of pets")
     flatten.add_argument("--nutrition", help="XML files of foods")
@@ -185,7 +200,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tabloom").setLevel(logging.INFO)
     try:
         args.run(SparkSession.builder.appName("tabloom").getOrCreate(), args)
-    except (BadRowsError, MissingColumnsError) as refusal:
+    except (BadRowsError, MissingColumnsError, MissingTableError) as refusal:
         print(refusal, file=sys.stderr)
         if isinstance(refusal, BadRowsError):
             refusal.rows.show()

@@ -25,6 +25,10 @@ class PartedTable:
         """Write or replace one part, and return its rows as read back."""
         return write_parquet(rows, self._folder(part))
 
+    def next_part(self) -> int:
+        """The number after that of the newest complete part; 1 if there is none."""
+        return (self._latest_part() or 0) + 1
+
     def read(self, before: int | None = None, all_columns: bool = False) -> DataFrame:
         """The rows of all parts, or of those ``before`` a number.
 

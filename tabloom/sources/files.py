@@ -1,16 +1,15 @@
 """Read raw CSV, JSON and XML files from a file, a folder or a glob."""
 
-import codecs
 import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabloom.functions.csv_text import csv_cells, csv_records
+from tabloom.functions.encodings import decode_as_declared
 from tabloom.functions.text import column, null_if_missing
 from tabloom.operators.deliveries import (
     ACCEPTED,
@@ -21,10 +20,9 @@ from tabloom.operators.deliveries import (
 from tabloom.operators.nested import explode_numbered
 from tabloom.operators.projection import require_columns
 from tabloom.session import literal_rows
-from tabloom.workspace import modified_millis
+from tabloom.workspace import modified_millis, qualified
 
 _UNEVEN_RECORD = "<uneven record>"
-_XML_DECLARATION = r"""\A<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)"""
 
 
 def read_deliveries(spark: SparkSession, path: str, known: DataFrame | None = None) -> DataFrame:
@@ -42,16 +40,34 @@ def read_deliveries(spark: SparkSession, path: str, known: DataFrame | None = No
         empty = empty.join(known, is_known, "left_anti")
         # These are at most the names that Spark has just listed.
         new = files.join(known, is_known, "left_anti").select("path").collect()
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for (name,) in new]
-        files = reader.load(literal_paths) if new else files.limit(0)
+        files = reader.load([_no_glob(name) for (name,) in new]) if new else files.limit(0)
     return files.unionByName(empty, allowMissingColumns=True).select(
         _file_id().alias("file_id"),
         F.col("path").alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        _decoded(F.col("content")).alias("body"),
+        decode_as_declared(F.col("content")).alias("body"),
     )
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files at any depth below a folder, those of no bytes too.
+
+    Each has its ``file_path`` within the folder, ``modified_at`` and ``content``. A filter on
+    ``modified_at`` reaches the scan, so the files that it drops are not opened.
+    """
+    root = qualified(spark, folder)
+    files = spark.read.load(_no_glob(root), "binaryFile", recursiveFileLookup=True)
+    return files.unionByName(_empty_files(files), allowMissingColumns=True).select(
+        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
+    )
+
+
+def _no_glob(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _file_id() -> Column:
     return F.xxhash64("path", "modificationTime")
 
@@ -67,27 +83,6 @@ def _empty_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _decoded(content: Column) -> Column:
-    """The text of a file. Spark knows only a few encodings, so all but UTF-8 go through Python."""
-
-    def decode_one(data: bytes) -> str | None:
-        declared = re.match(_XML_DECLARATION.encode(), data)
-        try:
-            return data.decode(declared[1].decode() if declared else "utf-16").encode().decode()
-        except (LookupError, UnicodeError):
-            return None
-
-    def decode(files: pa.Array) -> pa.Array:
-        return pa.array([data and decode_one(data) for data in files.to_pylist()], pa.string())
-
-    head = F.decode(F.substring(content, 1, 1024), "ISO-8859-1")
-    declares_other = ~F.lower(F.regexp_extract(head, _XML_DECLARATION, 1)).isin("", "utf-8")
-    is_utf16 = F.substring(content, 1, 2).isin(codecs.BOM_UTF16_BE, codecs.BOM_UTF16_LE)
-    other = F.arrow_udf(decode, "string")(F.when(declares_other | is_utf16, content))
-    as_utf8 = F.try_validate_utf8(content.cast("string"))
-    return F.when(declares_other | is_utf16, other).otherwise(as_utf8)
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A unique ``line_id``, the ``file_path`` and the ``body`` of each line, in parallel."""
     return spark.read.text(path).select(
