@@ -52,7 +52,7 @@ def decode_as_declared(content: Column) -> Column:
 
 
 def decode_xml(content: Column) -> Column:
-    """The text of an XML file, by its byte order mark, which is dropped, or else its declaration."""
+    """The text of an XML file, by its byte order mark, which is dropped, or its declaration."""
     unmarked = F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))
     is_marked = _starts_with(content, codecs.BOM_UTF8)
     return F.when(is_marked, decode_utf8(unmarked)).otherwise(decode_as_declared(content))

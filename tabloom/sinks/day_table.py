@@ -245,7 +245,7 @@ class DayTable(Target):
             touch(self.spark, f"{step}/_DONE")
 
     def _stopped_overwrite(self, home: str) -> str | None:
-        """The folder of an overwrite that saved its contents but did not finish, if there is one."""
+        """The folder of an overwrite that saved its contents but did not finish, if any."""
         step = self._overwrite_step(home, -1)
         is_saved = exists(self.spark, f"{step}/rows/_SUCCESS")
         return step if is_saved and not exists(self.spark, f"{step}/_DONE") else None
