@@ -9,7 +9,6 @@ from tabloom.operators.percentiles import (
     LOW,
     histogram,
     histogram_band,
-    percentile_band,
     trim_group_percentiles,
     trim_percentiles,
     trim_summary,
@@ -28,6 +27,7 @@ from tabloom.plans.readings import (
     screen_and_total,
 )
 from tabloom.sinks.csv import write_csv
+from tabloom.workspace import checkpointed
 
 ROLLING_DAYS = 30
 _BAND_COLUMNS = {"band_low": "p05", "band_high": "p95"}
@@ -94,21 +94,28 @@ def band_report(readings: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataF
 def funnel(parsed: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataFrame:
     """Per room, how many readings the cleaning keeps and how many it drops at each stage.
 
-    Unlike the other jobs here, this one takes the bad rows too.
+    Unlike the other jobs here, this one takes the bad rows too. The readings are parsed once: the
+    band and the stages both come from their counts per room and temperature.
     """
-    low, high = percentile_band(indoor_temps(good_rows(parsed)), "temp", lo, hi).bounds()
-    stages = {
-        "bad": F.col("status") != GOOD,
-        "not_indoor": ~F.col("indoor"),
-        "no_temp": F.col("temp").isNull(),
-        "below": F.col("temp") < low,
-        "above": F.col("temp") > high,
-        "kept": F.lit(True),
-    }
-    first_fit = F.coalesce(*(F.when(fits, name) for name, fits in stages.items()))
-    counts = [F.count_if(F.col("stage") == name).alias(name) for name in stages]
-    staged_rows = parsed.select("room_id", first_fit.alias("stage"))
-    return staged_rows.groupBy("room_id").agg(F.count("*").alias("total"), *counts)
+    temp, is_bad = F.col("temp"), F.col("status") != GOOD
+    screens = {"bad": is_bad, "not_indoor": ~F.col("indoor"), "no_temp": temp.isNull()}
+    screened = _first_fit(screens)
+    keys = "room_id", screened.alias("screened"), F.when(screened.isNull(), temp).alias("temp")
+    counts = checkpointed(parsed.groupBy(*keys).agg(F.count("*").alias("readings")))
+
+    low, high = histogram_band(histogram(counts, "temp", weight="readings"), lo, hi).bounds()
+    trims = {"below": temp < low, "above": temp > high, "kept": F.lit(True)}
+    stage = F.coalesce("screened", _first_fit(trims))
+    totals = [
+        F.sum(F.when(stage == name, F.col("readings")).otherwise(0)).alias(name)
+        for name in screens | trims
+    ]
+    return counts.groupBy("room_id").agg(F.sum("readings").alias("total"), *totals)
+
+
+def _first_fit(conditions: dict[str, Column]) -> Column:
+    """The name of the first condition that holds, or null."""
+    return F.coalesce(*(F.when(holds, name) for name, holds in conditions.items()))
 
 
 def trim_by_room(readings: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tabloom import workspace
 from tabloom.operators.lookup import BROADCAST_SETTING, broadcast_if_small
-from tabloom.plans import loads, nutrition, pets, reconcile, refresh, sensor_files
+from tabloom.plans import cleaning, loads, nutrition, pets, reconcile, refresh, sensor_files
 from tabloom.plans.feed import checked_feed
+from tabloom.plans.readings import parse_readings
 from tabloom.queries import readings
 from tabloom.session import settings
 from tabloom.sinks.day_table import DayTable
@@ -100,6 +101,17 @@ def test_loads_make_no_spare_pass_over_their_source_or_target(spark, tmp_path):
     assert not list(tmp_path.glob("journal/*/rows"))
 
 
+def test_the_cleaning_funnel_reads_the_readings_once(spark, tmp_path):
+    cells = ["CAST(id AS STRING) AS id", "CAST(id % 40 AS STRING) AS temp"]
+    constants = ["'R' AS room_id", "'1-1-2024 9:00' AS noted_date", "'in' AS out_in"]
+    raw = spark.range(9000).selectExpr(*cells, *constants)
+    raw = workspace.write_parquet(raw, str(tmp_path / "raw"))
+    with recording(spark, tmp_path) as run:
+        (room,) = cleaning.funnel(parse_readings(raw)).collect()
+    assert (room.total, room.below, room.above, room.kept) == (9000, 450, 450, 8100)
+    assert 9000 <= run.rows_read < 9500
+
+
 def test_a_run_releases_its_own_checkpoints_and_nothing_else(spark, tmp_path):
     shared = Path(workspace.shared_folder(spark).removeprefix("file:"))
     earlier = set(shared.glob("*/rdd-*"))
