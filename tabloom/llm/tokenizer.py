@@ -1,9 +1,7 @@
 """Encode and decode batches with a ``tokenizers`` vocabulary file, once per distinct word."""
 
 import functools
-import itertools
 import os
-from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -19,8 +17,10 @@ from tabloom.llm.words import cut_bytes, numbered, utf8
 
 # Words repeat more within larger batches, and each is looked up once per batch.
 ENCODING_BATCH_BYTES = 6 * 2**20
-_REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BYTES = 32 * 2**20
 _WORDS_AT_ONCE = 256
+_MAX_CHUNKS = 128
+_ENCODED_WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.list_(pa.int32())})
 # Cut off from the letters before them, these marks do not multiply the words to remember.
 _MARKS = "!#$%&()*+,./:;?"
 _PROBE = "It's 12345 o'clock,  my   dear!\n\nÉtude\t— naïve 東京 .\n\n \r\n " + "x".join(_MARKS)
@@ -50,14 +50,15 @@ class Codec:
     """A tokenizer without special tokens added, truncation or padding, that remembers words.
 
     Texts are cut into words only for a tokenizer that shows on a probe that it splits them at the
-    same places itself. Any other gets each text whole.
+    same places itself. Any other gets each text whole. The words and their ids are kept between
+    batches in at most ``remembered_bytes``, however long they are.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._ids_by_word: dict[bytes, bytes] = {}
+        self._remembered, self._remembered_bytes = _ENCODED_WORDS.empty_table(), remembered_bytes
         self._splits_words = self._agrees_on_probe()
 
     def encode_one(self, text: str) -> list[int]:
@@ -105,24 +106,32 @@ class Codec:
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
         occurrences, first_words = _cut_words(texts)
         words, word = numbered(occurrences)
-        ids = self._word_ids(words.to_numpy(zero_copy_only=False)).take(word)
+        ids = self._word_ids(words.cast(pa.large_binary())).take(word)
         return pa.ListArray.from_arrays(ids.offsets.to_numpy()[first_words], ids.values)
 
-    def _word_ids(self, words: np.ndarray) -> pa.ListArray:
-        known = self._ids_by_word
-        if len(known) > _REMEMBERED_WORDS:
-            # Frequent words are met early, so the latest ones are those to forget.
-            for _ in range(len(known) - _REMEMBERED_WORDS * 3 // 4):
-                known.popitem()
-        found = []
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE].tolist()
-            if unknown := list(itertools.filterfalse(known.__contains__, some)):
-                encoded = self._encode_whole(list(map(bytes.decode, unknown)))
-                known.update(zip(unknown, [array("i", ids).tobytes() for ids in encoded]))
-            found.append(pa.array(list(map(known.__getitem__, some)), pa.large_binary()))
-        data, offsets = utf8(pa.chunked_array(found, pa.large_binary()).combine_chunks())
-        return pa.ListArray.from_arrays(offsets // 4, data.view(np.int32))
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of the distinct words. Only those not remembered are encoded."""
+        place = pc.index_in(self._remembered["word"], words)
+        known = place.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new = self._encoded_words(words.take(unknown))
+        in_use = pa.concat_tables([self._remembered.filter(place.is_valid()), new]).combine_chunks()
+        self._remember(new, in_use)
+        return in_use["ids"].combine_chunks().take(np.argsort(np.append(known, unknown)))
+
+    def _encoded_words(self, words: pa.Array) -> pa.Table:
+        texts, kind = words.cast(pa.large_string()), _ENCODED_WORDS.field("ids").type
+        ids = [
+            pa.array(self._encode_whole(texts.slice(start, _WORDS_AT_ONCE).to_pylist()), kind)
+            for start in range(0, len(texts), _WORDS_AT_ONCE)
+        ]
+        return pa.table([words, pa.chunked_array(ids, kind).combine_chunks()], _ENCODED_WORDS.names)
+
+    def _remember(self, new: pa.Table, in_use: pa.Table) -> None:
+        """Add the new words. A full memory starts again from those in use, if they fit."""
+        choices = pa.concat_tables([self._remembered, new]), in_use, _ENCODED_WORDS.empty_table()
+        kept = next(table for table in choices if table.nbytes <= self._remembered_bytes)
+        self._remembered = kept.combine_chunks() if kept["word"].num_chunks > _MAX_CHUNKS else kept
 
 
 def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

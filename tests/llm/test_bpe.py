@@ -74,6 +74,16 @@ def test_a_tokenizer_that_splits_differently_gets_whole_texts(vocabulary, splitt
     assert codec_of(vocabulary)._splits_words
 
 
+@pytest.mark.parametrize("limit", [0, 3000, 100_000])
+def test_remembered_words_stay_within_their_bytes_and_change_no_id(vocabulary, limit):
+    codec = Codec(Path(vocabulary).read_text(encoding="utf-8"), remembered_bytes=limit)
+    # Text without spaces is one long word, however many bytes it has.
+    unspaced = [[f"{n}{'東京' * 2000}"] for n in range(8)]
+    for texts in [*([prose(n, 30), ""] for n in range(150)), [""], *unspaced, [prose(0, 30)]]:
+        assert codec.encode(pa.array(texts)).to_pylist() == [ids_of(codec, text) for text in texts]
+        assert codec._remembered.nbytes <= limit
+
+
 def test_documents_are_encoded_and_decoded_as_the_tokenizer_does(docs, rows, vocabulary):
     codec, wanted = codec_of(vocabulary), Counter()
     for doc_id, text in rows:
