@@ -23,6 +23,7 @@ from tabloom.plans.sensor_files import judge_sensor_files
 from tabloom.session import settings
 from tabloom.sinks.parts import PartedTable
 from tabloom.sources.files import read_folder
+from tabloom.sources.mounted import listing, mounted_path, read_files
 from tabloom.workspace import checkpointed, exists, release
 
 log = logging.getLogger(__name__)
@@ -65,24 +66,60 @@ def land_folder(folder: str, table: PartedTable) -> DataFrame:
     warning; ``body`` is null if the bytes do not decode. Names that start with ``.`` or ``_`` are
     taken for unfinished uploads and left alone. Runs that land something are numbered from 1. A
     run is visible whole or not at all, so after a stop it can simply be started again.
+
+    A mounted folder is listed by the executors. In any other store only Spark's own reader reaches
+    the files, and it holds all their names on the driver.
     """
-    spark, earlier = table.spark, table.read()
+    spark = table.spark
     if not exists(spark, folder):
         raise FileNotFoundError(folder)
+    sources = [name for name in SOURCES if exists(spark, f"{folder}/{name}")]
+    if root := mounted_path(spark, folder):
+        return _land_from_mount(root, sources, table)
+    return _land_from_store(folder, sources, table)
+
+
+def _land_from_mount(root: str, sources: list[str], table: PartedTable) -> DataFrame:
+    earlier = table.read()
+    with listing(table.spark, root, sources) as names:
+        found = _opened(root, names.withColumnRenamed("subfolder", "source"))
+        if not found or not has_rows(earlier):
+            return _land(found, table)
+        changed = checkpointed(_changes(_stacked(found), earlier))
+    landed = _land(_opened(root, changed), table)
+    release(changed)
+    return landed
+
+
+def _opened(root: str, names: DataFrame) -> dict[str, DataFrame]:
+    """The named files of each source that has any."""
+    counts = sorted(names.groupBy("source").count().collect())
+    return {
+        source: _fingerprinted(
+            read_files(names.where(F.col("source") == source), count, f"{root}/{source}"), source
+        )
+        for source, count in counts
+    }
+
+
+def _land_from_store(folder: str, sources: list[str], table: PartedTable) -> DataFrame:
+    spark, earlier = table.spark, table.read()
     with settings(spark, _small_file_settings(spark)):
         found = {
-            name: _fingerprinted(read_folder(spark, f"{folder}/{name}"), name)
-            for name in SOURCES
-            if exists(spark, f"{folder}/{name}")
+            name: _fingerprinted(read_folder(spark, f"{folder}/{name}"), name) for name in sources
         }
         if not found or not has_rows(earlier):
-            return _land(found, table)
+            return _land(_with_files(found), table)
         changed = checkpointed(_changes(_stacked(found), earlier))
-        landed = _land(_only(found, changed), table)
+        landed = _land(_with_files(_only(found, changed)), table)
         release(changed)
         return landed
 
 
+def _with_files(by_source: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: files for name, files in by_source.items() if has_rows(files)}
+
+
 def _small_file_settings(spark: SparkSession) -> dict[str, str]:
     cores = str(spark.sparkContext.defaultParallelism)
     return {
@@ -120,7 +157,7 @@ def _only(found: dict[str, DataFrame], changed: DataFrame) -> dict[str, DataFram
 
 
 def _land(pending: dict[str, DataFrame], table: PartedTable) -> DataFrame:
-    if not any(map(has_rows, pending.values())):
+    if not pending:
         return table.read().limit(0)
     run_no = table.next_part()
     judged = {name: _judged(files, SOURCES[name], run_no) for name, files in pending.items()}

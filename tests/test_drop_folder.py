@@ -2,6 +2,8 @@
 
 import codecs
 import os
+import uuid
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +131,51 @@ def test_a_filter_on_the_modification_time_reaches_the_scan(spark, folder):
     recent = read_folder(spark, str(folder)).where("modified_at >= timestamp_micros(1)")
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "GreaterThanOrEqual(modificationTime" in physical_plan(recent)
+
+
+def test_more_files_cost_no_more_calls_into_the_session(spark, tmp_path):
+    def calls_to_land(name, count):
+        for number in range(count):
+            deliver(tmp_path / name, f"pets/{number % 7}/{number}.json", b"{}" * (number % 2))
+        table = landing_table(spark, str(tmp_path / f"{name} landed"))
+        client = spark.sparkContext._gateway._gateway_client
+        with mock.patch.object(client, "send_command", wraps=client.send_command) as send:
+            landed = land_folder(str(tmp_path / name), table)
+        verdicts = landed.groupBy("status").count()
+        assert_same_rows(verdicts, [("accepted", count // 2), ("empty", count // 2)])
+        return sum(call.args[0].startswith("c\n") for call in send.call_args_list)
+
+    few = calls_to_land("few", 14)
+    assert 0 < calls_to_land("many", 1000) < few + 100
+
+
+def test_large_files_are_landed_whole(folder, table):
+    bodies = {f"{number}.xml": f"<r>{str(number) * 900_000}</r>" for number in range(16)}
+    for name, body in bodies.items():
+        deliver(folder, f"nutrition/{name}", body.encode())
+    landed = land_folder(str(folder), table).where("accepted")
+    assert dict(rows_of(landed.select("file_path", "body"))) == bodies
+
+
+def test_a_folder_that_is_not_mounted_lands_the_same_rows(spark, tmp_path):
+    store, drop = uuid.uuid4().hex, tmp_path / "drop"
+    link = {f"fs.viewfs.mounttable.{store}.link./drop": drop.as_uri()}
+    mounted, remote = (landing_table(spark, str(tmp_path / name)) for name in ("one", "other"))
+
+    def land():
+        land_folder(str(drop), mounted)
+        with settings(spark, link):
+            land_folder(f"viewfs://{store}/drop", remote)
+
+    for name in ("a", "b/c/d", "_day=1/e", "_temporary/f", "b/.g/h", "_i", "j._COPYING_"):
+        deliver(drop, f"pets/{name}", b"{}")
+    (drop / "sensors/nothing").mkdir(parents=True)
+    land()
+    deliver(drop, "pets/a", b"")
+    deliver(drop, "nutrition/k", xml("UTF-16").encode("utf-16"), at=1.5)
+    land()
+    assert_same_rows(mounted.read(), remote.read())
+    assert_same_rows(
+        mounted.read().select("run_no", "file_path"),
+        [(1, "a"), (1, "b/c/d"), (1, "_day=1/e"), (2, "a"), (2, "k")],
+    )
