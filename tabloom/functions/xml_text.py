@@ -6,9 +6,8 @@ job on one malformed file. The Arrow functions here only turn text into elements
 mean is decided by Spark expressions.
 """
 
-import itertools
 import sys
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers.expat import ExpatError, ParserCreate
 
@@ -28,8 +27,8 @@ CHILD_TYPE = (
 )
 NODE_TYPE = "struct<path:string, depth:int, node_value:string>"
 
-# Few documents exist as Python objects at a time, which keeps memory and garbage collection small.
-_DOCUMENTS_AT_ONCE = 16
+# Elements go back to Spark after this much text, so a worker never holds those of a whole batch.
+_CHARACTERS_AT_ONCE = 128 * 2**10
 
 
 def xml_select(
@@ -72,22 +71,33 @@ def _read_xml(text: Column, extract: Callable[[Element], list], fields: str) ->
     arrow_type = to_arrow_type(schema)
     nothing = (None,) * (len(schema) - 1)
 
-    def read_one(body: str | None) -> tuple:
+    def read_one(body: str) -> tuple:
         try:
-            return None, *extract(_parse(body or ""))
+            return None, *extract(_parse(body))
         except ExpatError as error:
             return str(error), *nothing
 
-    def read_xml(bodies: pa.Array) -> pa.Array:
-        chunks = [
-            pa.array([read_one(body.as_py()) for body in chunk], arrow_type)
-            for chunk in itertools.batched(bodies, _DOCUMENTS_AT_ONCE)
-        ]
-        return pa.chunked_array(chunks, arrow_type).combine_chunks()
+    def read_xml(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for bodies in batches:
+            for portion in _portions(bodies):
+                yield pa.array([read_one(body) for body in portion], arrow_type)
 
     return F.arrow_udf(read_xml, schema)(text)
 
 
+def _portions(bodies: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, in runs that end once they are long enough. Null counts as empty."""
+    portion, length = [], 0
+    for body in bodies:
+        portion.append(body.as_py() or "")
+        length += len(portion[-1])
+        if length >= _CHARACTERS_AT_ONCE:
+            yield portion
+            portion, length = [], 0
+    if portion:
+        yield portion
+
+
 def _parse(body: str) -> Element:
     """The root element, with names as written. External entities are never fetched."""
     builder, parser = TreeBuilder(), ParserCreate()
