@@ -56,3 +56,10 @@ def test_two_readers_can_share_a_projection(files):
     foods = F.size(xml_select(F.col("body"), nutrition.FOODS)["foods"])
     nodes = F.size(xml_nodes(F.format_string("<r a='%d'/>", "file_id"))["nodes"])
     assert_same_rows(files.select(foods, nodes), [(FOODS_PER_FILE, 2)] * FILES)
+
+
+def test_typed_foods_are_loaded_a_few_files_at_a_time(files, most_bytes_held, tmp_path):
+    foods = nutrition.load_typed_foods(files, str(tmp_path))
+    expected = [(n, food_name(n), float(n), FOODS_PER_FILE) for n in range(FILES)]
+    assert_same_rows(foods.groupBy("file_id", "name", "carb").count(), expected)
+    assert most_bytes_held() < 2**20
