@@ -1,6 +1,7 @@
 """What the XML jobs hold in a Python worker. All files are made up."""
 
 import datetime as dt
+from inspect import isgeneratorfunction
 from unittest import mock
 
 import pyarrow as pa
@@ -8,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloom.functions.xml_text import xml_nodes, xml_select
-from tabloom.plans import nutrition
+from tabloom.plans import flatten_files, nutrition
 from tabloom.session import literal_rows
 from tabloom.sources.landing import DELIVERY_SCHEMA
-from tests.support.checks import assert_same_rows
+from tests.support.checks import assert_same_rows, read_csv_output
 
 FILES, FOODS_PER_FILE = 300, 10
 RECEIVED = dt.datetime(2024, 1, 1)
@@ -39,7 +40,8 @@ def most_bytes_held():
     def measure():
         reader, bodies = udf.call_args.args[0], pa.array(map(food_file, range(FILES)))
         before = pa.total_allocated_bytes()
-        return max(pa.total_allocated_bytes() - before for _ in reader(iter([bodies])))
+        results = reader(iter([bodies])) if isgeneratorfunction(reader) else [reader(bodies)]
+        return max(pa.total_allocated_bytes() - before for _ in results)
 
     with mock.patch.object(F, "arrow_udf", wraps=F.arrow_udf) as udf:
         yield measure
@@ -63,3 +65,11 @@ def test_typed_foods_are_loaded_a_few_files_at_a_time(files, most_bytes_held, tm
     expected = [(n, food_name(n), float(n), FOODS_PER_FILE) for n in range(FILES)]
     assert_same_rows(foods.groupBy("file_id", "name", "carb").count(), expected)
     assert most_bytes_held() < 2**20
+
+
+def test_flat_files_are_written_a_few_files_at_a_time(files, most_bytes_held, tmp_path):
+    flatten_files.flatten_files(files.limit(0), files, str(tmp_path))
+    header, records = read_csv_output(tmp_path / "nutrition_flat")
+    assert header == ["carb", "name"]
+    assert_same_rows(records, [(str(n), food_name(n)) for n in range(FILES)] * FOODS_PER_FILE)
+    assert most_bytes_held() < 2**20
