@@ -28,6 +28,8 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # A second set-up gets the running session, so it must name the same shared folder.
+    shared = tmp_path_factory.getbasetemp() / "shared"
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
@@ -39,7 +41,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.checkpoint.dir", str(shared))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
